@@ -83,5 +83,6 @@ def forecast_sizes(sizes: DataFrame, rules: Mapping[str, Rule], today: date) ->
             at_least_booked(low).alias("low"),
             at_least_booked(high).alias("high"),
         )
-        .withColumn("is_unusual", size.between(F.col("low"), F.col("high")).eqNullSafe(False))
+        .withColumn("is_unusual", settled & ~size.between(F.col("low"), F.col("high")))
+        .fillna(False, "is_unusual")
     )

@@ -1,5 +1,6 @@
 """Cleaning addresses and names, and the texts that are made from them."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -11,7 +12,7 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000\ufeff"
 )
 
-_WORDS_AND_GAPS = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
+_WORDS_AND_GAPS = r"[\p{L}\p{N}]+ *|[^\p{L}\p{N}]+"
 _STARTS_WORD = r"^[\p{L}\p{N}]"
 
 # Possessive, so that matching takes linear time and no stack, however long the field is.
@@ -37,6 +38,17 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def contains_loosely(text: Column, wanted: str) -> Column:
+    """Whether the text contains `wanted`, with any one character in place of each `_`.
+
+    Spark runs such a LIKE as a backtracking regular expression. Plain substring searches settle
+    nearly every row at a fraction of that cost.
+    """
+    pieces = wanted.split("_")
+    pattern = "(?s)" + ".".join(map(re.escape, pieces))
+    return text.contains(wanted) | (text.contains(max(pieces, key=len)) & text.rlike(pattern))
+
+
 def is_email(text: Column) -> Column:
     """The only test that an address must pass: it contains an at sign."""
     return text.contains("@")

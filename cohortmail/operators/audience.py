@@ -6,10 +6,13 @@ passes through the shuffles as one row per activation date, however many lines i
 however many mails it is due. Only the last step spreads that row into one row per send.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +29,7 @@ from cohortmail.operators.eligibility import (
     welcomed_orders,
     without_bounced,
 )
-from cohortmail.segments import Rule
+from cohortmail.segments import CodeTest, Rule
 from cohortmail.sources.tables import Sources
 
 SEND = ("run_date", "segment", "email")
@@ -38,13 +41,25 @@ RULES_PER_PASS = 21
 _MET, _EXCLUDES, _EXEMPT = 0, RULES_PER_PASS, 2 * RULES_PER_PASS
 
 
+class Measure(NamedTuple):
+    """A value, and an aggregate that can also be applied to its own results, such as `sum`."""
+
+    combine: Callable[[Column], Column]
+    value: Column
+
+
 def _lane(marks: Column, start: int) -> Column:
     return F.shiftright(marks, start).bitwiseAND((1 << RULES_PER_PASS) - 1)
 
 
-def _bits(conditions: Mapping[int, Column]) -> Column:
-    """A number in which each given bit is set where its condition holds."""
-    return bitwise_or(F.when(holds, 1 << bit).otherwise(0) for bit, holds in conditions.items())
+def _evaluate[T](tests: Mapping[int, T], passes: Callable[[T], Column]) -> tuple[Column, Column]:
+    """Whether a row passes any test, and the bits of those it does. Equal tests are made once."""
+    bits = Counter()
+    for bit, test in tests.items():
+        bits[test] += 1 << bit
+    passed = {test: passes(test) for test in bits}
+    marks = bitwise_or(F.when(passed[test], bits[test]).otherwise(0) for test in bits)
+    return any_of(passed.values()), marks
 
 
 def _midnight(day: date) -> Column:
@@ -80,21 +95,19 @@ def _marked_recipients(
     sources: Sources, rules: Iterable[Rule], days: Days, options: Options, keep: Sequence[str]
 ) -> DataFrame:
     """`user_id`, `activation_date` and the `marks` of the lines delivered to that user."""
-    by_bit = _rules_by_bit(rules)
-    due = {age: is_due(age, days) for age in sorted({rule.age_days for rule in by_bit.values()})}
-    types = {bit: rule.accepts_type() for bit, rule in by_bit.items()}
-    codes = {bit: rule.accepts_code() for bit, rule in by_bit.items()}
-    order_marks = _bits({bit: due[rule.age_days] & types[bit] for bit, rule in by_bit.items()})
-
-    orders = welcomed_orders(sources.subscriptions)
-    orders = orders.where(any_of(due.values()) & any_of(types.values()))
+    by_bit = _rules_by_bit(rules).items()
+    any_day, day_marks = _evaluate({bit: r.age_days for bit, r in by_bit}, partial(is_due, days=days))
+    any_type, type_marks = _evaluate({bit: r.type_test for bit, r in by_bit}, CodeTest.passes)
+    any_code, code_marks = _evaluate({bit: r.code_test for bit, r in by_bit}, CodeTest.passes)
+
+    orders = welcomed_orders(sources.subscriptions).where(any_day & any_type)
     orders = orders.select(
         *columns_among(orders, "order_id", "activation_date", *keep),
-        order_marks.alias("order_marks"),
+        day_marks.bitwiseAND(type_marks).alias("order_marks"),
     )
-    lines = brand_lines(sources.order_lines, options).where(any_of(codes.values()))
+    lines = brand_lines(sources.order_lines, options).where(any_code)
     lines = lines.select(
-        *columns_among(lines, "order_id", "user_id", *keep), _bits(codes).alias("line_marks")
+        *columns_among(lines, "order_id", "user_id", *keep), code_marks.alias("line_marks")
     )
 
     marks = F.col("order_marks").bitwiseAND(F.col("line_marks"))
@@ -106,14 +119,21 @@ def _marked_recipients(
     )
 
 
-def _exclusions(addresses: DataFrame) -> DataFrame:
-    """The rules from which each `activation_date` and `email` is `excluded`, as bits."""
-    excludes = _lane(F.col("marks"), _EXCLUDES)
-    return (
+def _apply_exclusions(rows: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Add `due`: the rules met, less those that exclude the address on that activation date."""
+    marks, start = F.col("marks"), F.struct("activation_date", "email")
+    excludes = _lane(marks, _EXCLUDES)
+    exclusions = (
         addresses.where(excludes != 0)
-        .groupBy("activation_date", "email")
+        .groupBy(start.alias("start"))
         .agg(F.bit_or(excludes).alias("excluded"))
     )
+    # A window would gather everyone behind a placeholder address in one task. The key is a struct
+    # because that is never null: for nullable keys Spark adds a filter to one side of the join,
+    # and then computes `addresses` twice instead of reading one shuffle twice.
+    joined = rows.join(exclusions, start == F.col("start"), "left")
+    allowed = F.bitwise_not(F.coalesce("excluded", F.lit(0))).bitwiseOR(_lane(marks, _EXEMPT))
+    return joined.withColumn("due", _lane(marks, _MET).bitwiseAND(allowed))
 
 
 def _due_addresses(
@@ -133,13 +153,9 @@ def _due_addresses(
         .agg(F.bit_or(contact_marks).alias("marks"))
     )
     deliverable = without_bounced(addresses, sources.hard_bounces, options)
-    if not has_exclusion:
-        return deliverable.withColumn("due", marks)
-    # A join, where a window would gather everyone behind a placeholder address in one task.
-    allowed = F.bitwise_not(F.coalesce("excluded", F.lit(0))).bitwiseOR(_lane(marks, _EXEMPT))
-    return deliverable.join(_exclusions(addresses), ["activation_date", "email"], "left").withColumn(
-        "due", _lane(marks, _MET).bitwiseAND(allowed)
-    )
+    if has_exclusion:
+        return _apply_exclusions(deliverable, addresses)
+    return deliverable.withColumn("due", marks)
 
 
 def _spread(addresses: DataFrame, rules: Mapping[str, Rule], columns: Sequence[str]) -> DataFrame:
@@ -181,6 +197,32 @@ def select_sends(
     )
 
 
+def sends_by_address(
+    sources: Sources,
+    rules: Mapping[str, Rule],
+    days: Days,
+    keep: Sequence[str] = (),
+    **measures: Measure,
+) -> DataFrame:
+    """Each send once, partitioned by `email`, so that grouping by it takes no further shuffle.
+
+    Each measure adds a column that sums up the send's rows of `select_sends`. Rows are gathered
+    by address before they are spread into sends, and after they are reduced to a few per
+    activation date, so even a placeholder address brings only a calendar's worth to its task.
+    """
+    first = [combine(value).alias(name) for name, (combine, value) in measures.items()]
+    again = [combine(F.col(name)).alias(name) for name, (combine, _) in measures.items()]
+
+    def one_pass(some: Mapping[str, Rule]) -> DataFrame:
+        addresses = _due_addresses(sources, list(some.values()), days, DEFAULT_OPTIONS, keep)
+        if not keep and not measures:
+            return _spread(addresses.repartition("email"), some, [])
+        reduced = addresses.groupBy("activation_date", "email", "due").agg(*first)
+        return _spread(reduced.repartition("email"), some, list(measures)).groupBy(*SEND).agg(*again)
+
+    return union_all(map(one_pass, _passes(rules)))
+
+
 def select_audience(
     sources: Sources, rules: Mapping[str, Rule], days: Days, options: Options = DEFAULT_OPTIONS
 ) -> DataFrame:
@@ -235,21 +277,6 @@ def select_starts(
     )
 
 
-def compare_sends(
-    sources: Sources,
-    variants: Mapping[str, Mapping[str, Rule]],
-    days: Days,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """`select_sends` for several versions of the rules in one scan, told apart by `variant`."""
-    labelled = {
-        f"{variant}:{key}": rule for variant, rules in variants.items() for key, rule in rules.items()
-    }
-    label = F.split("segment", ":", 2)
-    sends = select_sends(sources, labelled, days, keep=keep)
-    return sends.withColumns({"variant": label[0], "segment": label[1]})
-
-
 def fallback_rows(recipients: DataFrame, segments: Sequence[str]) -> DataFrame:
     """`segment`, `email` and `greeting` of the staff who stand in for each of those segments."""
     return recipients.select(

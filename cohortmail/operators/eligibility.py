@@ -13,16 +13,16 @@ from typing import Literal, get_args
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmail.functions.text import is_email, normalize_email
+from cohortmail.functions.text import contains_loosely, is_email, normalize_email
 from cohortmail.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 
-# The billing system's codes. In the brand pattern, as in any LIKE pattern, `_` is one character.
+# The billing system's codes. In the brand, `_` stands for any one character.
 YES = "Y"
 EMAIL_CONTACT = "03"
 PERSON_TYPES = ("N", "M")
-BRAND_PATTERN = "%PRODUCTO_MARCA%"
+BRAND = "PRODUCTO_MARCA"
 COMPLETED = "CO"
 ACTIVE = "ACTIVO"
 CANCELLED = "ANULADO"
@@ -43,14 +43,14 @@ class Options:
         normalize_exclusion: apply `unless_code` to the cleaned address. Otherwise a contact
             stored with capitals or padding escapes it.
         one_per_address: mail an address once per segment, not once for each name behind it.
-        brand_pattern: the LIKE pattern of the products that start a sequence.
+        brand: what a product must contain to start a sequence; `_` is any one character.
     """
 
     null_bounces: NullBouncePolicy = "strict"
     normalize_bounces: bool = False
     normalize_exclusion: bool = False
     one_per_address: bool = False
-    brand_pattern: str = BRAND_PATTERN
+    brand: str = BRAND
 
     def __post_init__(self) -> None:
         if self.null_bounces not in NULL_BOUNCE_POLICIES:
@@ -69,8 +69,8 @@ def is_person() -> Column:
     return F.col("person_type").isin(*PERSON_TYPES)
 
 
-def is_brand_product(pattern: str = BRAND_PATTERN) -> Column:
-    return F.col("product").like(pattern)
+def is_brand_product(brand: str = BRAND) -> Column:
+    return contains_loosely(F.col("product"), brand)
 
 
 def is_live_order() -> Column:
@@ -124,7 +124,7 @@ def welcomed_orders(subscriptions: DataFrame) -> DataFrame:
 
 def brand_lines(order_lines: DataFrame, options: Options = DEFAULT_OPTIONS) -> DataFrame:
     """`order_id`, `product_code` and the recipient's `user_id` for each line of the brand."""
-    lines = order_lines.where(is_brand_product(options.brand_pattern))
+    lines = order_lines.where(is_brand_product(options.brand))
     return lines.select("order_id", F.col("recipient_id").alias("user_id"), "product_code")
 
 

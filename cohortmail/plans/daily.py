@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmail.dates import Clock
-from cohortmail.operators.campaigns import define_segments, plan_campaigns, send_window
+from cohortmail.functions.times import iso_utc_text, send_time
+from cohortmail.operators.campaigns import define_segments, plan_campaigns
 from cohortmail.operators.eligibility import DEFAULT_OPTIONS, Options, count_null_bounces
 from cohortmail.operators.endpoints import SEND_KEY
 from cohortmail.operators.registry import AUDIENCE_JOB, LOAD_JOB, RUN, check_gates, entries_of
@@ -23,6 +24,8 @@ from cohortmail.segments import Segment, rules_of
 from cohortmail.sources.catalog import day_catalog
 from cohortmail.sources.folders import temporary_folder
 from cohortmail.sources.local import local_frame
+from cohortmail.sources.snapshots import read_snapshot
+from cohortmail.sources.tables import SOURCE_TABLES, Sources
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +82,7 @@ class RunReport:
         delivered = [o.segment for o in self.outcomes if o.status in (SCHEDULED, PAUSED)]
         sends = day_catalog(spark, delivered, clock.today).select("segment", *SEND_KEY)
         members = members_of(self.workspace, sends).groupBy("segment").count()
-        start_time = send_window(F.lit(clock.now), clock.zone)["start_time"]
+        start_time = iso_utc_text(send_time(F.lit(clock.now), clock.zone))
         n_members = F.when(F.col("send_token").isNotNull(), F.coalesce("count", F.lit(0)))
         return (
             outcomes.join(sends, "segment", "left")
@@ -126,11 +129,13 @@ class DailyJob:
 
     Attributes:
         segments: the catalog, if not the workspace's own.
+        from_snapshot: read the sources from the day's snapshot, not from the input folder.
         on_step: called after each step, for progress reports.
     """
 
     workspace: Workspace
     segments: Sequence[Segment] | None = None
+    from_snapshot: bool = False
     options: Options = DEFAULT_OPTIONS
     job: str = AUDIENCE_JOB
     upstream_job: str = LOAD_JOB
@@ -150,7 +155,7 @@ class DailyJob:
             return RunReport(self.workspace, clock, verdict, [Outcome(s, BLOCKED) for s in segments])
 
         day = self._deliver(segments, clock)
-        self._schedule(day.catalog(), clock)
+        self._schedule(day.catalog, clock)
         if not test_mode:
             self._record(day, clock, timedelta(seconds=time.monotonic() - began))
         outcomes = [_outcome(segment, day) for segment in segments]
@@ -165,9 +170,15 @@ class DailyJob:
         entries = entries_of(self.workspace.registry.read(), self.job, self.upstream_job)
         return check_gates(start, entries, clock).first().verdict
 
+    def _sources(self, clock: Clock) -> Sources:
+        tables = self.workspace.tables
+        if self.from_snapshot:
+            tables = read_snapshot(self.workspace.snapshots, clock.today)
+        return Sources(*tables.validated(*SOURCE_TABLES))
+
     def _deliver(self, segments: Sequence[Segment], clock: Clock) -> DayAudience:
         workspace = self.workspace
-        sources, fallback = workspace.tables.sources, workspace.fallback_recipients
+        sources, fallback = self._sources(clock), workspace.fallback_recipients
         with temporary_folder(workspace.spark, "daily") as scratch:
             day = select_day(sources, segments, clock.today, fallback, self.options, scratch)
             if all(key in day.fell_back or not day.sizes[key] for key in rules_of(segments)):
@@ -186,8 +197,8 @@ class DailyJob:
         run_together(
             workspace.spark,
             [
-                lambda: workspace.definitions.replace(define_segments(catalog, clock)),
-                lambda: workspace.plan.replace(plan),
+                lambda: workspace.definitions.replace(define_segments(catalog, clock).coalesce(1)),
+                lambda: workspace.plan.replace(plan.coalesce(1)),
             ],
         )
         delivery.update_campaigns(workspace, plan)

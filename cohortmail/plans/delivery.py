@@ -55,14 +55,14 @@ def _export_path(staged: StagedExport) -> Column:
 
 def write_manifest(workspace: Workspace, day: DayAudience, staged: StagedExport) -> DataFrame:
     """List the staged exports, with sizes measured on the files themselves."""
-    names = day.catalog().select("segment", "project_id", "send_token")
+    names = day.catalog.select("segment", "project_id", "send_token")
     manifest = names.join(endpoints.export_sizes(staged.read()), "segment")
     return workspace.manifest.replace(manifest.withColumn("path", _export_path(staged)))
 
 
 def check_staged(day: DayAudience, staged: StagedExport, clock: Clock) -> DataFrame:
     """The staged files' records, in the form that `check_records` gives raw ones."""
-    records = staged.read().join(day.catalog().select("segment", "project_id"), "segment")
+    records = staged.read().join(day.catalog.select("segment", "project_id"), "segment")
     origin = {
         "file_name": _export_path(staged),
         "record_no": F.lit(None).cast("bigint"),

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import cached_property
 from pathlib import Path
 
 from py4j.protocol import Py4JJavaError
@@ -52,6 +53,7 @@ class DayAudience:
     fell_back: Sequence[str]
     errors: Mapping[str, Exception]
 
+    @cached_property
     def catalog(self) -> DataFrame:
         """One row per segment with its names, `send_token` and `n_recipients`."""
         catalog = day_catalog(self.rows.sparkSession, self.segments, self.run_date)
@@ -59,7 +61,7 @@ class DayAudience:
 
     def records(self) -> DataFrame:
         """`segment` and the six endpoint fields of every recipient."""
-        tokens = self.catalog().select("segment", "send_token")
+        tokens = self.catalog.select("segment", "send_token")
         return to_endpoints(self.rows.drop("is_fallback").join(tokens, "segment"))
 
 

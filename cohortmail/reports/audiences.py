@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 from cohortmail.dates import ZONE, Days
 from cohortmail.functions import times
 from cohortmail.functions.logic import union_all
-from cohortmail.functions.text import domain_of
+from cohortmail.functions.text import domain_of, normalize_email
 from cohortmail.operators.audience import (
     SEND,
-    compare_sends,
+    Measure,
     select_audience,
     select_sends,
+    sends_by_address,
     with_sizes,
 )
-from cohortmail.operators.eligibility import NULL_BOUNCE_POLICIES, Options, count_null_bounces
+from cohortmail.operators.eligibility import (
+    NULL_BOUNCE_POLICIES,
+    Options,
+    count_null_bounces,
+    mailable_people,
+)
 from cohortmail.segments import Rule
 from cohortmail.sources.folders import materialize
 from cohortmail.sources.local import local_frame
@@ -31,12 +37,23 @@ def _segment_keys(spark: SparkSession, *catalogs: Mapping[str, Rule]) -> DataFra
     return local_frame(spark, [(key,) for key in keys], "segment string")
 
 
+def _side_by_side(**variants: Mapping[str, Rule]) -> dict[str, Rule]:
+    """Several versions of the rules as one catalog, so that a single scan serves them all."""
+    return {f"{name}:{key}": rule for name, rules in variants.items() for key, rule in rules.items()}
+
+
+def _with_variant(sends: DataFrame) -> DataFrame:
+    """Split the keys that `_side_by_side` made into `variant` and `segment`."""
+    label = F.split("segment", ":", 2)
+    return sends.withColumns({"variant": label[0], "segment": label[1]})
+
+
 def daily_sizes(sources: Sources, rules: Mapping[str, Rule], days: Days) -> DataFrame:
     """Audience rows and distinct addresses per day and segment, zeros included."""
     sizes = (
-        select_sends(sources, rules, days, keep=["name"])
+        sends_by_address(sources, rules, days, ["name"], n_names=Measure(F.sum, F.lit(1)))
         .groupBy("run_date", "segment")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("email").alias("n_addresses"))
+        .agg(F.sum("n_names").alias("n_rows"), F.count("*").alias("n_addresses"))
     )
     calendar = _segment_keys(sources.spark, rules).withColumn("run_date", times.each_day(days))
     return calendar.join(sizes, ["run_date", "segment"], "left").fillna(0)
@@ -68,7 +85,7 @@ def overlap(sources: Sources, rules: Mapping[str, Rule], days: Days) -> DataFram
     only those are compared with the catalog's pairs.
     """
     combos = (
-        select_sends(sources, rules, days)
+        sends_by_address(sources, rules, days)
         .groupBy("run_date", "email")
         .agg(F.sort_array(F.collect_list("segment")).alias("segments"))
         .groupBy("segments")
@@ -97,9 +114,21 @@ def overlap(sources: Sources, rules: Mapping[str, Rule], days: Days) -> DataFram
     )
 
 
-def repeated_sends(audience: DataFrame) -> DataFrame:
-    """The sends that are exported more than once, because several names share the address."""
-    by_greeting = audience.groupBy(*SEND, "greeting").count()
+def repeated_sends(sources: Sources, rules: Mapping[str, Rule], days: Days) -> DataFrame:
+    """The sends that are exported more than once, because several names share the address.
+
+    Few addresses have several names at all, so only their contacts go into the selection.
+    """
+    name = F.struct("name")
+    shared = (
+        mailable_people(sources, ["name"])
+        .groupBy(F.col("email").alias("address"))
+        .agg((F.min(name) != F.max(name)).alias("has_several"))
+        .where("has_several")
+    )
+    is_shared = normalize_email(F.col("email")) == F.col("address")
+    suspects = replace(sources, contacts=sources.contacts.join(shared, is_shared, "left_semi"))
+    by_greeting = select_audience(suspects, rules, days).groupBy(*SEND, "greeting").count()
     sends = by_greeting.groupBy(*SEND).agg(
         F.sum("count").alias("n_rows"), F.count("*").alias("n_greetings")
     )
@@ -109,8 +138,8 @@ def repeated_sends(audience: DataFrame) -> DataFrame:
 def exclusion_leaks(sources: Sources, rules: Mapping[str, Rule], days: Days) -> DataFrame:
     """The sends that `unless_code` would stop, had the contact been typed in its cleaned form."""
     guarded = {key: rule for key, rule in rules.items() if rule.exclusion}
-    variants = {"sent": guarded, "excluded": {key: rule.exclusion for key, rule in guarded.items()}}
-    sends = materialize(compare_sends(sources, variants, days, keep=["raw_email"]))
+    both = _side_by_side(sent=guarded, excluded={key: rules[key].exclusion for key in guarded})
+    sends = materialize(_with_variant(select_sends(sources, both, days, keep=["raw_email"])))
     excluded = sends.where(F.col("variant") == "excluded").select(*SEND).distinct()
     return (
         sends.where(F.col("variant") == "sent")
@@ -125,27 +154,24 @@ def change_impact(
 ) -> DataFrame:
     """How many sends each segment would keep, gain and lose under a proposed catalog."""
     same = {key: rule for key, rule in present.items() if proposed.get(key) == rule}
-    variants = {
-        "both": same,
-        "present": {key: rule for key, rule in present.items() if key not in same},
-        "proposed": {key: rule for key, rule in proposed.items() if key not in same},
-    }
-    variant = F.col("variant")
-    # Sends of an unchanged rule need no comparing: without a key they add up before the shuffle.
-    send = [F.when(variant != "both", F.col(name)).alias(name) for name in ("run_date", "email")]
-    kept = F.least("n_present", "n_proposed")
+    rules = _side_by_side(
+        both=same,
+        present={key: rule for key, rule in present.items() if key not in same},
+        proposed={key: rule for key, rule in proposed.items() if key not in same},
+    )
+    variant, is_present, is_proposed = F.col("variant"), F.col("is_present"), F.col("is_proposed")
     impact = (
-        compare_sends(sources, variants, days)
-        .groupBy("segment", *send)
+        _with_variant(sends_by_address(sources, rules, days))
+        .groupBy(*SEND)
         .agg(
-            F.count_if(variant != "proposed").alias("n_present"),
-            F.count_if(variant != "present").alias("n_proposed"),
+            F.bool_or(variant != "proposed").alias("is_present"),
+            F.bool_or(variant != "present").alias("is_proposed"),
         )
         .groupBy("segment")
         .agg(
-            F.sum(kept).alias("n_kept"),
-            F.sum(F.col("n_proposed") - kept).alias("n_added"),
-            F.sum(F.col("n_present") - kept).alias("n_removed"),
+            F.count_if(is_present & is_proposed).alias("n_kept"),
+            F.count_if(~is_present).alias("n_added"),
+            F.count_if(~is_proposed).alias("n_removed"),
         )
     )
     return _segment_keys(sources.spark, present, proposed).join(impact, "segment", "left").fillna(0)
@@ -158,15 +184,17 @@ def missed_by_late_orders(
     arrivals = sources.subscriptions.groupBy("order_id").agg(F.min("loaded_at").alias("arrival"))
     timed = replace(sources, subscriptions=sources.subscriptions.join(arrivals, "order_id"))
     first_arrival, run_date = F.col("first_arrival"), F.col("run_date")
+    sends = sends_by_address(
+        timed,
+        rules,
+        days,
+        ["order_id", "arrival"],
+        first_arrival=Measure(F.min, F.col("arrival")),
+        n_orders=Measure(F.sum, F.lit(1)),
+        all_timed=Measure(F.bool_and, F.col("arrival").isNotNull()),
+    )
     return (
-        select_sends(timed, rules, days, keep=["order_id", "arrival"])
-        .groupBy(*SEND)
-        .agg(
-            F.min("arrival").alias("first_arrival"),
-            F.count("*").alias("n_orders"),
-            F.bool_and(F.col("arrival").isNotNull()).alias("all_timed"),
-        )
-        .where(F.col("all_timed") & (first_arrival > times.run_time(run_date, zone)))
+        sends.where(F.col("all_timed") & (first_arrival > times.run_time(run_date, zone)))
         .drop("all_timed")
         .withColumn("days_late", F.datediff(times.local_date(first_arrival, zone), run_date))
     )
@@ -175,7 +203,7 @@ def missed_by_late_orders(
 def upcoming_by_domain(sources: Sources, rules: Mapping[str, Rule], today: date) -> DataFrame:
     """The sends already due after today, per day and mail domain."""
     counts = materialize(
-        select_sends(sources, rules, Days(first=today + timedelta(1)))
+        sends_by_address(sources, rules, Days(first=today + timedelta(1)))
         .groupBy("run_date", domain_of(F.col("email")).alias("domain"))
         .agg(F.count("*").alias("n_sends"), F.count_distinct("email").alias("n_addresses"))
     )

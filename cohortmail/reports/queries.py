@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmail.dates import AS_OF, HISTORY, TODAY, ZONE, Clock, Days
-from cohortmail.operators.audience import select_audience, select_sends, select_starts
+from cohortmail.operators.audience import select_sends, select_starts, sends_by_address
 from cohortmail.plans.workspace import Workspace
 from cohortmail.reports import audiences, bounces, quality, reach, runs, sequences, store
 from cohortmail.sources.catalog import catalog_frame, day_catalog
@@ -28,7 +28,7 @@ def segment_overlap(spark: SparkSession, data_dir: str, days: Days = HISTORY) ->
 def duplicate_sends(spark: SparkSession, data_dir: str, days: Days = HISTORY) -> DataFrame:
     """Addresses that are exported more than once for one step, under several names."""
     tables = Tables(spark, data_dir)
-    return audiences.repeated_sends(select_audience(tables.sources, tables.rules, days))
+    return audiences.repeated_sends(tables.sources, tables.rules, days)
 
 
 def print_exclusion_leaks(spark: SparkSession, data_dir: str, days: Days = HISTORY) -> DataFrame:
@@ -66,7 +66,7 @@ def sequence_progress(spark: SparkSession, data_dir: str, run_date: date = TODAY
 def mail_pressure(spark: SparkSession, data_dir: str, days: Days = HISTORY) -> DataFrame:
     """The most mails that each address is due within any seven days."""
     tables = Tables(spark, data_dir)
-    return sequences.pressure(select_sends(tables.sources, tables.rules, days))
+    return sequences.pressure(sends_by_address(tables.sources, tables.rules, days))
 
 
 def sequence_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,13 +139,10 @@ def bounce_attribution(spark: SparkSession, data_dir: str, days: Days = HISTORY)
 
 
 def endpoint_reconciliation(
-    spark: SparkSession,
-    data_dir: str,
-    run_date: date = TODAY - timedelta(1),
-    out_dir: str | None = None,
+    spark: SparkSession, data_dir: str, clock: Clock = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
-    """Who was due on a day, beside what the endpoint store holds under that day's tokens."""
-    tables = Tables(spark, data_dir)
+    """Who was due yesterday, beside what the endpoint store holds under yesterday's tokens."""
+    tables, run_date = Tables(spark, data_dir), clock.today - timedelta(1)
     sends = select_sends(tables.sources, tables.rules, Days.only(run_date))
     stored = Workspace(tables, out_dir).endpoints.read()
     return store.reconcile(sends, stored, day_catalog(spark, tables.segments, run_date))

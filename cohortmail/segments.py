@@ -7,6 +7,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+@dataclass(frozen=True)
+class CodeTest:
+    """What a rule demands of one column: a required code, barred codes, both or neither."""
+
+    column: str
+    only: str | None
+    barred: tuple[str, ...] | None
+
+    def passes(self) -> Column:
+        code = F.col(self.column)
+        passed = F.lit(True) if self.only is None else code == self.only
+        if self.barred is not None:
+            passed &= ~code.isin(*self.barred) if self.barred else code.isNotNull()
+        return passed
+
+
 @dataclass(frozen=True)
 class Rule:
     """Conditions that one order line must meet for its recipient to be mailed.
@@ -29,24 +45,14 @@ class Rule:
     barred_code: str | None = None
     unless_code: str | None = None
 
-    def accepts_type(self) -> Column:
-        """The conditions on `subscription_type`."""
-        kind = F.col("subscription_type")
-        accepted = F.lit(True) if self.only_type is None else kind == self.only_type
-        if self.barred_types is not None:
-            accepted &= ~kind.isin(*self.barred_types) if self.barred_types else kind.isNotNull()
-        return accepted
-
-    def accepts_code(self) -> Column:
-        """The conditions on `product_code`."""
-        code = F.col("product_code")
-        accepted = F.lit(True) if self.only_code is None else code == self.only_code
-        if self.barred_code is not None:
-            accepted &= code != self.barred_code
-        return accepted
-
-    def accepts(self) -> Column:
-        return self.accepts_type() & self.accepts_code()
+    @property
+    def type_test(self) -> CodeTest:
+        return CodeTest("subscription_type", self.only_type, self.barred_types)
+
+    @property
+    def code_test(self) -> CodeTest:
+        barred = None if self.barred_code is None else (self.barred_code,)
+        return CodeTest("product_code", self.only_code, barred)
 
     @property
     def exclusion(self) -> "Rule | None":

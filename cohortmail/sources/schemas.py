@@ -1,7 +1,6 @@
 """The declared columns of every input table. Any value may be null and any row may repeat."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 COLUMNS = {
     "contacts": {
@@ -120,4 +119,5 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
             problems.append(f"{table}.{name} is {found[name]}, expected {kind}")
     if problems:
         raise SchemaError("; ".join(problems))
-    return rows.select([F.col(name).cast(kind).alias(name) for name, kind in COLUMNS[table].items()])
+    columns = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in COLUMNS[table].items()]
+    return rows.selectExpr(*columns)

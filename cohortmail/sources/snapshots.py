@@ -28,10 +28,9 @@ def load_snapshot(
     tables: Tables, root: Folder, day: date, names: Sequence[str] = SOURCE_TABLES
 ) -> Tables:
     """Check the tables' columns, then store every row and value as that day's snapshot."""
-    frames = run_together(root.spark, [partial(tables.validated, name) for name in names])
+    frames = dict(zip(names, tables.validated(*names), strict=True))
     with new_snapshot(root, day) as snapshot:
-        paths = map(snapshot.path, names)
-        writes = [partial(rows.write.parquet, path) for rows, path in zip(frames, paths, strict=True)]
+        writes = [partial(rows.write.parquet, snapshot.path(name)) for name, rows in frames.items()]
         run_together(root.spark, writes)
     return snapshot
 

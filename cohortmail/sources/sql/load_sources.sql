@@ -21,9 +21,11 @@ WITH cells AS (
 )
 SELECT
     table_name, column_name,
-    count(*) AS n_rows,
-    count(*) - count(cell) AS n_null,
+    count(is_cell) AS n_rows,
+    count(is_cell) - count(cell) AS n_null,
     count(*) FILTER (cell = '') AS n_empty,
     count(DISTINCT cell) AS n_distinct
-FROM cells
+FROM information_schema.columns
+LEFT JOIN (SELECT *, true AS is_cell FROM cells) USING (table_name, column_name)
+WHERE table_name IN ('contacts', 'users', 'order_lines', 'subscriptions', 'hard_bounces')
 GROUP BY table_name, column_name

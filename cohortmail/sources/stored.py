@@ -127,11 +127,16 @@ class KeyedTable(StoredTable):
         return self._merge(union_all(parts)).select(self._schema.names)
 
     def read(self) -> DataFrame:
+        """The rows as they were last written in full, or merged if there are upserts since."""
         commits = self._current()
         if commits and commits[-1].label == _CHANGES:
             return self._merged(*self._parts(commits))
         return self._scan(commits) if commits else self._initial
 
+    def read_merged(self) -> DataFrame:
+        """One row per key, even if the initial rows repeat keys and nothing was upserted."""
+        return self._merged(*self._parts(self._current()))
+
     def upsert(self, rows: DataFrame) -> None:
         if sum(commit.label == _CHANGES for commit in self._current()) >= self._max_changes:
             self.rewrite(rows)

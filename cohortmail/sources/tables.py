@@ -1,10 +1,11 @@
 """The input tables."""
 
 from dataclasses import dataclass, fields
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortmail.parallel import run_together
 from cohortmail.segments import Rule, Segment, rules_of
 from cohortmail.session import SKEW_SETTINGS, set_defaults
 from cohortmail.sources.catalog import CATALOG_SCHEMA, load_segments
@@ -48,9 +49,17 @@ class Tables:
         """The table under its declared schema."""
         return self.spark.read.schema(ddl(table)).parquet(self.path(table))
 
-    def validated(self, table: str) -> DataFrame:
-        """The table after a look at its files, since a missing column would read as nulls."""
-        return conform(self.spark.read.parquet(self.path(table)), table)
+    def validated(self, *tables: str) -> list[DataFrame]:
+        """The tables after a look at their files, since a missing column would read as nulls.
+
+        Raises:
+            SchemaError: if a column is missing or has an incompatible type.
+        """
+
+        def read(table: str) -> DataFrame:
+            return conform(self.spark.read.parquet(self.path(table)), table)
+
+        return run_together(self.spark, [partial(read, table) for table in tables])
 
     @cached_property
     def sources(self) -> Sources:

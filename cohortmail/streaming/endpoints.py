@@ -22,7 +22,7 @@ def import_job(staged_records: DataFrame, workspace: Workspace) -> StreamJob:
         import_records(workspace, check_records(records))
 
     writer = staged_records.writeStream.foreachBatch(merge)
-    return StreamJob(writer, workspace.root / "import_checkpoint", workspace.endpoints.read)
+    return StreamJob(writer, workspace.root / "import_checkpoint", workspace.endpoints.read_merged)
 
 
 def import_inbox(inbox: Inbox, workspace: Workspace) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cohortmail.session import set_defaults
+from cohortmail.session import is_local, set_defaults
 from cohortmail.sources.folders import Folder
 
 # No job drops a row for being late, so state is never evicted and must not live on the heap.
@@ -33,8 +33,12 @@ class StreamJob:
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         spark = self.checkpoint.spark
         writer = self.writer.option("checkpointLocation", self.checkpoint.path).trigger(**trigger)
+        settings = dict(STATE_SETTINGS)
+        if is_local(spark):
+            # Partitions of state are never coalesced, and Spark's 200 would swamp one machine.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         # A query copies the session's settings when it starts.
-        borrowed = set_defaults(spark, STATE_SETTINGS)
+        borrowed = set_defaults(spark, settings)
         try:
             return writer.start()
         finally:

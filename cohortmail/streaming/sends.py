@@ -48,7 +48,11 @@ def _recipients_by_order(sources: Sources) -> DataFrame:
 def _matches(rules: Mapping[str, Rule]) -> Column:
     """A generator of one row for each rule and exclusion; `segment` is null unless it is met."""
     tests = [
-        F.struct(F.when(test.accepts(), key), F.lit(rule.age_days), F.lit(test is not rule))
+        F.struct(
+            F.when(test.type_test.passes() & test.code_test.passes(), key),
+            F.lit(rule.age_days),
+            F.lit(test is not rule),
+        )
         for key, rule in rules.items()
         for test in (rule, rule.exclusion)
         if test is not None
