@@ -49,9 +49,12 @@ def forecast_sizes(sizes: DataFrame, rules: Mapping[str, Rule], today: date) ->
     full_week = F.count_if(settled).over(week) == 7
     to_week = F.when(full_week, F.try_divide(size, F.avg(size).over(week)))
     weekday = Window.partitionBy("segment", F.dayofweek("run_date"))
-    # Two imagined ordinary weeks keep the pattern near one while the history is short.
-    total = F.coalesce(F.sum("to_week").over(weekday), F.lit(0))
-    pattern = (total + 2) / (F.count("to_week").over(weekday) + 2)
+    # Holidays and spikes say nothing about a weekday, so its extremes are left out. One imagined
+    # ordinary week keeps the pattern above zero, and near one while the history is short.
+    lowest, highest = (F.percentile("to_week", share).over(weekday) for share in (0.1, 0.9))
+    usual = F.when(F.col("to_week").between(lowest, highest), F.col("to_week"))
+    total = F.coalesce(F.sum("usual").over(weekday), F.lit(0))
+    pattern = (total + 1) / (F.count("usual").over(weekday) + 1)
 
     last_days = series.rowsBetween(-LEVEL_DAYS, -1)
     recent = F.percentile(size / F.col("pattern"), 0.5).over(last_days)
@@ -70,6 +73,7 @@ def forecast_sizes(sizes: DataFrame, rules: Mapping[str, Rule], today: date) ->
     return (
         sizes.withColumn("is_settled", activation_date < today)
         .withColumn("to_week", to_week)
+        .withColumn("usual", usual)
         .withColumn("pattern", pattern)
         .withColumn("level", level)
         .withColumn("expected", F.last("level", ignorenulls=True).over(series) * F.col("pattern"))

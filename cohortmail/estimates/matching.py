@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortmail.functions.text import domain_of, lower, mailbox_of
 from cohortmail.operators.graph import group_by_shared_keys
+from cohortmail.operators.skew import splittable
 from cohortmail.reports.bounces import common_domains, nearest_domain
 from cohortmail.sources.folders import materialize
 
@@ -84,7 +85,7 @@ def _match_keys(accounts: DataFrame) -> DataFrame:
     abridged = (
         by_word.where(F.col("n_words") > 2)
         .select("user_id", "inbox", other_words.alias("signature"))
-        .join(whole.drop("user_id").distinct(), ["inbox", "signature"])
+        .join(splittable(whole.drop("user_id").distinct()), ["inbox", "signature"])
     )
     return whole.unionByName(mistyped).unionByName(abridged)
 
@@ -100,7 +101,7 @@ def match_accounts(users: DataFrame, contacts: DataFrame) -> DataFrame:
     is_shared = F.min("user_id") < F.max("user_id")
     is_private = F.count_distinct("signature") <= HOUSEHOLD_NAMES
     telling = accounts.groupBy("inbox").agg((is_shared & is_private).alias("tells")).where("tells")
-    keys = _match_keys(materialize(accounts.join(telling, "inbox", "left_semi")))
+    keys = _match_keys(materialize(accounts.join(splittable(telling), "inbox", "left_semi")))
     people = group_by_shared_keys(
         users.select(F.col("user_id").alias("node")).distinct(),
         keys.select(F.col("user_id").alias("node"), F.struct("inbox", "signature").alias("key")),

@@ -29,6 +29,7 @@ from cohortmail.operators.eligibility import (
     welcomed_orders,
     without_bounced,
 )
+from cohortmail.operators.skew import splittable
 from cohortmail.segments import CodeTest, Rule
 from cohortmail.sources.tables import Sources
 
@@ -111,7 +112,7 @@ def _marked_recipients(
     )
 
     marks = F.col("order_marks").bitwiseAND(F.col("line_marks"))
-    delivered = lines.join(orders.distinct(), "order_id")
+    delivered = lines.join(splittable(orders.distinct()), "order_id")
     return (
         delivered.groupBy(columns_among(delivered, "user_id", "activation_date", *keep))
         .agg(F.bit_or(marks).alias("marks"))
@@ -131,7 +132,7 @@ def _apply_exclusions(rows: DataFrame, addresses: DataFrame) -> DataFrame:
     # A window would gather everyone behind a placeholder address in one task. The key is a struct
     # because that is never null: for nullable keys Spark adds a filter to one side of the join,
     # and then computes `addresses` twice instead of reading one shuffle twice.
-    joined = rows.join(exclusions, start == F.col("start"), "left")
+    joined = rows.join(splittable(exclusions), start == F.col("start"), "left")
     allowed = F.bitwise_not(F.coalesce("excluded", F.lit(0))).bitwiseOR(_lane(marks, _EXEMPT))
     return joined.withColumn("due", _lane(marks, _MET).bitwiseAND(allowed))
 
@@ -148,7 +149,7 @@ def _due_addresses(
         contact_marks = F.when(F.col("raw_email") == F.col("email"), marks).otherwise(exempt)
     addresses = (
         _marked_recipients(sources, rules, days, options, keep)
-        .join(mailable_people(sources, keep), "user_id")
+        .join(splittable(mailable_people(sources, keep)), "user_id")
         .groupBy("activation_date", "email", *keep)
         .agg(F.bit_or(contact_marks).alias("marks"))
     )

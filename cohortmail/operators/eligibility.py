@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmail.functions.text import contains_loosely, is_email, normalize_email
+from cohortmail.operators.skew import splittable
 from cohortmail.sources.tables import Sources
 
 log = logging.getLogger(__name__)
@@ -112,7 +113,8 @@ def mailable_people(sources: Sources, keep: Sequence[str] = ()) -> DataFrame:
     emails = emails.select(columns_among(emails, "user_id", "raw_email", *keep)).distinct()
     people = sources.users.where(is_person())
     people = people.select(columns_among(people, "user_id", *keep)).distinct()
-    return emails.join(people, "user_id").withColumn("email", normalize_email(F.col("raw_email")))
+    mailable = emails.join(splittable(people), "user_id")
+    return mailable.withColumn("email", normalize_email(F.col("raw_email")))
 
 
 def welcomed_orders(subscriptions: DataFrame) -> DataFrame:
@@ -138,7 +140,7 @@ def bounced_addresses(hard_bounces: DataFrame, normalize: bool) -> DataFrame:
 def flag_bounced(rows: DataFrame, hard_bounces: DataFrame, normalize: bool) -> DataFrame:
     """Add whether each row's `address` has `bounced`."""
     bounced = bounced_addresses(hard_bounces, normalize).withColumn("bounced", F.lit(True))
-    return rows.join(bounced, "address", "left").fillna(False, "bounced")
+    return rows.join(splittable(bounced), "address", "left").fillna(False, "bounced")
 
 
 def null_bounce_entries(hard_bounces: DataFrame) -> DataFrame:
@@ -162,7 +164,7 @@ def without_bounced(
     shuffle, and a separate look for null entries give the same rows.
     """
     bounced = bounced_addresses(hard_bounces, options.normalize_bounces).toDF("email")
-    kept = rows.join(bounced, "email", "left_anti").select(rows.columns)
+    kept = rows.join(splittable(bounced), "email", "left_anti").select(rows.columns)
     if options.null_bounces == "strict":
         return kept.where(~null_bounce_entries(hard_bounces).exists())
     return kept
@@ -174,7 +176,7 @@ def eligible_lines(sources: Sources, options: Options = DEFAULT_OPTIONS) -> Data
     orders = orders.select("order_id", "activation_date", "subscription_type").distinct()
     lines = brand_lines(sources.order_lines, options).join(orders, "order_id").distinct()
     people = without_bounced(mailable_people(sources, ["name"]), sources.hard_bounces, options)
-    return lines.join(people, "user_id").select(
+    return lines.join(splittable(people), "user_id").select(
         "user_id",
         "order_id",
         "raw_email",

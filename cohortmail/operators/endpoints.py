@@ -13,6 +13,7 @@ from cohortmail.functions.text import (
 )
 from cohortmail.functions.times import CAMPAIGN_MONTHS, add_local_months
 from cohortmail.operators.eligibility import bounced_addresses
+from cohortmail.operators.skew import splittable
 from cohortmail.sources.exports import FIELDS, HEADER_LINE
 from cohortmail.sources.schemas import COLUMNS
 
@@ -125,8 +126,8 @@ def without_dead_endpoints(
     listed = listed_tokens(campaigns).select(*SEND_KEY, F.lit(True).alias("is_listed")).distinct()
     bounced = bounced_addresses(hard_bounces, normalize=True).toDF("bounced")
     return (
-        endpoints.join(listed, SEND_KEY, "left")
+        endpoints.join(splittable(listed), SEND_KEY, "left")
         .where(~removable | (F.col("imported_at") >= cutoff) | F.col("is_listed").isNotNull())
-        .join(bounced, removable & (F.col("address") == F.col("bounced")), "left_anti")
+        .join(splittable(bounced), removable & (F.col("address") == F.col("bounced")), "left_anti")
         .select(endpoints.columns)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmail.functions.logic import union_all
+from cohortmail.operators.skew import splittable
 from cohortmail.sources.folders import materialize, temporary_folder
 
 
@@ -22,7 +23,7 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     leader = F.when(a_leads, F.col("a")).otherwise(F.col("b"))
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), leader.alias("leader"))
     least = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
-    return ends.groupBy("node").agg(least.alias("leader"))
+    return splittable(ends.groupBy("node").agg(least.alias("leader")))
 
 
 def _between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             roots = _follow(passes.pop(), roots)
         roots = materialize(roots)
     totals = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return roots.join(totals, "leader").select("node", "component", "size")
+    return roots.join(splittable(totals), "leader").select("node", "component", "size")
 
 
 def group_by_shared_keys(nodes: DataFrame, holdings: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def group_by_shared_keys(nodes: DataFrame, holdings: DataFrame) -> DataFrame:
     """
     holdings = holdings.select("node", "key").dropna().distinct()
     hubs = holdings.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("n_holders"))
-    links = holdings.join(hubs.where(F.col("n_holders") > 1), "key")
+    links = holdings.join(splittable(hubs.where(F.col("n_holders") > 1)), "key")
     components = connected_components(links.select("a", F.col("node").alias("b")))
     return nodes.join(components, "node", "left").withColumns(
         {"component": F.coalesce("component", "node"), "size": F.coalesce("size", F.lit(1))}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortmail.dates import ZONE, Clock
 from cohortmail.functions import times
+from cohortmail.operators.skew import splittable
 
 AUDIENCE_JOB = "daily_audiences"
 LOAD_JOB = "source_load"
@@ -38,7 +39,7 @@ def check_gates(starts: DataFrame, registry: DataFrame, clock: Clock) -> DataFra
 
     The upstream job must have run today. The job itself must not have, except in test mode.
     """
-    fresh = freshness(registry, clock)
+    fresh = splittable(freshness(registry, clock))
     verdict = (
         F.when(~F.col("upstream_fresh"), UPSTREAM_STALE)
         .when(F.col("ran_today") & ~F.col("test_mode"), ALREADY_RAN)
@@ -86,7 +87,7 @@ def last_completed(attempts: DataFrame) -> DataFrame:
 
 def updated_entries(registry: DataFrame, entries: DataFrame) -> DataFrame:
     """All registry rows, those of the jobs in `entries` brought up to date."""
-    news = entries.select("job", F.struct(*_UPDATED).alias("new"))
+    news = splittable(entries.select("job", F.struct(*_UPDATED).alias("new")))
     new = F.col("new")
     updates = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in _UPDATED}
     return registry.join(news, "job", "left").withColumns(updates).select(registry.columns)

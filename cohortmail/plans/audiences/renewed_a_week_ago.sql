@@ -1,11 +1,12 @@
 -- An audience defined in SQL: everyone who receives a line of an order renewed seven days ago.
+-- The hints let Spark split a bulk order or a busy account over many tasks in the joins.
 WITH renewals AS (
-    SELECT DISTINCT order_id
+    SELECT /*+ REBALANCE */ DISTINCT order_id
     FROM subscriptions
     WHERE order_type = 'RENOVACION' AND CAST(activated_at AS DATE) = date_sub(:run_date, 7)
 ),
 recipients AS (
-    SELECT DISTINCT recipient_id AS user_id
+    SELECT /*+ REBALANCE */ DISTINCT recipient_id AS user_id
     FROM order_lines JOIN renewals USING (order_id)
 ),
 addresses AS (

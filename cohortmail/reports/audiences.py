@@ -26,6 +26,7 @@ from cohortmail.operators.eligibility import (
     count_null_bounces,
     mailable_people,
 )
+from cohortmail.operators.skew import splittable
 from cohortmail.segments import Rule
 from cohortmail.sources.folders import materialize
 from cohortmail.sources.local import local_frame
@@ -127,8 +128,9 @@ def repeated_sends(sources: Sources, rules: Mapping[str, Rule], days: Days) -> D
         .where("has_several")
     )
     is_shared = normalize_email(F.col("email")) == F.col("address")
-    suspects = replace(sources, contacts=sources.contacts.join(shared, is_shared, "left_semi"))
-    by_greeting = select_audience(suspects, rules, days).groupBy(*SEND, "greeting").count()
+    suspects = sources.contacts.join(splittable(shared), is_shared, "left_semi")
+    audience = select_audience(replace(sources, contacts=suspects), rules, days)
+    by_greeting = audience.groupBy(*SEND, "greeting").count()
     sends = by_greeting.groupBy(*SEND).agg(
         F.sum("count").alias("n_rows"), F.count("*").alias("n_greetings")
     )
@@ -182,10 +184,10 @@ def missed_by_late_orders(
 ) -> DataFrame:
     """The sends whose orders all reached the warehouse after the run that they were due in."""
     arrivals = sources.subscriptions.groupBy("order_id").agg(F.min("loaded_at").alias("arrival"))
-    timed = replace(sources, subscriptions=sources.subscriptions.join(arrivals, "order_id"))
+    timed = sources.subscriptions.join(splittable(arrivals), "order_id")
     first_arrival, run_date = F.col("first_arrival"), F.col("run_date")
     sends = sends_by_address(
-        timed,
+        replace(sources, subscriptions=timed),
         rules,
         days,
         ["order_id", "arrival"],

@@ -19,6 +19,7 @@ from cohortmail.operators.asof import join_as_of
 from cohortmail.operators.audience import select_sends
 from cohortmail.operators.eligibility import contact_addresses, flag_bounced, known_addresses
 from cohortmail.operators.endpoints import SEND_KEY
+from cohortmail.operators.skew import splittable
 from cohortmail.segments import Rule
 from cohortmail.sources.folders import materialize, temporary_folder
 from cohortmail.sources.tables import Sources
@@ -55,7 +56,7 @@ def mailed_despite_bounce(sources: Sources, rules: Mapping[str, Rule], days: Day
         .agg(F.min("destination").alias("destination"))
     )
     contacts = sources.contacts.withColumn("address", export_address(F.col("email")))
-    suspects = replace(sources, contacts=contacts.join(bounced, "address"))
+    suspects = replace(sources, contacts=contacts.join(splittable(bounced), "address"))
     return (
         select_sends(suspects, rules, days, keep=["address", "destination"])
         .groupBy("address", "destination")
@@ -134,6 +135,6 @@ def attribute_bounces(
     return (
         join_as_of(bounces.distinct(), sends, "address", "time")
         .select("address", F.col("time").alias("bounced_at"), "event.send.*")
-        .join(steps, SEND_KEY, "left")
+        .join(splittable(steps), SEND_KEY, "left")
         .select("address", "bounced_at", *SEND_KEY, "segment", "run_date")
     )

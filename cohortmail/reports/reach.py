@@ -11,6 +11,7 @@ from cohortmail.functions.logic import any_of, union_all
 from cohortmail.functions.text import is_email, normalize_email
 from cohortmail.operators import eligibility
 from cohortmail.operators.audience import is_due
+from cohortmail.operators.skew import splittable
 from cohortmail.sources.tables import Sources
 
 FUNNEL_STAGES = (
@@ -81,7 +82,7 @@ def orders_without_recipient(sources: Sources) -> DataFrame:
     recipient_state = F.coalesce("state", F.lit("no_person"))
     line_state = F.when(F.col("is_brand"), recipient_state).otherwise("no_brand_line")
     best = (
-        lines.join(people.select("user_id", "state"), "user_id", "left")
+        lines.join(splittable(people.select("user_id", "state")), "user_id", "left")
         .groupBy("order_id")
         .agg(F.max(F.array_position(states, line_state)).cast("int").alias("best"))
     )
@@ -126,7 +127,7 @@ def funnel(sources: Sources, ages: Iterable[int], run_date: date) -> DataFrame:
     orders = sources.subscriptions.groupBy("order_id").agg(F.max(passed).alias("passed"))
     by_order = (
         eligibility.brand_lines(sources.order_lines)
-        .join(orders, "order_id", "left")
+        .join(splittable(orders), "order_id", "left")
         .select("user_id", (1 + F.coalesce("passed", F.lit(0))).alias("by_order"))
     )
 

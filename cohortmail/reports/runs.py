@@ -8,6 +8,7 @@ from cohortmail.functions.times import local_date, same_local_day
 from cohortmail.operators.asof import join_as_of
 from cohortmail.operators.graph import shortest_paths
 from cohortmail.operators.registry import freshness, is_completed
+from cohortmail.operators.skew import splittable
 from cohortmail.sources.folders import materialize
 
 
@@ -69,8 +70,9 @@ def dependency_chains(attempts: DataFrame, registry: DataFrame, clock: Clock) ->
     waits = materialize(attempts.select("job", "upstream_job").distinct())
     paths = shortest_paths(waits.dropna().toDF("source", "target"))
     is_ancestor = F.col("source") != F.col("target")
+    fresh = freshness(registry, clock).toDF("target", "is_fresh")
     chains = (
-        paths.join(freshness(registry, clock).toDF("target", "is_fresh"), "target", "left")
+        paths.join(splittable(fresh), "target", "left")
         .groupBy(F.col("source").alias("job"))
         .agg(
             F.count_if(is_ancestor).alias("n_ancestors"),

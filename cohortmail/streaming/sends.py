@@ -15,6 +15,7 @@ from cohortmail.dates import Days
 from cohortmail.functions.text import greeting
 from cohortmail.operators import eligibility
 from cohortmail.operators.audience import SEND, select_sends
+from cohortmail.operators.skew import splittable
 from cohortmail.segments import Rule
 from cohortmail.sources.folders import Folder, materialize
 from cohortmail.sources.local import local_frame
@@ -42,7 +43,7 @@ def _recipients_by_order(sources: Sources) -> DataFrame:
         greeting(F.col("name")).alias("greeting"),
     )
     lines = eligibility.brand_lines(sources.order_lines).distinct()
-    return lines.join(people, "user_id").drop("user_id")
+    return lines.join(splittable(people), "user_id").drop("user_id")
 
 
 def _matches(rules: Mapping[str, Rule]) -> Column:
