@@ -4,7 +4,7 @@ No job reads the machine's clock or time zone: both are always passed in.
 """
 
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
 ZONE = "America/Santiago"
@@ -42,6 +42,7 @@ class Days:
 # What the named queries take as now, today and the past, unless the caller says otherwise.
 AS_OF = Clock(datetime(2024, 1, 31, 8, 16, tzinfo=UTC))
 TODAY = AS_OF.today
+YESTERDAY = TODAY - timedelta(1)
 HISTORY = Days(date(2023, 1, 1), TODAY)
 
 ALL_DAYS = Days()

@@ -26,8 +26,12 @@ ORDER_FEATURES = ("doc_state", "order_type", "subscription_type", "month")
 # The ridge penalty, as the precision of a prior on each coefficient: a value that was seen a few
 # times moves a score a little, and one that was seen often gets its own rate.
 PRIOR_PRECISION = 1.0
+TOLERANCE = 1e-4
+
+# Feature values are hashed into slots, with room enough that they seldom share one.
 SLOTS_PER_VALUE = 64
 MAX_SLOTS = 1 << 22
+
 SCORE_DIGITS = 5
 
 
@@ -114,7 +118,10 @@ class RiskModel:
                 inputCols=list(self.features), outputCol="features", numFeatures=n_slots
             )
             regression = LogisticRegression(
-                weightCol="weight", regParam=PRIOR_PRECISION / n_examples, standardization=False
+                weightCol="weight",
+                regParam=PRIOR_PRECISION / n_examples,
+                standardization=False,
+                tol=TOLERANCE,
             )
             model = Pipeline(stages=[hasher, regression]).fit(cells)
         with new_version(self.folder / "model") as version:

@@ -64,11 +64,16 @@ def at_local_time(day: Column, time_of_day: time, zone: str) -> Column:
     return F.to_utc_timestamp(F.timestamp_seconds(minutes * 60), zone)
 
 
-def add_local_months(instant: Column, months: int, zone: str) -> Column:
+def add_local_months(instant: Column, months: Column | int, zone: str) -> Column:
     """The same local time some calendar months away, on the month's last day if it is short."""
     return instant_of(F.timestamp_add("MONTH", F.lit(months), wall_clock(instant, zone)), zone)
 
 
+def period_start(instant: Column, micros: int) -> Column:
+    """The start, in microseconds since 1970, of the period of that length which holds the instant."""
+    return F.unix_micros(instant) - F.pmod(F.unix_micros(instant), F.lit(micros))
+
+
 def each_day(days: Days) -> Column:
     """A generator of one row for each date of a range that has both ends."""
     first, last = F.lit(days.first.toordinal()), F.lit(days.last.toordinal())

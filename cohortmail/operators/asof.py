@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortmail.functions.logic import union_all
-from cohortmail.functions.times import MICROS_PER_MINUTE
+from cohortmail.functions.times import MICROS_PER_MINUTE, period_start
 
 SLICE_MINUTES = 10
 
 
 def _in_slices(rows: DataFrame, key: str, time: str) -> DataFrame:
-    time_slice = F.floor(F.unix_micros(time) / (SLICE_MINUTES * MICROS_PER_MINUTE))
+    time_slice = period_start(F.col(time), SLICE_MINUTES * MICROS_PER_MINUTE)
     known = rows.where(F.col(key).isNotNull() & F.col(time).isNotNull())
     return known.withColumn("slice", time_slice)
 
@@ -39,6 +39,6 @@ def join_as_of(rows: DataFrame, events: DataFrame, key: str, time: str) -> DataF
     slices = moments.groupBy(key, "slice").agg(latest.alias("event"))
     carried = slices.select(key, "slice", latest.over(before).alias("carried"))
 
-    answers = within.join(carried, [key, "slice"])
+    answers = within.join(carried, [key, "slice"], "left")
     answers = answers.select(key, time, F.coalesce("event", "carried").alias("event"))
     return rows.join(answers, [key, time], "left")

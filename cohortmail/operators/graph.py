@@ -75,21 +75,25 @@ def group_by_shared_keys(nodes: DataFrame, holdings: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The fewest `hops` from `source` to `target`, wherever directed edges lead there.
 
-    A node reaches itself only through a cycle. Each pass extends the longest paths known by all
-    known paths, so the length covered doubles and a chain of n edges takes log n passes.
+    A node reaches itself only through a cycle. Each pass extends the longest paths known. While
+    those are few they are extended by all known paths, so a chain of n edges takes log n passes.
+    In a dense graph that would find each path many times over, so there they grow by one edge.
     """
     frontier = materialize(edges.select("source", "target", F.lit(1).alias("hops")).distinct())
+    n_frontier = n_edges = frontier.count()
     found, covered = [frontier], 1
-    while not frontier.isEmpty():
+    while n_frontier:
         known = union_all(found)
+        steps, stride = (known, covered) if n_frontier <= n_edges else (found[0], 1)
         longer = (
             frontier.select("source", F.col("target").alias("via"))
-            .join(known.withColumnRenamed("source", "via"), "via")
+            .join(steps.withColumnRenamed("source", "via"), "via")
             .groupBy("source", "target")
             .agg((F.min("hops") + covered).alias("hops"))
             .join(known, ["source", "target"], "left_anti")
         )
         found.append(materialize(longer))
-        covered *= 2
+        covered += stride
         frontier = found[-1].where(F.col("hops") == covered)
+        n_frontier = frontier.count()
     return union_all(found)

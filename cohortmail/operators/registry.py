@@ -28,6 +28,11 @@ def entries_of(registry: DataFrame, *jobs: str) -> DataFrame:
     return registry.where(F.col("job").isin(*jobs))
 
 
+def last_run_of(registry: DataFrame, job: str = AUDIENCE_JOB) -> DataFrame:
+    """One row with the job's latest `last_run_at`, null if it has none."""
+    return entries_of(registry, job).agg(F.max("last_run_at").alias("last_run_at"))
+
+
 def freshness(registry: DataFrame, clock: Clock) -> DataFrame:
     """Each registered `job`, and whether its last run `is_fresh`, that is on today's local date."""
     is_fresh = times.same_local_day(F.max("last_run_at"), F.lit(clock.now), clock.zone)

@@ -1,7 +1,14 @@
-"""Keeping joins on a hot key within reach of Spark's adaptive skew handling."""
+"""Keeping a hot key, or a mass of copies, from ending up in one task."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cohortmail.session import set_defaults
+
+SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 _MORE_THAN_ANY_PARTITION_COUNT = 1 << 24
 
 
@@ -12,5 +19,27 @@ def splittable(rows: DataFrame) -> DataFrame:
     grouped or joined on the join key is not shuffled again, and that silently leaves all of the
     other side's hot key to one task. This `coalesce` merges nothing, but makes Spark forget how
     the rows are partitioned. A side that turns out to be small is still broadcast.
+
+    Spark also needs SPLIT_HOT_KEYS, its permission to spend a shuffle on skew, which is turned on
+    here unless the session has chosen. Set it to false for evenly spread, bucketed tables.
     """
+    spark = rows.sparkSession
+    set_defaults(spark, {SPLIT_HOT_KEYS: "true"})
+    if spark.conf.get(SPLIT_HOT_KEYS).lower() == "false":
+        return rows
     return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
+def distinct_stream(stream: DataFrame) -> DataFrame:
+    """Each different row of a stream once, however late a copy arrives.
+
+    On a stream, `dropDuplicates` shuffles every copy to the task that keeps that row's state.
+    Copies are therefore first thinned out where they are read.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates()

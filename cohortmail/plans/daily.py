@@ -4,7 +4,7 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
@@ -107,12 +107,6 @@ def members_of(workspace: Workspace, sends: DataFrame) -> DataFrame:
     return workspace.endpoints.read().where(F.col("send_token").isin(tokens)).join(sends, SEND_KEY)
 
 
-def last_run_of(workspace: Workspace, job: str = AUDIENCE_JOB) -> DataFrame:
-    """One row with the job's `last_run_at` in the registry as it stands now, null if it has none."""
-    entries = entries_of(workspace.registry.read(), job)
-    return entries.agg(F.max("last_run_at").alias("last_run_at"))
-
-
 def _outcome(segment: Segment, day: DayAudience) -> Outcome:
     if segment.key in day.errors:
         return Outcome(segment, FAILED, error=first_line(day.errors[segment.key]))
@@ -154,7 +148,7 @@ class DailyJob:
             log.warning("%s does not start on %s: %s", self.job, clock.today, verdict)
             return RunReport(self.workspace, clock, verdict, [Outcome(s, BLOCKED) for s in segments])
 
-        day = self._deliver(segments, clock)
+        day = self._deliver(segments, clock, clock.now if test_mode else self._first_start(clock))
         self._schedule(day.catalog, clock)
         if not test_mode:
             self._record(day, clock, timedelta(seconds=time.monotonic() - began))
@@ -170,13 +164,24 @@ class DailyJob:
         entries = entries_of(self.workspace.registry.read(), self.job, self.upstream_job)
         return check_gates(start, entries, clock).first().verdict
 
+    def _first_start(self, clock: Clock) -> datetime:
+        """Note this start, and return the day's first one that passed the gates.
+
+        A restart stages its records under that time, so it repeats the first import exactly and
+        cannot overwrite what has been stored since, such as an opt-out.
+        """
+        starts = self.workspace.root / "starts" / str(clock.today)
+        if not starts.names():
+            starts.mark(f"{clock.now.astimezone(UTC):%Y%m%dT%H%M%S.%fZ}")
+        return datetime.fromisoformat(starts.names()[0])
+
     def _sources(self, clock: Clock) -> Sources:
         tables = self.workspace.tables
         if self.from_snapshot:
             tables = read_snapshot(self.workspace.snapshots, clock.today)
         return Sources(*tables.validated(*SOURCE_TABLES))
 
-    def _deliver(self, segments: Sequence[Segment], clock: Clock) -> DayAudience:
+    def _deliver(self, segments: Sequence[Segment], clock: Clock, staged_at: datetime) -> DayAudience:
         workspace = self.workspace
         sources, fallback = self._sources(clock), workspace.fallback_recipients
         with temporary_folder(workspace.spark, "daily") as scratch:
@@ -186,7 +191,7 @@ class DailyJob:
             self.on_step(Step.SELECTED)
             staged = delivery.export_day(workspace, day)
         self.on_step(Step.EXPORTED)
-        delivery.import_records(workspace, delivery.check_staged(day, staged, clock))
+        delivery.import_records(workspace, delivery.check_staged(day, staged, staged_at))
         self.on_step(Step.IMPORTED)
         staged.remove()
         self.on_step(Step.CLEARED)

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,13 +60,13 @@ def write_manifest(workspace: Workspace, day: DayAudience, staged: StagedExport)
     return workspace.manifest.replace(manifest.withColumn("path", _export_path(staged)))
 
 
-def check_staged(day: DayAudience, staged: StagedExport, clock: Clock) -> DataFrame:
+def check_staged(day: DayAudience, staged: StagedExport, staged_at: datetime) -> DataFrame:
     """The staged files' records, in the form that `check_records` gives raw ones."""
     records = staged.read().join(day.catalog.select("segment", "project_id"), "segment")
     origin = {
         "file_name": _export_path(staged),
         "record_no": F.lit(None).cast("bigint"),
-        "staged_at": F.lit(clock.now),
+        "staged_at": F.lit(staged_at),
         "csv_text": endpoints.record_text(),
     }
     return endpoints.with_verdict(records.withColumns(origin))

@@ -18,7 +18,7 @@ from cohortmail.functions.times import same_local_day
 from cohortmail.operators import campaigns, endpoints, registry
 from cohortmail.operators.audience import select_audience, with_sizes
 from cohortmail.plans import delivery, selection
-from cohortmail.plans.daily import DailyJob, Step, last_run_of, members_of
+from cohortmail.plans.daily import DailyJob, Step, members_of
 from cohortmail.plans.workspace import Workspace
 from cohortmail.sources.catalog import day_catalog
 from cohortmail.sources.exports import stage
@@ -65,7 +65,8 @@ def daily_run_restart(
     DailyJob(workspace).start(replace(clock, now=clock.now + RESTART_DELAY))
 
     members = members_of(workspace, day_catalog(spark, workspace.tables.segments, clock.today))
-    recorded = same_local_day(last_run_of(workspace).scalar(), F.lit(clock.now), clock.zone)
+    last_run_at = registry.last_run_of(workspace.registry.read()).scalar()
+    recorded = same_local_day(last_run_at, F.lit(clock.now), clock.zone)
     return members.select(
         "segment", "address", "send_token", "greeting", recorded.alias("run_recorded")
     )

@@ -4,11 +4,12 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortmail.dates import AS_OF, HISTORY, TODAY, ZONE, Clock, Days
+from cohortmail.dates import AS_OF, HISTORY, TODAY, YESTERDAY, ZONE, Clock, Days
 from cohortmail.operators.audience import select_sends, select_starts, sends_by_address
 from cohortmail.plans.workspace import Workspace
-from cohortmail.reports import audiences, bounces, quality, reach, runs, sequences, store
+from cohortmail.reports import audiences, bounces, campaigns, quality, reach, runs, sequences, store
 from cohortmail.sources.catalog import catalog_frame, day_catalog
+from cohortmail.sources.exports import staged_segments
 from cohortmail.sources.tables import Tables
 
 
@@ -158,6 +159,34 @@ def opt_out_conflicts(
     return store.opted_out_recipients(sends, stored, catalog_frame(spark, tables.segments))
 
 
+def run_checklist(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = YESTERDAY,
+    zone: str = ZONE,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Whether the latest run left everything as it should, going by the stored state alone."""
+    workspace = Workspace(Tables(spark, data_dir), out_dir)
+    return campaigns.check_run(
+        day_catalog(spark, workspace.tables.segments, run_date),
+        workspace.campaigns.read(),
+        workspace.endpoints.read(),
+        workspace.registry.read(),
+        staged_segments(workspace.staging),
+        run_date,
+        zone,
+    )
+
+
+def recurring_resends(
+    spark: SparkSession, data_dir: str, clock: Clock = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """The mails that will go out a second time unless a run updates or pauses their campaign."""
+    workspace = Workspace(Tables(spark, data_dir), out_dir)
+    return campaigns.coming_repeats(workspace.campaigns.read(), workspace.endpoints.read(), clock)
+
+
 def gate_breaches(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:
     """Runs that completed on stale upstream data, or for a second time in one day."""
     return runs.runs_past_gates(Tables(spark, data_dir)["run_attempts"], zone)

@@ -4,10 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Spark splits a skewed join partition only where that costs no further shuffle. With a single
-# account on a third of all order lines, the further shuffle is by far the lesser cost.
-SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
-
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -41,6 +37,4 @@ def start_session(
     builder = SparkSession.builder.appName("cohortmail")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
-    set_defaults(spark, SKEW_SETTINGS)
-    return spark
+    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()

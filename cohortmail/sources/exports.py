@@ -72,6 +72,15 @@ class StagedExport:
             folder.remove()
 
 
+def staged_segments(folder: Folder) -> dict[str, Folder]:
+    """The export of each segment that has one in the staging folder."""
+    return {
+        unquote(name.removeprefix(_SEGMENT)).replace(_UNNAMED_PARTITION, ""): folder / name
+        for name in folder.names()
+        if name.startswith(_SEGMENT)
+    }
+
+
 def stage(records: DataFrame, folder: Folder) -> StagedExport:
     """Write each segment's records to `segment=<key>` in the folder, replacing the last export.
 
@@ -83,11 +92,7 @@ def stage(records: DataFrame, folder: Folder) -> StagedExport:
         raise FileExistsError(f"{folder.path} holds more than an export: {', '.join(foreign)}")
     writer = _with_headers(records).write.options(partitionOverwriteMode="static", **_CSV_OPTIONS)
     writer.partitionBy("segment").csv(folder.path, mode="overwrite")
-    written = {
-        unquote(name.removeprefix(_SEGMENT)).replace(_UNNAMED_PARTITION, ""): folder / name
-        for name in folder.names()
-        if name.startswith(_SEGMENT)
-    }
+    written = staged_segments(folder)
     return StagedExport(folder, {key: OwnFolder(f.spark, f.path) for key, f in written.items()})
 
 

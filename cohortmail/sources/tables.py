@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortmail.parallel import run_together
 from cohortmail.segments import Rule, Segment, rules_of
-from cohortmail.session import SKEW_SETTINGS, set_defaults
 from cohortmail.sources.catalog import CATALOG_SCHEMA, load_segments
 from cohortmail.sources.folders import Folder
 from cohortmail.sources.schemas import conform, ddl
@@ -35,7 +34,6 @@ class Tables:
     """A folder that holds each table as a Parquet file or folder called `<table>.parquet`."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        set_defaults(spark, SKEW_SETTINGS)
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortmail.dates import ZONE
 from cohortmail.functions.times import run_time
 from cohortmail.operators.eligibility import welcomed_orders
+from cohortmail.operators.skew import distinct_stream
 from cohortmail.sources.folders import Folder
 from cohortmail.sources.local import local_frame
 from cohortmail.sources.stored import StoredTable
@@ -22,10 +23,9 @@ def cohort_count_job(subscriptions: DataFrame, home: Folder, zone: str = ZONE) -
     cohort, timely = ["activation_date", "order_type"], F.col("as_timely")
     is_late = F.col("loaded_at") > run_time(F.date_add("activation_date", 1), zone)
     counted_as = F.when(is_late, F.lit([False])).otherwise(F.lit([False, True]))
+    orders = welcomed_orders(subscriptions)
     counts = (
-        welcomed_orders(subscriptions)
-        .select(*cohort, "order_id", F.explode(counted_as).alias("as_timely"))
-        .dropDuplicates()
+        distinct_stream(orders.select(*cohort, "order_id", F.explode(counted_as).alias("as_timely")))
         .groupBy(cohort)
         .agg(
             F.count_if(~timely).alias("n_orders"),

@@ -1,11 +1,12 @@
 """Importing staged records as they appear, and watching imported endpoints for bounces."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmail.functions.text import normalize_email
-from cohortmail.functions.times import MICROS_PER_HOUR
+from cohortmail.functions.times import MICROS_PER_HOUR, period_start
 from cohortmail.operators.endpoints import ENDPOINT_KEY, check_records
+from cohortmail.operators.skew import distinct_stream
 from cohortmail.plans.delivery import import_records
 from cohortmail.plans.workspace import Workspace
 from cohortmail.sources.folders import Folder
@@ -40,16 +41,14 @@ def bounce_match_job(
     many keys, and an import is compared with the bounces of two periods instead of all time.
     """
     span = hours * MICROS_PER_HOUR
+    imported_in = period_start(F.col("imported_at"), span)
+    imports = distinct_stream(endpoints.select(*ENDPOINT_KEY, "imported_at"))
+    imports = imports.withColumn("period", F.explode(F.array(imported_in, imported_in + span)))
 
-    def period(time: str) -> Column:
-        return F.floor(F.unix_micros(time) / span)
+    address = normalize_email(F.col("destination")).alias("address")
+    bounces = distinct_stream(hard_bounces.dropna().select(address, "bounced_at"))
+    bounces = bounces.withColumn("period", period_start(F.col("bounced_at"), span))
 
-    imports = endpoints.select(*ENDPOINT_KEY, "imported_at").dropDuplicates()
-    imports = imports.withColumn(
-        "period", F.explode(F.array(period("imported_at"), period("imported_at") + 1))
-    )
-    bounces = hard_bounces.select(normalize_email(F.col("destination")).alias("address"), "bounced_at")
-    bounces = bounces.dropna().dropDuplicates().withColumn("period", period("bounced_at"))
     delay = F.unix_micros("bounced_at") - F.unix_micros("imported_at")
     matches = (
         imports.join(bounces, ["address", "period"])

@@ -1,7 +1,7 @@
 """Keeping the queue of due mails current as orders and bounces arrive.
 
-Each batch is reduced to one row per send and upserted with a `max` or `min`. Neither the order of
-the batches nor the replay of one after a stop can therefore change the result.
+Each batch is upserted into a table that merges a send's rows with `max` or `min`. Neither the order
+of the batches nor the replay of one after a stop can therefore change the result.
 """
 
 from collections.abc import Mapping
@@ -76,7 +76,8 @@ def send_queue_job(sources: Sources, rules: Mapping[str, Rule], home: Folder) ->
 
     def enqueue(orders: DataFrame, _batch_no: int) -> None:
         mail = F.when(~F.col("excluded"), F.struct("greeting"))
-        matched = orders.distinct().join(recipients, "order_id").select("*", matches)
+        lines = orders.distinct().join(recipients, "order_id").drop("order_id").distinct()
+        matched = lines.select("*", matches)
         entries = matched.where(F.col("segment").isNotNull()).withColumns(
             {
                 "run_date": F.date_add("activation_date", "age"),
@@ -84,7 +85,7 @@ def send_queue_job(sources: Sources, rules: Mapping[str, Rule], home: Folder) ->
                 "exempt_mail": F.when(F.col("is_exempt"), mail),
             }
         )
-        queue.upsert(_merge_entries(entries))
+        queue.upsert(entries)
 
     def queued() -> DataFrame:
         mail = F.when(F.col("excluded"), F.col("exempt_mail")).otherwise(F.col("mail"))

@@ -184,13 +184,17 @@ class _Tangler(Random):
         )
 
     def campaign(self, key: str) -> dict:
-        schedule = {"start_time": "2024-01-02T15:00:00.000Z", "frequency": "MONTHLY"}
+        schedule = {
+            "start_time": self.mostly("2024-01-30T15:00:00.000Z", "2023-12-31T02:00:00.000Z", "soon"),
+            "end_time": "2024-05-01T08:16:00.000Z",
+            "frequency": self.mostly("MONTHLY", "ONCE"),
+        }
         return {
             "campaign_id": f"cmp-{key}",
             "project_id": self.mostly(*PROJECTS),
             "name": self.choice(["old name", None]),
             "is_paused": self.choice([True, False]),
-            "schedule": self.choice([schedule, {}, None]),
+            "schedule": self.mostly(schedule, {}, None),
             "segment_id": "old-segment",
             "tokens": self.choice([None, [], [self.token(), None], [self.token()] * 2]),
         }

@@ -6,11 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortmail.dates import AS_OF, Clock
-from cohortmail.operators.registry import AUDIENCE_JOB, LOAD_JOB
-from cohortmail.plans.daily import DailyJob, Step, last_run_of
+from cohortmail.operators.registry import AUDIENCE_JOB, LOAD_JOB, last_run_of
+from cohortmail.plans.daily import DailyJob, Step
 from cohortmail.plans.delivery import record_run
 from cohortmail.plans.queries import RunStopped
 from cohortmail.plans.workspace import Workspace
+from cohortmail.reports.queries import recurring_resends, run_checklist
 from cohortmail.sources.schemas import SchemaError
 from cohortmail.sources.tables import Tables
 from tests.support import Subscribers, bag, catalog_row, digest, files_under, utc
@@ -48,6 +49,7 @@ def assert_day_is_complete(workspace):
     assert bag(workspace.endpoints.read().select("send_token", "address", "greeting")) == bag(
         [(token("B3"), "u1@example.com", "Zoe;"), (token("B4"), "u3@example.com", "Ana;")]
     )
+    assert workspace.endpoints.read().select("imported_at").distinct().count() == 1
     assert campaigns_of(workspace) == {
         "cmp-B3": (False, [token("B3")]),
         "cmp-B4": (False, [token("B4")]),
@@ -77,6 +79,21 @@ def test_a_run_leaves_every_output(site):
     )
 
 
+def test_the_checklist_passes_only_after_the_run_whose_mails_would_recur(spark, site):
+    workspace = site()()
+    data_dir, out_dir = workspace.tables.data_dir, workspace.root.path
+
+    def passed():
+        return bag(run_checklist(spark, data_dir, AS_OF.today, out_dir=out_dir).select("passed"))
+
+    assert passed() == bag([(False,)] * 3)
+    DailyJob(workspace).start(AS_OF)
+    assert passed() == bag([(True,)] * 3)
+    assert bag(recurring_resends(spark, data_dir, out_dir=out_dir)) == bag(
+        [(campaign, utc("2024-02-29 15:00"), 1) for campaign in ("cmp-B3", "cmp-B4")]
+    )
+
+
 def test_a_run_can_stop_after_any_step_and_start_again(site):
     reopen = site()
     for minutes, last_step in enumerate(list(Step)[:-1]):
@@ -87,7 +104,7 @@ def test_a_run_can_stop_after_any_step_and_start_again(site):
 
         with pytest.raises(RunStopped):
             DailyJob(reopen(), on_step=stop).start(Clock(AS_OF.now + timedelta(minutes=minutes)))
-        assert last_run_of(reopen()).first().last_run_at is None
+        assert last_run_of(reopen().registry.read()).first().last_run_at is None
         still_staged = bool(files_under(reopen().staging.path))
         assert still_staged == (last_step in (Step.EXPORTED, Step.IMPORTED))
 
@@ -168,7 +185,7 @@ def test_a_broken_segment_does_not_stop_the_others(site, tmp_path, query, error)
     assert bag(workspace.endpoints.read().select("send_token", "address")) == bag(
         [(token("B3"), "u1@example.com"), (token("C30"), "u3@example.com")]
     )
-    assert bag(last_run_of(workspace)) == bag([(AS_OF.now,)])
+    assert bag(last_run_of(workspace.registry.read())) == bag([(AS_OF.now,)])
 
 
 def test_a_null_bounce_is_named_as_the_reason_for_an_empty_day(site, caplog):
