@@ -38,6 +38,10 @@ class Days:
     def only(cls, day: date) -> "Days":
         return cls(day, day)
 
+    @property
+    def is_single(self) -> bool:
+        return self.first is not None and self.first == self.last
+
 
 # What the named queries take as now, today and the past, unless the caller says otherwise.
 AS_OF = Clock(datetime(2024, 1, 31, 8, 16, tzinfo=UTC))

@@ -25,15 +25,16 @@ HOUSEHOLD_NAMES = 8
 # In shorter words, one other letter makes another name.
 TYPO_WORD_LENGTH = 5
 
-_ADDRESS = r'(?<![^\s\p{Z}\x{FEFF}<>,;"])[^\s\p{Z}\x{FEFF}<>,;"@]++@[^\s\p{Z}\x{FEFF}<>,;"@]++'
-_ACCENTED = "".join(
-    letter for letter in map(chr, range(0xC0, 0x250)) if len(unicodedata.normalize("NFD", letter)) > 1
-)
-_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+# An address within a field that may hold several, or a name and an address in angle brackets.
+_ADDRESS_CHARACTER = r'[^\s\p{Z}\x{FEFF}<>,;"@]'
+_ADDRESS = f"(?<!{_ADDRESS_CHARACTER}){_ADDRESS_CHARACTER}++@{_ADDRESS_CHARACTER}++"
+
+_LATIN_LETTERS = "".join(map(chr, range(0xC0, 0x250)))
+_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _LATIN_LETTERS)
 
 
 def _folded(text: Column) -> Column:
-    return F.regexp_replace(F.translate(lower(text), _ACCENTED, _UNACCENTED), r"\p{M}", "")
+    return F.regexp_replace(F.translate(lower(text), _LATIN_LETTERS, _UNACCENTED), r"\p{M}", "")
 
 
 def _inboxes(contacts: DataFrame, common: Sequence[str]) -> DataFrame:
@@ -49,7 +50,8 @@ def _inboxes(contacts: DataFrame, common: Sequence[str]) -> DataFrame:
         domain_of(address).alias("domain"),
     )
     meant = F.coalesce(F.when(~domain.isin(common), nearest_domain(domain, common)["name"]), domain)
-    inbox = F.when(mailbox.rlike(r"\p{L}\d{3}"), mailbox).otherwise(F.concat_ws("@", mailbox, meant))
+    is_personal = mailbox.rlike(r"\p{L}\d{3}")
+    inbox = F.when(is_personal, mailbox).otherwise(F.concat_ws("@", mailbox, meant))
     return parts.select("user_id", inbox.alias("inbox")).distinct()
 
 
@@ -65,19 +67,18 @@ def _names(users: DataFrame) -> DataFrame:
 def _match_keys(accounts: DataFrame) -> DataFrame:
     """`user_id`, `inbox` and every `signature` under which the account may be found."""
     word = F.col("word")
-    by_word = accounts.select(
-        "user_id", "inbox", "signature", F.size("words").alias("n_words"), F.explode("words").alias("word")
-    )
+    by_word = accounts.withColumn("n_words", F.size("words")).withColumn("word", F.explode("words"))
     other_words = F.col("signature").bitwiseXOR(F.xxhash64(word))
 
     # Spellings one typo apart are equal once a letter is left out of one or both. The last letter
     # always stays, since it tells Mario from Maria.
     place = F.col("place")
     shortened = F.concat(F.left(word, place - 1), F.substr(word, place + 1))
+    with_typo = other_words.bitwiseXOR(F.xxhash64(shortened))
     mistyped = (
         by_word.where(F.length(word) >= TYPO_WORD_LENGTH)
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(word) - 1)))
-        .select("user_id", "inbox", other_words.bitwiseXOR(F.xxhash64(shortened)).alias("signature"))
+        .select("user_id", "inbox", with_typo.alias("signature"))
     )
 
     # A name less one word must be somebody's whole name, or siblings would match by surnames.
@@ -97,7 +98,8 @@ def match_accounts(users: DataFrame, contacts: DataFrame) -> DataFrame:
     Names agree whatever their case, accents and word order, and also across one typo or one word
     left out.
     """
-    accounts = materialize(_inboxes(contacts, common_domains(contacts)).join(_names(users), "user_id"))
+    inboxes = _inboxes(contacts, common_domains(contacts))
+    accounts = materialize(inboxes.join(_names(users), "user_id"))
     is_shared = F.min("user_id") < F.max("user_id")
     is_private = F.count_distinct("signature") <= HOUSEHOLD_NAMES
     telling = accounts.groupBy("inbox").agg((is_shared & is_private).alias("tells")).where("tells")

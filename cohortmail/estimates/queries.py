@@ -39,7 +39,9 @@ def approx_heavy_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_recipients(Tables(spark, data_dir)["order_lines"])
 
 
-def approx_bounce_screen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_bounce_screen(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store a compact screen of the bounced addresses, and put every known address through it."""
     tables = Tables(spark, data_dir)
     table = StoredTable(output_folder(spark, out_dir) / "bounce_screen")

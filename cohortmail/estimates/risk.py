@@ -75,7 +75,8 @@ def quality(scored: DataFrame, label: str) -> DataFrame:
         F.count_if(F.col(label)).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
     )
     outranked = F.sum(negatives).over(Window.orderBy(score)) - negatives / 2
-    n_rows, n_pairs = F.sum(positives + negatives), F.sum(positives).cast("double") * F.sum(negatives)
+    n_rows = F.sum(positives + negatives)
+    n_pairs = F.sum(positives).cast("double") * F.sum(negatives)
     return by_score.withColumn("outranked", outranked).agg(
         F.coalesce(n_rows, F.lit(0)).alias("n_rows"),
         F.try_divide(F.sum(positives), n_rows).alias("positive_share"),
@@ -104,7 +105,8 @@ class RiskModel:
         label, weight = F.col(self.label).cast("double"), F.count("*").cast("double")
         cells = self._filled(examples).groupBy(*self.features, label.alias("label"))
         # Half an example of each label keeps the fit finite where the data lacks one, or both.
-        prior = local_frame(self.folder.spark, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double")
+        halves = [(0.0, 0.5), (1.0, 0.5)]
+        prior = local_frame(self.folder.spark, halves, "label double, weight double")
         return cells.agg(weight.alias("weight")).unionByName(prior, allowMissingColumns=True)
 
     def train(self, examples: DataFrame) -> PipelineModel:
@@ -129,7 +131,7 @@ class RiskModel:
         return model
 
     def score(self, examples: DataFrame, model: PipelineModel | None = None) -> DataFrame:
-        """Replace the examples' features by a `score`, from the stored model unless one is given."""
+        """Replace the features by a `score`, from the stored model unless one is given."""
         model = model or PipelineModel.load(newest_version(self.folder / "model").path)
         chance = F.round(vector_to_array(F.col("probability"))[1], SCORE_DIGITS)
         others = [name for name in examples.columns if name not in self.features]

@@ -61,4 +61,5 @@ def apply_screen(addresses: DataFrame, screen: DataFrame) -> DataFrame:
     )
     asked = addresses.withColumns({"word_no": _word_no(address, n_words), "mask": _mask(address)})
     maybe_bounced = F.col("word").bitwiseAND(F.col("mask")) == F.col("mask")
-    return asked.join(words, "word_no").select(*addresses.columns, maybe_bounced.alias("maybe_bounced"))
+    answered = asked.join(words, "word_no")
+    return answered.select(*addresses.columns, maybe_bounced.alias("maybe_bounced"))

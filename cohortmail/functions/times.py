@@ -70,7 +70,7 @@ def add_local_months(instant: Column, months: Column | int, zone: str) -> Column
 
 
 def period_start(instant: Column, micros: int) -> Column:
-    """The start, in microseconds since 1970, of the period of that length which holds the instant."""
+    """The instant in microseconds since 1970, cut down to a multiple of `micros`."""
     return F.unix_micros(instant) - F.pmod(F.unix_micros(instant), F.lit(micros))
 
 

@@ -1,6 +1,6 @@
 """Who is due which mail on which day.
 
-One scan of the sources serves all rules and all days. Each order line is marked with the rules
+One pass over the sources serves all rules and all days. Each order line is marked with the rules
 that it meets, as the bits of one number, and marks are merged with `bit_or`. A recipient thus
 passes through the shuffles as one row per activation date, however many lines it holds and
 however many mails it is due. Only the last step spreads that row into one row per send.
@@ -29,6 +29,7 @@ from cohortmail.operators.eligibility import (
     welcomed_orders,
     without_bounced,
 )
+from cohortmail.operators.pruning import in_due_months, joinable_lines
 from cohortmail.operators.skew import splittable
 from cohortmail.segments import CodeTest, Rule
 from cohortmail.sources.tables import Sources
@@ -93,31 +94,29 @@ def _rules_by_bit(rules: Iterable[Rule]) -> dict[int, Rule]:
 
 
 def _marked_recipients(
-    sources: Sources, rules: Iterable[Rule], days: Days, options: Options, keep: Sequence[str]
+    sources: Sources, rules: Sequence[Rule], days: Days, options: Options, keep: Sequence[str]
 ) -> DataFrame:
     """`user_id`, `activation_date` and the `marks` of the lines delivered to that user."""
-    by_bit = _rules_by_bit(rules).items()
-    any_day, day_marks = _evaluate({bit: r.age_days for bit, r in by_bit}, partial(is_due, days=days))
-    any_type, type_marks = _evaluate({bit: r.type_test for bit, r in by_bit}, CodeTest.passes)
-    any_code, code_marks = _evaluate({bit: r.code_test for bit, r in by_bit}, CodeTest.passes)
-
-    orders = welcomed_orders(sources.subscriptions).where(any_day & any_type)
-    orders = orders.select(
-        *columns_among(orders, "order_id", "activation_date", *keep),
-        day_marks.bitwiseAND(type_marks).alias("order_marks"),
-    )
+    by_bit, is_due_at_age = _rules_by_bit(rules).items(), partial(is_due, days=days)
+    any_day, day_marks = _evaluate({bit: rule.age_days for bit, rule in by_bit}, is_due_at_age)
+    any_type, type_marks = _evaluate({bit: rule.type_test for bit, rule in by_bit}, CodeTest.passes)
+    any_code, code_marks = _evaluate({bit: rule.code_test for bit, rule in by_bit}, CodeTest.passes)
+
+    def merged(rows: DataFrame, key: Sequence[str], marks: Column, name: str) -> DataFrame:
+        return rows.groupBy(columns_among(rows, *key, *keep)).agg(F.bit_or(marks).alias(name))
+
+    subscriptions = in_due_months(sources.subscriptions, (rule.age_days for rule in rules), days)
+    orders = welcomed_orders(subscriptions).where(any_day & any_type)
     lines = brand_lines(sources.order_lines, options).where(any_code)
-    lines = lines.select(
-        *columns_among(lines, "order_id", "user_id", *keep), code_marks.alias("line_marks")
-    )
+    if days.is_single:
+        lines = joinable_lines(lines, orders)
 
-    marks = F.col("order_marks").bitwiseAND(F.col("line_marks"))
-    delivered = lines.join(splittable(orders.distinct()), "order_id")
-    return (
-        delivered.groupBy(columns_among(delivered, "user_id", "activation_date", *keep))
-        .agg(F.bit_or(marks).alias("marks"))
-        .where(F.col("marks") != 0)
-    )
+    order_marks = day_marks.bitwiseAND(type_marks)
+    orders = merged(orders, ["order_id", "activation_date"], order_marks, "order_marks")
+    lines = merged(lines, ["order_id", "user_id"], code_marks, "line_marks")
+    delivered = lines.join(splittable(orders), "order_id")
+    both = F.col("order_marks").bitwiseAND(F.col("line_marks"))
+    return merged(delivered.where(both != 0), ["user_id", "activation_date"], both, "marks")
 
 
 def _apply_exclusions(rows: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -211,15 +210,17 @@ def sends_by_address(
     by address before they are spread into sends, and after they are reduced to a few per
     activation date, so even a placeholder address brings only a calendar's worth to its task.
     """
+    keep = keep if measures else ()
     first = [combine(value).alias(name) for name, (combine, value) in measures.items()]
     again = [combine(F.col(name)).alias(name) for name, (combine, _) in measures.items()]
 
     def one_pass(some: Mapping[str, Rule]) -> DataFrame:
         addresses = _due_addresses(sources, list(some.values()), days, DEFAULT_OPTIONS, keep)
-        if not keep and not measures:
+        if not measures:
             return _spread(addresses.repartition("email"), some, [])
         reduced = addresses.groupBy("activation_date", "email", "due").agg(*first)
-        return _spread(reduced.repartition("email"), some, list(measures)).groupBy(*SEND).agg(*again)
+        sends = _spread(reduced.repartition("email"), some, list(measures))
+        return sends.groupBy(*SEND).agg(*again)
 
     return union_all(map(one_pass, _passes(rules)))
 
@@ -235,7 +236,8 @@ def select_audience(
 
     def one_pass(some: Mapping[str, Rule]) -> DataFrame:
         addresses = _due_addresses(sources, list(some.values()), days, options, ["name"])
-        return _spread(addresses.withColumn("greeting", greeting(F.col("name"))), some, ["greeting"])
+        greeted = addresses.withColumn("greeting", greeting(F.col("name")))
+        return _spread(greeted, some, ["greeting"])
 
     audience = union_all(map(one_pass, _passes(rules)))
     if options.one_per_address:
@@ -244,7 +246,10 @@ def select_audience(
 
 
 def select_starts(
-    sources: Sources, rules: Mapping[str, Rule], activated: Days = ALL_DAYS, with_codes: bool = False
+    sources: Sources,
+    rules: Mapping[str, Rule],
+    activated: Days = ALL_DAYS,
+    with_codes: bool = False,
 ) -> DataFrame:
     """Each eligible `email` and `activation_date`, with the `sends` that follow from it, if any.
 

@@ -89,14 +89,15 @@ def columns_among(rows: DataFrame, *names: str) -> list[str]:
 
 def primary_emails(contacts: DataFrame) -> DataFrame:
     """The primary contacts that hold an address: `raw_email` as typed, `email` cleaned."""
-    usable = contacts.where(is_primary_contact() & is_email(F.col("email")))
-    return usable.withColumns({"raw_email": F.col("email"), "email": normalize_email(F.col("email"))})
+    email = F.col("email")
+    usable = contacts.where(is_primary_contact() & is_email(email))
+    return usable.withColumns({"raw_email": email, "email": normalize_email(email)})
 
 
 def contact_addresses(contacts: DataFrame) -> DataFrame:
     """`user_id` and cleaned `address` of each contact that holds one, whatever its flags."""
-    email = F.col("email")
-    return contacts.where(is_email(email)).select("user_id", normalize_email(email).alias("address"))
+    with_address = contacts.where(is_email(F.col("email")))
+    return with_address.select("user_id", normalize_email(F.col("email")).alias("address"))
 
 
 def known_addresses(contacts: DataFrame) -> DataFrame:
@@ -174,7 +175,7 @@ def eligible_lines(sources: Sources, options: Options = DEFAULT_OPTIONS) -> Data
     """Mailable people with their live order lines of the brand, each combination once."""
     orders = welcomed_orders(sources.subscriptions)
     orders = orders.select("order_id", "activation_date", "subscription_type").distinct()
-    lines = brand_lines(sources.order_lines, options).join(orders, "order_id").distinct()
+    lines = brand_lines(sources.order_lines, options).distinct().join(orders, "order_id")
     people = without_bounced(mailable_people(sources, ["name"]), sources.hard_bounces, options)
     return lines.join(splittable(people), "user_id").select(
         "user_id",

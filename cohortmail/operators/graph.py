@@ -54,7 +54,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         while passes:
             roots = _follow(passes.pop(), roots)
         roots = materialize(roots)
-    totals = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    totals = roots.groupBy("leader").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return roots.join(splittable(totals), "leader").select("node", "component", "size")
 
 

@@ -100,7 +100,8 @@ def user_greetings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name as typed, in title case, as a greeting, and as that greeting is exported."""
     name = F.col("name")
     users = Tables(spark, data_dir)["users"].select("user_id", name)
-    greeted = users.withColumns({"title_name": text.title_case(name), "greeting": text.greeting(name)})
+    titled = users.withColumn("title_name", text.title_case(name))
+    greeted = titled.withColumn("greeting", text.greeting(name))
     return greeted.withColumn("endpoint_greeting", text.export_greeting(F.col("greeting")))
 
 
@@ -134,7 +135,8 @@ def send_windows(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFr
     """The run date and campaign schedule that follow from each logged attempt's start time."""
     starts = Tables(spark, data_dir)["run_attempts"].select("attempt_id", "started_at").distinct()
     now = F.col("started_at")
-    return starts.withColumns({"run_date": local_date(now, zone), **send_window(now, zone)}).drop(now)
+    window = {"run_date": local_date(now, zone), **send_window(now, zone)}
+    return starts.withColumns(window).drop("started_at")
 
 
 def run_log_entries(spark: SparkSession, data_dir: str, zone: str = ZONE) -> DataFrame:

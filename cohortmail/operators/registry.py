@@ -100,7 +100,8 @@ def updated_entries(registry: DataFrame, entries: DataFrame) -> DataFrame:
 
 def first_entries(registry: DataFrame, entries: DataFrame) -> DataFrame:
     """The entries of jobs that the registry does not know yet."""
-    return entries.join(registry.select("job").distinct(), "job", "left_anti").select(registry.columns)
+    known = registry.select("job").distinct()
+    return entries.join(known, "job", "left_anti").select(registry.columns)
 
 
 def upsert_entries(registry: DataFrame, entries: DataFrame) -> DataFrame:

@@ -4,5 +4,6 @@ SELECT
     DATE '2024-01-31' AS today,
     DATE '2023-01-01' AS history_start,
     array_to_string(list_transform(
-        range(9, 14) || [32, 160, 5760] || range(8192, 8203) || [8232, 8233, 8239, 8287, 12288, 65279],
+        range(9, 14) || [32, 160, 5760] || range(8192, 8203)
+            || [8232, 8233, 8239, 8287, 12288, 65279],
         lambda code: chr(code::INTEGER)), '') AS blank

@@ -30,5 +30,5 @@ def select_by_sql(sources: Sources, sql_file: str | Path, run_date: date) -> Dat
     )
     columns = sorted((name.lower(), kind) for name, kind in rows.dtypes)
     if columns != [("address", "string"), ("name", "string")]:
-        raise SchemaError(f"{sql_file} must return text columns address and name, not {rows.dtypes}")
+        raise SchemaError(f"{sql_file} must return text columns address and name, not {columns}")
     return rows.select(F.col("address").alias("email"), F.col("name").alias("greeting"))

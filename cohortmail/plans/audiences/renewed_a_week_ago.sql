@@ -1,5 +1,6 @@
 -- An audience defined in SQL: everyone who receives a line of an order renewed seven days ago.
--- The hints let Spark split a bulk order or a busy account over many tasks in the joins.
+-- Repeated rows are dropped before each join, and the hints let Spark split a bulk order or a busy
+-- account over many tasks.
 WITH renewals AS (
     SELECT /*+ REBALANCE */ DISTINCT order_id
     FROM subscriptions
@@ -7,16 +8,10 @@ WITH renewals AS (
 ),
 recipients AS (
     SELECT /*+ REBALANCE */ DISTINCT recipient_id AS user_id
-    FROM order_lines JOIN renewals USING (order_id)
-),
-addresses AS (
-    SELECT DISTINCT user_id, email AS address
-    FROM contacts JOIN recipients USING (user_id)
-    WHERE contact_type = '03'
-),
-names AS (
-    SELECT DISTINCT user_id, name
-    FROM users JOIN recipients USING (user_id)
+    FROM (SELECT DISTINCT order_id, recipient_id FROM order_lines)
+    JOIN renewals USING (order_id)
 )
-SELECT DISTINCT address, name
-FROM addresses JOIN names USING (user_id);
+SELECT DISTINCT email AS address, name
+FROM (SELECT DISTINCT user_id, email FROM contacts WHERE contact_type = '03')
+JOIN recipients USING (user_id)
+JOIN (SELECT DISTINCT user_id, name FROM users) USING (user_id);

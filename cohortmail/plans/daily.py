@@ -146,7 +146,8 @@ class DailyJob:
         verdict = self._verdict(clock, test_mode)
         if verdict != RUN:
             log.warning("%s does not start on %s: %s", self.job, clock.today, verdict)
-            return RunReport(self.workspace, clock, verdict, [Outcome(s, BLOCKED) for s in segments])
+            blocked = [Outcome(segment, BLOCKED) for segment in segments]
+            return RunReport(self.workspace, clock, verdict, blocked)
 
         day = self._deliver(segments, clock, clock.now if test_mode else self._first_start(clock))
         self._schedule(day.catalog, clock)
@@ -181,7 +182,9 @@ class DailyJob:
             tables = read_snapshot(self.workspace.snapshots, clock.today)
         return Sources(*tables.validated(*SOURCE_TABLES))
 
-    def _deliver(self, segments: Sequence[Segment], clock: Clock, staged_at: datetime) -> DayAudience:
+    def _deliver(
+        self, segments: Sequence[Segment], clock: Clock, staged_at: datetime
+    ) -> DayAudience:
         workspace = self.workspace
         sources, fallback = self._sources(clock), workspace.fallback_recipients
         with temporary_folder(workspace.spark, "daily") as scratch:

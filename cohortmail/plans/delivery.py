@@ -91,8 +91,8 @@ def import_records(workspace: Workspace, checked: DataFrame, rewrite: bool = Fal
 def purge_endpoints(workspace: Workspace, clock: Clock) -> DataFrame:
     """Rewrite the endpoint store without the endpoints that will never be mailed again."""
     store, bounces = workspace.endpoints, workspace.tables["hard_bounces"]
-    kept = endpoints.without_dead_endpoints(store.read(), workspace.campaigns.read(), bounces, clock)
-    return store.replace(kept)
+    listing = workspace.campaigns.read()
+    return store.replace(endpoints.without_dead_endpoints(store.read(), listing, bounces, clock))
 
 
 def update_campaigns(workspace: Workspace, plan: DataFrame) -> DataFrame:

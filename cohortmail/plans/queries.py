@@ -141,7 +141,9 @@ def export_manifest(
     return delivery.write_manifest(workspace, day, stage(day.records(), workspace.staging))
 
 
-def staged_record_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def staged_record_check(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The verdict on every staged record. Rejected ones are quarantined with their raw text."""
     workspace = _workspace(spark, data_dir, out_dir)
     staged = workspace.tables["staged_records"]

@@ -92,7 +92,8 @@ def select_day(
 
     rows = union_all(parts).withColumn("is_fallback", F.lit(False))
     selected = [segment for segment in segments if segment.key not in errors]
-    sizes = {segment.key: 0 for segment in selected} | dict(rows.groupBy("segment").count().collect())
+    counts = dict(rows.groupBy("segment").count().collect())
+    sizes = {segment.key: counts.get(segment.key, 0) for segment in selected}
     empty = [key for key, size in sizes.items() if size == 0]
     n_fallback = fallback.count() if empty and fallback is not None else 0
     if not n_fallback:

@@ -11,5 +11,6 @@ WITH texts AS (
     FROM staged_export SEMI JOIN all_segments USING (segment)
     GROUP BY segment, send_token
 )
-SELECT segment, project_id, send_token, n_records, length(whole) AS n_chars, strlen(whole) AS n_bytes
+SELECT
+    segment, project_id, send_token, n_records, length(whole) AS n_chars, strlen(whole) AS n_bytes
 FROM texts JOIN segment_catalog USING (segment)

@@ -40,7 +40,7 @@ def _segment_keys(spark: SparkSession, *catalogs: Mapping[str, Rule]) -> DataFra
 
 def _side_by_side(**variants: Mapping[str, Rule]) -> dict[str, Rule]:
     """Several versions of the rules as one catalog, so that a single scan serves them all."""
-    return {f"{name}:{key}": rule for name, rules in variants.items() for key, rule in rules.items()}
+    return {f"{name}:{key}": rules[key] for name, rules in variants.items() for key in rules}
 
 
 def _with_variant(sends: DataFrame) -> DataFrame:
@@ -128,7 +128,7 @@ def repeated_sends(sources: Sources, rules: Mapping[str, Rule], days: Days) -> D
         .where("has_several")
     )
     is_shared = normalize_email(F.col("email")) == F.col("address")
-    suspects = sources.contacts.join(splittable(shared), is_shared, "left_semi")
+    suspects = sources.contacts.distinct().join(splittable(shared), is_shared, "left_semi")
     audience = select_audience(replace(sources, contacts=suspects), rules, days)
     by_greeting = audience.groupBy(*SEND, "greeting").count()
     sends = by_greeting.groupBy(*SEND).agg(
@@ -184,7 +184,7 @@ def missed_by_late_orders(
 ) -> DataFrame:
     """The sends whose orders all reached the warehouse after the run that they were due in."""
     arrivals = sources.subscriptions.groupBy("order_id").agg(F.min("loaded_at").alias("arrival"))
-    timed = sources.subscriptions.join(splittable(arrivals), "order_id")
+    timed = sources.subscriptions.distinct().join(splittable(arrivals), "order_id")
     first_arrival, run_date = F.col("first_arrival"), F.col("run_date")
     sends = sends_by_address(
         replace(sources, subscriptions=timed),

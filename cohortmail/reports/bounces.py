@@ -55,7 +55,7 @@ def mailed_despite_bounce(sources: Sources, rules: Mapping[str, Rule], days: Day
         .groupBy(export_address(F.col("destination")).alias("address"))
         .agg(F.min("destination").alias("destination"))
     )
-    contacts = sources.contacts.withColumn("address", export_address(F.col("email")))
+    contacts = sources.contacts.distinct().withColumn("address", export_address(F.col("email")))
     suspects = replace(sources, contacts=contacts.join(splittable(bounced), "address"))
     return (
         select_sends(suspects, rules, days, keep=["address", "destination"])

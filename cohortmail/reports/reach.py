@@ -82,7 +82,8 @@ def orders_without_recipient(sources: Sources) -> DataFrame:
     recipient_state = F.coalesce("state", F.lit("no_person"))
     line_state = F.when(F.col("is_brand"), recipient_state).otherwise("no_brand_line")
     best = (
-        lines.join(splittable(people.select("user_id", "state")), "user_id", "left")
+        lines.distinct()
+        .join(splittable(people.select("user_id", "state")), "user_id", "left")
         .groupBy("order_id")
         .agg(F.max(F.array_position(states, line_state)).cast("int").alias("best"))
     )
@@ -120,13 +121,16 @@ def funnel(sources: Sources, ages: Iterable[int], run_date: date) -> DataFrame:
     by_contact = _with_bounce_flag(contacts, sources.hard_bounces).select(
         "user_id", (F.col("passed") + _passed(deliverable)).alias("by_contact")
     )
-    by_user = sources.users.where(eligibility.is_person()).select("user_id", F.lit(1).alias("by_user"))
+    people = sources.users.where(eligibility.is_person())
+    by_user = people.select("user_id", F.lit(1).alias("by_user"))
 
     due = any_of(is_due(age, Days.only(run_date)) for age in sorted(set(ages)))
     passed = _passed(eligibility.is_live_order(), eligibility.is_welcomed_order(), due)
     orders = sources.subscriptions.groupBy("order_id").agg(F.max(passed).alias("passed"))
     by_order = (
         eligibility.brand_lines(sources.order_lines)
+        .select("order_id", "user_id")
+        .distinct()
         .join(splittable(orders), "order_id", "left")
         .select("user_id", (1 + F.coalesce("passed", F.lit(0))).alias("by_order"))
     )

@@ -96,9 +96,11 @@ def group_into_sequences(starts: DataFrame, length_days: int = SEQUENCE_DAYS) ->
             sequence(running.start_date, day, running.n_restarts + 1),
         )
         opened = F.array_append(sequences, sequence(day, day, F.lit(0)))
-        return F.when(F.datediff(day, running.start_date) <= length_days, restarted).otherwise(opened)
+        is_running = F.datediff(day, running.start_date) <= length_days
+        return F.when(is_running, restarted).otherwise(opened)
 
     none = F.array().cast("array<struct<start_date:date,last_activation:date,n_restarts:bigint>>")
-    dates = starts.groupBy("email").agg(F.sort_array(F.collect_list("activation_date")).alias("days"))
+    in_order = F.sort_array(F.collect_list("activation_date"))
+    dates = starts.groupBy("email").agg(in_order.alias("days"))
     sequences = dates.select("email", F.posexplode(F.aggregate("days", none, add)))
     return sequences.select("email", (F.col("pos") + 1).alias("sequence_no"), "col.*")

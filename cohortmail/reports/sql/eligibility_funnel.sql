@@ -10,7 +10,8 @@ live AS (
 welcomed AS (SELECT * FROM live WHERE order_type IN ('NUEVO', 'RENOVACION')),
 due AS (
     SELECT * FROM welcomed
-    WHERE (SELECT today FROM settings) - activated_at::DATE IN (SELECT age_days FROM segment_catalog)
+    WHERE (SELECT today FROM settings) - activated_at::DATE
+        IN (SELECT age_days FROM segment_catalog)
 ),
 stages (stage_no, stage, n_users) AS (
     SELECT 1, 'contact', count(DISTINCT user_id) FROM contacts

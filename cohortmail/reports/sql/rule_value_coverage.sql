@@ -4,7 +4,8 @@ WITH mentions (field, code, segment) AS (
     UNION ALL SELECT 'subscription_type', only_type, segment FROM segment_catalog
     UNION ALL SELECT 'subscription_type', unnest(barred_types), segment FROM segment_catalog
     UNION ALL
-    SELECT 'product_code', unnest([only_code, barred_code, unless_code]), segment FROM segment_catalog
+    SELECT 'product_code', unnest([only_code, barred_code, unless_code]), segment
+    FROM segment_catalog
 )
 SELECT
     field, code, count(*) - count(segment) AS n_rows,

@@ -1,7 +1,9 @@
 -- A breadth-first search from each job, which carries along the jobs that it has seen.
 -- uses: fresh_jobs
 WITH RECURSIVE
-waits AS (SELECT DISTINCT job AS waiter, upstream_job FROM run_attempts WHERE upstream_job IS NOT NULL),
+waits AS (
+    SELECT DISTINCT job AS waiter, upstream_job FROM run_attempts WHERE upstream_job IS NOT NULL
+),
 levels (job, hops, frontier, seen) AS (
     SELECT waiter, 1, list(upstream_job), list(upstream_job) FROM waits GROUP BY waiter
     UNION ALL

@@ -91,6 +91,9 @@ COLUMNS = {
     },
 }
 
+# Subscriptions may be partitioned by this column, the first day of `activated_at`'s month.
+ACTIVATION_MONTH = "activation_month"
+
 # Types that convert to a declared one without loss. Numbers never pass for text, since a
 # contact type of 3 is not '03', and instants never pass for wall clock times.
 _NARROWER = {"bigint": {"int", "smallint", "tinyint"}, "int": {"smallint", "tinyint"}}
@@ -105,7 +108,7 @@ def ddl(table: str) -> str:
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
-    """The table's declared columns in their declared types; further columns are left out.
+    """The table's declared columns in their declared types, and its partition column if any.
 
     Raises:
         SchemaError: naming the table and every column that is missing or incompatible.
@@ -120,4 +123,4 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     if problems:
         raise SchemaError("; ".join(problems))
     columns = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in COLUMNS[table].items()]
-    return rows.selectExpr(*columns)
+    return rows.selectExpr(*columns, *(name for name in found if name == ACTIVATION_MONTH))

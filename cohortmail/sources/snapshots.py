@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortmail.functions.logic import union_all
 from cohortmail.parallel import run_together
 from cohortmail.sources.folders import Folder
+from cohortmail.sources.schemas import ACTIVATION_MONTH, COLUMNS
 from cohortmail.sources.stored import new_version, newest_version
 from cohortmail.sources.tables import SOURCE_TABLES, Tables
 
@@ -24,13 +25,22 @@ def new_snapshot(root: Folder, day: date) -> Iterator[Tables]:
         yield Tables(root.spark, folder.path)
 
 
+def store_table(snapshot: Tables, table: str, rows: DataFrame) -> None:
+    """Write one table of a snapshot. Subscriptions go by month, as a day's run needs only two."""
+    writer = rows.write
+    if table == "subscriptions":
+        month = F.trunc(F.col("activated_at").cast("date"), "month")
+        writer = rows.withColumn(ACTIVATION_MONTH, month).write.partitionBy(ACTIVATION_MONTH)
+    writer.parquet(snapshot.path(table))
+
+
 def load_snapshot(
     tables: Tables, root: Folder, day: date, names: Sequence[str] = SOURCE_TABLES
 ) -> Tables:
     """Check the tables' columns, then store every row and value as that day's snapshot."""
     frames = dict(zip(names, tables.validated(*names), strict=True))
     with new_snapshot(root, day) as snapshot:
-        writes = [partial(rows.write.parquet, snapshot.path(name)) for name, rows in frames.items()]
+        writes = [partial(store_table, snapshot, name, rows) for name, rows in frames.items()]
         run_together(root.spark, writes)
     return snapshot
 
@@ -50,7 +60,7 @@ def _profile(table: str, rows: DataFrame) -> DataFrame:
             F.count_if(F.col(name) == "" if kind == "string" else F.lit(False)).alias("n_empty"),
             F.count_distinct(name).alias("n_distinct"),
         )
-        for name, kind in rows.dtypes
+        for name, kind in COLUMNS[table].items()
     ]
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 

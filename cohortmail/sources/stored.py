@@ -145,7 +145,7 @@ class KeyedTable(StoredTable):
             rows.select(self._schema.names).write.parquet(version.path)
 
     def rewrite(self, *new_rows: DataFrame) -> DataFrame:
-        """Merge everything, and any new rows, into one full version that reads without a shuffle."""
+        """Merge everything, and any new rows, into one version that reads without a shuffle."""
         return self.replace(self._merged(*self._parts(self._current()), *new_rows))
 
 

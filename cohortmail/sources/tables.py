@@ -9,7 +9,7 @@ from cohortmail.parallel import run_together
 from cohortmail.segments import Rule, Segment, rules_of
 from cohortmail.sources.catalog import CATALOG_SCHEMA, load_segments
 from cohortmail.sources.folders import Folder
-from cohortmail.sources.schemas import conform, ddl
+from cohortmail.sources.schemas import ACTIVATION_MONTH, conform, ddl
 
 
 @dataclass(frozen=True)
@@ -43,9 +43,12 @@ class Tables:
     def __contains__(self, table: str) -> bool:
         return Folder(self.spark, self.path(table)).exists()
 
+    def _scan(self, table: str) -> DataFrame:
+        return self.spark.read.schema(ddl(table)).parquet(self.path(table))
+
     def __getitem__(self, table: str) -> DataFrame:
         """The table under its declared schema."""
-        return self.spark.read.schema(ddl(table)).parquet(self.path(table))
+        return self._scan(table).drop(ACTIVATION_MONTH)
 
     def validated(self, *tables: str) -> list[DataFrame]:
         """The tables after a look at their files, since a missing column would read as nulls.
@@ -61,7 +64,7 @@ class Tables:
 
     @cached_property
     def sources(self) -> Sources:
-        return Sources(*(self[table] for table in SOURCE_TABLES))
+        return Sources(*map(self._scan, SOURCE_TABLES))
 
     @cached_property
     def segments(self) -> list[Segment]:

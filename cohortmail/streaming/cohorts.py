@@ -23,9 +23,9 @@ def cohort_count_job(subscriptions: DataFrame, home: Folder, zone: str = ZONE) -
     cohort, timely = ["activation_date", "order_type"], F.col("as_timely")
     is_late = F.col("loaded_at") > run_time(F.date_add("activation_date", 1), zone)
     counted_as = F.when(is_late, F.lit([False])).otherwise(F.lit([False, True]))
-    orders = welcomed_orders(subscriptions)
+    orders = welcomed_orders(subscriptions).withColumn("as_timely", F.explode(counted_as))
     counts = (
-        distinct_stream(orders.select(*cohort, "order_id", F.explode(counted_as).alias("as_timely")))
+        distinct_stream(orders.select(*cohort, "order_id", timely))
         .groupBy(cohort)
         .agg(
             F.count_if(~timely).alias("n_orders"),

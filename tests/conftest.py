@@ -11,7 +11,7 @@ from tests.tangled import tangled_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone is neither UTC nor the jobs' own, since no result may depend on it."""
+    """A session in a time zone that is neither UTC nor the jobs', as nothing may depend on it."""
     session = start_session(
         "local[*]",
         {

@@ -11,14 +11,15 @@ from tests.support import WELCOME_CATALOG, catalog_row, digest, quoted, utc
 
 NAMES = (
     *("ana", "ANA", "Ana", "", "  ", None, " luis ", "ana-MARÍA d'olmo", "o_2nd 3º", "嵐🌻иВАН"),
-    *('josé "pepe", jr', "back\\slash\\", "two\nlines", "cr\r\nlf\rx", '"', "jose\N{COMBINING ACUTE ACCENT}x"),
+    *('josé "pepe", jr', "back\\slash\\", "two\nlines", "cr\r\nlf\rx", '"'),
+    "jose\N{COMBINING ACUTE ACCENT}x",
 )
 TYPES = ("NORMAL", "NORMAL", "NORMAL", "FIDELIZACION", "FIDE", "UNIV", "CORTESIA", "univ", "", None)
 CODES = (
     *("DIGITAL_SIN_CLUB", "DIGITAL_CON_CLUB", "DIGITAL_CON_CLUB", "DIGITAL_IMPRESO"),
     *("DIGITAL_CLUB_IMPRESO", "PLAN_DIGITAL_SIN_CLUB", "OTRO", "", None),
 )
-PRODUCTS = ("PRODUCTO MARCA", "PRODUCTO\nMARCA", "PRODUCTO🌻MARCA", "PRODUCTOMARCA", "producto_marca")
+PRODUCTS = (*(f"PRODUCTO{gap}MARCA" for gap in (" ", "\n", "🌻", "")), "producto_marca")
 SPELLINGS = (
     str.upper,
     str.title,
@@ -27,7 +28,7 @@ SPELLINGS = (
     "\N{NO-BREAK SPACE}{}".format,
     "\N{ZERO WIDTH NO-BREAK SPACE}{}".format,
 )
-NEAR_DOMAINS = ("corre.test", "crroeo.test", "coreo.tst", "córreó.test", "c🌻rreo.test", "corres.test")
+NEAR_DOMAINS = "corre.test crroeo.test coreo.tst córreó.test c🌻rreo.test corres.test".split()
 ADDRESSES = (
     *(f"p{n}@correo.test" for n in range(30)),
     *("@", "ñandú@correo.test", '"q",@a@b.test', "line\nbreak@correo.test"),
@@ -40,7 +41,8 @@ AWKWARD_TIMES = (
     *("2023-04-02 02:30", "2023-09-03 03:30", "2023-02-02 02:30", "2023-07-03 04:30"),
     *("2023-12-31 16:00", "2024-01-29 15:00", "2024-01-31 03:00", "2023-03-12 05:30"),
 )
-DURATIONS = tuple(timedelta(seconds=s) for s in (0, 0, 0.2509, 1, 1800, 1800, 3600, 90000, -1800, -1e-6))
+SECONDS_RUN = (0, 0, 0.2509, 1, 1800, 1800, 3600, 90000, -1800, -1e-6)
+DURATIONS = tuple(timedelta(seconds=seconds) for seconds in SECONDS_RUN)
 
 
 class _Tangler(Random):
@@ -133,7 +135,8 @@ class _Tangler(Random):
             self.choice(NAMES) or "",
             self.mostly(self.token(), self.token() + "\n", self.token().upper(), ""),
         )
-        damaged = (text[:-1], text + "\n", " " + text, text + ',""', text[8:], text.replace('"', ""), "")
+        unquoted = text.replace('"', "")
+        damaged = (text[:-1], text + "\n", " " + text, text + ',""', text[8:], unquoted, "")
         return {
             "file_name": f"export-{number % 7}.csv",
             "record_no": number // 7,
@@ -143,7 +146,8 @@ class _Tangler(Random):
         }
 
     def attempt(self, number: int) -> dict:
-        job = self.mostly(self.choice(JOBS), "daily_audiences", "source_load", "JOB_1", f"new_{number}")
+        other_jobs = ("daily_audiences", "source_load", "JOB_1", f"new_{number}")
+        job = self.mostly(self.choice(JOBS), *other_jobs)
         neighbours = JOBS[JOBS.index(job) // 2 :][:2] if job in JOBS else ("job_13", "unknown")
         started_at = utc(self.choice(AWKWARD_TIMES)) + timedelta(minutes=30 * self.randint(-2, 2))
         started_at -= timedelta(microseconds=self.mostly(0, 1))
@@ -184,8 +188,9 @@ class _Tangler(Random):
         )
 
     def campaign(self, key: str) -> dict:
+        starts = ("2024-01-30T15:00:00.000Z", "2023-12-31T02:00:00.000Z", "soon")
         schedule = {
-            "start_time": self.mostly("2024-01-30T15:00:00.000Z", "2023-12-31T02:00:00.000Z", "soon"),
+            "start_time": self.mostly(*starts),
             "end_time": "2024-05-01T08:16:00.000Z",
             "frequency": self.mostly("MONTHLY", "ONCE"),
         }
@@ -203,6 +208,7 @@ class _Tangler(Random):
 def tangled_tables(seed: int) -> dict[str, list[dict]]:
     make = _Tangler(seed)
     catalog = WELCOME_CATALOG + [make.segment(key) for key in ("01", "a/b=c %", "x:y", "Z", "z2")]
+    with_campaign = [*(row["segment"] for row in catalog[1:]), "other"]
     loaded_today = {"job": "source_load", "last_run_at": utc("2024-01-31 07:00")}
     return {
         "users": make.rows(120, make.user),
@@ -215,6 +221,6 @@ def tangled_tables(seed: int) -> dict[str, list[dict]]:
         "run_attempts": make.rows(500, make.attempt),
         "run_registry": [*make.rows(25, make.registry_entry), loaded_today],
         "segment_catalog": catalog,
-        "campaigns": [make.campaign(row["segment"]) for row in catalog[1:]] + [make.campaign("other")],
+        "campaigns": [make.campaign(key) for key in with_campaign],
         "fallback_recipients": [{"email": " Desk@Staff.test\t", "name": " the DESK "}] * 2 + [{}],
     }

@@ -40,9 +40,10 @@ def test_join_as_of(spark):
         earlier = [(at, n) for (of, at), n in events.items() if of == key and time and at <= time]
         return max(earlier, default=None)
 
+    numbered = [(*at, n) for at, n in events.items()]
     found = join_as_of(
         local_frame(spark, rows, "key string, time timestamp"),
-        local_frame(spark, [(*at, n) for at, n in events.items()], "key string, time timestamp, n int"),
+        local_frame(spark, numbered, "key string, time timestamp, n int"),
         "key",
         "time",
     )

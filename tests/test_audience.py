@@ -141,7 +141,7 @@ def test_a_null_bounce_empties_every_audience_unless_ignored(spark, tmp_path, ca
     tables = Tables(spark, edge_cases().write(tmp_path, hard_bounces=[*BOUNCES, {}, {}]))
     sizes = {key: sum(n for row, n in EXPECTED.items() if row[1] == key) for key in WELCOME_RULES}
     assert bag(sizes_by_null_policy(tables.sources, tables.rules, TODAY)) == bag(
-        [("strict", key, 0, 2) for key in sizes] + [("ignore", key, n, 2) for key, n in sizes.items()]
+        [("strict", key, 0, 2) for key in sizes] + [("ignore", key, sizes[key], 2) for key in sizes]
     )
     assert "2 bounce entries have no address" in caplog.text
     with pytest.raises(ValueError, match="null_bounces"):
@@ -173,7 +173,8 @@ def test_a_long_catalog_takes_several_passes_with_the_same_result(tangled):
     assert bag(select_sends(sources, twice)) == expected
     assert bag(sends_by_address(sources, twice, Days())) == expected
     starts = select_starts(sources, twice).select("*", F.inline("sends"))
-    assert bag(starts.select(F.date_add("activation_date", "age_days"), "segment", "email")) == expected
+    run_date = F.date_add("activation_date", "age_days")
+    assert bag(starts.select(run_date, "segment", "email")) == expected
 
 
 def test_no_rules_select_nobody(tangled):

@@ -8,7 +8,8 @@ from tests.support import Subscribers, bag, catalog_row
 
 @pytest.fixture
 def run(spark, tmp_path):
-    data_dir = Subscribers().add(1).add(2, name="ANA", email="u1@example.com").write(tmp_path / "in")
+    subscribers = Subscribers().add(1).add(2, name="ANA", email="u1@example.com")
+    data_dir = subscribers.write(tmp_path / "in")
     return lambda *words: main([*map(str, words), "--data", data_dir, "--now", "2024-01-31T08:16Z"])
 
 
@@ -24,7 +25,8 @@ def test_a_day_from_load_to_report(spark, run, tmp_path, capsys):
 
     assert run("query", "load_sources", *out) == 0
     assert run("record", *out) == 0
-    assert run("daily", "--from-snapshot", "--one-per-address", "--save", tmp_path / "report", *out) == 0
+    save = ("--save", tmp_path / "report")
+    assert run("daily", "--from-snapshot", "--one-per-address", *save, *out) == 0
     report = spark.read.parquet(str(tmp_path / "report")).where("status = 'scheduled'")
     assert bag(report.select("segment", "n_recipients")) == bag([("B3", 1)])
 

@@ -28,13 +28,13 @@ def token(key):
 
 @pytest.fixture
 def site(spark, tmp_path):
-    """Writes the tables, and gives a function that opens their workspace from stored state alone."""
+    """Writes the tables, and gives a function that opens their workspace afresh."""
 
     def prepare(registry=(LOADED,), **tables):
         campaigns = [{**row, "is_paused": False, "tokens": ["old"]} for row in CATALOG]
         subscribers = Subscribers().add(1).add(2, email="u1@example.com", name="zoe").add(3, age=4)
         data_dir = subscribers.write(
-            tmp_path, segment_catalog=CATALOG, campaigns=campaigns, run_registry=[*registry], **tables
+            tmp_path, segment_catalog=CATALOG, campaigns=campaigns, run_registry=registry, **tables
         )
         return lambda: Workspace(Tables(spark, data_dir), str(tmp_path / "out"))
 
@@ -42,7 +42,8 @@ def site(spark, tmp_path):
 
 
 def campaigns_of(workspace):
-    return {row.campaign_id: (row.is_paused, row.tokens) for row in workspace.campaigns.read().collect()}
+    stored = workspace.campaigns.read().collect()
+    return {row.campaign_id: (row.is_paused, row.tokens) for row in stored}
 
 
 def assert_day_is_complete(workspace):
@@ -126,7 +127,8 @@ def test_a_refused_start_writes_nothing(site, registry, test_mode, verdict):
     workspace = site(registry)()
     report = DailyJob(workspace).start(AS_OF, test_mode)
     assert (report.verdict, report.recorded) == (verdict, False)
-    assert bag(report.to_frame()) == bag([(row["segment"], "blocked", *[None] * 6) for row in CATALOG])
+    blocked = [(row["segment"], "blocked", *[None] * 6) for row in CATALOG]
+    assert bag(report.to_frame()) == bag(blocked)
     assert not Path(workspace.root.path).exists()
 
 
@@ -146,7 +148,8 @@ def test_the_job_runs_once_per_local_day_and_only_after_the_load(site):
 def test_test_mode_runs_again_and_leaves_the_registry_alone(site):
     reopen = site([LOADED, RAN_TODAY])
     report = DailyJob(reopen()).start(Clock(utc("2024-01-31 16:00")), test_mode=True)
-    assert report.to_frame().where("segment = 'B3'").first().start_time == "2024-01-31T16:30:00.000Z"
+    [scheduled] = report.to_frame().where("segment = 'B3'").collect()
+    assert scheduled.start_time == "2024-01-31T16:30:00.000Z"
     assert_day_is_complete(reopen())
     assert not report.recorded
     assert not reopen().registry.folder.exists()
@@ -165,7 +168,10 @@ def test_fallback_recipients_count_but_only_valid_ones_become_members(site):
     ("query", "error"),
     [
         ("SELECT email AS address, nickname AS name FROM contacts", "nickname"),
-        ("SELECT email AS address, string(1 / (user_id - 3)) AS name FROM contacts", "DIVIDE_BY_ZERO"),
+        (
+            "SELECT email AS address, string(1 / (user_id - 3)) AS name FROM contacts",
+            "DIVIDE_BY_ZERO",
+        ),
         (None, "No such file"),
     ],
 )

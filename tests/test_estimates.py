@@ -51,7 +51,8 @@ def test_reach_is_within_five_percent(spark, data_dir, folder):
 
 def test_delay_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     delays = defaultdict(list)
-    for row in select("FROM subscriptions WHERE loaded_at NOTNULL AND activated_at NOTNULL", data_dir):
+    timed = "FROM subscriptions WHERE loaded_at NOTNULL AND activated_at NOTNULL"
+    for row in select(timed, data_dir):
         loaded = row["loaded_at"].astimezone(ZoneInfo(ZONE)).replace(tzinfo=None)
         minutes = (loaded - row["activated_at"]) // timedelta(minutes=1)
         delays[f"{row['activated_at']:%Y-%m}"].append(minutes)
@@ -88,7 +89,8 @@ def test_heavy_recipients_among_far_more_than_the_sketch_tracks(spark):
 
 
 def test_the_screen_misses_no_bounce_and_flags_few_others(spark, data_dir):
-    bounced = {row["address"]: row["bounced"] for row in select(statement("known_addresses"), data_dir)}
+    known = select(statement("known_addresses"), data_dir)
+    bounced = {row["address"]: row["bounced"] for row in known}
     found = queries.approx_bounce_screen(spark, data_dir).collect()
     assert sorted(address for address, _ in found) == sorted(bounced)
     assert all(flagged for address, flagged in found if bounced[address])
@@ -104,7 +106,8 @@ def test_a_large_screen_is_compact_and_readable_without_spark(spark, folder):
     stored = StoredTable(folder).replace(screen.build_screen(bounces.union(bounces)))
     assert sum(file.stat().st_size for file in Path(folder.path).rglob("*")) <= 4 * 200_000
     assert screen.apply_screen(addresses(0, 200_000), stored).where("NOT maybe_bounced").isEmpty()
-    assert screen.apply_screen(addresses(200_000, 400_000), stored).where("maybe_bounced").count() < 2000
+    others = screen.apply_screen(addresses(200_000, 400_000), stored)
+    assert others.where("maybe_bounced").count() < 2000
 
     pages = {row["page_no"]: row for row in pq.read_table(files_under(folder.path)).to_pylist()}
     for address in (f"{n}@x.test" for n in range(100)):
@@ -129,7 +132,8 @@ def assert_good_scores(scored, expected, key, label, slack):
     held_out, training = rows[rows.is_holdout], rows[~rows.is_holdout]
     if min(held_out[label].sum(), (~held_out[label]).sum()) < 100:
         return
-    baseline = held_out.group.map(training.groupby("group")[label].mean()).fillna(training[label].mean())
+    rates = training.groupby("group")[label].mean()
+    baseline = held_out.group.map(rates).fillna(training[label].mean())
     labels = held_out[label]
     assert area_under_roc(held_out.score, labels) >= area_under_roc(baseline, labels) - slack
     assert held_out.score.mean() == pytest.approx(labels.mean(), abs=0.03)
@@ -140,7 +144,8 @@ def test_bounce_scores_hold_up_against_domain_rates(spark, data_dir):
         {**row, "is_holdout": digest(row["address"])[0] in "0123", "group": row["domain"]}
         for row in select(statement("known_addresses"), data_dir)
     ]
-    assert_good_scores(queries.bounce_risk_scores(spark, data_dir), expected, "address", "bounced", 0.03)
+    scored = queries.bounce_risk_scores(spark, data_dir)
+    assert_good_scores(scored, expected, "address", "bounced", 0.03)
 
 
 def test_cancellation_scores_hold_up_against_type_rates(spark, data_dir):
@@ -157,7 +162,8 @@ def test_cancellation_scores_hold_up_against_type_rates(spark, data_dir):
 def test_the_stored_model_never_saw_a_held_out_label(spark, small_dir, folder):
     examples = risk.order_examples(Tables(spark, small_dir)["subscriptions"])
     flipped = examples.withColumn("cancelled", F.col("cancelled") != F.col("is_holdout"))
-    honest, misled = (risk.RiskModel(folder / name, risk.ORDER_FEATURES, "cancelled") for name in "ab")
+    honest = risk.RiskModel(folder / "honest", risk.ORDER_FEATURES, "cancelled")
+    misled = replace(honest, folder=folder / "misled")
     scored = honest.train_and_score(examples).toPandas().set_index("order_id")
     misled.train_and_score(flipped)
 
@@ -175,7 +181,9 @@ def test_the_forecast_learns_the_week_and_flags_only_the_odd_days(spark):
     sizes = {day: int(random.gauss(size, size**0.5)) for day, size in usual.items()}
     sizes |= {outage: 0, spike: 3000} | {day: 5 for day in days if day > TODAY}
     history = local_frame(
-        spark, [(day, "A", n) for day, n in sizes.items()], "run_date date, segment string, n_rows long"
+        spark,
+        [(day, "A", n) for day, n in sizes.items()],
+        "run_date date, segment string, n_rows long",
     )
 
     found = forecast_sizes(history, {"A": Rule(1)}, TODAY).collect()
@@ -247,6 +255,7 @@ def test_accounts_match_across_spellings_but_not_across_people(spark, tmp_path):
 
 def test_every_account_gets_exactly_one_person(spark, data_dir):
     found = queries.duplicate_subscriber_matching(spark, data_dir).collect()
-    assert bag([row[:1] for row in found]) == bag(select("SELECT DISTINCT user_id FROM users", data_dir))
+    accounts = select("SELECT DISTINCT user_id FROM users", data_dir)
+    assert bag([row[:1] for row in found]) == bag(accounts)
     sizes = Counter(row.person_id for row in found)
     assert {row.user_id: row.n_accounts for row in found if row.is_primary} == sizes

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,8 +16,9 @@ from cohortmail.operators.queries import all_segments
 from cohortmail.operators.skew import SPLIT_HOT_KEYS
 from cohortmail.plans.daily import members_of
 from cohortmail.plans.workspace import Workspace
-from cohortmail.segments import WELCOME_RULES
+from cohortmail.segments import WELCOME_RULES, Rule
 from cohortmail.sources.catalog import day_catalog
+from cohortmail.sources.snapshots import load_snapshot
 from cohortmail.sources.tables import SOURCE_TABLES, Tables
 from tests.support import Subscribers, bag, settings
 
@@ -69,16 +71,40 @@ def test_nothing_depends_on_a_broadcast_a_cross_join_or_python(spark, small_dir,
 
 
 @pytest.mark.parametrize("extra", [{}, NO_BROADCAST])
-def test_all_segments_share_one_scan_of_each_table(spark, small_dir, extra):
+def test_all_segments_share_one_join_of_the_tables(spark, small_dir, extra):
     with settings(spark, extra):
         plan = final_plan_of(all_segments(spark, small_dir))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     full_scans = [scan for scan in scans if "PushedFilters: [IsNull(destination)]" not in scan]
-    assert Counter(re.search(r"(\w+)\.parquet", scan)[1] for scan in full_scans) == Counter(SOURCE_TABLES)
+    scanned = Counter(re.search(r"(\w+)\.parquet", scan)[1] for scan in full_scans)
+    assert scanned == Counter(SOURCE_TABLES)
     assert "GreaterThanOrEqual(activated_at,2024-01-30T00:00)" in plan
     assert "loaded_at" not in plan
 
 
+def rows_read(frame, table: str) -> int:
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    [scan] = [s for s in map(leaves.apply, range(leaves.size())) if f"{table}.parquet" in str(s)]
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_a_single_day_reads_only_the_files_of_its_orders(spark, tmp_path, folder):
+    subscribers = Subscribers()
+    for age in range(400):
+        subscribers.add(500 - age, age=age)
+    tables = Tables(spark, subscribers.write(tmp_path))
+    lines = tables.path("order_lines")
+    pq.write_table(pq.read_table(lines), lines, row_group_size=10)
+    by_month = load_snapshot(tables, folder, TODAY).sources.subscriptions
+    sources = replace(tables.sources, subscriptions=by_month)
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        audience = select_audience(sources, {"new": Rule(0), "old": Rule(31)}, Days.only(TODAY))
+        assert {row.email for row in audience.collect()} == {"u500@example.com", "u469@example.com"}
+        assert rows_read(audience, "subscriptions") == 62
+        assert rows_read(audience, "order_lines") == 20
+
+
 def many(table, n_rows=60_000, **columns):
     """The table's one row that many times, numbered by `id`, with some columns replaced."""
     [row] = table.select([F.col(name).cast("string") for name in table.columns]).collect()

@@ -10,7 +10,7 @@ import pytest
 from cohortmail.dates import TODAY
 from cohortmail.segments import WELCOME_RULES, rules_of
 from cohortmail.sources import catalog
-from cohortmail.sources.schemas import SchemaError
+from cohortmail.sources.schemas import ACTIVATION_MONTH, SchemaError
 from cohortmail.sources.snapshots import load_snapshot, read_snapshot
 from cohortmail.sources.tables import SOURCE_TABLES, Tables
 from cohortmail.sources.warehouse import LAYOUT, ExtractError, Warehouse, number_slices, text_slices
@@ -24,7 +24,7 @@ def test_a_snapshot_keeps_every_row_and_value(spark, tangled_dir, folder):
     load_snapshot(tables, folder, TODAY)
     snapshot = read_snapshot(folder, TODAY)
     for table, stored in zip(SOURCE_TABLES, snapshot.validated(*SOURCE_TABLES), strict=True):
-        assert bag(stored) == bag(tables[table])
+        assert bag(stored.drop(ACTIVATION_MONTH)) == bag(tables[table])
 
 
 def test_a_rerun_replaces_the_days_snapshot(spark, tmp_path, folder):
@@ -103,7 +103,8 @@ def warehouse(spark, tmp_path):
     jvm, url = spark._jvm, f"jdbc:derby:memory:{tmp_path.name}"
     jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     statements = [
-        "CREATE TABLE sistema.usuario (id DECIMAL(10), nombre VARCHAR(20), tipo_persona VARCHAR(1))",
+        """CREATE TABLE sistema.usuario (id DECIMAL(10), nombre VARCHAR(20),
+            tipo_persona VARCHAR(1))""",
         f"INSERT INTO sistema.usuario VALUES {str(USERS)[1:-1].replace('None', 'NULL')}",
         "CREATE TABLE sistema.email_hardbounce (destination VARCHAR(20), bounced_at TIMESTAMP)",
         """INSERT INTO sistema.email_hardbounce VALUES ('a@x', '2024-01-31 05:16:00'),

@@ -57,5 +57,8 @@ def test_the_fallback_stands_in_for_an_empty_result(spark, tmp_path):
     data_dir = Subscribers().add(1).write(tmp_path, fallback_recipients=staff)
     token = digest("2024-01-31|renovados")
     assert bag(sql_file_segment(spark, data_dir)) == bag(
-        [("desk@example.com", "the DESK", digest("desk@example.com"), token), ("", "", digest(""), token)]
+        [
+            ("desk@example.com", "the DESK", digest("desk@example.com"), token),
+            ("", "", digest(""), token),
+        ]
     )

@@ -31,7 +31,8 @@ def run_queue(tables, home, **streams):
 
 
 def run_cancellations(tables, home, **streams):
-    return cancellation_job(replace(tables.sources, **streams), tables.rules, TODAY, home).catch_up()
+    sources = replace(tables.sources, **streams)
+    return cancellation_job(sources, tables.rules, TODAY, home).catch_up()
 
 
 def run_counts(_tables, home, subscriptions):
@@ -68,7 +69,8 @@ def test_a_replayed_batch_and_repeated_rows_change_nothing(spark, tangled_dir, f
 
     def deliver_and_run(delivery, thirds):
         for table, inbox in inboxes.items():
-            drop_file(inbox, table, delivery, [r for third in thirds for r in rows[table][third::3]])
+            delivered = [row for third in thirds for row in rows[table][third::3]]
+            drop_file(inbox, table, delivery, delivered)
         streams = {table: inbox.stream() for table, inbox in inboxes.items()}
         return run(Tables(spark, tangled_dir), folder, **streams)
 
@@ -83,7 +85,8 @@ def test_a_print_order_withdraws_the_club_mail_whichever_comes_first(
 ):
     subscribers = Subscribers().add(1, age=2, codes=["DIGITAL_CON_CLUB"])
     subscribers.add(2, age=2, codes=["DIGITAL_IMPRESO"], email="u1@example.com")
-    inbox, tables = Inbox(folder / "inbox", "subscriptions"), Tables(spark, subscribers.write(tmp_path))
+    tables = Tables(spark, subscribers.write(tmp_path))
+    inbox = Inbox(folder / "inbox", "subscriptions")
     sources = replace(tables.sources, subscriptions=inbox.stream())
     job = send_queue_job(sources, {"B2b": WELCOME_RULES["B2b"]}, folder)
 
@@ -100,7 +103,8 @@ def test_a_print_order_withdraws_the_club_mail_whichever_comes_first(
 
 def test_an_order_stops_being_late_when_a_timely_row_turns_up(spark, folder):
     inbox, deadline = Inbox(folder / "inbox", "subscriptions"), utc("2024-01-31 08:16")
-    for name, loaded_at, n_late in [("late", deadline + timedelta(seconds=1), 1), ("timely", deadline, 0)]:
+    arrivals = [("late", deadline + timedelta(seconds=1), 1), ("timely", deadline, 0)]
+    for name, loaded_at, n_late in arrivals:
         rows = Subscribers().add(1, age=1, loaded_at=loaded_at).tables["subscriptions"]
         drop_file(inbox, "subscriptions", name, rows)
         counts = cohort_count_job(inbox.stream(), folder).catch_up()
