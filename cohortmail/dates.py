@@ -3,7 +3,8 @@
 No job reads the machine's clock or time zone: both are always passed in.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
@@ -35,8 +36,14 @@ class Days:
     skipped: frozenset[date] = frozenset()
 
     @classmethod
-    def only(cls, day: date) -> "Days":
-        return cls(day, day)
+    def only(cls, *dates: date) -> "Days":
+        span = cls(min(dates), max(dates))
+        return replace(span, skipped=frozenset(span).difference(dates))
+
+    def __iter__(self) -> Iterator[date]:
+        """The days in order. The range must have both ends."""
+        dates = (self.first + timedelta(n) for n in range((self.last - self.first).days + 1))
+        return (day for day in dates if day not in self.skipped)
 
     @property
     def is_single(self) -> bool:

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmail.functions.text import domain_of, mailbox_of
@@ -66,23 +67,14 @@ def order_examples(subscriptions: DataFrame) -> DataFrame:
 
 
 def quality(scored: DataFrame, label: str) -> DataFrame:
-    """One row on how well `score` predicts the label: its calibration, and the area under ROC.
-
-    Scores have five digits, so the ranking runs over 100,001 rows at most.
-    """
-    positives, negatives, score = F.col("positives"), F.col("negatives"), F.col("score")
-    by_score = scored.groupBy(score).agg(
-        F.count_if(F.col(label)).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
-    )
-    outranked = F.sum(negatives).over(Window.orderBy(score)) - negatives / 2
-    n_rows = F.sum(positives + negatives)
-    n_pairs = F.sum(positives).cast("double") * F.sum(negatives)
-    return by_score.withColumn("outranked", outranked).agg(
-        F.coalesce(n_rows, F.lit(0)).alias("n_rows"),
-        F.try_divide(F.sum(positives), n_rows).alias("positive_share"),
-        F.try_divide(F.sum(score * (positives + negatives)), n_rows).alias("mean_score"),
-        F.try_divide(F.sum(positives * F.col("outranked")), n_pairs).alias("auc"),
-    )
+    """One row on how well `score` predicts the label: its calibration, and the area under ROC."""
+    rows = scored.select("score", F.col(label).cast("double").alias("label"))
+    n_rows, share, mean_score = rows.agg(F.count("*"), F.avg("label"), F.avg("score")).first()
+    auc = None
+    if n_rows and 0 < share < 1:
+        auc = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(rows)
+    schema = "n_rows bigint, positive_share double, mean_score double, auc double"
+    return local_frame(scored.sparkSession, [(n_rows, share, mean_score, auc)], schema)
 
 
 @dataclass(frozen=True)

@@ -11,8 +11,10 @@ ALL = "all"
 # 2^14 registers: a standard error of 0.8%, in 16 kB.
 REACH_PRECISION = 14
 
-# Ranks are off by at most 1 in 2,000.
+# Ranks are off by at most 1 in 2,000. One task merges all of a month's summaries, so the number of
+# tasks that build them is limited.
 DELAY_ACCURACY = 2000
+MAX_DELAY_SUMMARIES = 8192
 DELAY_PERCENTILES = (50, 90, 99)
 
 # Tracking 10,000 recipients keeps counts within 0.03% of all lines. Estimates are never too low,
@@ -52,6 +54,7 @@ def load_delays(subscriptions: DataFrame, zone: str = ZONE) -> DataFrame:
     percentiles = {f"p{p}_minutes": F.col("minutes")[n] for n, p in enumerate(DELAY_PERCENTILES)}
     return (
         subscriptions.where(activated_at.isNotNull() & F.col("loaded_at").isNotNull())
+        .coalesce(MAX_DELAY_SUMMARIES)
         .groupBy(times.month_of(activated_at).alias("activation_month"))
         .agg(F.count("*").alias("n_rows"), minutes.alias("minutes"))
         .withColumns(percentiles)

@@ -5,6 +5,7 @@ on the session's time zone, which is why `date_format`, `timestamp_diff` and cas
 types are avoided: they all pass through it.
 """
 
+import json
 from datetime import time
 
 from pyspark.sql import Column
@@ -76,12 +77,8 @@ def period_start(instant: Column, micros: int) -> Column:
 
 def each_day(days: Days) -> Column:
     """A generator of one row for each date of a range that has both ends."""
-    first, last = F.lit(days.first.toordinal()), F.lit(days.last.toordinal())
-    ordinals = F.array_except(
-        F.when(first <= last, F.sequence(first, last)),
-        F.lit([day.toordinal() for day in days.skipped]).cast("array<int>"),
-    )
-    return F.explode(F.transform(ordinals, lambda n: F.date_add(F.lit(days.first), n - first)))
+    listed = json.dumps([day.isoformat() for day in days])
+    return F.explode(F.from_json(F.lit(listed), "array<date>"))
 
 
 def month_of(day: Column) -> Column:

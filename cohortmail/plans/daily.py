@@ -18,7 +18,7 @@ from cohortmail.operators.endpoints import SEND_KEY
 from cohortmail.operators.registry import AUDIENCE_JOB, LOAD_JOB, RUN, check_gates, entries_of
 from cohortmail.parallel import run_together
 from cohortmail.plans import delivery
-from cohortmail.plans.selection import DayAudience, first_line, select_day
+from cohortmail.plans.selection import DayAudience, select_days
 from cohortmail.plans.workspace import Workspace
 from cohortmail.segments import Segment, rules_of
 from cohortmail.sources.catalog import day_catalog
@@ -104,12 +104,13 @@ def members_of(workspace: Workspace, sends: DataFrame) -> DataFrame:
     """The stored endpoints of the day's catalog rows, matched by project and token."""
     # As a filter the tokens reach the store's files, so earlier days are never merged or shuffled.
     tokens = [row.send_token for row in sends.select("send_token").collect()]
-    return workspace.endpoints.read().where(F.col("send_token").isin(tokens)).join(sends, SEND_KEY)
+    of_day = workspace.endpoints.read_merged().where(F.col("send_token").isin(tokens))
+    return of_day.join(F.broadcast(sends), SEND_KEY)
 
 
 def _outcome(segment: Segment, day: DayAudience) -> Outcome:
     if segment.key in day.errors:
-        return Outcome(segment, FAILED, error=first_line(day.errors[segment.key]))
+        return Outcome(segment, FAILED, error=day.errors[segment.key])
     size = day.sizes[segment.key]
     return Outcome(segment, SCHEDULED if size else PAUSED, size, segment.key in day.fell_back)
 
@@ -149,7 +150,7 @@ class DailyJob:
             blocked = [Outcome(segment, BLOCKED) for segment in segments]
             return RunReport(self.workspace, clock, verdict, blocked)
 
-        day = self._deliver(segments, clock, clock.now if test_mode else self._first_start(clock))
+        day = self._deliver(segments, clock, test_mode)
         self._schedule(day.catalog, clock)
         if not test_mode:
             self._record(day, clock, timedelta(seconds=time.monotonic() - began))
@@ -182,13 +183,12 @@ class DailyJob:
             tables = read_snapshot(self.workspace.snapshots, clock.today)
         return Sources(*tables.validated(*SOURCE_TABLES))
 
-    def _deliver(
-        self, segments: Sequence[Segment], clock: Clock, staged_at: datetime
-    ) -> DayAudience:
+    def _deliver(self, segments: Sequence[Segment], clock: Clock, test_mode: bool) -> DayAudience:
         workspace = self.workspace
         sources, fallback = self._sources(clock), workspace.fallback_recipients
+        staged_at = clock.now if test_mode else self._first_start(clock)
         with temporary_folder(workspace.spark, "daily") as scratch:
-            day = select_day(sources, segments, clock.today, fallback, self.options, scratch)
+            [day] = select_days(sources, segments, [clock.today], fallback, self.options, scratch)
             if all(key in day.fell_back or not day.sizes[key] for key in rules_of(segments)):
                 count_null_bounces(sources.hard_bounces)
             self.on_step(Step.SELECTED)

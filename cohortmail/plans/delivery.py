@@ -1,7 +1,7 @@
 """The steps from a day's recipients to scheduled campaigns. Each can be repeated without harm."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +12,9 @@ from cohortmail.functions import times
 from cohortmail.operators import campaigns, endpoints
 from cohortmail.operators.registry import upsert_entries
 from cohortmail.parallel import run_together
-from cohortmail.plans.selection import DayAudience, select_day
+from cohortmail.plans.selection import DayAudience, select_days
 from cohortmail.plans.workspace import Workspace
-from cohortmail.sources.exports import StagedExport, stage
+from cohortmail.sources.exports import StagedExport
 from cohortmail.sources.folders import temporary_folder
 from cohortmail.sources.local import local_frame, lookup
 from cohortmail.sources.stored import StoredTable
@@ -32,19 +32,19 @@ def export_day(workspace: Workspace, day: DayAudience) -> StagedExport:
     staged, _ = run_together(
         workspace.spark,
         [
-            lambda: stage(records, workspace.staging),
+            lambda: workspace.staging.stage(records),
             lambda: workspace.archive.keep(records, day.run_date),
         ],
     )
     return staged
 
 
-def archive_days(workspace: Workspace, run_dates: Iterable[date]) -> None:
+def archive_days(workspace: Workspace, run_dates: Sequence[date]) -> None:
     """Export each day in turn and remove its staged files, which leaves the archive's copies."""
-    tables, fallback = workspace.tables, workspace.fallback_recipients
-    for run_date in run_dates:
-        with temporary_folder(workspace.spark, "export") as scratch:
-            day = select_day(tables.sources, tables.segments, run_date, fallback, scratch=scratch)
+    sources, segments = workspace.tables.sources, workspace.tables.segments
+    with temporary_folder(workspace.spark, "export") as scratch:
+        fallback = workspace.fallback_recipients
+        for day in select_days(sources, segments, run_dates, fallback, scratch=scratch):
             export_day(workspace, day).remove()
 
 
@@ -62,14 +62,15 @@ def write_manifest(workspace: Workspace, day: DayAudience, staged: StagedExport)
 
 def check_staged(day: DayAudience, staged: StagedExport, staged_at: datetime) -> DataFrame:
     """The staged files' records, in the form that `check_records` gives raw ones."""
-    records = staged.read().join(day.catalog.select("segment", "project_id"), "segment")
+    projects = {segment.key: segment.project_id for segment in day.segments}
     origin = {
+        "project_id": lookup(projects, F.col("segment"), "string"),
         "file_name": _export_path(staged),
         "record_no": F.lit(None).cast("bigint"),
         "staged_at": F.lit(staged_at),
         "csv_text": endpoints.record_text(),
     }
-    return endpoints.with_verdict(records.withColumns(origin))
+    return endpoints.with_verdict(staged.read().withColumns(origin))
 
 
 def import_records(workspace: Workspace, checked: DataFrame, rewrite: bool = False) -> None:

@@ -21,7 +21,6 @@ from cohortmail.plans import delivery, selection
 from cohortmail.plans.daily import DailyJob, Step, members_of
 from cohortmail.plans.workspace import Workspace
 from cohortmail.sources.catalog import day_catalog
-from cohortmail.sources.exports import stage
 from cohortmail.sources.tables import Tables
 
 RENEWALS_SQL = Path(__file__).with_name("audiences") / "renewed_a_week_ago.sql"
@@ -76,7 +75,8 @@ def fallback_audience(spark: SparkSession, data_dir: str, run_date: date = TODAY
     """The day's audiences, with the staff's fallback recipients where nobody is due."""
     tables = Tables(spark, data_dir)
     fallback = tables["fallback_recipients"]
-    return selection.select_day(tables.sources, tables.segments, run_date, fallback).rows
+    [day] = selection.select_days(tables.sources, tables.segments, [run_date], fallback)
+    return day.rows
 
 
 def sql_file_segment(
@@ -115,8 +115,8 @@ def staged_export(
     """Stage each of the day's audiences as CSV endpoints tagged with its send token."""
     workspace = _workspace(spark, data_dir, out_dir)
     tables, fallback = workspace.tables, workspace.fallback_recipients
-    day = selection.select_day(tables.sources, tables.segments, run_date, fallback)
-    return stage(day.records(), workspace.staging).read()
+    [day] = selection.select_days(tables.sources, tables.segments, [run_date], fallback)
+    return workspace.staging.stage(day.records()).read()
 
 
 def audit_export(
@@ -137,8 +137,8 @@ def export_manifest(
 ) -> DataFrame:
     """Stage the day's audiences without fallback, and list the exports that an import must read."""
     workspace = _workspace(spark, data_dir, out_dir)
-    day = selection.select_day(workspace.tables.sources, workspace.tables.segments, run_date)
-    return delivery.write_manifest(workspace, day, stage(day.records(), workspace.staging))
+    [day] = selection.select_days(workspace.tables.sources, workspace.tables.segments, [run_date])
+    return delivery.write_manifest(workspace, day, workspace.staging.stage(day.records()))
 
 
 def staged_record_check(

@@ -1,8 +1,8 @@
 """Settling a day's recipients, and rebuilding the audiences of past days."""
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import cached_property
 from pathlib import Path
@@ -51,7 +51,7 @@ class DayAudience:
     rows: DataFrame
     sizes: Mapping[str, int]
     fell_back: Sequence[str]
-    errors: Mapping[str, Exception]
+    errors: Mapping[str, str]
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -61,48 +61,69 @@ class DayAudience:
 
     def records(self) -> DataFrame:
         """`segment` and the six endpoint fields of every recipient."""
-        tokens = self.catalog.select("segment", "send_token")
-        return to_endpoints(self.rows.drop("is_fallback").join(tokens, "segment"))
+        tokens = dict(self.catalog.select("segment", "send_token").collect())
+        tagged = self.rows.withColumn("send_token", lookup(tokens, F.col("segment"), "string"))
+        return to_endpoints(tagged.drop("is_fallback"))
 
 
-def select_day(
-    sources: Sources,
-    segments: Sequence[Segment],
-    run_date: date,
-    fallback: DataFrame | None = None,
-    options: Options = DEFAULT_OPTIONS,
-    scratch: Folder | None = None,
-) -> DayAudience:
-    """Select every segment's recipients; `fallback` stands in where nobody is due.
+def _first_line(error: Exception) -> str:
+    """An error's message without the query plan or stack trace that Spark appends."""
+    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return message.strip().partition("\n")[0] or type(error).__name__
 
-    Segments with rules share one pass over the sources. Each SQL file runs by itself, so that a
-    broken one fails only its own segment.
-    """
-    by_rules = select_audience(sources, rules_of(segments), Days.only(run_date), options)
-    parts, errors = [materialize(by_rules.drop("run_date"), scratch)], {}
+
+def _by_sql_files(
+    sources: Sources, segments: Sequence[Segment], run_date: date, scratch: Folder | None
+) -> tuple[list[DataFrame], dict[str, str]]:
+    """The recipients of each segment whose SQL file works, and the error of each other one."""
+    parts, errors = [], {}
     for segment in segments:
         if segment.sql_file is None:
             continue
         try:
-            by_sql = select_by_sql(sources, segment.sql_file, run_date)
-            parts.append(materialize(by_sql.withColumn("segment", F.lit(segment.key)), scratch))
+            recipients = select_by_sql(sources, segment.sql_file, run_date)
+            parts.append(materialize(recipients.withColumn("segment", F.lit(segment.key)), scratch))
         except _SQL_FILE_ERRORS as error:
-            log.error("segment %s failed: %s", segment.key, first_line(error))
-            errors[segment.key] = error
+            errors[segment.key] = _first_line(error)
+            log.error("segment %s failed: %s", segment.key, errors[segment.key])
+    return parts, errors
+
+
+def _with_fallback(day: DayAudience, fallback: DataFrame) -> DayAudience:
+    empty = [key for key, size in day.sizes.items() if size == 0]
+    n_fallback = fallback.count() if empty else 0
+    if n_fallback == 0:
+        return day
+    log.warning("nobody is due on %s in %s: using the fallback", day.run_date, ", ".join(empty))
+    stand_ins = fallback_rows(fallback, empty).withColumn("is_fallback", F.lit(True))
+    sizes = {**day.sizes, **dict.fromkeys(empty, n_fallback)}
+    return replace(day, rows=day.rows.unionByName(stand_ins), sizes=sizes, fell_back=empty)
 
-    rows = union_all(parts).withColumn("is_fallback", F.lit(False))
-    selected = [segment for segment in segments if segment.key not in errors]
-    counts = dict(rows.groupBy("segment").count().collect())
-    sizes = {segment.key: counts.get(segment.key, 0) for segment in selected}
-    empty = [key for key, size in sizes.items() if size == 0]
-    n_fallback = fallback.count() if empty and fallback is not None else 0
-    if not n_fallback:
-        return DayAudience(run_date, selected, rows, sizes, [], errors)
 
-    log.warning("nobody is due on %s in %s: using the fallback", run_date, ", ".join(empty))
-    rows = rows.unionByName(fallback_rows(fallback, empty).withColumn("is_fallback", F.lit(True)))
-    sizes |= dict.fromkeys(empty, n_fallback)
-    return DayAudience(run_date, selected, rows, sizes, empty, errors)
+def select_days(
+    sources: Sources,
+    segments: Sequence[Segment],
+    run_dates: Sequence[date],
+    fallback: DataFrame | None = None,
+    options: Options = DEFAULT_OPTIONS,
+    scratch: Folder | None = None,
+) -> Iterator[DayAudience]:
+    """Every segment's recipients on each of the dates; `fallback` stands in where nobody is due.
+
+    All dates and all segments with rules share one pass over the sources. Each SQL file runs by
+    itself, so that a broken one fails only its own segment.
+    """
+    audience = select_audience(sources, rules_of(segments), Days.only(*run_dates), options)
+    by_rules = materialize(audience, scratch)
+    for run_date in run_dates:
+        by_sql, errors = _by_sql_files(sources, segments, run_date, scratch)
+        of_day = by_rules.where(F.col("run_date") == run_date).drop("run_date")
+        rows = union_all([of_day, *by_sql]).withColumn("is_fallback", F.lit(False))
+        counts = dict(rows.groupBy("segment").count().collect())
+        selected = [segment for segment in segments if segment.key not in errors]
+        sizes = {segment.key: counts.get(segment.key, 0) for segment in selected}
+        day = DayAudience(run_date, selected, rows, sizes, fell_back=[], errors=errors)
+        yield day if fallback is None else _with_fallback(day, fallback)
 
 
 def sql_file_endpoints(
@@ -117,12 +138,6 @@ def sql_file_endpoints(
     return to_endpoints(recipients.withColumn("send_token", token))
 
 
-def first_line(error: Exception) -> str:
-    """An error's message without the query plan or stack trace that Spark appends."""
-    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return message.strip().partition("\n")[0] or type(error).__name__
-
-
 def backfill(
     sources: Sources,
     rules: Mapping[str, Rule],

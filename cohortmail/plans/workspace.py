@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from cohortmail.operators.endpoints import latest_endpoints
-from cohortmail.sources.exports import ExportArchive
+from cohortmail.sources.exports import ExportArchive, StagingArea
 from cohortmail.sources.folders import output_folder
 from cohortmail.sources.local import local_frame
 from cohortmail.sources.schemas import ddl
@@ -25,7 +25,7 @@ class Workspace:
         self.spark = tables.spark
         self.tables = tables
         self.root = output_folder(tables.spark, root)
-        self.staging = self.root / "staged"
+        self.staging = StagingArea(self.root)
         self.snapshots = self.root / SNAPSHOTS
         self.archive = ExportArchive(self.root / "archive")
         self.manifest = StoredTable(self.root / "export_manifest")

@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date, timedelta
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -93,9 +92,8 @@ def overlap(sources: Sources, rules: Mapping[str, Rule], days: Days) -> DataFram
         .count()
     )
     nobody = local_frame(sources.spark, [([], 0)], "segments array<string>, count bigint")
-    pairs = F.lit([list(pair) for pair in combinations(sorted(rules), 2)])
-    pair = F.explode(pairs.cast("array<array<string>>"))
-    a, b = F.col("pair")[0], F.col("pair")[1]
+    each_segment = F.explode(F.lit(list(rules)).cast("array<string>"))
+    a, b = F.col("segment_a"), F.col("segment_b")
     in_a, in_b = F.array_contains("segments", a), F.array_contains("segments", b)
 
     def sends_where(condition: Column) -> Column:
@@ -104,8 +102,10 @@ def overlap(sources: Sources, rules: Mapping[str, Rule], days: Days) -> DataFram
     n_either = F.col("n_a") + F.col("n_b") - F.col("n_both")
     return (
         combos.unionByName(nobody)
-        .withColumn("pair", pair)
-        .groupBy(a.alias("segment_a"), b.alias("segment_b"))
+        .withColumn("segment_a", each_segment)
+        .withColumn("segment_b", each_segment)
+        .where(a < b)
+        .groupBy(a, b)
         .agg(
             sends_where(in_a).alias("n_a"),
             sends_where(in_b).alias("n_b"),
@@ -214,7 +214,7 @@ def upcoming_by_domain(sources: Sources, rules: Mapping[str, Rule], today: date)
     totals = counts.groupBy("run_date").agg(F.sum("n_sends").alias("day_total"))
     return (
         counts.withColumn("n_cumulative", F.sum("n_sends").over(so_far))
-        .join(totals, "run_date")
+        .join(splittable(totals), "run_date")
         .withColumn("day_share", F.col("n_sends") / F.col("day_total"))
         .drop("day_total")
     )

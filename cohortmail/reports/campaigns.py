@@ -31,7 +31,7 @@ def check_run(
     A segment has `passed` if the run is recorded, its staged files are gone, and its campaign is
     either paused, or rescheduled with just the day's token, under which members are stored.
     """
-    members = endpoints.join(catalog, SEND_KEY).groupBy("segment")
+    members = endpoints.join(F.broadcast(catalog), SEND_KEY).groupBy("segment")
     checks = {
         "has_token": F.col("tokens") == F.array("send_token"),
         "is_rescheduled": times.local_date(_scheduled("start_time"), zone) >= run_date,

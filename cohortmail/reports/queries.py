@@ -9,7 +9,6 @@ from cohortmail.operators.audience import select_sends, select_starts, sends_by_
 from cohortmail.plans.workspace import Workspace
 from cohortmail.reports import audiences, bounces, campaigns, quality, reach, runs, sequences, store
 from cohortmail.sources.catalog import catalog_frame, day_catalog
-from cohortmail.sources.exports import staged_segments
 from cohortmail.sources.tables import Tables
 
 
@@ -173,7 +172,7 @@ def run_checklist(
         workspace.campaigns.read(),
         workspace.endpoints.read(),
         workspace.registry.read(),
-        staged_segments(workspace.staging),
+        workspace.staging.segments(),
         run_date,
         zone,
     )

@@ -1,6 +1,7 @@
 """Reports that compare a day's audiences with the endpoint store.
 
-`catalog` is the day's: one row per segment with its `project_id` and `send_token`.
+`catalog` is the day's: one row per segment with its `project_id` and `send_token`. Its size was
+checked when it was loaded.
 """
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ def _addresses(sends: DataFrame) -> DataFrame:
 def reconcile(sends: DataFrame, endpoints: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per segment, the addresses that are due and stored, only due, or only stored."""
     due = _addresses(sends).withColumn("is_stored", F.lit(False))
-    stored = endpoints.join(catalog, SEND_KEY).select(
+    stored = endpoints.join(F.broadcast(catalog), SEND_KEY).select(
         "segment", "address", F.lit(True).alias("is_stored")
     )
     state = (
@@ -48,7 +49,7 @@ def opted_out_recipients(sends: DataFrame, endpoints: DataFrame, catalog: DataFr
     )
     return (
         _addresses(sends)
-        .join(catalog.select("segment", "project_id"), "segment")
+        .join(F.broadcast(catalog.select("segment", "project_id")), "segment")
         .join(opt_outs, ["project_id", "address"])
         .select("segment", "address", "n_tokens", "last_imported_at")
         .distinct()

@@ -12,7 +12,8 @@ from cohortmail.segments import Rule, Segment
 from cohortmail.sources.local import local_frame
 from cohortmail.sources.schemas import ddl
 
-MAX_SEGMENTS = 10_000
+# The bound under which the catalog is collected and broadcast.
+MAX_SEGMENTS = 1000
 
 # `sql_file` is optional; it reads as null where a catalog lacks it.
 CATALOG_SCHEMA = f"{ddl('segment_catalog')}, sql_file string"

@@ -43,7 +43,9 @@ _CSV_OPTIONS = {
 }
 
 _SEGMENT = "segment="
-_UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+_WRITER_FILES = ("_SUCCESS", "._SUCCESS.crc", "_temporary")
+_CLAIM = "_staging_claimed"
 
 
 def _text_columns(names: Iterable[str]) -> str:
@@ -72,28 +74,40 @@ class StagedExport:
             folder.remove()
 
 
-def staged_segments(folder: Folder) -> dict[str, Folder]:
-    """The export of each segment that has one in the staging folder."""
-    return {
-        unquote(name.removeprefix(_SEGMENT)).replace(_UNNAMED_PARTITION, ""): folder / name
-        for name in folder.names()
-        if name.startswith(_SEGMENT)
-    }
-
-
-def stage(records: DataFrame, folder: Folder) -> StagedExport:
-    """Write each segment's records to `segment=<key>` in the folder, replacing the last export.
-
-    Raises:
-        FileExistsError: if the folder holds anything but an earlier export.
-    """
-    foreign = [name for name in folder.names() if not name.startswith((_SEGMENT, "_", "._"))]
-    if foreign:
-        raise FileExistsError(f"{folder.path} holds more than an export: {', '.join(foreign)}")
-    writer = _with_headers(records).write.options(partitionOverwriteMode="static", **_CSV_OPTIONS)
-    writer.partitionBy("segment").csv(folder.path, mode="overwrite")
-    written = staged_segments(folder)
-    return StagedExport(folder, {key: OwnFolder(f.spark, f.path) for key, f in written.items()})
+class StagingArea:
+    """The folder `staged` under a root, in which each segment's export waits at `segment=<key>`."""
+
+    def __init__(self, root: Folder):
+        self._root = root
+        self.folder = root / "staged"
+
+    def segments(self) -> dict[str, str]:
+        """The path of each export that is there."""
+        return {
+            unquote(name.removeprefix(_SEGMENT)).replace(_UNNAMED, ""): (self.folder / name).path
+            for name in self.folder.names()
+            if name.startswith(_SEGMENT)
+        }
+
+    def _claim(self) -> None:
+        is_ours = (self._root / _CLAIM).exists()
+        expected = (_SEGMENT, *_WRITER_FILES) if is_ours else ()
+        if foreign := [name for name in self.folder.names() if not name.startswith(expected)]:
+            raise FileExistsError(f"{self.folder.path} holds other files: {', '.join(foreign)}")
+        if not is_ours:
+            self._root.mark(_CLAIM)
+
+    def stage(self, records: DataFrame) -> StagedExport:
+        """Write the records by `segment`, in place of the last export.
+
+        Raises:
+            FileExistsError: if the folder holds anything that this class did not put there.
+        """
+        self._claim()
+        writer = _with_headers(records).write.partitionBy("segment").options(**_CSV_OPTIONS)
+        writer.option("partitionOverwriteMode", "static").csv(self.folder.path, mode="overwrite")
+        written = {key: OwnFolder(self.folder.spark, path) for key, path in self.segments().items()}
+        return StagedExport(self.folder, written)
 
 
 class ExportArchive:

@@ -23,6 +23,8 @@ _COMMITS = "_commits"
 _VERSION = "version="
 _FULL = "full"
 _CHANGES = "changes"
+_ALL_CHANGES = "all-changes"
+_REWRITE_SHARE = 0.1
 
 
 class Commit(NamedTuple):
@@ -75,6 +77,10 @@ class StoredTable:
             reader = reader.schema(self._schema)
         return reader.parquet(*[commit.path for commit in commits])
 
+    def _write(self, rows: DataFrame, label: str) -> None:
+        with new_version(self.folder, label) as version:
+            rows.write.parquet(version.path)
+
     def read(self) -> DataFrame:
         commits = _commits(self.folder)
         if commits:
@@ -85,8 +91,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's content, and return them as stored."""
-        with new_version(self.folder) as version:
-            rows.write.parquet(version.path)
+        self._write(rows, _FULL)
         self._schema = rows.schema
         return self.read()
 
@@ -97,7 +102,8 @@ class KeyedTable(StoredTable):
     `merge` reduces rows to one per key. Its result must not depend on their order, their repeats
     or earlier merging, as with a grouped `max`; replaying an upsert is then harmless. Upserts are
     stored as they come and merged on reading, where filters on the key still reach the files.
-    Once `max_changes` have piled up, the next upsert rewrites the table.
+    Once `max_changes` have piled up they are merged into one, and the whole table is rewritten
+    only if they amount to a tenth of it.
     """
 
     def __init__(
@@ -111,42 +117,46 @@ class KeyedTable(StoredTable):
         self._merge = merge
         self._max_changes = max_changes
 
-    def _current(self) -> list[Commit]:
-        """The last full write, if any, and the changes since."""
-        commits = _commits(self.folder)
-        full = [place for place, commit in enumerate(commits) if commit.label == _FULL]
-        return commits[max(full, default=0) :]
-
-    def _parts(self, commits: Sequence[Commit]) -> list[DataFrame]:
-        parts = [self._scan(commits)] if commits else []
-        if not any(commit.label == _FULL for commit in commits):
-            parts.append(self._initial)
-        return parts
-
-    def _merged(self, *parts: DataFrame) -> DataFrame:
+    def _current(self) -> tuple[DataFrame, list[Commit]]:
+        """The rows as last written in full, and the change sets that still count."""
+        full, changes = [], []
+        for commit in _commits(self.folder):
+            if commit.label == _FULL:
+                full, changes = [commit], []
+            elif commit.label == _ALL_CHANGES:
+                changes = [commit]
+            else:
+                changes.append(commit)
+        return self._scan(full) if full else self._initial, changes
+
+    def _merged(self, changes: Sequence[Commit], *others: DataFrame) -> DataFrame:
+        parts = [self._scan(changes), *others] if changes else others
         return self._merge(union_all(parts)).select(self._schema.names)
 
     def read(self) -> DataFrame:
-        """The rows as they were last written in full, or merged if there are upserts since."""
-        commits = self._current()
-        if commits and commits[-1].label == _CHANGES:
-            return self._merged(*self._parts(commits))
-        return self._scan(commits) if commits else self._initial
+        """The rows as last written in full, or merged if there are upserts since."""
+        base, changes = self._current()
+        return self._merged(changes, base) if changes else base
 
     def read_merged(self) -> DataFrame:
         """One row per key, even if the initial rows repeat keys and nothing was upserted."""
-        return self._merged(*self._parts(self._current()))
+        base, changes = self._current()
+        return self._merged(changes, base)
 
     def upsert(self, rows: DataFrame) -> None:
-        if sum(commit.label == _CHANGES for commit in self._current()) >= self._max_changes:
+        base, changes = self._current()
+        rows = rows.select(self._schema.names)
+        if len(changes) < self._max_changes:
+            self._write(rows, _CHANGES)
+        elif self._scan(changes).count() < base.count() * _REWRITE_SHARE:
+            self._write(self._merged(changes, rows), _ALL_CHANGES)
+        else:
             self.rewrite(rows)
-            return
-        with new_version(self.folder, _CHANGES) as version:
-            rows.select(self._schema.names).write.parquet(version.path)
 
     def rewrite(self, *new_rows: DataFrame) -> DataFrame:
         """Merge everything, and any new rows, into one version that reads without a shuffle."""
-        return self.replace(self._merged(*self._parts(self._current()), *new_rows))
+        base, changes = self._current()
+        return self.replace(self._merged(changes, base, *new_rows))
 
 
 class DatedTable:
@@ -183,8 +193,7 @@ class DatedTable:
         paths, taken = [], set(days.skipped)
         for commit in reversed(_commits(self.folder)):
             first, last = map(date.fromisoformat, commit.label.split("_"))
-            first, last = max(first, days.first or first), min(last, days.last or last)
-            covered = set(map(date.fromordinal, range(first.toordinal(), last.toordinal() + 1)))
+            covered = set(Days(max(first, days.first or first), min(last, days.last or last)))
             if visible := {f"run_date={day}" for day in covered - taken}:
                 version = Folder(self.folder.spark, commit.path)
                 paths += [(version / name).path for name in version.names() if name in visible]

@@ -58,7 +58,7 @@ def assert_day_is_complete(workspace):
     }
     assert bag(workspace.definitions.read().select("segment")) == bag([("B3",), ("B4",)])
     assert workspace.archive.read().count() == 3
-    assert files_under(workspace.staging.path) == []
+    assert files_under(workspace.staging.folder.path) == []
 
 
 def test_a_run_leaves_every_output(site):
@@ -106,7 +106,7 @@ def test_a_run_can_stop_after_any_step_and_start_again(site):
         with pytest.raises(RunStopped):
             DailyJob(reopen(), on_step=stop).start(Clock(AS_OF.now + timedelta(minutes=minutes)))
         assert last_run_of(reopen().registry.read()).first().last_run_at is None
-        still_staged = bool(files_under(reopen().staging.path))
+        still_staged = bool(files_under(reopen().staging.folder.path))
         assert still_staged == (last_step in (Step.EXPORTED, Step.IMPORTED))
 
     assert DailyJob(reopen()).start(Clock(utc("2024-01-31 08:46"))).recorded

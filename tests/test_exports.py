@@ -6,7 +6,7 @@ import pytest
 from cohortmail.dates import TODAY
 from cohortmail.plans import queries
 from cohortmail.plans.workspace import Workspace
-from cohortmail.sources.exports import FIELDS, ExportArchive, stage
+from cohortmail.sources.exports import FIELDS, ExportArchive, StagingArea
 from cohortmail.sources.local import local_frame
 from cohortmail.sources.tables import Tables
 from cohortmail.statements import statement
@@ -47,7 +47,7 @@ def test_any_text_survives_staging_and_the_archive(spark, folder):
     rows += [("A1", *[""] * len(FIELDS)), ("A1", *['long"\n' * 300_000] * len(FIELDS))]
     records = local_frame(spark, rows, RECORD)
 
-    staged = stage(records, folder / "staged")
+    staged = StagingArea(folder).stage(records)
     assert sorted(staged.by_segment) == sorted(segments)
     assert bag(staged.read()) == bag(rows)
     ExportArchive(folder / "archive").keep(records, TODAY)
@@ -66,11 +66,15 @@ def test_a_segment_that_has_become_empty_keeps_no_file(spark, tmp_path, folder):
     assert "u3@example.com" in file.read_text()
 
 
-def test_staging_refuses_a_folder_with_other_content(spark, folder):
-    folder.mark("notes.txt")
-    with pytest.raises(FileExistsError, match="notes.txt"):
-        stage(local_frame(spark, [], RECORD), folder)
-    assert folder.names() == ["notes.txt"]
+@pytest.mark.parametrize(("used_before", "name"), [(True, "_notes.txt"), (False, "segment=theirs")])
+def test_staging_never_replaces_what_it_did_not_write(spark, folder, used_before, name):
+    staging, nothing = StagingArea(folder), local_frame(spark, [], RECORD)
+    if used_before:
+        staging.stage(nothing)
+    staging.folder.mark(name)
+    with pytest.raises(FileExistsError, match=name):
+        staging.stage(nothing)
+    assert name in staging.folder.names()
 
 
 def test_the_manifest_measures_each_export_as_one_text(spark, tangled_dir):

@@ -66,6 +66,15 @@ def test_upserts_merge_the_same_before_and_after_a_rewrite(spark, folder):
     assert labels == ["changes", "changes", "full", "changes", "changes"]
 
 
+def test_a_few_changes_never_rewrite_a_large_table(spark, folder):
+    initial = [(str(n), n) for n in range(100)]
+    table = KeyedTable(folder, pairs(spark, *initial), greatest, max_changes=2)
+    for n in range(4):
+        table.upsert(pairs(spark, (str(n), 500)))
+    assert bag(table.read()) == bag([(key, 500 if n < 4 else n) for key, n in initial])
+    assert not any(name.endswith("full") for name in (folder / "_commits").names())
+
+
 def test_a_dated_write_replaces_its_days_even_with_nothing(spark, folder):
     table = DatedTable(folder, DATED)
     assert table.read().isEmpty()
