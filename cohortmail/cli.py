@@ -16,6 +16,7 @@ from cohortmail.operators.eligibility import BRAND, NULL_BOUNCE_POLICIES, Option
 from cohortmail.operators.registry import AUDIENCE_JOB, LOAD_JOB, UPSTREAM_STALE
 from cohortmail.plans.daily import FAILED, DailyJob
 from cohortmail.plans.delivery import record_run
+from cohortmail.plans.loading import extract_once_loaded
 from cohortmail.plans.workspace import Workspace
 from cohortmail.reports.audiences import change_impact
 from cohortmail.segments import rules_of
@@ -23,6 +24,7 @@ from cohortmail.session import start_session
 from cohortmail.sources.catalog import read_catalog_file
 from cohortmail.sources.tables import Tables
 from cohortmail.sources.warehouse import Warehouse
+from cohortmail.streaming.streams import JOB_NAMES, Streams
 
 QUERY_PACKAGES = ("sources", "operators", "plans", "reports", "streaming", "estimates")
 HISTORY_DAYS = 365
@@ -43,6 +45,10 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _workspace(spark: SparkSession, args: argparse.Namespace) -> Workspace:
+    return Workspace(Tables(spark, args.data), args.out)
+
+
 def _clock(args: argparse.Namespace) -> Clock:
     return Clock(args.now, args.zone)
 
@@ -66,7 +72,7 @@ def _put_out(result: DataFrame, args: argparse.Namespace) -> int:
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the day's job if the gates allow it."""
-    workspace, clock = Workspace(Tables(spark, args.data), args.out), _clock(args)
+    workspace, clock = _workspace(spark, args), _clock(args)
     job = DailyJob(
         workspace,
         segments=read_catalog_file(spark, args.catalog) if args.catalog else None,
@@ -83,16 +89,16 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Store the warehouse's tables as today's snapshot, and record the load in the registry."""
-    workspace, clock = Workspace(Tables(spark, args.data), args.out), _clock(args)
-    Warehouse(**json.loads(args.connection.read_text())).extract(workspace.snapshots, clock.today)
-    record_run(workspace.registry, args.job, clock)
-    return 0
+    """Store the warehouse's tables as today's snapshot, once its own load has run today."""
+    workspace = _workspace(spark, args)
+    warehouse = Warehouse(**json.loads(args.connection.read_text(encoding="utf-8")))
+    is_stored = extract_once_loaded(workspace, warehouse, _clock(args), args.job)
+    return 0 if is_stored else EXIT_TRY_LATER
 
 
 def _record(spark: SparkSession, args: argparse.Namespace) -> int:
     """Record in the registry that a job, such as an outside load, has run."""
-    record_run(Workspace(Tables(spark, args.data), args.out).registry, args.job, _clock(args))
+    record_run(_workspace(spark, args).registry, args.job, _clock(args))
     return 0
 
 
@@ -102,6 +108,15 @@ def _impact(spark: SparkSession, args: argparse.Namespace) -> int:
     return _put_out(change_impact(tables.sources, tables.rules, proposed, _days(args)), args)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run a streaming job on the files in the workspace's inboxes."""
+    job = getattr(Streams(_workspace(spark, args), _clock(args)), args.name)()
+    if args.every is None:
+        return _put_out(job.catch_up(), args)
+    job.follow(args.every).awaitTermination()
+    return 0
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one named query."""
     query, clock = named_queries()[args.name], _clock(args)
@@ -160,7 +175,12 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--connection", type=Path, required=True, help="JSON with url and options")
     for recording in (extract, record):
         recording.add_argument("--job", default=LOAD_JOB)
-    for stateful in (daily, extract, record):
+
+    stream = command(_stream, showing)
+    stream.add_argument("name", choices=JOB_NAMES)
+    stream.add_argument("--every", help="keep running, at an interval such as '1 minute'")
+
+    for stateful in (daily, extract, record, stream):
         stateful.add_argument("--out", required=True, help="folder of the stored state and outputs")
 
     impact = command(_impact, ranged, showing)

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmail.functions.text import domain_of, lower, mailbox_of
+from cohortmail.operators.domains import common_domains, nearest_domain
 from cohortmail.operators.graph import group_by_shared_keys
 from cohortmail.operators.skew import splittable
-from cohortmail.reports.bounces import common_domains, nearest_domain
 from cohortmail.sources.folders import materialize
 
 # An address with more different names than a household has is a placeholder or a shop's, and is

@@ -71,7 +71,7 @@ def _midnight(day: date) -> Column:
 def is_due(age_days: int, days: Days) -> Column:
     """Whether `activated_at` lies `age_days` before one of the days.
 
-    It is stated as a range on the stored column, so that it can be pushed to the scan.
+    It is stated as a range on the stored column, so that it can be pushed to the source.
     """
     activated_at, age = F.col("activated_at"), timedelta(age_days)
     due = F.lit(True)
@@ -80,7 +80,8 @@ def is_due(age_days: int, days: Days) -> Column:
     if days.last is not None:
         due &= activated_at < _midnight(days.last - age + timedelta(1))
     if days.skipped:
-        due &= ~activated_at.cast("date").isin([day - age for day in sorted(days.skipped)])
+        skipped = ", ".join(f"DATE '{day - age}'" for day in sorted(days.skipped))
+        due &= F.expr(f"CAST(activated_at AS DATE) NOT IN ({skipped})")
     return due
 
 

@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmail.sources.schemas import SchemaError
+from cohortmail.sources.schemas import SchemaError, with_lower_case_names
 from cohortmail.sources.tables import SOURCE_TABLES, Sources
 
 _CLOSING_SEMICOLON = re.compile(r";(?=(?:\s|--[^\n]*+)*+\Z)")
@@ -28,7 +28,8 @@ def select_by_sql(sources: Sources, sql_file: str | Path, run_date: date) -> Dat
     rows = sources.spark.sql(
         f"WITH {views} SELECT * FROM ({query}\n)", args={"run_date": run_date}, **vars(sources)
     )
-    columns = sorted((name.lower(), kind) for name, kind in rows.dtypes)
+    rows = with_lower_case_names(rows)
+    columns = sorted(rows.dtypes)
     if columns != [("address", "string"), ("name", "string")]:
         raise SchemaError(f"{sql_file} must return text columns address and name, not {columns}")
     return rows.select(F.col("address").alias("email"), F.col("name").alias("greeting"))

@@ -189,6 +189,7 @@ class DailyJob:
         staged_at = clock.now if test_mode else self._first_start(clock)
         with temporary_folder(workspace.spark, "daily") as scratch:
             [day] = select_days(sources, segments, [clock.today], fallback, self.options, scratch)
+            # If no rule found anybody, the likely cause is worth a warning.
             if all(key in day.fell_back or not day.sizes[key] for key in rules_of(segments)):
                 count_null_bounces(sources.hard_bounces)
             self.on_step(Step.SELECTED)
@@ -201,6 +202,7 @@ class DailyJob:
         return day
 
     def _schedule(self, catalog: DataFrame, clock: Clock) -> None:
+        # Both tables have a row per segment, and are stored before any campaign can act on them.
         workspace, plan = self.workspace, plan_campaigns(catalog, clock)
         run_together(
             workspace.spark,

@@ -1,9 +1,9 @@
 """Reports on bounces: what the list blocks, what it misses, and where bounces come from."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmail.dates import Days
@@ -17,16 +17,13 @@ from cohortmail.functions.text import (
 from cohortmail.functions.times import each_day
 from cohortmail.operators.asof import join_as_of
 from cohortmail.operators.audience import select_sends
+from cohortmail.operators.domains import common_domains, nearest_domain
 from cohortmail.operators.eligibility import contact_addresses, flag_bounced, known_addresses
 from cohortmail.operators.endpoints import SEND_KEY
 from cohortmail.operators.skew import splittable
 from cohortmail.segments import Rule
-from cohortmail.sources.folders import materialize, temporary_folder
 from cohortmail.sources.tables import Sources
 
-COMMON_DOMAIN_PERCENT = 1
-MAX_TYPO_DISTANCE = 2
-
 
 def condense_reports(hard_bounces: DataFrame) -> DataFrame:
     """One entry per cleaned address. It blocks mail only if some report spells it that way."""
@@ -78,27 +75,6 @@ def rates_by_domain(contacts: DataFrame, hard_bounces: DataFrame) -> DataFrame:
     )
 
 
-def common_domains(contacts: DataFrame) -> list[str]:
-    """The domains with at least 1% of all addresses, so a hundred at most, the largest first."""
-    domains = known_addresses(contacts).groupBy(domain_of(F.col("address")).alias("domain"))
-    with temporary_folder(contacts.sparkSession, "domains") as scratch:
-        sizes = materialize(domains.agg(F.count("*").alias("size")), scratch)
-        total = sizes.agg(F.sum("size")).scalar()
-        common = sizes.where(F.col("size") * 100 >= total * COMMON_DOMAIN_PERCENT).collect()
-    return [row.domain for row in sorted(common, key=lambda row: (-row.size, row.domain))]
-
-
-def nearest_domain(domain: Column, common: Sequence[str]) -> Column:
-    """`distance` to and `name` of the first nearest common domain; null if none is near."""
-
-    def measured(name: Column, place: Column) -> Column:
-        distance = F.levenshtein(domain, name, MAX_TYPO_DISTANCE)
-        return F.struct(distance.alias("distance"), place.alias("place"), name.alias("name"))
-
-    candidates = F.transform(F.lit(list(common)).cast("array<string>"), measured)
-    return F.array_min(F.filter(candidates, lambda candidate: candidate.distance >= 0))
-
-
 def misspelt_addresses(contacts: DataFrame) -> DataFrame:
     """Addresses whose rare domain is within two edits of a common one, with the correction."""
     common, address, domain = common_domains(contacts), F.col("address"), F.col("domain")

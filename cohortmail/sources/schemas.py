@@ -107,13 +107,18 @@ def ddl(table: str) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in COLUMNS[table].items())
 
 
+def with_lower_case_names(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(name.lower() for name in rows.columns))
+
+
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """The table's declared columns in their declared types, and its partition column if any.
 
     Raises:
         SchemaError: naming the table and every column that is missing or incompatible.
     """
-    found = {name.lower(): kind for name, kind in rows.dtypes}
+    rows = with_lower_case_names(rows)
+    found = dict(rows.dtypes)
     problems = []
     for name, kind in COLUMNS[table].items():
         if name not in found:

@@ -10,7 +10,6 @@ from cohortmail.operators.skew import distinct_stream
 from cohortmail.plans.delivery import import_records
 from cohortmail.plans.workspace import Workspace
 from cohortmail.sources.folders import Folder
-from cohortmail.streaming.inbox import Inbox
 from cohortmail.streaming.job import StreamJob
 
 BOUNCE_HOURS = 72
@@ -26,12 +25,6 @@ def import_job(staged_records: DataFrame, workspace: Workspace) -> StreamJob:
     return StreamJob(writer, workspace.root / "import_checkpoint", workspace.endpoints.read_merged)
 
 
-def import_inbox(inbox: Inbox, workspace: Workspace) -> DataFrame:
-    """Import what is waiting, then remove the inbox's own deliveries, and return the store."""
-    with inbox.clearing():
-        return import_job(inbox.stream(), workspace).catch_up()
-
-
 def bounce_match_job(
     endpoints: DataFrame, hard_bounces: DataFrame, home: Folder, hours: int = BOUNCE_HOURS
 ) -> StreamJob:

@@ -3,69 +3,52 @@
 This is also how a job is given its history: it can then go on from its checkpoint under `out_dir`.
 """
 
-from dataclasses import replace
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortmail.dates import TODAY, ZONE
+from cohortmail.dates import AS_OF, Clock
 from cohortmail.operators.endpoints import ENDPOINT_SUMMARY
 from cohortmail.plans.workspace import Workspace
-from cohortmail.sources.folders import Folder, output_folder
 from cohortmail.sources.tables import Tables
-from cohortmail.streaming.cohorts import cohort_count_job
-from cohortmail.streaming.endpoints import bounce_match_job, import_inbox
-from cohortmail.streaming.inbox import Inbox
-from cohortmail.streaming.sends import cancellation_job, send_queue_job
+from cohortmail.streaming.streams import Streams
 
 
-def _replayed(tables: Tables, table: str, home: Folder) -> Inbox:
-    inbox = Inbox(home / "inbox" / table, table)
-    inbox.replay(tables[table])
-    return inbox
+def _streams(spark: SparkSession, data_dir: str, out_dir: str | None, clock: Clock) -> Streams:
+    return Streams(Workspace(Tables(spark, data_dir), out_dir), clock)
 
 
 def stream_endpoint_import(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Import staged files batch by batch, remove them afterwards, and return the whole store."""
-    workspace = Workspace(Tables(spark, data_dir), out_dir)
-    inbox = _replayed(workspace.tables, "staged_records", workspace.root)
-    return import_inbox(inbox, workspace).select(ENDPOINT_SUMMARY)
+    streams = _streams(spark, data_dir, out_dir, AS_OF).replay("staged_records")
+    return streams.import_and_clear().select(ENDPOINT_SUMMARY)
 
 
 def stream_send_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The queue of every due mail, kept current as orders arrive, so late ones miss no step."""
-    tables, home = Tables(spark, data_dir), output_folder(spark, out_dir) / "send_queue"
-    orders = _replayed(tables, "subscriptions", home).stream()
-    sources = replace(tables.sources, subscriptions=orders)
-    return send_queue_job(sources, tables.rules, home).catch_up()
+    streams = _streams(spark, data_dir, out_dir, AS_OF).replay("subscriptions")
+    return streams.send_queue().catch_up()
 
 
 def stream_bounce_cancellations(
-    spark: SparkSession, data_dir: str, run_date: date = TODAY, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, clock: Clock = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
     """The pending mails that are cancelled as bounces of their addresses are reported."""
-    tables, home = Tables(spark, data_dir), output_folder(spark, out_dir) / "bounce_cancellations"
-    reports = _replayed(tables, "hard_bounces", home).stream()
-    sources = replace(tables.sources, hard_bounces=reports)
-    return cancellation_job(sources, tables.rules, run_date, home).catch_up()
+    streams = _streams(spark, data_dir, out_dir, clock).replay("hard_bounces")
+    return streams.bounce_cancellations().catch_up()
 
 
 def stream_cohort_counts(
-    spark: SparkSession, data_dir: str, zone: str = ZONE, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, clock: Clock = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
     """Each activation day's orders, counted as they arrive, and those too late for step one."""
-    home = output_folder(spark, out_dir) / "cohort_counts"
-    orders = _replayed(Tables(spark, data_dir), "subscriptions", home).stream()
-    return cohort_count_job(orders, home, zone).catch_up()
+    streams = _streams(spark, data_dir, out_dir, clock).replay("subscriptions")
+    return streams.cohort_counts().catch_up()
 
 
 def stream_bounced_endpoints(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The imported endpoints whose address bounced within three days, from two streams."""
-    tables, home = Tables(spark, data_dir), output_folder(spark, out_dir) / "bounced_endpoints"
-    imports = _replayed(tables, "endpoints", home).stream()
-    reports = _replayed(tables, "hard_bounces", home).stream()
-    return bounce_match_job(imports, reports, home).catch_up()
+    streams = _streams(spark, data_dir, out_dir, AS_OF).replay("endpoints", "hard_bounces")
+    return streams.bounced_endpoints().catch_up()

@@ -3,7 +3,7 @@ import json
 import pytest
 
 from cohortmail.cli import EXIT_SEGMENT_FAILED, EXIT_TRY_LATER, main
-from tests.support import Subscribers, bag, catalog_row
+from tests.support import Subscribers, bag, catalog_row, write_table
 
 
 @pytest.fixture
@@ -51,3 +51,12 @@ def test_the_impact_of_a_proposed_catalog(spark, run, tmp_path):
     run("impact", "--catalog", proposed, "--save", tmp_path / "result")
     impact = spark.read.parquet(str(tmp_path / "result")).where("n_added + n_removed > 0")
     assert bag(impact) == bag([("A1", 0, 0, 1), ("B3", 0, 1, 1)])
+
+
+def test_a_stream_goes_on_from_its_replayed_history(spark, run, tmp_path):
+    out = ("--out", tmp_path / "out")
+    run("query", "stream_cohort_counts", *out)
+    arrivals = Subscribers().add(2).add(3).tables["subscriptions"]
+    write_table(tmp_path / "out/inbox/subscriptions/new.parquet", "subscriptions", arrivals)
+    run("stream", "cohort_counts", "--save", tmp_path / "result", *out)
+    assert bag(spark.read.parquet(str(tmp_path / "result")).select("n_orders")) == bag([(3,)])

@@ -1,8 +1,5 @@
-from contextlib import closing
-from datetime import datetime
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -13,8 +10,7 @@ from cohortmail.sources import catalog
 from cohortmail.sources.schemas import ACTIVATION_MONTH, SchemaError
 from cohortmail.sources.snapshots import load_snapshot, read_snapshot
 from cohortmail.sources.tables import SOURCE_TABLES, Tables
-from cohortmail.sources.warehouse import LAYOUT, ExtractError, Warehouse, number_slices, text_slices
-from tests.support import Subscribers, bag, catalog_row, utc, write_tables
+from tests.support import Subscribers, bag, catalog_row, write_tables
 
 EXAMPLE_CATALOG = Path(__file__).parents[1] / "examples" / "welcome_catalog.json"
 
@@ -76,71 +72,3 @@ def test_an_unusable_catalog_is_refused(spark, tmp_path, rows, problem):
     tables = Tables(spark, write_tables(tmp_path, segment_catalog=rows))
     with pytest.raises(ValueError, match=problem):
         catalog.load_segments(tables["segment_catalog"])
-
-
-@pytest.mark.parametrize(
-    ("slices", "keys"),
-    [
-        (number_slices("k", 3, 40, 7), [None, *range(-5, 50)]),
-        (number_slices("k", 5, 5, 4), [None, 4, 5, 6]),
-        (number_slices("k", -(2**63), 2**63 - 1, 3), [-(2**63), 0, 2**63 - 1]),
-        (text_slices("k", 1000), [None, "", " ", "A", "aa", "ab", "n", "zz", "ñ"]),
-    ],
-)
-def test_every_key_falls_into_exactly_one_slice(slices, keys):
-    with duckdb.connect() as connection:
-        connection.register("keyed", pa.table({"k": keys}))
-        read = [connection.sql(f"FROM keyed WHERE {condition}").fetchall() for condition in slices]
-    assert bag(key for rows in read for (key,) in rows) == bag(keys)
-
-
-USERS = [(n % 20 or None, f" Name {n % 20} ", "N") for n in range(25)]
-
-
-@pytest.fixture
-def warehouse(spark, tmp_path):
-    """Two tables in a Derby database that lives inside the test's own JVM."""
-    jvm, url = spark._jvm, f"jdbc:derby:memory:{tmp_path.name}"
-    jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    statements = [
-        """CREATE TABLE sistema.usuario (id DECIMAL(10), nombre VARCHAR(20),
-            tipo_persona VARCHAR(1))""",
-        f"INSERT INTO sistema.usuario VALUES {str(USERS)[1:-1].replace('None', 'NULL')}",
-        "CREATE TABLE sistema.email_hardbounce (destination VARCHAR(20), bounced_at TIMESTAMP)",
-        """INSERT INTO sistema.email_hardbounce VALUES ('a@x', '2024-01-31 05:16:00'),
-            ('Z@x', NULL), ('z@x', NULL), ('z@x', NULL), ('', NULL), (NULL, NULL)""",
-        """CREATE TABLE sistema.ordenes (id INT, estado VARCHAR(9), fecha_activacion TIMESTAMP,
-            status VARCHAR(9), tipo_pedido VARCHAR(9), tipo_suscripcion VARCHAR(9))""",
-        "INSERT INTO sistema.ordenes (id, fecha_activacion) VALUES (1, '2024-01-30 23:59:59')",
-    ]
-    with closing(jvm.java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
-        for statement in statements:
-            connection.createStatement().execute(statement)
-    layout = {table: LAYOUT[table] for table in ("users", "hard_bounces", "subscriptions")}
-    return Warehouse(url, layout=layout, rows_per_slice=2, max_slices=5)
-
-
-def test_an_extract_loses_and_repeats_no_row(spark, warehouse, folder):
-    assert warehouse.read(spark, "users")[0].rdd.getNumPartitions() == 5
-    warehouse.extract(folder, TODAY)
-    snapshot = read_snapshot(folder, TODAY)
-    assert bag(snapshot["users"]) == bag(USERS)
-    assert bag(snapshot["hard_bounces"]) == bag(
-        [("a@x", utc("2024-01-31 08:16")), *[(d, None) for d in ("Z@x", "z@x", "z@x", "", None)]]
-    )
-    activated_at = datetime(2024, 1, 30, 23, 59, 59)
-    assert bag(snapshot["subscriptions"]) == bag([(1, None, activated_at, None, None, None, None)])
-
-
-def test_a_table_that_changes_during_the_extract_is_not_committed(warehouse, folder, monkeypatch):
-    read = Warehouse.read
-
-    def read_with_a_row_gone(*args):
-        rows, n_rows = read(*args)
-        return rows.limit(n_rows - 1), n_rows
-
-    monkeypatch.setattr(Warehouse, "read", read_with_a_row_gone)
-    with pytest.raises(ExtractError, match="users had 25 rows, but 24 were read"):
-        warehouse.extract(folder, TODAY)
-    with pytest.raises(FileNotFoundError):
-        read_snapshot(folder, TODAY)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cohortmail.dates import TODAY
+from cohortmail.dates import AS_OF, TODAY
 from cohortmail.operators.endpoints import ENDPOINT_SUMMARY
 from cohortmail.plans.workspace import Workspace
 from cohortmail.segments import WELCOME_RULES
@@ -13,10 +13,11 @@ from cohortmail.sources.folders import Folder
 from cohortmail.sources.tables import Tables
 from cohortmail.statements import statement
 from cohortmail.streaming.cohorts import cohort_count_job
-from cohortmail.streaming.endpoints import bounce_match_job, import_inbox, import_job
+from cohortmail.streaming.endpoints import bounce_match_job, import_job
 from cohortmail.streaming.inbox import Inbox
 from cohortmail.streaming.job import STATE_SETTINGS
 from cohortmail.streaming.sends import cancellation_job, send_queue_job
+from cohortmail.streaming.streams import Streams
 from tests.support import Subscribers, assert_matches_sql, bag, files_under, utc, write_table
 from tests.tangled import tangled_tables
 
@@ -113,9 +114,8 @@ def test_an_order_stops_being_late_when_a_timely_row_turns_up(spark, folder):
 
 
 def test_only_own_files_are_removed_and_only_once_imported(spark, tangled_dir, folder, monkeypatch):
-    workspace = Workspace(Tables(spark, tangled_dir), folder.path)
-    inbox = Inbox(folder / "inbox", "staged_records")
-    inbox.replay(workspace.tables["staged_records"])
+    streams = Streams(Workspace(Tables(spark, tangled_dir), folder.path), AS_OF)
+    inbox = streams.replay("staged_records").inbox("staged_records")
     drop_file(inbox, "staged_records", "from-elsewhere", [])
     waiting = files_under(inbox.folder.path)
 
@@ -125,10 +125,10 @@ def test_only_own_files_are_removed_and_only_once_imported(spark, tangled_dir, f
     with monkeypatch.context() as patch:
         patch.setattr(Folder, "mark", fail)
         with pytest.raises(StreamingQueryException, match="storage is unavailable"):
-            import_inbox(inbox, workspace)
+            streams.import_and_clear()
     assert files_under(inbox.folder.path) == waiting
 
-    store = import_inbox(inbox, workspace).select(ENDPOINT_SUMMARY)
+    store = streams.import_and_clear().select(ENDPOINT_SUMMARY)
     assert_matches_sql(store, statement("endpoint_import"), tangled_dir)
     assert [file.name for file in files_under(inbox.folder.path)] == ["from-elsewhere.parquet"]
     assert len((folder / "import_checkpoint" / "commits").names()) > 1
