@@ -11,7 +11,7 @@ from cohortmail.dates import HISTORY, ZONE, Days
 from cohortmail.estimates import risk, screen, sketches
 from cohortmail.estimates.forecast import HORIZON_DAYS, forecast_sizes
 from cohortmail.estimates.matching import match_accounts
-from cohortmail.operators.audience import select_audience
+from cohortmail.operators.audience import counted_sends
 from cohortmail.operators.eligibility import known_addresses
 from cohortmail.reports.audiences import daily_sizes
 from cohortmail.sources.folders import output_folder
@@ -24,7 +24,7 @@ def approx_reach(
 ) -> DataFrame:
     """About how many different addresses are mailed per segment and month, and in total."""
     tables = Tables(spark, data_dir)
-    summaries = sketches.reach_sketches(select_audience(tables.sources, tables.rules, days))
+    summaries = sketches.reach_sketches(counted_sends(tables.sources, tables.rules, days))
     stored = StoredTable(output_folder(spark, out_dir) / "reach_sketches").replace(summaries)
     return sketches.combine_reach(stored)
 

@@ -24,11 +24,11 @@ HEAVY_SHARE = 0.0045
 _MERGE_GROUPS = 256
 
 
-def reach_sketches(audience: DataFrame) -> DataFrame:
-    """Per segment and month: the exact `n_rows`, and a HyperLogLog `sketch` of the addresses."""
+def reach_sketches(sends: DataFrame) -> DataFrame:
+    """Per segment and month: the sum of `n_rows`, and a HyperLogLog `sketch` of the addresses."""
     month = times.month_of(F.col("run_date")).alias("run_month")
-    return audience.groupBy("segment", month).agg(
-        F.count("*").alias("n_rows"), F.hll_sketch_agg("email", REACH_PRECISION).alias("sketch")
+    return sends.groupBy("segment", month).agg(
+        F.sum("n_rows").alias("n_rows"), F.hll_sketch_agg("email", REACH_PRECISION).alias("sketch")
     )
 
 

@@ -120,6 +120,22 @@ def _marked_recipients(
     return merged(delivered.where(both != 0), ["user_id", "activation_date"], both, "marks")
 
 
+def _marked_addresses(
+    sources: Sources, rules: Sequence[Rule], days: Days, options: Options, keep: Sequence[str]
+) -> DataFrame:
+    """Distinct `activation_date`, `email` and kept columns, with their merged `marks`."""
+    marks = F.col("marks")
+    if any(rule.exclusion for rule in rules) and not options.normalize_exclusion:
+        exempt = marks.bitwiseOR(F.shiftleft(_lane(marks, _MET), _EXEMPT))
+        marks = F.when(F.col("raw_email") == F.col("email"), marks).otherwise(exempt)
+    return (
+        _marked_recipients(sources, rules, days, options, keep)
+        .join(splittable(mailable_people(sources, keep)), "user_id")
+        .groupBy("activation_date", "email", *keep)
+        .agg(F.bit_or(marks).alias("marks"))
+    )
+
+
 def _apply_exclusions(rows: DataFrame, addresses: DataFrame) -> DataFrame:
     """Add `due`: the rules met, less those that exclude the address on that activation date."""
     marks, start = F.col("marks"), F.struct("activation_date", "email")
@@ -138,25 +154,24 @@ def _apply_exclusions(rows: DataFrame, addresses: DataFrame) -> DataFrame:
 
 
 def _due_addresses(
-    sources: Sources, rules: Sequence[Rule], days: Days, options: Options, keep: Sequence[str]
+    sources: Sources,
+    rules: Sequence[Rule],
+    days: Days,
+    options: Options,
+    keep: Sequence[str],
+    summary: Sequence[Column] = (),
 ) -> DataFrame:
-    """Distinct `activation_date`, `email` and kept columns, with the rules `due`, as bits."""
-    marks = F.col("marks")
-    has_exclusion = any(rule.exclusion for rule in rules)
-    contact_marks = marks
-    if has_exclusion and not options.normalize_exclusion:
-        exempt = marks.bitwiseOR(F.shiftleft(_lane(marks, _MET), _EXEMPT))
-        contact_marks = F.when(F.col("raw_email") == F.col("email"), marks).otherwise(exempt)
-    addresses = (
-        _marked_recipients(sources, rules, days, options, keep)
-        .join(splittable(mailable_people(sources, keep)), "user_id")
-        .groupBy("activation_date", "email", *keep)
-        .agg(F.bit_or(contact_marks).alias("marks"))
-    )
-    deliverable = without_bounced(addresses, sources.hard_bounces, options)
-    if has_exclusion:
+    """The marked addresses that have not bounced, with the rules that they are `due`, as bits.
+
+    With a `summary`, those aggregates take the place of the kept columns.
+    """
+    rows = addresses = _marked_addresses(sources, rules, days, options, keep)
+    if summary:
+        rows = addresses.groupBy("activation_date", "email", "marks").agg(*summary)
+    deliverable = without_bounced(rows, sources.hard_bounces, options)
+    if any(rule.exclusion for rule in rules):
         return _apply_exclusions(deliverable, addresses)
-    return deliverable.withColumn("due", marks)
+    return deliverable.withColumn("due", F.col("marks"))
 
 
 def _spread(addresses: DataFrame, rules: Mapping[str, Rule], columns: Sequence[str]) -> DataFrame:
@@ -202,30 +217,36 @@ def sends_by_address(
     sources: Sources,
     rules: Mapping[str, Rule],
     days: Days,
-    keep: Sequence[str] = (),
+    options: Options = DEFAULT_OPTIONS,
+    over: Sequence[str] = (),
     **measures: Measure,
 ) -> DataFrame:
     """Each send once, partitioned by `email`, so that grouping by it takes no further shuffle.
 
-    Each measure adds a column that sums up the send's rows of `select_sends`. Rows are gathered
-    by address before they are spread into sends, and after they are reduced to a few per
+    Each measure adds a column that sums up the rows which `select_sends` gives the send when it
+    keeps the columns `over`. Rows are gathered by address after they are reduced to a few per
     activation date, so even a placeholder address brings only a calendar's worth to its task.
     """
-    keep = keep if measures else ()
+    keep = over if measures else ()
     first = [combine(value).alias(name) for name, (combine, value) in measures.items()]
     again = [combine(F.col(name)).alias(name) for name, (combine, _) in measures.items()]
 
     def one_pass(some: Mapping[str, Rule]) -> DataFrame:
-        addresses = _due_addresses(sources, list(some.values()), days, DEFAULT_OPTIONS, keep)
-        if not measures:
-            return _spread(addresses.repartition("email"), some, [])
-        reduced = addresses.groupBy("activation_date", "email", "due").agg(*first)
-        sends = _spread(reduced.repartition("email"), some, list(measures))
-        return sends.groupBy(*SEND).agg(*again)
+        addresses = _due_addresses(sources, list(some.values()), days, options, keep, first)
+        sends = _spread(addresses.repartition("email"), some, list(measures))
+        return sends.groupBy(*SEND).agg(*again) if measures else sends
 
     return union_all(map(one_pass, _passes(rules)))
 
 
+def counted_sends(
+    sources: Sources, rules: Mapping[str, Rule], days: Days, options: Options = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Each send once, with `n_rows`: how many rows `select_audience` gives it."""
+    names = [] if options.one_per_address else ["name"]
+    return sends_by_address(sources, rules, days, options, names, n_rows=Measure(F.sum, F.lit(1)))
+
+
 def select_audience(
     sources: Sources, rules: Mapping[str, Rule], days: Days, options: Options = DEFAULT_OPTIONS
 ) -> DataFrame:
@@ -293,7 +314,7 @@ def fallback_rows(recipients: DataFrame, segments: Sequence[str]) -> DataFrame:
     )
 
 
-def with_sizes(catalog: DataFrame, audience: DataFrame) -> DataFrame:
-    """The catalog's rows with `n_recipients`, each segment's number of audience rows."""
-    sizes = audience.groupBy("segment").agg(F.count("*").alias("n_recipients"))
+def with_sizes(catalog: DataFrame, sends: DataFrame) -> DataFrame:
+    """The catalog's rows with `n_recipients`, each segment's total of `counted_sends`."""
+    sizes = sends.groupBy("segment").agg(F.sum("n_rows").alias("n_recipients"))
     return catalog.join(sizes, "segment", "left").fillna(0, "n_recipients")

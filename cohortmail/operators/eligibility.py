@@ -13,7 +13,7 @@ from typing import Literal, get_args
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmail.functions.text import contains_loosely, is_email, normalize_email
+from cohortmail.functions.text import contains_loosely, is_email, normalize_email, or_empty
 from cohortmail.operators.skew import splittable
 from cohortmail.sources.tables import Sources
 
@@ -115,7 +115,8 @@ def mailable_people(sources: Sources, keep: Sequence[str] = ()) -> DataFrame:
     people = sources.users.where(is_person())
     people = people.select(columns_among(people, "user_id", *keep)).distinct()
     mailable = emails.join(splittable(people), "user_id")
-    return mailable.withColumn("email", normalize_email(F.col("raw_email")))
+    # It is never null. Saying so keeps later joins from pushing null checks down to this scan.
+    return mailable.withColumn("email", or_empty(normalize_email(F.col("raw_email"))))
 
 
 def welcomed_orders(subscriptions: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortmail.dates import AS_OF, HISTORY, TODAY, Clock, Days
 from cohortmail.functions.times import same_local_day
 from cohortmail.operators import campaigns, endpoints, registry
-from cohortmail.operators.audience import select_audience, with_sizes
+from cohortmail.operators.audience import counted_sends, with_sizes
 from cohortmail.plans import delivery, selection
 from cohortmail.plans.daily import DailyJob, Step, members_of
 from cohortmail.plans.workspace import Workspace
@@ -169,9 +169,9 @@ def endpoint_purge(
 
 
 def _sized_catalog(tables: Tables, run_date: date) -> DataFrame:
-    audience = select_audience(tables.sources, tables.rules, Days.only(run_date))
+    sends = counted_sends(tables.sources, tables.rules, Days.only(run_date))
     by_rules = [segment for segment in tables.segments if segment.sql_file is None]
-    return with_sizes(day_catalog(tables.spark, by_rules, run_date), audience)
+    return with_sizes(day_catalog(tables.spark, by_rules, run_date), sends)
 
 
 def segment_definitions(

@@ -14,6 +14,7 @@ from cohortmail.functions.text import domain_of, normalize_email
 from cohortmail.operators.audience import (
     SEND,
     Measure,
+    counted_sends,
     select_audience,
     select_sends,
     sends_by_address,
@@ -51,9 +52,9 @@ def _with_variant(sends: DataFrame) -> DataFrame:
 def daily_sizes(sources: Sources, rules: Mapping[str, Rule], days: Days) -> DataFrame:
     """Audience rows and distinct addresses per day and segment, zeros included."""
     sizes = (
-        sends_by_address(sources, rules, days, ["name"], n_names=Measure(F.sum, F.lit(1)))
+        counted_sends(sources, rules, days)
         .groupBy("run_date", "segment")
-        .agg(F.sum("n_names").alias("n_rows"), F.count("*").alias("n_addresses"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_addresses"))
     )
     calendar = _segment_keys(sources.spark, rules).withColumn("run_date", times.each_day(days))
     return calendar.join(sizes, ["run_date", "segment"], "left").fillna(0)
@@ -71,8 +72,8 @@ def sizes_by_null_policy(sources: Sources, rules: Mapping[str, Rule], run_date:
     n_null_entries = F.lit(count_null_bounces(sources.hard_bounces)).cast("bigint")
 
     def sizes_under(policy: str) -> DataFrame:
-        audience = select_audience(sources, rules, day, Options(null_bounces=policy))
-        return with_sizes(segments, audience).select(F.lit(policy).alias("policy"), "*")
+        sends = counted_sends(sources, rules, day, Options(null_bounces=policy))
+        return with_sizes(segments, sends).select(F.lit(policy).alias("policy"), "*")
 
     sizes = union_all(map(sizes_under, NULL_BOUNCE_POLICIES))
     return sizes.withColumn("n_null_entries", n_null_entries)
@@ -190,7 +191,7 @@ def missed_by_late_orders(
         replace(sources, subscriptions=timed),
         rules,
         days,
-        ["order_id", "arrival"],
+        over=["order_id", "arrival"],
         first_arrival=Measure(F.min, F.col("arrival")),
         n_orders=Measure(F.sum, F.lit(1)),
         all_timed=Measure(F.bool_and, F.col("arrival").isNotNull()),

@@ -70,18 +70,40 @@ def test_nothing_depends_on_a_broadcast_a_cross_join_or_python(spark, small_dir,
     assert not re.search("Broadcast|Cartesian|Python", plan)
 
 
+def scans_in(plan: str) -> Counter:
+    """How often each source table is scanned, the look for null bounces aside."""
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    full_scans = [scan for scan in scans if "PushedFilters: [IsNull(destination)]" not in scan]
+    return Counter(t for t in SOURCE_TABLES for scan in full_scans if f"{t}.parquet" in scan)
+
+
 @pytest.mark.parametrize("extra", [{}, NO_BROADCAST])
 def test_all_segments_share_one_join_of_the_tables(spark, small_dir, extra):
     with settings(spark, extra):
         plan = final_plan_of(all_segments(spark, small_dir))
-    scans = [line for line in plan.splitlines() if "FileScan" in line]
-    full_scans = [scan for scan in scans if "PushedFilters: [IsNull(destination)]" not in scan]
-    scanned = Counter(re.search(r"(\w+)\.parquet", scan)[1] for scan in full_scans)
-    assert scanned == Counter(SOURCE_TABLES)
+    assert scans_in(plan) == Counter(SOURCE_TABLES)
     assert "GreaterThanOrEqual(activated_at,2024-01-30T00:00)" in plan
     assert "loaded_at" not in plan
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "audience_sizes",
+        "endpoint_reconciliation",
+        "mail_pressure",
+        "missed_day_catch_up",
+        "opt_out_conflicts",
+        "segment_overlap",
+        "sequence_progress",
+        "skipped_steps",
+    ],
+)
+def test_a_report_on_the_audiences_selects_them_once(spark, small_dir, name):
+    plan = final_plan_of(named_queries()[name](spark, small_dir))
+    assert scans_in(plan) == Counter(SOURCE_TABLES)
+
+
 def rows_read(frame, table: str) -> int:
     leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
     [scan] = [s for s in map(leaves.apply, range(leaves.size())) if f"{table}.parquet" in str(s)]
