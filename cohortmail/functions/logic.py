@@ -2,15 +2,21 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """True where some condition holds; false if there are none."""
-    return reduce(or_, conditions, F.lit(False))
+    """True where some condition holds; false if there are none.
+
+    They are combined as a balanced tree, since Spark walks expressions by recursion.
+    """
+    conditions = list(conditions)
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
 
 
 def bitwise_or(numbers: Iterable[Column]) -> Column:

@@ -110,7 +110,7 @@ def _marked_recipients(
     orders = welcomed_orders(subscriptions).where(any_day & any_type)
     lines = brand_lines(sources.order_lines, options).where(any_code)
     if days.is_single:
-        lines = joinable_lines(lines, orders)
+        lines = joinable_lines(lines, orders, F.col("activation_date"))
 
     order_marks = day_marks.bitwiseAND(type_marks)
     orders = merged(orders, ["order_id", "activation_date"], order_marks, "order_marks")

@@ -6,7 +6,7 @@ A day's run needs a few days' orders out of years of them. Without these it woul
 from collections.abc import Iterable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmail.dates import Days
@@ -31,13 +31,13 @@ def in_due_months(subscriptions: DataFrame, ages: Iterable[int], days: Days) ->
     return subscriptions
 
 
-def joinable_lines(order_lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The lines whose `order_id` lies within the span of some activation date's orders.
+def joinable_lines(order_lines: DataFrame, orders: DataFrame, period: Column) -> DataFrame:
+    """The lines whose `order_id` lies between the least and greatest of some period's orders.
 
     Every line of those orders passes, however ids are given out. Where they rise over time, the
     spans are narrow and most of the largest table is neither read nor shuffled. This runs a job
-    at once, which returns a row per date, so it is for orders of a few dates only.
+    at once, which returns a row per period, so there should be few.
     """
-    spans = orders.groupBy("activation_date").agg(F.min("order_id"), F.max("order_id")).collect()
+    spans = orders.groupBy(period).agg(F.min("order_id"), F.max("order_id")).collect()
     order_id = F.col("order_id")
     return order_lines.where(any_of(order_id.between(low, high) for _, low, high in sorted(spans)))

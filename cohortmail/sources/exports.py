@@ -1,6 +1,5 @@
 """Endpoint records as CSV files: the staged export and the archive of copies."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
@@ -38,22 +37,26 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
     "multiLine": "true",
     "maxRecordsPerFile": "1000000",
 }
 
+_FILE_SCHEMA = ", ".join(f"`{name}` string" for name in ("segment", *HEADERS.values()))
 _SEGMENT = "segment="
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 _WRITER_FILES = ("_SUCCESS", "._SUCCESS.crc", "_temporary")
 _CLAIM = "_staging_claimed"
 
 
-def _text_columns(names: Iterable[str]) -> str:
-    return ", ".join(f"{name} string" for name in names)
+def _with_headers(records: DataFrame) -> DataFrame:
+    return records.select("segment", *FIELDS).withColumnsRenamed(HEADERS)
 
 
-def _with_headers(records: DataFrame) -> DataFrame:
-    return records.select("segment", *[F.col(name).alias(HEADERS[name]) for name in FIELDS])
+def _as_records(file_rows: DataFrame) -> DataFrame:
+    """Undo `_with_headers`, and the reader's turning of empty fields into nulls."""
+    return file_rows.withColumnsRenamed({HEADERS[name]: name for name in FIELDS}).fillna("")
 
 
 @dataclass(frozen=True)
@@ -65,9 +68,8 @@ class StagedExport:
 
     def read(self) -> DataFrame:
         """`segment` and the six fields, as the files hold them. A damaged file is an error."""
-        columns = ["segment", *FIELDS]
-        reader = self.folder.spark.read.options(mode="FAILFAST", **_CSV_OPTIONS)
-        return reader.csv(self.folder.path, _text_columns(columns)).select(columns).fillna("")
+        rows = self.folder.spark.read.options(**_CSV_OPTIONS).csv(self.folder.path, _FILE_SCHEMA)
+        return _as_records(rows).select("segment", *FIELDS)
 
     def remove(self) -> None:
         for folder in self.by_segment.values():
@@ -114,7 +116,7 @@ class ExportArchive:
     """Copies of the exports in the same CSV form, by run date and segment."""
 
     def __init__(self, folder: Folder):
-        schema = f"run_date date, {_text_columns(['segment', *FIELDS])}"
+        schema = f"run_date date, {_FILE_SCHEMA}"
         self._table = DatedTable(folder, schema, "csv", _CSV_OPTIONS, subfolders=["segment"])
 
     def keep(self, records: DataFrame, run_date: date) -> None:
@@ -123,4 +125,4 @@ class ExportArchive:
         self._table.replace_days(dated, Days.only(run_date))
 
     def read(self, days: Days = ALL_DAYS) -> DataFrame:
-        return self._table.read(days).fillna("")
+        return _as_records(self._table.read(days))

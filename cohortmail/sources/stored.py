@@ -202,4 +202,4 @@ class DatedTable:
             return local_frame(self.folder.spark, [], self._schema)
         reader = self.folder.spark.read.format(self._format).schema(self._schema)
         rows = reader.options(basePath=self.folder.path, **self._options).load(paths)
-        return rows.select(StructType.fromDDL(self._schema).names)
+        return rows.to(StructType.fromDDL(self._schema))

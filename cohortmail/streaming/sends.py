@@ -15,6 +15,7 @@ from cohortmail.dates import Days
 from cohortmail.functions.text import greeting
 from cohortmail.operators import eligibility
 from cohortmail.operators.audience import SEND, select_sends
+from cohortmail.operators.pruning import joinable_lines
 from cohortmail.operators.skew import splittable
 from cohortmail.segments import Rule
 from cohortmail.sources.folders import Folder, materialize
@@ -43,7 +44,7 @@ def _recipients_by_order(sources: Sources) -> DataFrame:
         greeting(F.col("name")).alias("greeting"),
     )
     lines = eligibility.brand_lines(sources.order_lines).distinct()
-    return lines.join(splittable(people), "user_id").drop("user_id")
+    return lines.join(splittable(people), "user_id").drop("user_id").sortWithinPartitions("order_id")
 
 
 def _matches(rules: Mapping[str, Rule]) -> Column:
@@ -69,14 +70,16 @@ def _merge_entries(entries: DataFrame) -> DataFrame:
 def send_queue_job(sources: Sources, rules: Mapping[str, Rule], home: Folder) -> StreamJob:
     """Queue every mail that an order is due, past or future. `sources.subscriptions` is a stream.
 
-    The other tables are joined once, when the job is made, and not again for every batch.
+    The other tables are joined once, when the job is made, and stored by order id, so that a
+    batch reads only the parts that can hold its orders.
     """
     recipients, matches = materialize(_recipients_by_order(sources)), _matches(rules)
     queue = KeyedTable(home / "queue", local_frame(home.spark, [], _ENTRY_COLUMNS), _merge_entries)
 
     def enqueue(orders: DataFrame, _batch_no: int) -> None:
         mail = F.when(~F.col("excluded"), F.struct("greeting"))
-        lines = orders.distinct().join(recipients, "order_id").drop("order_id").distinct()
+        nearby = joinable_lines(recipients, orders, F.trunc("activation_date", "month"))
+        lines = orders.distinct().join(nearby, "order_id").drop("order_id").distinct()
         matched = lines.select("*", matches)
         entries = matched.where(F.col("segment").isNotNull()).withColumns(
             {

@@ -16,6 +16,8 @@ from cohortmail.operators.audience import (
 from cohortmail.operators.eligibility import Options
 from cohortmail.reports.audiences import change_impact, sizes_by_null_policy
 from cohortmail.segments import WELCOME_RULES, Rule
+from cohortmail.sources.local import local_frame
+from cohortmail.sources.schemas import ddl
 from cohortmail.sources.tables import Sources, Tables
 from tests.support import Subscribers, bag
 
@@ -154,6 +156,15 @@ def test_repeating_every_input_row_changes_nothing(tangled):
     assert bag(select_audience(doubled, tangled.rules, WEEK)) == bag(once)
 
 
+def test_a_new_bounce_removes_its_address_and_adds_nobody(tangled):
+    before = select_audience(tangled.sources, tangled.rules, WEEK).collect()
+    bounced = set(sorted({row.email for row in before})[::2])
+    reports = local_frame(tangled.spark, [(email, None) for email in bounced], ddl("hard_bounces"))
+    sources = replace(tangled.sources, hard_bounces=tangled["hard_bounces"].union(reports))
+    after = select_audience(sources, tangled.rules, WEEK)
+    assert bag(after) == bag([row for row in before if row.email not in bounced])
+
+
 def test_a_range_equals_its_days(tangled):
     days = Days(TODAY - timedelta(1), TODAY + timedelta(1), skipped=frozenset([TODAY]))
     first, last = (

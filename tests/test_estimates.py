@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from cohortmail.dates import HISTORY, TODAY, ZONE, Days
 from cohortmail.estimates import queries, risk, screen, sketches
 from cohortmail.estimates.forecast import forecast_sizes
+from cohortmail.estimates.matching import match_accounts
+from cohortmail.functions.logic import union_all
 from cohortmail.reports.audiences import daily_sizes
 from cohortmail.segments import Rule
 from cohortmail.sources.local import local_frame
@@ -253,6 +255,35 @@ def test_accounts_match_across_spellings_but_not_across_people(spark, tmp_path):
     assert bag(found) == bag(expected)
 
 
+def test_planted_second_accounts_are_found_among_the_generated_ones(spark, medium_dir):
+    random, tables = Random(6), Tables(spark, medium_dir)
+    originals = select(
+        r"""SELECT user_id, min(name) AS name, min(email) AS email
+        FROM users JOIN contacts USING (user_id)
+        WHERE regexp_matches(name, '^\pL{5,} \pL') AND regexp_full_match(email, '[\w.]+\d@[\w.-]+')
+        GROUP BY user_id ORDER BY user_id""",
+        medium_dir,
+    )
+    respell_name = [
+        str.swapcase,
+        lambda name: ", ".join(reversed(name.split())),
+        lambda name: name[:2] + name[3:],
+        lambda name: name[0] + name[2] + name[1] + name[3:],
+    ]
+    respell_email = [str.upper, lambda text: text.replace("@", "+promo@"), lambda text: text[:-1]]
+    planted = [
+        (-user_id, random.choice(respell_name)(name), random.choice(respell_email)(email))
+        for user_id, name, email in map(dict.values, random.sample(originals, 500))
+    ]
+    extra = local_frame(spark, planted, "user_id bigint, name string, email string")
+
+    found = match_accounts(*(union_all([tables[name], extra]) for name in ("users", "contacts")))
+    merged = found.where("NOT is_primary").collect()
+    n_right = sum(row.person_id == -row.user_id for row in merged)
+    assert n_right >= 0.98 * len(planted)
+    assert n_right >= 0.98 * len(merged)
+
+
 def test_every_account_gets_exactly_one_person(spark, data_dir):
     found = queries.duplicate_subscriber_matching(spark, data_dir).collect()
     accounts = select("SELECT DISTINCT user_id FROM users", data_dir)

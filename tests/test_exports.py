@@ -6,7 +6,7 @@ import pytest
 from cohortmail.dates import TODAY
 from cohortmail.plans import queries
 from cohortmail.plans.workspace import Workspace
-from cohortmail.sources.exports import FIELDS, ExportArchive, StagingArea
+from cohortmail.sources.exports import FIELDS, HEADER_LINE, ExportArchive, StagingArea
 from cohortmail.sources.local import local_frame
 from cohortmail.sources.tables import Tables
 from cohortmail.statements import statement
@@ -54,6 +54,14 @@ def test_any_text_survives_staging_and_the_archive(spark, folder):
     assert bag(ExportArchive(folder / "archive").read()) == bag([(TODAY, *row) for row in rows])
 
 
+def test_a_staged_file_with_other_headers_is_not_imported(spark, folder):
+    staged = StagingArea(folder).stage(local_frame(spark, [("A1", *FIELDS)], RECORD))
+    swapped = HEADER_LINE.replace('"Address","OptOut"', '"OptOut","Address"')
+    Path(staged.by_segment["A1"].path, "edited.csv").write_text(swapped * 2)
+    with pytest.raises(Exception, match="edited.csv"):
+        staged.read().collect()
+
+
 def test_a_segment_that_has_become_empty_keeps_no_file(spark, tmp_path, folder):
     first = Subscribers().add(1).add(2, age=4).write(tmp_path / "first")
     second = Subscribers().add(3).write(tmp_path / "second")
