@@ -28,8 +28,8 @@ def check_run(
 ) -> DataFrame:
     """For each segment of the day's catalog, whether that day's run left what it should.
 
-    A segment has `passed` if the run is recorded, its staged files are gone, and its campaign is
-    either paused, or rescheduled with just the day's token, under which members are stored.
+    A segment has `passed` if the run is recorded, its staged files are gone, and its campaign fits
+    the store: running, rescheduled and on the day's token if that has members, otherwise paused.
     """
     members = endpoints.join(F.broadcast(catalog), SEND_KEY).groupBy("segment")
     checks = {
@@ -38,8 +38,9 @@ def check_run(
         "is_cleared": ~F.col("segment").isin(list(still_staged)),
         "is_recorded": times.local_date(last_run_of(registry).scalar(), zone) == run_date,
     }
-    will_send = F.col("has_token") & F.col("is_rescheduled") & (F.col("n_members") > 0)
-    is_settled = will_send | F.col("is_paused").eqNullSafe(True)
+    is_paused = F.col("is_paused").eqNullSafe(True)
+    will_send = ~is_paused & F.col("has_token") & F.col("is_rescheduled")
+    is_settled = F.when(F.col("n_members") > 0, will_send).otherwise(is_paused)
     return (
         catalog.join(campaigns, CAMPAIGN_KEY, "left")
         .join(members.agg(F.count_distinct("address").alias("n_members")), "segment", "left")

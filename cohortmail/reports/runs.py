@@ -65,14 +65,11 @@ def gaps_between_runs(attempts: DataFrame, zone: str = ZONE) -> DataFrame:
     )
 
 
-def dependency_chains(attempts: DataFrame, registry: DataFrame, clock: Clock) -> DataFrame:
-    """For each job: how many jobs it waits for, how deep, how many are stale, and any cycle."""
-    waits = materialize(attempts.select("job", "upstream_job").distinct())
-    paths = shortest_paths(waits.dropna().toDF("source", "target"))
+def _chains_of(waits: DataFrame, fresh: DataFrame) -> DataFrame:
     is_ancestor = F.col("source") != F.col("target")
-    fresh = freshness(registry, clock).toDF("target", "is_fresh")
-    chains = (
-        paths.join(splittable(fresh), "target", "left")
+    return (
+        shortest_paths(waits.toDF("source", "target"))
+        .join(fresh.withColumnRenamed("job", "target"), "target", "left")
         .groupBy(F.col("source").alias("job"))
         .agg(
             F.count_if(is_ancestor).alias("n_ancestors"),
@@ -81,4 +78,36 @@ def dependency_chains(attempts: DataFrame, registry: DataFrame, clock: Clock) ->
             F.bool_or(~is_ancestor).alias("in_cycle"),
         )
     )
-    return waits.select("job").distinct().join(chains, "job", "left").fillna(0).fillna(False)
+
+
+def dependency_chains(attempts: DataFrame, registry: DataFrame, clock: Clock) -> DataFrame:
+    """For each job: how many jobs it waits for, how deep, how many are stale, and any cycle.
+
+    A job that waits for just one other, and for which nobody waits, takes that one's figures plus
+    one. So the many jobs behind a central load are never paired with the load's own ancestors.
+    """
+    waits = materialize(attempts.select("job", "upstream_job").distinct())
+    upstream, fresh = F.col("upstream_job"), splittable(freshness(registry, clock))
+    only_upstream = F.when(F.count(upstream) == 1, F.min(upstream))
+    jobs = waits.groupBy("job").agg(only_upstream.alias("only_upstream"))
+    awaited = waits.select(upstream.alias("job")).distinct()
+    ends = jobs.dropna().join(awaited, "job", "left_anti")
+    chains = _chains_of(waits.dropna().join(splittable(ends), "job", "left_anti"), fresh)
+    figures = chains.join(fresh, "job", "full").withColumnRenamed("job", "basis")
+
+    is_end, is_stale = F.col("only_upstream").isNotNull(), ~F.col("is_fresh")
+    return (
+        jobs.select("job")
+        .join(ends, "job", "left")
+        .withColumn("basis", F.coalesce("only_upstream", "job"))
+        .join(splittable(figures), "basis", "left")
+        .fillna(0)
+        .fillna(False)
+        .select(
+            "job",
+            (F.col("n_ancestors") + is_end.cast("int")).alias("n_ancestors"),
+            (F.col("depth") + is_end.cast("int")).alias("depth"),
+            (F.col("n_stale") + (is_end & is_stale).cast("int")).alias("n_stale"),
+            (F.col("in_cycle") & ~is_end).alias("in_cycle"),
+        )
+    )

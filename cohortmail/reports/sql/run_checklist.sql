@@ -18,5 +18,6 @@ WITH checks AS (
 )
 SELECT
     *,
-    is_recorded AND (is_paused IS true OR has_token AND is_rescheduled AND n_members > 0) AS passed
+    is_recorded AND if(n_members > 0,
+        has_token AND is_rescheduled AND NOT is_paused, is_paused IS true) AS passed
 FROM checks

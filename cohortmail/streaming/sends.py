@@ -44,7 +44,8 @@ def _recipients_by_order(sources: Sources) -> DataFrame:
         greeting(F.col("name")).alias("greeting"),
     )
     lines = eligibility.brand_lines(sources.order_lines).distinct()
-    return lines.join(splittable(people), "user_id").drop("user_id").sortWithinPartitions("order_id")
+    recipients = lines.join(splittable(people), "user_id").drop("user_id")
+    return recipients.sortWithinPartitions("order_id")
 
 
 def _matches(rules: Mapping[str, Rule]) -> Column:

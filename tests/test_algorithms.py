@@ -8,9 +8,11 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from cohortmail.dates import AS_OF
 from cohortmail.operators.asof import join_as_of
 from cohortmail.operators.graph import connected_components, shortest_paths
 from cohortmail.reports.bounces import misspelt_addresses
+from cohortmail.reports.runs import dependency_chains
 from cohortmail.sources.local import local_frame
 from tests.support import bag, utc
 
@@ -76,6 +78,17 @@ def test_shortest_paths(spark):
     assert bag(shortest_paths(local_frame(spark, edges, "source int, target int"))) == bag(expected)
 
 
+def test_a_central_load_does_not_pair_its_many_sources_with_its_many_readers(spark):
+    def waits(job, upstream):
+        return spark.range(50_000).select(job.alias("job"), upstream.alias("upstream_job"))
+
+    load, number = F.lit("load"), F.col("id").cast("string")
+    attempts = waits(load, F.concat(F.lit("source "), number)).union(waits(number, load))
+    registry = local_frame(spark, [("source 1", AS_OF.now)], "job string, last_run_at timestamp")
+    found = dependency_chains(attempts, registry, AS_OF).drop("job")
+    assert bag(found) == {(50_000, 1, 49_999, False): 1, (50_001, 2, 50_000, False): 50_000}
+
+
 @cache
 def edit_distance(a: str, b: str) -> int:
     if not a or not b:
