@@ -4,12 +4,14 @@ Both work in passes of joins and aggregates, never hold a node's neighbours in a
 each pass in the shared checkpoint folder, so a lost executor costs one pass at most.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortmail.functions.logic import union_all
 from cohortmail.operators.skew import splittable
-from cohortmail.sources.folders import materialize, temporary_folder
+from cohortmail.sources.folders import Folder, materialize, temporary_folder
+
+ORDERED_PASSES = 2
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
@@ -18,11 +20,14 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each linked `node` and its `leader`: of itself and its neighbours, the least by a hash."""
-    a_leads = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
-    leader = F.when(a_leads, F.col("a")).otherwise(F.col("b"))
+    """Each linked `node` and its `leader`: of itself and its neighbours, the least in rank."""
+
+    def rank(node: str) -> Column:
+        return F.col(node) if seed < ORDERED_PASSES else F.xxhash64(F.lit(seed), node)
+
+    leader = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), leader.alias("leader"))
-    least = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
+    least = F.min_by("leader", rank("leader"))
     return splittable(ends.groupBy("node").agg(least.alias("leader")))
 
 
@@ -36,13 +41,15 @@ def _follow(leaders: DataFrame, next_leaders: DataFrame) -> DataFrame:
     return chained.select("node", F.coalesce("next", "leader").alias("leader"))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, keep_in: Folder | None = None) -> DataFrame:
     """For each `node` linked to another by a row `a`, `b`: its `component` and that one's `size`.
 
     Nodes are bigints, and a component is named by its least node. Each pass merges every node
     into a randomly ranked neighbour (Boegeholz, Brand and Todor, "In-database connected component
     analysis", 2020). The graph shrinks geometrically, long chains included, and a finished
-    component drops out at once.
+    component drops out at once. The first passes rank nodes by their number instead, which
+    finishes the stars around a least node that most callers make. The result reads a table that
+    is stored in `keep_in`, or else in a new scratch folder.
     """
     with temporary_folder(links.sparkSession, "components") as scratch:
         links = materialize(_distinct_links(links), scratch)
@@ -53,7 +60,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         roots = passes.pop()
         while passes:
             roots = _follow(passes.pop(), roots)
-        roots = materialize(roots)
+        roots = materialize(roots, keep_in)
     totals = roots.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
