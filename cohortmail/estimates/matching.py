@@ -12,19 +12,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortmail.functions.logic import union_all
 from cohortmail.functions.text import domain_of, lower, mailbox_of
 from cohortmail.operators.domains import common_domains, nearest_domain
 from cohortmail.operators.graph import group_by_shared_keys
 from cohortmail.operators.skew import splittable
-from cohortmail.sources.folders import materialize
-
-# An address with more different names than a household has is a placeholder or a shop's, and is
-# no evidence of who anybody is.
-HOUSEHOLD_NAMES = 8
+from cohortmail.sources.folders import materialize, temporary_folder
 
 # In shorter words, one other letter makes another name.
 TYPO_WORD_LENGTH = 5
 
+# How often a word is plausibly mistyped in one particular way: by a letter dropped, added or
+# swapped with its neighbour, and by a wrong letter, which is also how names tend to differ.
+SLIP_RATE = 0.05
+WRONG_LETTER_RATE = 0.002
+
 # An address within a field that may hold several, or a name and an address in angle brackets.
 _ADDRESS_CHARACTER = r'[^\s\p{Z}\x{FEFF}<>,;"@]'
 _ADDRESS = f"(?<!{_ADDRESS_CHARACTER}){_ADDRESS_CHARACTER}++@{_ADDRESS_CHARACTER}++"
@@ -37,22 +39,58 @@ def _folded(text: Column) -> Column:
     return F.regexp_replace(F.translate(lower(text), _LATIN_LETTERS, _UNACCENTED), r"\p{M}", "")
 
 
-def _inboxes(contacts: DataFrame, common: Sequence[str]) -> DataFrame:
-    """`user_id` and `inbox`: an address without punctuation, plus tag or a typo in its domain.
+def _likely_typos(spelt: DataFrame, uses: DataFrame, in_last_letter: bool) -> DataFrame:
+    """The rows whose `word` is a likely typo of another in its `context`, with the one `meant`.
 
-    A mailbox with letters and several digits is personal enough to count at any domain.
+    Of words that are one edit apart, the one with most `uses` is taken to be meant. Another is a
+    typo of it only if typos could explain how often it is used; if not, it is a word of its own.
     """
+    # Spellings one edit apart are equal once a letter is left out of one or both.
+    word, place, key = F.col("word"), F.col("place"), ["context", "shortened"]
+    n_places = F.when(F.length(word) >= TYPO_WORD_LENGTH, F.length(word) - int(not in_last_letter))
+    shortened = F.concat(F.left(word, place - 1), F.substr(word, place + 1))
+    variants = (
+        spelt.join(splittable(uses), "word")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), n_places.otherwise(0))))
+        .withColumn("shortened", F.xxhash64(shortened))
+    )
+    commonest = variants.groupBy(key).agg(F.max(F.struct("n_uses", "word")).alias("commonest"))
+    meant, n_uses, n_meant = F.col("commonest.word"), F.col("n_uses"), F.col("commonest.n_uses")
+    same_letters = F.sort_array(F.split(word, "")) == F.sort_array(F.split(meant, ""))
+    is_slip, n_slips = (F.length(word) != F.length(meant)) | same_letters, SLIP_RATE * n_meant
+    with_leeway = 1 + n_slips + F.sqrt(n_slips)
+    explained = F.when(is_slip, with_leeway).otherwise(WRONG_LETTER_RATE * n_meant)
+    typos = variants.join(splittable(commonest), key).where((word != meant) & (n_uses <= explained))
+    return typos.select(*spelt.columns, meant.alias("meant"))
+
+
+def _uses(holdings: DataFrame) -> DataFrame:
+    """How many different accounts use each `word`."""
+    distinct = holdings.select("user_id", "word").distinct()
+    return distinct.groupBy("word").agg(F.count("*").alias("n_uses"))
+
+
+def _addresses(contacts: DataFrame, common: Sequence[str]) -> DataFrame:
+    """`user_id`, a `mailbox` without punctuation or plus tag, and the common or own `domain`."""
     found = F.regexp_extract_all(_folded(F.col("email")), F.lit(_ADDRESS), 0)
-    address, mailbox, domain = F.col("address"), F.col("mailbox"), F.col("domain")
+    address, domain = F.col("address"), F.col("domain")
     parts = contacts.select("user_id", F.explode(found).alias("address")).select(
         "user_id",
         F.regexp_replace(mailbox_of(address), r"\+.*|[._-]", "").alias("mailbox"),
         domain_of(address).alias("domain"),
     )
     meant = F.coalesce(F.when(~domain.isin(common), nearest_domain(domain, common)["name"]), domain)
-    is_personal = mailbox.rlike(r"\p{L}\d{3}")
-    inbox = F.when(is_personal, mailbox).otherwise(F.concat_ws("@", mailbox, meant))
-    return parts.select("user_id", inbox.alias("inbox")).distinct()
+    return parts.withColumn("domain", meant)
+
+
+def _inboxes(addresses: DataFrame) -> DataFrame:
+    """`user_id` and `inbox`: each address, and also its mailbox at the domain that it mistypes."""
+    spelt = addresses.withColumnsRenamed({"mailbox": "context", "domain": "word"})
+    varied = spelt.groupBy("context").agg((F.min("word") < F.max("word")).alias("varies"))
+    suspects = spelt.join(splittable(varied.where("varies")), "context", "left_semi")
+    corrected = _likely_typos(suspects, _uses(spelt), in_last_letter=True)
+    inbox = F.concat_ws("@", "context", F.coalesce("meant", "word"))
+    return union_all([spelt, corrected]).select("user_id", inbox.alias("inbox")).distinct()
 
 
 def _names(users: DataFrame) -> DataFrame:
@@ -64,49 +102,60 @@ def _names(users: DataFrame) -> DataFrame:
     return names.where(F.size("words") > 0).withColumn("signature", signature)
 
 
-def _match_keys(accounts: DataFrame) -> DataFrame:
-    """`user_id`, `inbox` and every `signature` under which the account may be found."""
-    word = F.col("word")
-    by_word = accounts.withColumn("n_words", F.size("words")).withColumn("word", F.explode("words"))
-    other_words = F.col("signature").bitwiseXOR(F.xxhash64(word))
+def _corrected(by_word: DataFrame, uses: DataFrame) -> DataFrame:
+    """Each account under the name at its inbox of which its own is a likely typo.
+
+    The last letter of a word is never taken for one, since it tells Mario from Maria.
+    """
+    spelt = by_word.withColumn("context", F.struct("inbox", "other_words"))
+    typos = _likely_typos(spelt, uses, in_last_letter=False)
+    return typos.withColumn("signature", F.col("other_words").bitwiseXOR(F.xxhash64("meant")))
 
-    # Spellings one typo apart are equal once a letter is left out of one or both. The last letter
-    # always stays, since it tells Mario from Maria.
-    place = F.col("place")
-    shortened = F.concat(F.left(word, place - 1), F.substr(word, place + 1))
-    with_typo = other_words.bitwiseXOR(F.xxhash64(shortened))
-    mistyped = (
-        by_word.where(F.length(word) >= TYPO_WORD_LENGTH)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(word) - 1)))
-        .select("user_id", "inbox", with_typo.alias("signature"))
-    )
 
-    # A name less one word must be somebody's whole name, or siblings would match by surnames.
-    whole = accounts.select("user_id", "inbox", "signature")
-    abridged = (
+def _completed(by_word: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each account under the name at its inbox that has one word more, if there is just one such.
+
+    Otherwise a short name would join siblings, or everyone behind a placeholder address.
+    """
+    fuller = (
         by_word.where(F.col("n_words") > 2)
-        .select("user_id", "inbox", other_words.alias("signature"))
-        .join(splittable(whole.drop("user_id").distinct()), ["inbox", "signature"])
+        .groupBy("inbox", F.col("other_words").alias("signature"))
+        .agg(F.min("signature").alias("fuller"), F.max("signature").alias("last"))
+        .where(F.col("fuller") == F.col("last"))
+    )
+    shorter = accounts.join(splittable(fuller), ["inbox", "signature"])
+    return shorter.withColumn("signature", F.col("fuller"))
+
+
+def _match_keys(accounts: DataFrame, uses: DataFrame) -> DataFrame:
+    """Each account as a `node`, with every `key` of inbox and name under which it may be found."""
+    by_word = (
+        accounts.withColumn("n_words", F.size("words"))
+        .withColumn("word", F.explode("words"))
+        .withColumn("other_words", F.col("signature").bitwiseXOR(F.xxhash64("word")))
+    )
+    return union_all(
+        named.select(F.col("user_id").alias("node"), F.struct("inbox", "signature").alias("key"))
+        for named in (accounts, _corrected(by_word, uses), _completed(by_word, accounts))
     )
-    return whole.unionByName(mistyped).unionByName(abridged)
 
 
 def match_accounts(users: DataFrame, contacts: DataFrame) -> DataFrame:
     """For every `user_id`: its `person_id`, that person's `n_accounts`, and `is_primary`.
 
     The person is named by the least of their account ids, the only one that needs the sequence.
-    Names agree whatever their case, accents and word order, and also across one typo or one word
-    left out.
+    Names agree whatever their case, accents and word order, and also across one likely typo or one
+    word left out. Equal names at one inbox always match, however many others share it.
     """
-    inboxes = _inboxes(contacts, common_domains(contacts))
-    accounts = materialize(inboxes.join(_names(users), "user_id"))
-    is_shared = F.min("user_id") < F.max("user_id")
-    is_private = F.count_distinct("signature") <= HOUSEHOLD_NAMES
-    telling = accounts.groupBy("inbox").agg((is_shared & is_private).alias("tells")).where("tells")
-    keys = _match_keys(materialize(accounts.join(splittable(telling), "inbox", "left_semi")))
-    people = group_by_shared_keys(
-        users.select(F.col("user_id").alias("node")).distinct(),
-        keys.select(F.col("user_id").alias("node"), F.struct("inbox", "signature").alias("key")),
-    )
+    with temporary_folder(users.sparkSession, "matching") as scratch:
+        inboxes = _inboxes(materialize(_addresses(contacts, common_domains(contacts)), scratch))
+        names = materialize(_names(users), scratch)
+        accounts = materialize(inboxes.join(names, "user_id"), scratch)
+        is_shared = (F.min("user_id") < F.max("user_id")).alias("is_shared")
+        shared = accounts.groupBy("inbox").agg(is_shared).where("is_shared")
+        sharing = materialize(accounts.join(splittable(shared), "inbox", "left_semi"), scratch)
+        uses = _uses(names.withColumn("word", F.explode("words")))
+        keys = materialize(_match_keys(sharing, uses), scratch)
+        people = group_by_shared_keys(users.select(F.col("user_id").alias("node")).distinct(), keys)
     people = people.toDF("user_id", "person_id", "n_accounts")
     return people.withColumn("is_primary", F.col("user_id") == F.col("person_id"))
