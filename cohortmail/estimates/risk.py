@@ -7,14 +7,16 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortmail.functions.logic import union_all
 from cohortmail.functions.text import domain_of, mailbox_of
 from cohortmail.functions.times import month_of
 from cohortmail.operators.eligibility import CANCELLED, flag_bounced, known_addresses
+from cohortmail.operators.skew import splittable
 from cohortmail.sources.folders import Folder, materialize, temporary_folder
 from cohortmail.sources.local import local_frame
 from cohortmail.sources.stored import StoredTable, new_version, newest_version
@@ -24,15 +26,14 @@ log = logging.getLogger(__name__)
 ADDRESS_FEATURES = ("domain", "suffix", "shape", "is_ascii")
 ORDER_FEATURES = ("doc_state", "order_type", "subscription_type", "month")
 
-# The ridge penalty, as the precision of a prior on each coefficient: a value that was seen a few
-# times moves a score a little, and one that was seen often gets its own rate.
+# A value's rate is drawn towards the overall one as if by this many more examples: one that was
+# seen a few times moves a score a little, and one that was seen often gets its own rate.
+PRIOR_EXAMPLES = 20
+
+# The ridge penalty, as the precision of a prior on each feature's coefficient.
 PRIOR_PRECISION = 1.0
 TOLERANCE = 1e-4
 
-# Feature values are hashed into slots, with room enough that they seldom share one.
-SLOTS_PER_VALUE = 64
-MAX_SLOTS = 1 << 22
-
 SCORE_DIGITS = 5
 
 
@@ -77,9 +78,42 @@ def quality(scored: DataFrame, label: str) -> DataFrame:
     return local_frame(scored.sparkSession, [(n_rows, share, mean_score, auc)], schema)
 
 
+def _value_counts(cells: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The examples `n`, and the positive ones among them, for each `value` of each `feature`."""
+    values = F.posexplode(F.array(*features)).alias("feature", "value")
+    n_positive = F.sum(F.col("weight") * F.col("label")).alias("n_positive")
+    groups = cells.select(values, "label", "weight").groupBy("feature", "value")
+    return groups.agg(F.sum("weight").alias("n"), n_positive)
+
+
+def _as_evidence(
+    rows: DataFrame, rates: DataFrame, features: Sequence[str], own_label: Column | None = None
+) -> DataFrame:
+    """Replace each feature by how far its smoothed training rate shifts the log-odds.
+
+    An unseen value shifts nothing. A training example, known by `own_label`, is left out of its
+    own rates, or rare values would look like perfect predictors.
+    """
+    n, n_positive, base_rate = F.col("n"), F.col("n_positive"), F.col("base_rate")
+    if own_label is not None:
+        n, n_positive = n - 1, n_positive - own_label
+    shift = F.log1p(n_positive / (PRIOR_EXAMPLES * base_rate)) - F.log1p(
+        (n - n_positive) / (PRIOR_EXAMPLES * (1 - base_rate))
+    )
+    columns = rows.columns
+    for number, feature in enumerate(features):
+        own = rates.where(F.col("feature") == number).withColumnRenamed("value", feature)
+        rated = rows.join(splittable(own), feature, "left")
+        rows = rated.withColumn(feature, F.zeroifnull(shift)).select(columns)
+    return rows
+
+
 @dataclass(frozen=True)
 class RiskModel:
-    """A logistic regression on text features, kept in a folder with its held-out quality."""
+    """A logistic regression on the training rates of text features, kept in a folder.
+
+    The rates are a table that is joined, so a feature may have any number of values.
+    """
 
     folder: Folder
     features: Sequence[str]
@@ -89,6 +123,13 @@ class RiskModel:
     def held_out_quality(self) -> StoredTable:
         return StoredTable(self.folder / "held_out_quality")
 
+    @property
+    def _versions(self) -> Folder:
+        return self.folder / "model"
+
+    def _rates(self, version: Folder) -> DataFrame:
+        return version.spark.read.parquet((version / "rates").path)
+
     def _filled(self, examples: DataFrame) -> DataFrame:
         return examples.fillna("(none)", list(self.features))
 
@@ -96,38 +137,42 @@ class RiskModel:
         """Equal examples as one weighted row, so that the fit's passes are over far fewer rows."""
         label, weight = F.col(self.label).cast("double"), F.count("*").cast("double")
         cells = self._filled(examples).groupBy(*self.features, label.alias("label"))
-        # Half an example of each label keeps the fit finite where the data lacks one, or both.
-        halves = [(0.0, 0.5), (1.0, 0.5)]
-        prior = local_frame(self.folder.spark, halves, "label double, weight double")
-        return cells.agg(weight.alias("weight")).unionByName(prior, allowMissingColumns=True)
+        return cells.agg(weight.alias("weight"))
 
     def train(self, examples: DataFrame) -> PipelineModel:
-        """Fit the model to the examples and store it."""
-        with temporary_folder(self.folder.spark, "training") as scratch:
+        """Fit the model to the examples and store it with its rates."""
+        spark = self.folder.spark
+        with temporary_folder(spark, "training") as scratch, new_version(self._versions) as version:
             cells = materialize(self._cells(examples), scratch)
-            values = sum(F.approx_count_distinct(feature) for feature in self.features)
-            n_examples, n_values = cells.agg(F.sum("weight"), values).first()
-            n_slots = min(1 << (n_values * SLOTS_PER_VALUE).bit_length(), MAX_SLOTS)
-            hasher = FeatureHasher(
-                inputCols=list(self.features), outputCol="features", numFeatures=n_slots
-            )
+            # Half an example of each label keeps the fit finite where the data lacks one, or both.
+            halves = local_frame(spark, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double")
+            totals = dict(union_all([cells, halves]).groupBy("label").sum("weight").collect())
+            n_examples = sum(totals.values())
+            rates = _value_counts(cells, self.features)
+            rates = rates.withColumn("base_rate", F.lit(totals[1] / n_examples))
+            rates.write.parquet((version / "rates").path)
+
+            rated = _as_evidence(cells, self._rates(version), self.features, F.col("label"))
             regression = LogisticRegression(
                 weightCol="weight",
                 regParam=PRIOR_PRECISION / n_examples,
                 standardization=False,
                 tol=TOLERANCE,
             )
-            model = Pipeline(stages=[hasher, regression]).fit(cells)
-        with new_version(self.folder / "model") as version:
-            model.save(version.path)
+            assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")
+            rows = materialize(union_all([rated, halves]).fillna(0), scratch)
+            model = Pipeline(stages=[assembler, regression]).fit(rows)
+            model.save((version / "regression").path)
         return model
 
     def score(self, examples: DataFrame, model: PipelineModel | None = None) -> DataFrame:
-        """Replace the features by a `score`, from the stored model unless one is given."""
-        model = model or PipelineModel.load(newest_version(self.folder / "model").path)
+        """Replace the features by a `score` from the stored model; `model` saves loading it."""
+        version = newest_version(self._versions)
+        model = model or PipelineModel.load((version / "regression").path)
+        rated = _as_evidence(self._filled(examples), self._rates(version), self.features)
         chance = F.round(vector_to_array(F.col("probability"))[1], SCORE_DIGITS)
         others = [name for name in examples.columns if name not in self.features]
-        return model.transform(self._filled(examples)).select(*others, chance.alias("score"))
+        return model.transform(rated).select(*others, chance.alias("score"))
 
     def train_and_score(self, examples: DataFrame) -> DataFrame:
         """Learn from the examples that are not `is_holdout`, score all, and report on the rest."""

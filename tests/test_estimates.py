@@ -176,6 +176,16 @@ def test_the_stored_model_never_saw_a_held_out_label(spark, small_dir, folder):
     assert report.mean_score == pytest.approx(held_out.score.mean())
 
 
+def test_every_one_of_very_many_values_keeps_its_own_rate(spark, folder):
+    domain = F.col("id") % 200_000
+    examples = spark.range(600_000).select(
+        domain.cast("string").alias("domain"), (domain % 2 == 0).alias("bounced")
+    )
+    model = risk.RiskModel(folder, ["domain"], "bounced")
+    scored = model.score(examples, model.train(examples))
+    assert scored.where((F.col("score") > 0.5) != F.col("bounced")).isEmpty()
+
+
 def test_the_forecast_learns_the_week_and_flags_only_the_odd_days(spark):
     random, outage, spike = Random(5), TODAY - timedelta(40), TODAY - timedelta(10)
     days = [TODAY + timedelta(n) for n in range(-200, 15)]
@@ -230,7 +240,7 @@ PEOPLE = [
     [
         ("Ignacio Valdés", "nacho@correo.test"),
         ("Ignacio Valdes", "nacho@correo.test, ivaldes4471@work.test"),
-        ("Igancio Valdés", "ivaldes4471@correo.test"),
+        ("Igancio Valdés", "ivaldes4471@work.test"),
     ],
     [("Mario Soto Rojas", "soto@correo.test")],
     [("Maria Soto Rojas", "soto@correo.test")],
@@ -239,7 +249,15 @@ PEOPLE = [
     [("Juan Díaz", "juan.diaz@elsewhere.test")],
     [(None, "nameless@correo.test")],
     [("", "nameless@correo.test")],
-    *([(f"Ana {letter}", "none@none.test")] for letter in "abcdefghijaa"),
+    [("Maria Lagos", "lagos@correo.test")],
+    [("Marta Lagos", "lagos@correo.test")],
+    [("Marina Lagos", "lagos@correo.test")],
+    [("Marina Vera", "vera@correo.test")],
+    [("Juan Perez", "juan1985@correo.test")],
+    [("Juan Perez", "juan1985@elsewhere.test")],
+    [("Ana a", "none@none.test")] * 3,
+    *([(f"Ana {letter}", "none@none.test")] for letter in "bcdefghij"),
+    *([(f"Rosa {middle} Vidal", "none@none.test")] for middle in ("", "Elena", "Luz")),
     *([("Eva Mora", f"{n}@correo.test")] for n in range(200)),
 ]
 
@@ -255,6 +273,18 @@ def test_accounts_match_across_spellings_but_not_across_people(spark, tmp_path):
     assert bag(found) == bag(expected)
 
 
+@pytest.mark.parametrize("n_names", [9, 10_000])
+def test_equal_accounts_match_however_many_names_share_their_inbox(spark, n_names):
+    letters = F.translate(F.md5((F.col("id") % n_names).cast("string")), "0123456789", "ghijklmnop")
+    accounts = spark.range(n_names + 1).select(
+        F.col("id").alias("user_id"),
+        F.concat(F.lit("Ana "), F.left(letters, F.lit(12))).alias("name"),
+        F.lit("none@none.test").alias("email"),
+    )
+    merged = match_accounts(accounts.drop("email"), accounts.drop("name")).where("n_accounts > 1")
+    assert bag(merged) == bag([(0, 0, 2, True), (n_names, 0, 2, False)])
+
+
 def test_planted_second_accounts_are_found_among_the_generated_ones(spark, medium_dir):
     random, tables = Random(6), Tables(spark, medium_dir)
     originals = select(
