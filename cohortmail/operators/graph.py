@@ -7,7 +7,6 @@ each pass in the shared checkpoint folder, so a lost executor costs one pass at
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmail.functions.logic import union_all
 from cohortmail.operators.skew import splittable
 from cohortmail.sources.folders import Folder, materialize, temporary_folder
 
@@ -81,28 +80,25 @@ def group_by_shared_keys(nodes: DataFrame, holdings: DataFrame) -> DataFrame:
     )
 
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
+def shortest_paths(edges: DataFrame, scratch: Folder | None = None) -> DataFrame:
     """The fewest `hops` from `source` to `target`, wherever directed edges lead there.
 
-    A node reaches itself only through a cycle. Each pass extends the longest paths known. While
-    those are few they are extended by all known paths, so a chain of n edges takes log n passes.
-    In a dense graph that would find each path many times over, so there they grow by one edge.
+    An edge is one hop unless it has `hops` of its own. A node reaches itself only through a cycle.
+    Each pass extends the best paths with the most edges by all known ones, so a chain of n edges
+    takes log n passes.
     """
-    frontier = materialize(edges.select("source", "target", F.lit(1).alias("hops")).distinct())
-    n_frontier = n_edges = frontier.count()
-    found, covered = [frontier], 1
-    while n_frontier:
-        known = union_all(found)
-        steps, stride = (known, covered) if n_frontier <= n_edges else (found[0], 1)
+    hops = F.col("hops") if "hops" in edges.columns else F.lit(1)
+    paths, most = edges.select("source", "target", hops.alias("hops"), F.lit(1).alias("n_edges")), 1
+    shortest = F.min(F.struct("hops", "n_edges")).alias("way")
+    while True:
+        best = paths.groupBy("source", "target").agg(shortest)
+        known = materialize(best.select("source", "target", "way.*"), scratch)
+        frontier = known.where(F.col("n_edges") == most).drop("n_edges")
+        if frontier.isEmpty():
+            return known.drop("n_edges")
         longer = (
-            frontier.select("source", F.col("target").alias("via"))
-            .join(steps.withColumnRenamed("source", "via"), "via")
-            .groupBy("source", "target")
-            .agg((F.min("hops") + covered).alias("hops"))
-            .join(known, ["source", "target"], "left_anti")
+            frontier.toDF("source", "via", "before")
+            .join(known.withColumnRenamed("source", "via"), "via")
+            .select("source", "target", F.col("before") + F.col("hops"), most + F.col("n_edges"))
         )
-        found.append(materialize(longer))
-        covered += stride
-        frontier = found[-1].where(F.col("hops") == covered)
-        n_frontier = frontier.count()
-    return union_all(found)
+        paths, most = known.union(longer), 2 * most

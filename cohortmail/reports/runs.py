@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from cohortmail.dates import ZONE, Clock
 from cohortmail.functions.times import local_date, same_local_day
+from cohortmail.operators.ancestry import summarise_reach
 from cohortmail.operators.asof import join_as_of
-from cohortmail.operators.graph import shortest_paths
 from cohortmail.operators.registry import freshness, is_completed
-from cohortmail.operators.skew import splittable
-from cohortmail.sources.folders import materialize
+from cohortmail.sources.folders import materialize, temporary_folder
 
 
 def runs_past_gates(attempts: DataFrame, zone: str = ZONE) -> DataFrame:
@@ -65,49 +64,18 @@ def gaps_between_runs(attempts: DataFrame, zone: str = ZONE) -> DataFrame:
     )
 
 
-def _chains_of(waits: DataFrame, fresh: DataFrame) -> DataFrame:
-    is_ancestor = F.col("source") != F.col("target")
-    return (
-        shortest_paths(waits.toDF("source", "target"))
-        .join(fresh.withColumnRenamed("job", "target"), "target", "left")
-        .groupBy(F.col("source").alias("job"))
-        .agg(
-            F.count_if(is_ancestor).alias("n_ancestors"),
-            F.max(F.when(is_ancestor, F.col("hops"))).alias("depth"),
-            F.count_if(is_ancestor & ~F.col("is_fresh").eqNullSafe(True)).alias("n_stale"),
-            F.bool_or(~is_ancestor).alias("in_cycle"),
-        )
-    )
-
-
 def dependency_chains(attempts: DataFrame, registry: DataFrame, clock: Clock) -> DataFrame:
-    """For each job: how many jobs it waits for, how deep, how many are stale, and any cycle.
-
-    A job that waits for just one other, and for which nobody waits, takes that one's figures plus
-    one. So the many jobs behind a central load are never paired with the load's own ancestors.
-    """
-    waits = materialize(attempts.select("job", "upstream_job").distinct())
-    upstream, fresh = F.col("upstream_job"), splittable(freshness(registry, clock))
-    only_upstream = F.when(F.count(upstream) == 1, F.min(upstream))
-    jobs = waits.groupBy("job").agg(only_upstream.alias("only_upstream"))
-    awaited = waits.select(upstream.alias("job")).distinct()
-    ends = jobs.dropna().join(awaited, "job", "left_anti")
-    chains = _chains_of(waits.dropna().join(splittable(ends), "job", "left_anti"), fresh)
-    figures = chains.join(fresh, "job", "full").withColumnRenamed("job", "basis")
-
-    is_end, is_stale = F.col("only_upstream").isNotNull(), ~F.col("is_fresh")
-    return (
-        jobs.select("job")
-        .join(ends, "job", "left")
-        .withColumn("basis", F.coalesce("only_upstream", "job"))
-        .join(splittable(figures), "basis", "left")
-        .fillna(0)
-        .fillna(False)
-        .select(
-            "job",
-            (F.col("n_ancestors") + is_end.cast("int")).alias("n_ancestors"),
-            (F.col("depth") + is_end.cast("int")).alias("depth"),
-            (F.col("n_stale") + (is_end & is_stale).cast("int")).alias("n_stale"),
-            (F.col("in_cycle") & ~is_end).alias("in_cycle"),
+    """For each job: how many jobs it waits for, how deep, how many are stale, and any cycle."""
+    fresh = freshness(registry, clock).select("job", F.col("is_fresh").cast("bigint"))
+    with temporary_folder(attempts.sparkSession, "chains") as scratch:
+        waits = materialize(attempts.select("job", "upstream_job").distinct(), scratch)
+        edges, weights = waits.toDF("source", "target"), fresh.toDF("node", "weight")
+        figures = summarise_reach(edges, weights, scratch).select(
+            F.col("node").alias("job"),
+            F.col("n_reached").alias("n_ancestors"),
+            "depth",
+            (F.col("n_reached") - F.col("reached_weight")).alias("n_stale"),
+            "in_cycle",
         )
-    )
+        jobs = waits.select("job").distinct()
+        return materialize(jobs.join(figures, "job", "left").fillna(0).fillna(False))

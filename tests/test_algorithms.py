@@ -4,17 +4,20 @@ from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import cache
 from itertools import pairwise
+from math import log2
 from random import Random
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from cohortmail.dates import AS_OF
+from cohortmail.operators.ancestry import summarise_reach
 from cohortmail.operators.asof import join_as_of
 from cohortmail.operators.graph import connected_components, shortest_paths
 from cohortmail.reports.bounces import misspelt_addresses
 from cohortmail.reports.runs import dependency_chains
 from cohortmail.sources.local import local_frame
-from tests.support import bag, utc
+from tests.support import bag, files_under, utc
 
 
 def hops_from(source, edges) -> dict:
@@ -78,6 +81,45 @@ def test_shortest_paths(spark):
     assert bag(shortest_paths(local_frame(spark, edges, "source int, target int"))) == bag(expected)
 
 
+def test_reach_through_chains_cycles_and_junctions(spark, folder):
+    random, edges = Random(7), []
+    for first in range(0, 6000, 40):
+        nodes = range(first, first + random.randint(1, 40))
+        ring = [*nodes[: random.randint(1, len(nodes))], random.choice(nodes)]
+        edges += [*pairwise(ring), *((node, random.choice(nodes)) for node in nodes[len(ring) :])]
+        edges += [(random.choice(nodes), random.choice(nodes)) for _ in range(random.randint(0, 4))]
+    weights = {node: random.randint(0, 9) for node in range(0, 6000, 2)}
+
+    def figures(node):
+        hops = hops_from(node, [edge for edge in edges if edge[0] // 40 == node // 40])
+        others = {other: n for other, n in hops.items() if other != node}
+        weight = sum(weights.get(other, 0) for other in others)
+        return node, len(others), weight, max(others.values(), default=0), node in hops
+
+    found = summarise_reach(
+        local_frame(spark, [*edges, (1, None)], "source int, target int"),
+        local_frame(spark, weights.items(), "node int, weight long"),
+        folder,
+    )
+    assert bag(found) == bag(map(figures, {node for edge in edges for node in edge}))
+
+
+def test_a_huge_chain_and_a_huge_cycle_take_n_log_n_rows(spark, folder):
+    n = 100_000
+    edges = spark.range(1, 2 * n).selectExpr(
+        "id AS source", f"if(id = {n}, {2 * n}, id) - 1 AS target"
+    )
+    found = summarise_reach(edges, edges.selectExpr("source AS node", "1L AS weight"), folder)
+    assert bag(found) == bag(
+        [
+            *((node, node, max(node - 1, 0), node, False) for node in range(n)),
+            *((node, n - 1, n - 1, n - 1, True) for node in range(n, 2 * n)),
+        ]
+    )
+    n_written = sum(pq.read_metadata(file).num_rows for file in files_under(folder.path))
+    assert n_written < 2.5 * 2 * n * log2(n)
+
+
 def test_a_central_load_does_not_pair_its_many_sources_with_its_many_readers(spark):
     def waits(job, upstream):
         return spark.range(50_000).select(job.alias("job"), upstream.alias("upstream_job"))
