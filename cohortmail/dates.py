@@ -45,10 +45,6 @@ class Days:
         dates = (self.first + timedelta(n) for n in range((self.last - self.first).days + 1))
         return (day for day in dates if day not in self.skipped)
 
-    @property
-    def is_single(self) -> bool:
-        return self.first is not None and self.first == self.last
-
 
 # What the named queries take as now, today and the past, unless the caller says otherwise.
 AS_OF = Clock(datetime(2024, 1, 31, 8, 16, tzinfo=UTC))

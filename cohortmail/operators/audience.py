@@ -4,13 +4,15 @@ One pass over the sources serves all rules and all days. Each order line is mark
 that it meets, as the bits of one number, and marks are merged with `bit_or`. A recipient thus
 passes through the shuffles as one row per activation date, however many lines it holds and
 however many mails it is due. Only the last step spreads that row into one row per send.
+
+The pass starts from the orders that are due. Lines, contacts and users are each cut down to those
+by a semi join before anything else is done to them, so a day costs what its cohort does.
 """
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
-from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
@@ -36,6 +38,10 @@ from cohortmail.sources.tables import Sources
 
 SEND = ("run_date", "segment", "email")
 
+# Subscriptions may have these two dates. A row then counts only for runs from the first until
+# before the second, null being an open end.
+KNOWN_FROM, KNOWN_UNTIL = "known_from", "known_until"
+
 # A mark is a 64-bit number with three lanes of one bit per rule; a longer catalog takes several
 # passes. _MET: a line meets the rule. _EXCLUDES: a line meets the rule's exclusion. _EXEMPT: the
 # rule is met through a contact whose spelling the exclusion cannot match.
@@ -85,6 +91,12 @@ def is_due(age_days: int, days: Days) -> Column:
     return due
 
 
+def _is_known(age_days: int) -> Column:
+    run_date = F.date_add("activation_date", age_days)
+    is_outside = (run_date < F.col(KNOWN_FROM)) | (run_date >= F.col(KNOWN_UNTIL))
+    return ~is_outside.eqNullSafe(True)
+
+
 def _rules_by_bit(rules: Iterable[Rule]) -> dict[int, Rule]:
     by_bit = {}
     for place, rule in enumerate(rules):
@@ -98,22 +110,29 @@ def _marked_recipients(
     sources: Sources, rules: Sequence[Rule], days: Days, options: Options, keep: Sequence[str]
 ) -> DataFrame:
     """`user_id`, `activation_date` and the `marks` of the lines delivered to that user."""
-    by_bit, is_due_at_age = _rules_by_bit(rules).items(), partial(is_due, days=days)
+    by_bit, is_dated = _rules_by_bit(rules).items(), KNOWN_FROM in sources.subscriptions.columns
+
+    def is_due_at_age(age_days: int) -> Column:
+        return is_due(age_days, days) & _is_known(age_days) if is_dated else is_due(age_days, days)
+
     any_day, day_marks = _evaluate({bit: rule.age_days for bit, rule in by_bit}, is_due_at_age)
     any_type, type_marks = _evaluate({bit: rule.type_test for bit, rule in by_bit}, CodeTest.passes)
     any_code, code_marks = _evaluate({bit: rule.code_test for bit, rule in by_bit}, CodeTest.passes)
 
     def merged(rows: DataFrame, key: Sequence[str], marks: Column, name: str) -> DataFrame:
-        return rows.groupBy(columns_among(rows, *key, *keep)).agg(F.bit_or(marks).alias(name))
+        # With the filter even a semi join needs the marks, so all readers share one shuffle.
+        groups = rows.groupBy(columns_among(rows, *key, *keep))
+        return groups.agg(F.bit_or(marks).alias(name)).where(F.col(name) != 0)
 
     subscriptions = in_due_months(sources.subscriptions, (rule.age_days for rule in rules), days)
     orders = welcomed_orders(subscriptions).where(any_day & any_type)
     lines = brand_lines(sources.order_lines, options).where(any_code)
-    if days.is_single:
-        lines = joinable_lines(lines, orders, F.col("activation_date"))
+    if days != ALL_DAYS:
+        lines = joinable_lines(lines, orders, days)
 
     order_marks = day_marks.bitwiseAND(type_marks)
     orders = merged(orders, ["order_id", "activation_date"], order_marks, "order_marks")
+    lines = lines.join(splittable(orders), "order_id", "left_semi")
     lines = merged(lines, ["order_id", "user_id"], code_marks, "line_marks")
     delivered = lines.join(splittable(orders), "order_id")
     both = F.col("order_marks").bitwiseAND(F.col("line_marks"))
@@ -128,9 +147,14 @@ def _marked_addresses(
     if any(rule.exclusion for rule in rules) and not options.normalize_exclusion:
         exempt = marks.bitwiseOR(F.shiftleft(_lane(marks, _MET), _EXEMPT))
         marks = F.when(F.col("raw_email") == F.col("email"), marks).otherwise(exempt)
+    recipients = _marked_recipients(sources, rules, days, options, keep)
+    contacts, users = (
+        table.join(splittable(recipients), "user_id", "left_semi")
+        for table in (sources.contacts, sources.users)
+    )
+    people = mailable_people(replace(sources, contacts=contacts, users=users), keep)
     return (
-        _marked_recipients(sources, rules, days, options, keep)
-        .join(splittable(mailable_people(sources, keep)), "user_id")
+        recipients.join(splittable(people), "user_id")
         .groupBy("activation_date", "email", *keep)
         .agg(F.bit_or(marks).alias("marks"))
     )

@@ -6,13 +6,16 @@ A day's run needs a few days' orders out of years of them. Without these it woul
 from collections.abc import Iterable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmail.dates import Days
+from cohortmail.dates import ALL_DAYS, Days
 from cohortmail.functions.logic import any_of
 from cohortmail.sources.schemas import ACTIVATION_MONTH
 
+MAX_SPANS = 32
+OPEN_PERIOD_DAYS = 30
+
 
 def in_due_months(subscriptions: DataFrame, ages: Iterable[int], days: Days) -> DataFrame:
     """Where subscriptions are partitioned by month, the months in which orders can be due.
@@ -31,13 +34,22 @@ def in_due_months(subscriptions: DataFrame, ages: Iterable[int], days: Days) ->
     return subscriptions
 
 
-def joinable_lines(order_lines: DataFrame, orders: DataFrame, period: Column) -> DataFrame:
+def joinable_lines(order_lines: DataFrame, orders: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
     """The lines whose `order_id` lies between the least and greatest of some period's orders.
 
     Every line of those orders passes, however ids are given out. Where they rise over time, the
-    spans are narrow and most of the largest table is neither read nor shuffled. This runs a job
-    at once, which returns a row per period, so there should be few.
+    spans are narrow and most of the largest table is neither read nor shuffled. A period is a day
+    of `activation_date` if the orders are those of a few `days`, and longer for more. This runs a
+    job at once, which returns MAX_SPANS rows at most.
     """
-    spans = orders.groupBy(period).agg(F.min("order_id"), F.max("order_id")).collect()
-    order_id = F.col("order_id")
-    return order_lines.where(any_of(order_id.between(low, high) for _, low, high in sorted(spans)))
+    is_open = days.first is None or days.last is None
+    length = OPEN_PERIOD_DAYS if is_open else 1 + abs((days.last - days.first).days) // MAX_SPANS
+    period = F.pmod(F.floor(F.unix_date("activation_date") / length), F.lit(MAX_SPANS))
+    found = orders.groupBy(period).agg(F.min("order_id"), F.max("order_id")).dropna().collect()
+    spans = []
+    for low, high in sorted(row[1:] for row in found):
+        if spans and low <= spans[-1][1] + 1:
+            low, reached = spans.pop()
+            high = max(high, reached)
+        spans.append((low, high))
+    return order_lines.where(any_of(F.col("order_id").between(*span) for span in spans))

@@ -1,6 +1,6 @@
 -- An audience defined in SQL: everyone who receives a line of an order renewed seven days ago.
--- Repeated rows are dropped before each join, and the hints let Spark split a bulk order or a busy
--- account over many tasks.
+-- Start from the few orders that matter, and cut each large table down with a semi join before
+-- dropping its repeated rows. The hints let Spark split a bulk order or a busy account over tasks.
 WITH renewals AS (
     SELECT /*+ REBALANCE */ DISTINCT order_id
     FROM subscriptions
@@ -8,10 +8,14 @@ WITH renewals AS (
 ),
 recipients AS (
     SELECT /*+ REBALANCE */ DISTINCT recipient_id AS user_id
-    FROM (SELECT DISTINCT order_id, recipient_id FROM order_lines)
-    JOIN renewals USING (order_id)
+    FROM order_lines LEFT SEMI JOIN renewals USING (order_id)
+),
+addresses AS (
+    SELECT DISTINCT user_id, email
+    FROM contacts LEFT SEMI JOIN recipients USING (user_id)
+    WHERE contact_type = '03'
+),
+people AS (
+    SELECT DISTINCT user_id, name FROM users LEFT SEMI JOIN recipients USING (user_id)
 )
-SELECT DISTINCT email AS address, name
-FROM (SELECT DISTINCT user_id, email FROM contacts WHERE contact_type = '03')
-JOIN recipients USING (user_id)
-JOIN (SELECT DISTINCT user_id, name FROM users) USING (user_id);
+SELECT DISTINCT email AS address, name FROM addresses JOIN people USING (user_id);

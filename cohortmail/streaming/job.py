@@ -1,6 +1,7 @@
 """Starting and resuming a streaming job."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,11 +25,13 @@ class StreamJob:
 
     Attributes:
         result: reads what the job has stored so far.
+        scope: surrounds a run, to tidy up after it.
     """
 
     writer: DataStreamWriter
     checkpoint: Folder
     result: Callable[[], DataFrame]
+    scope: Callable[[], AbstractContextManager] = nullcontext
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
         spark = self.checkpoint.spark
@@ -51,5 +54,6 @@ class StreamJob:
 
     def catch_up(self) -> DataFrame:
         """Work through the files that are there, stop, and return the stored result."""
-        self._start(availableNow=True).awaitTermination()
+        with self.scope():
+            self._start(availableNow=True).awaitTermination()
         return self.result()

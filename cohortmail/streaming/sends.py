@@ -4,9 +4,11 @@ Each batch is upserted into a table that merges a send's rows with `max` or `min
 of the batches nor the replay of one after a stop can therefore change the result.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from cohortmail.operators.audience import SEND, select_sends
 from cohortmail.operators.pruning import joinable_lines
 from cohortmail.operators.skew import splittable
 from cohortmail.segments import Rule
-from cohortmail.sources.folders import Folder, materialize
+from cohortmail.sources.folders import Folder, materialize, scratch_folder
 from cohortmail.sources.local import local_frame
 from cohortmail.sources.stored import KeyedTable
 from cohortmail.sources.tables import Sources
@@ -35,6 +37,22 @@ _ENTRY_COLUMNS = (
 )
 
 
+class _StaticSide:
+    """Rows that all batches join with: stored when the first needs them, and until the run ends."""
+
+    def __init__(self, rows: DataFrame):
+        self._scratch = scratch_folder(rows.sparkSession, "stream")
+        self.read = cache(lambda: materialize(rows, self._scratch))
+
+    @contextmanager
+    def scope(self) -> Iterator[None]:
+        try:
+            yield
+        finally:
+            self.read.cache_clear()
+            self._scratch.remove()
+
+
 def _recipients_by_order(sources: Sources) -> DataFrame:
     people = eligibility.mailable_people(sources, ["name"])
     people = eligibility.without_bounced(people, sources.hard_bounces).select(
@@ -71,15 +89,15 @@ def _merge_entries(entries: DataFrame) -> DataFrame:
 def send_queue_job(sources: Sources, rules: Mapping[str, Rule], home: Folder) -> StreamJob:
     """Queue every mail that an order is due, past or future. `sources.subscriptions` is a stream.
 
-    The other tables are joined once, when the job is made, and stored by order id, so that a
-    batch reads only the parts that can hold its orders.
+    The other tables are joined once per run and stored by order id, so that a batch reads only
+    the parts that can hold its orders.
     """
-    recipients, matches = materialize(_recipients_by_order(sources)), _matches(rules)
+    recipients, matches = _StaticSide(_recipients_by_order(sources)), _matches(rules)
     queue = KeyedTable(home / "queue", local_frame(home.spark, [], _ENTRY_COLUMNS), _merge_entries)
 
     def enqueue(orders: DataFrame, _batch_no: int) -> None:
         mail = F.when(~F.col("excluded"), F.struct("greeting"))
-        nearby = joinable_lines(recipients, orders, F.trunc("activation_date", "month"))
+        nearby = joinable_lines(recipients.read(), orders)
         lines = orders.distinct().join(nearby, "order_id").drop("order_id").distinct()
         matched = lines.select("*", matches)
         entries = matched.where(F.col("segment").isNotNull()).withColumns(
@@ -97,7 +115,8 @@ def send_queue_job(sources: Sources, rules: Mapping[str, Rule], home: Folder) ->
 
     orders = eligibility.welcomed_orders(sources.subscriptions)
     orders = orders.select("order_id", "activation_date", "subscription_type")
-    return StreamJob(orders.writeStream.foreachBatch(enqueue), home / "checkpoint", queued)
+    writer = orders.writeStream.foreachBatch(enqueue)
+    return StreamJob(writer, home / "checkpoint", queued, recipients.scope)
 
 
 def _first_bounce(rows: DataFrame, *key: str) -> DataFrame:
@@ -109,7 +128,7 @@ def cancellation_job(
 ) -> StreamJob:
     """Cancel the sends from today on whose address bounces. `sources.hard_bounces` is a stream."""
     no_bounces = replace(sources, hard_bounces=local_frame(home.spark, [], "destination string"))
-    pending = materialize(select_sends(no_bounces, rules, Days(first=today)))
+    pending = _StaticSide(select_sends(no_bounces, rules, Days(first=today)))
     cancelled = KeyedTable(
         home / "cancellations",
         local_frame(home.spark, [], f"{_SEND_COLUMNS}, first_bounced_at timestamp"),
@@ -117,8 +136,8 @@ def cancellation_job(
     )
 
     def cancel(reports: DataFrame, _batch_no: int) -> None:
-        cancelled.upsert(_first_bounce(reports, "email").join(pending, "email"))
+        cancelled.upsert(_first_bounce(reports, "email").join(pending.read(), "email"))
 
     reports = sources.hard_bounces.select("destination", "bounced_at")
     writer = reports.toDF("email", "first_bounced_at").writeStream.foreachBatch(cancel)
-    return StreamJob(writer, home / "checkpoint", cancelled.read)
+    return StreamJob(writer, home / "checkpoint", cancelled.read, pending.scope)
