@@ -13,6 +13,7 @@ from cohortmail.operators.audience import select_audience
 from cohortmail.operators.campaigns import send_window
 from cohortmail.operators.eligibility import DEFAULT_OPTIONS, EMAIL_CONTACT, Options
 from cohortmail.operators.endpoints import record_text, to_endpoints
+from cohortmail.operators.sql_audience import select_catalog
 from cohortmail.segments import WELCOME_RULES
 from cohortmail.sources.tables import Tables
 
@@ -25,7 +26,7 @@ def all_segments(
 ) -> DataFrame:
     """The day's audience of every segment in the catalog, from one pass over the sources."""
     tables = Tables(spark, data_dir)
-    return select_audience(tables.sources, tables.rules, Days.only(run_date), options)
+    return select_catalog(tables.sources, tables.segments, Days.only(run_date), options)
 
 
 def normalized_audience(spark: SparkSession, data_dir: str, run_date: date = TODAY) -> DataFrame:

@@ -1,12 +1,20 @@
 """Audiences that a user defines in a SQL file, where the catalog's rules are not enough."""
 
 import re
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortmail.dates import Days
+from cohortmail.operators.audience import select_audience
+from cohortmail.operators.eligibility import DEFAULT_OPTIONS, Options
+from cohortmail.parallel import run_together
+from cohortmail.segments import Segment, rules_of
+from cohortmail.sources.folders import scratch_folder
 from cohortmail.sources.schemas import SchemaError, with_lower_case_names
 from cohortmail.sources.tables import SOURCE_TABLES, Sources
 
@@ -33,3 +41,28 @@ def select_by_sql(sources: Sources, sql_file: str | Path, run_date: date) -> Dat
     if columns != [("address", "string"), ("name", "string")]:
         raise SchemaError(f"{sql_file} must return text columns address and name, not {columns}")
     return rows.select(F.col("address").alias("email"), F.col("name").alias("greeting"))
+
+
+def select_catalog(
+    sources: Sources, segments: Sequence[Segment], days: Days, options: Options = DEFAULT_OPTIONS
+) -> DataFrame:
+    """`run_date`, `segment`, `email` and `greeting` for every segment, by its rules or its file.
+
+    The rules share one pass for all days, to which the options apply. A file is run at once for
+    each day of the range, which must then have both ends. Each run is a plan of its own, since one
+    plan for hundreds of days would take longer to optimise than to execute.
+    """
+    by_rules = select_audience(sources, rules_of(segments), days, options)
+    runs = [(segment, day) for segment in segments if segment.sql_file is not None for day in days]
+    if not runs:
+        return by_rules
+    folder = scratch_folder(sources.spark, "audiences")
+
+    def store(segment: Segment, day: date) -> None:
+        rows = select_by_sql(sources, segment.sql_file, day)
+        rows = rows.withColumns({"run_date": F.lit(day), "segment": F.lit(segment.key)})
+        rows.write.parquet(folder.new_child("run").path)
+
+    run_together(sources.spark, [partial(store, *run) for run in runs])
+    reader = sources.spark.read.schema(by_rules.schema)
+    return by_rules.unionByName(reader.parquet(folder.path, recursiveFileLookup=True))

@@ -64,7 +64,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class Segment:
-    """One catalog entry. With `sql_file` set, the daily run takes the audience from that file."""
+    """One catalog entry. With `sql_file` set, the audience comes from that file, not the rule."""
 
     key: str
     display_name: str

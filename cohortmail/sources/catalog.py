@@ -7,7 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cohortmail.dates import Days
 from cohortmail.functions.text import send_token
+from cohortmail.functions.times import each_day
 from cohortmail.segments import Rule, Segment
 from cohortmail.sources.local import local_frame
 from cohortmail.sources.schemas import ddl
@@ -72,3 +74,9 @@ def day_catalog(spark: SparkSession, segments: Iterable[Segment], run_date: date
     """`catalog_frame` with each segment's `send_token` for that day."""
     token = send_token(F.lit(run_date), F.col("display_name"))
     return catalog_frame(spark, segments).withColumn("send_token", token)
+
+
+def with_daily_tokens(catalog: DataFrame, days: Days) -> DataFrame:
+    """The rows of a `catalog_frame` for every `run_date` of the range, with its `send_token`."""
+    dated = catalog.withColumn("run_date", each_day(days))
+    return dated.withColumn("send_token", send_token(F.col("run_date"), F.col("display_name")))

@@ -1,5 +1,6 @@
 """The input tables."""
 
+import logging
 from dataclasses import dataclass, fields
 from functools import cached_property, partial
 
@@ -11,6 +12,8 @@ from cohortmail.sources.catalog import CATALOG_SCHEMA, load_segments
 from cohortmail.sources.folders import Folder
 from cohortmail.sources.schemas import ACTIVATION_MONTH, conform, ddl
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -73,4 +76,7 @@ class Tables:
 
     @property
     def rules(self) -> dict[str, Rule]:
+        """For jobs that reason about rules. A warning names the segments that have none."""
+        if left_out := [segment.key for segment in self.segments if segment.sql_file is not None]:
+            log.warning("left out, as SQL files define them: %s", ", ".join(left_out))
         return rules_of(self.segments)
