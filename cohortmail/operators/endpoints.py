@@ -99,6 +99,35 @@ def latest_endpoints(endpoints: DataFrame) -> DataFrame:
     return winners.select(*ENDPOINT_KEY, "winner.*")
 
 
+def opt_outs_among(endpoints: DataFrame) -> DataFrame:
+    """The rows that record an unsubscription, as entries for `merge_opt_outs`."""
+    times = [F.col("imported_at").alias(f"{end}_imported_at") for end in ("first", "last")]
+    return endpoints.where(F.col("opt_out") == OPTED_OUT).select(*ENDPOINT_KEY, *times)
+
+
+def _import_span() -> list[Column]:
+    first, last = "first_imported_at", "last_imported_at"
+    return [F.min(first).alias(first), F.max(last).alias(last)]
+
+
+def merge_opt_outs(entries: DataFrame) -> DataFrame:
+    """One entry per project, token and address, with its first and last import."""
+    return entries.groupBy(ENDPOINT_KEY).agg(*_import_span())
+
+
+def opt_outs_by_address(entries: DataFrame) -> DataFrame:
+    """Per project and address: under how many tokens it unsubscribed, and when first and last."""
+    n_tokens = F.count_distinct("send_token").alias("n_tokens")
+    return entries.groupBy("project_id", "address").agg(n_tokens, *_import_span())
+
+
+def endpoints_of(endpoints: DataFrame, sends: DataFrame) -> DataFrame:
+    """The endpoints of a day's catalog rows, whose number was checked, by project and token."""
+    # As a filter the tokens reach the store's files, so earlier days are never merged or shuffled.
+    tokens = [row.send_token for row in sends.select("send_token").collect()]
+    return endpoints.where(F.col("send_token").isin(tokens)).join(F.broadcast(sends), SEND_KEY)
+
+
 def listed_tokens(campaigns: DataFrame) -> DataFrame:
     """Each campaign once for every different `send_token` in its stored filter."""
     return campaigns.withColumn("send_token", F.explode(F.array_distinct("tokens")))
@@ -119,7 +148,7 @@ def without_dead_endpoints(
 ) -> DataFrame:
     """Leave out bounced addresses, and imports older than a campaign that no campaign lists.
 
-    Opt-outs always stay: they are the only record that a reader unsubscribed.
+    Opt-outs always stay: they are how the delivery system knows that a reader unsubscribed.
     """
     removable = F.col("opt_out") != OPTED_OUT
     cutoff = add_local_months(F.lit(clock.now), -CAMPAIGN_MONTHS, clock.zone)

@@ -2,34 +2,37 @@
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from enum import StrEnum
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cohortmail.dates import Clock
+from cohortmail.dates import Clock, Days
 from cohortmail.functions.times import iso_utc_text, send_time
-from cohortmail.operators.campaigns import define_segments, plan_campaigns
+from cohortmail.operators.campaigns import CAMPAIGN_KEY, define_segments, plan_campaigns
 from cohortmail.operators.eligibility import DEFAULT_OPTIONS, Options, count_null_bounces
-from cohortmail.operators.endpoints import SEND_KEY
+from cohortmail.operators.endpoints import SEND_KEY, endpoints_of
 from cohortmail.operators.registry import AUDIENCE_JOB, LOAD_JOB, RUN, check_gates, entries_of
 from cohortmail.parallel import run_together
 from cohortmail.plans import delivery
 from cohortmail.plans.selection import DayAudience, select_days
-from cohortmail.plans.workspace import Workspace
+from cohortmail.plans.workspace import OUTCOME_SCHEMA, Workspace
 from cohortmail.segments import Segment, rules_of
 from cohortmail.sources.catalog import day_catalog
 from cohortmail.sources.folders import temporary_folder
 from cohortmail.sources.local import local_frame
 from cohortmail.sources.snapshots import read_snapshot
+from cohortmail.sources.stored import StoredTable
 from cohortmail.sources.tables import SOURCE_TABLES, Sources
 
 log = logging.getLogger(__name__)
 
 SCHEDULED, PAUSED, FAILED, BLOCKED = "scheduled", "paused", "failed", "blocked"
+NOT_RUN_YET = "not_run_yet"
 
 
 class Step(StrEnum):
@@ -53,6 +56,9 @@ class Outcome:
     used_fallback: bool | None = None
     error: str | None = None
 
+    def as_row(self) -> tuple:
+        return self.segment.key, self.status, self.n_recipients, self.used_fallback, self.error
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -73,10 +79,7 @@ class RunReport:
         spark, clock = self.workspace.spark, self.clock
         outcomes = local_frame(
             spark,
-            [
-                (o.segment.key, o.status, o.n_recipients, o.used_fallback, o.error)
-                for o in self.outcomes
-            ],
+            [outcome.as_row() for outcome in self.outcomes],
             "segment string, status string, n_recipients long, used_fallback boolean, error string",
         )
         delivered = [o.segment for o in self.outcomes if o.status in (SCHEDULED, PAUSED)]
@@ -102,10 +105,7 @@ class RunReport:
 
 def members_of(workspace: Workspace, sends: DataFrame) -> DataFrame:
     """The stored endpoints of the day's catalog rows, matched by project and token."""
-    # As a filter the tokens reach the store's files, so earlier days are never merged or shuffled.
-    tokens = [row.send_token for row in sends.select("send_token").collect()]
-    of_day = workspace.endpoints.read_merged().where(F.col("send_token").isin(tokens))
-    return of_day.join(F.broadcast(sends), SEND_KEY)
+    return endpoints_of(workspace.endpoints.read_merged(), sends)
 
 
 def _outcome(segment: Segment, day: DayAudience) -> Outcome:
@@ -121,6 +121,7 @@ class DailyJob:
 
     The gates let it run once per local day, and only after the upstream load. Every step can be
     repeated and the run is recorded last, so a run that stopped anywhere is simply started again.
+    A segment whose selection, export or import fails stops no other, and waits for a `retry`.
 
     Attributes:
         segments: the catalog, if not the workspace's own.
@@ -143,27 +144,58 @@ class DailyJob:
         scheduling the campaigns included, happens as usual.
         """
         began = time.monotonic()
-        segments = self.workspace.tables.segments if self.segments is None else self.segments
         verdict = self._verdict(clock, test_mode)
         if verdict != RUN:
-            log.warning("%s does not start on %s: %s", self.job, clock.today, verdict)
-            blocked = [Outcome(segment, BLOCKED) for segment in segments]
-            return RunReport(self.workspace, clock, verdict, blocked)
+            return self._refusal(clock, verdict)
 
-        day = self._deliver(segments, clock, test_mode)
+        staged_at = clock.now if test_mode else None
+        day = self._deliver(self._catalog, clock, staged_at)
+        outcomes = [_outcome(segment, day) for segment in self._catalog]
         self._schedule(day.catalog, clock)
+        self._store_outcomes(outcomes, clock)
         if not test_mode:
             self._record(day, clock, timedelta(seconds=time.monotonic() - began))
-        outcomes = [_outcome(segment, day) for segment in segments]
         return RunReport(self.workspace, clock, verdict, outcomes, recorded=not test_mode)
 
+    def retry(self, clock: Clock) -> RunReport:
+        """Deliver those segments of the clock's day that are still failed, and touch no others.
+
+        The once-per-day gate does not apply, and the registry is left alone. The report has the
+        outcome of every segment as it now stands. If none is failed, nothing is written.
+        """
+        stored = self.workspace.outcomes.read(Days.only(clock.today)).orderBy("retry_no").collect()
+        verdict = self._verdict(clock, test_mode=True) if stored else NOT_RUN_YET
+        if verdict != RUN:
+            return self._refusal(clock, verdict)
+
+        known = {segment.key: segment for segment in self._catalog}
+        outcomes = {key: Outcome(known[key], *rest) for _, _, key, *rest in stored if key in known}
+        failed = [outcome.segment for outcome in outcomes.values() if outcome.status == FAILED]
+        if failed:
+            others = {row.segment for row in stored} - {segment.key for segment in failed}
+            day = self._deliver(failed, clock, clock.now, beside=others)
+            retried = {segment.key: _outcome(segment, day) for segment in failed}
+            self._schedule(day.catalog, clock, beside=others)
+            self._store_outcomes(retried.values(), clock, after=stored)
+            outcomes |= retried
+        return RunReport(self.workspace, clock, verdict, list(outcomes.values()))
+
+    @property
+    def _catalog(self) -> Sequence[Segment]:
+        return self.workspace.tables.segments if self.segments is None else self.segments
+
+    def _refusal(self, clock: Clock, verdict: str) -> RunReport:
+        log.warning("%s does not start on %s: %s", self.job, clock.today, verdict)
+        blocked = [Outcome(segment, BLOCKED) for segment in self._catalog]
+        return RunReport(self.workspace, clock, verdict, blocked)
+
     def _verdict(self, clock: Clock, test_mode: bool) -> str:
         start = local_frame(
             self.workspace.spark,
             [(self.job, self.upstream_job, test_mode)],
             "job string, upstream_job string, test_mode boolean",
         )
-        entries = entries_of(self.workspace.registry.read(), self.job, self.upstream_job)
+        entries = entries_of(self.workspace.known_runs(clock.today), self.job, self.upstream_job)
         return check_gates(start, entries, clock).first().verdict
 
     def _first_start(self, clock: Clock) -> datetime:
@@ -183,37 +215,68 @@ class DailyJob:
             tables = read_snapshot(self.workspace.snapshots, clock.today)
         return Sources(*tables.validated(*SOURCE_TABLES))
 
-    def _deliver(self, segments: Sequence[Segment], clock: Clock, test_mode: bool) -> DayAudience:
-        workspace = self.workspace
+    def _deliver(
+        self,
+        segments: Sequence[Segment],
+        clock: Clock,
+        staged_at: datetime | None,
+        beside: Collection[str] = (),
+    ) -> DayAudience:
+        """Select, export and import. Without `staged_at`, the day's first start is the time."""
+        workspace, rules = self.workspace, rules_of(segments)
         sources, fallback = self._sources(clock), workspace.fallback_recipients
-        staged_at = clock.now if test_mode else self._first_start(clock)
+        staged_at = staged_at or self._first_start(clock)
         with temporary_folder(workspace.spark, "daily") as scratch:
             [day] = select_days(sources, segments, [clock.today], fallback, self.options, scratch)
             # If no rule found anybody, the likely cause is worth a warning.
-            if all(key in day.fell_back or not day.sizes[key] for key in rules_of(segments)):
+            if all(key in day.fell_back or not day.sizes[key] for key in rules):
                 count_null_bounces(sources.hard_bounces)
             self.on_step(Step.SELECTED)
-            staged = delivery.export_day(workspace, day)
-        self.on_step(Step.EXPORTED)
-        delivery.import_records(workspace, delivery.check_staged(day, staged, staged_at))
+            export = partial(delivery.export_day, workspace, beside=beside)
+            day, staged = day.sparing_failures(export)
+            self.on_step(Step.EXPORTED)
+
+            def check(some: DayAudience) -> DataFrame:
+                checked = delivery.check_staged(some, staged, staged_at)
+                return delivery.settle_verdicts(checked, scratch)
+
+            day, settled = day.sparing_failures(check)
+            delivery.merge_records(workspace, settled)
         self.on_step(Step.IMPORTED)
         staged.remove()
         self.on_step(Step.CLEARED)
         return day
 
-    def _schedule(self, catalog: DataFrame, clock: Clock) -> None:
+    def _schedule(self, catalog: DataFrame, clock: Clock, beside: Collection[str] = ()) -> None:
+        def store(table: StoredTable, rows: DataFrame) -> DataFrame:
+            if beside:
+                rows = rows.unionByName(table.read().where(F.col("segment").isin(*beside)))
+            return table.replace(rows.coalesce(1))
+
         # Both tables have a row per segment, and are stored before any campaign can act on them.
         workspace, plan = self.workspace, plan_campaigns(catalog, clock)
-        run_together(
+        _, whole_plan = run_together(
             workspace.spark,
             [
-                lambda: workspace.definitions.replace(define_segments(catalog, clock).coalesce(1)),
-                lambda: workspace.plan.replace(plan.coalesce(1)),
+                lambda: store(workspace.definitions, define_segments(catalog, clock)),
+                lambda: store(workspace.plan, plan),
             ],
         )
+        if beside:
+            # A campaign that is shared with one of those ends up as if all had run together.
+            plan = whole_plan.join(plan, CAMPAIGN_KEY, "left_semi")
         delivery.update_campaigns(workspace, plan)
         self.on_step(Step.PLANNED)
 
+    def _store_outcomes(
+        self, outcomes: Collection[Outcome], clock: Clock, after: Sequence[Row] = ()
+    ) -> None:
+        """Make them the day's outcomes, or with `after`, add them to those as the next retry's."""
+        retry_no = after[-1].retry_no + 1 if after else 0
+        rows = [*after, *((clock.today, retry_no, *outcome.as_row()) for outcome in outcomes)]
+        frame = local_frame(self.workspace.spark, rows, OUTCOME_SCHEMA)
+        self.workspace.outcomes.replace_days(frame.coalesce(1), Days.only(clock.today))
+
     def _record(self, day: DayAudience, clock: Clock, elapsed: timedelta) -> None:
         # The start time is what counts, or a run that ends after midnight would block the next.
         comment = f"{sum(day.sizes.values())} recipients"

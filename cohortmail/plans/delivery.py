@@ -1,7 +1,8 @@
 """The steps from a day's recipients to scheduled campaigns. Each can be repeated without harm."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from cohortmail.parallel import run_together
 from cohortmail.plans.selection import DayAudience, select_days
 from cohortmail.plans.workspace import Workspace
 from cohortmail.sources.exports import StagedExport
-from cohortmail.sources.folders import temporary_folder
+from cohortmail.sources.folders import Folder, materialize, temporary_folder
 from cohortmail.sources.local import local_frame, lookup
 from cohortmail.sources.stored import StoredTable
 
@@ -26,14 +27,27 @@ LANGUAGE = "PySpark"
 FREQUENCY = "Diaria"
 
 
-def export_day(workspace: Workspace, day: DayAudience) -> StagedExport:
-    """Stage the day's records as CSV, and keep a copy in the archive."""
+@contextmanager
+def selected_days(
+    workspace: Workspace, run_dates: Sequence[date], with_fallback: bool = True
+) -> Iterator[Iterator[DayAudience]]:
+    """The audience of the workspace's catalog on each date, stored until the block ends."""
+    sources, segments = workspace.tables.sources, workspace.tables.segments
+    fallback = workspace.fallback_recipients if with_fallback else None
+    with temporary_folder(workspace.spark, "export") as scratch:
+        yield select_days(sources, segments, run_dates, fallback, scratch=scratch)
+
+
+def export_day(
+    workspace: Workspace, day: DayAudience, beside: Collection[str] = ()
+) -> StagedExport:
+    """Stage the day's records as CSV, and archive a copy `beside` those segments' earlier ones."""
     records = day.records()
     staged, _ = run_together(
         workspace.spark,
         [
             lambda: workspace.staging.stage(records),
-            lambda: workspace.archive.keep(records, day.run_date),
+            lambda: workspace.archive.keep(records, day.run_date, beside),
         ],
     )
     return staged
@@ -41,10 +55,8 @@ def export_day(workspace: Workspace, day: DayAudience) -> StagedExport:
 
 def archive_days(workspace: Workspace, run_dates: Sequence[date]) -> None:
     """Export each day in turn and remove its staged files, which leaves the archive's copies."""
-    sources, segments = workspace.tables.sources, workspace.tables.segments
-    with temporary_folder(workspace.spark, "export") as scratch:
-        fallback = workspace.fallback_recipients
-        for day in select_days(sources, segments, run_dates, fallback, scratch=scratch):
+    with selected_days(workspace, run_dates) as days:
+        for day in days:
             export_day(workspace, day).remove()
 
 
@@ -61,7 +73,7 @@ def write_manifest(workspace: Workspace, day: DayAudience, staged: StagedExport)
 
 
 def check_staged(day: DayAudience, staged: StagedExport, staged_at: datetime) -> DataFrame:
-    """The staged files' records, in the form that `check_records` gives raw ones."""
+    """The staged records of the day's segments, in the form that `check_records` gives raw ones."""
     projects = {segment.key: segment.project_id for segment in day.segments}
     origin = {
         "project_id": lookup(projects, F.col("segment"), "string"),
@@ -70,23 +82,38 @@ def check_staged(day: DayAudience, staged: StagedExport, staged_at: datetime) ->
         "staged_at": F.lit(staged_at),
         "csv_text": endpoints.record_text(),
     }
-    return endpoints.with_verdict(staged.read().withColumns(origin))
+    records = staged.read().where(F.col("segment").isin(*projects))
+    return endpoints.with_verdict(records.withColumns(origin))
 
 
-def import_records(workspace: Workspace, checked: DataFrame, rewrite: bool = False) -> None:
+def settle_verdicts(checked: DataFrame, scratch: Folder) -> DataFrame:
+    """Parse and check the records once, and keep what `merge_records` needs of them."""
+    raw_text = F.when(F.col("verdict") != endpoints.ACCEPTED, F.col("csv_text"))
+    return materialize(checked.withColumn("csv_text", raw_text), scratch)
+
+
+def merge_records(workspace: Workspace, settled: DataFrame, rewrite: bool = False) -> None:
     """Merge the accepted records into the endpoint store, and quarantine the others.
 
-    With `rewrite` the whole store is written anew; otherwise only the new records are.
+    A merge can replace an opt-out, so those are safe in their ledger before it begins. With
+    `rewrite` the whole store is written anew; otherwise only the new records are.
     """
-    store, quarantine = workspace.endpoints, workspace.quarantine
-    merge = store.rewrite if rewrite else store.upsert
-    run_together(
-        workspace.spark,
-        [
-            lambda: merge(endpoints.accepted_endpoints(checked)),
-            lambda: quarantine.upsert(endpoints.rejected_records(checked)),
-        ],
-    )
+    store, ledger = workspace.endpoints, workspace.opt_outs
+    accepted, rejected = endpoints.accepted_endpoints(settled), endpoints.rejected_records(settled)
+    note = ledger.upsert if ledger.is_written() else ledger.rewrite
+    add = store.rewrite if rewrite else store.upsert
+
+    def merge() -> None:
+        note(endpoints.opt_outs_among(accepted))
+        add(accepted)
+
+    run_together(workspace.spark, [merge, lambda: workspace.quarantine.upsert(rejected)])
+
+
+def import_records(workspace: Workspace, checked: DataFrame, rewrite: bool = False) -> None:
+    """`merge_records` for records whose verdicts have not been computed yet."""
+    with temporary_folder(workspace.spark, "import") as scratch:
+        merge_records(workspace, settle_verdicts(checked, scratch), rewrite)
 
 
 def purge_endpoints(workspace: Workspace, clock: Clock) -> DataFrame:

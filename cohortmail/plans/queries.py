@@ -7,16 +7,15 @@ They return what they stored, read back. The input tables never change.
 from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, time, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortmail.dates import AS_OF, HISTORY, TODAY, Clock, Days
-from cohortmail.functions.times import same_local_day
-from cohortmail.operators import campaigns, endpoints, registry
-from cohortmail.operators.audience import counted_sends, with_sizes
+from cohortmail.dates import AS_OF, HISTORY, TODAY, ZONE, Clock, Days
+from cohortmail.functions.times import RUN_TIME, same_local_day
+from cohortmail.operators import campaigns, endpoints, history, registry
 from cohortmail.plans import delivery, selection
 from cohortmail.plans.daily import DailyJob, Step, members_of
 from cohortmail.plans.workspace import Workspace
@@ -100,13 +99,34 @@ def audience_backfill(
     """Rebuild the audiences of a range of days and store them by day."""
     workspace = _workspace(spark, data_dir, out_dir)
     tables = workspace.tables
-    return selection.backfill(tables.sources, tables.rules, days, workspace.audiences)
+    return selection.backfill(tables.sources, tables.segments, days, workspace.audiences)
+
+
+def subscription_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the states that each order's repeated loads show, each with its period."""
+    workspace = _workspace(spark, data_dir, out_dir)
+    return workspace.order_history.replace(history.order_history(workspace.tables["subscriptions"]))
+
+
+def audience_replay(
+    spark: SparkSession,
+    data_dir: str,
+    days: Days = HISTORY,
+    cut_off: time = RUN_TIME,
+    zone: str = ZONE,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Whom each past day's run would have selected, by the orders and bounces known then."""
+    tables, states = Tables(spark, data_dir), subscription_history(spark, data_dir, out_dir)
+    return history.replay_audiences(tables.sources, states, tables.rules, days, cut_off, zone)
 
 
 def missed_day_catch_up(spark: SparkSession, data_dir: str, clock: Clock = AS_OF) -> DataFrame:
     """The mails still owed from days on which the daily job never completed."""
     tables = Tables(spark, data_dir)
-    return selection.owed_mails(tables.sources, tables.rules, tables["run_attempts"], clock)
+    return selection.owed_mails(tables.sources, tables.segments, tables["run_attempts"], clock)
 
 
 def staged_export(
@@ -114,9 +134,8 @@ def staged_export(
 ) -> DataFrame:
     """Stage each of the day's audiences as CSV endpoints tagged with its send token."""
     workspace = _workspace(spark, data_dir, out_dir)
-    tables, fallback = workspace.tables, workspace.fallback_recipients
-    [day] = selection.select_days(tables.sources, tables.segments, [run_date], fallback)
-    return workspace.staging.stage(day.records()).read()
+    with delivery.selected_days(workspace, [run_date]) as [day]:
+        return workspace.staging.stage(day.records()).read()
 
 
 def audit_export(
@@ -137,8 +156,8 @@ def export_manifest(
 ) -> DataFrame:
     """Stage the day's audiences without fallback, and list the exports that an import must read."""
     workspace = _workspace(spark, data_dir, out_dir)
-    [day] = selection.select_days(workspace.tables.sources, workspace.tables.segments, [run_date])
-    return delivery.write_manifest(workspace, day, workspace.staging.stage(day.records()))
+    with delivery.selected_days(workspace, [run_date], with_fallback=False) as [day]:
+        return delivery.write_manifest(workspace, day, workspace.staging.stage(day.records()))
 
 
 def staged_record_check(
@@ -160,6 +179,22 @@ def endpoint_import(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return workspace.endpoints.read().select(endpoints.ENDPOINT_SUMMARY)
 
 
+def opt_out_ledger(
+    spark: SparkSession, data_dir: str, clock: Clock = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Import and run the day, then list every unsubscription and whether the store still has it."""
+    workspace, key = _workspace(spark, data_dir, out_dir), ["project_id", "address"]
+    delivery.import_records(workspace, endpoints.check_records(workspace.tables["staged_records"]))
+    DailyJob(workspace).start(clock)
+    entries = workspace.opt_outs.read()
+    in_store = endpoints.opt_outs_among(workspace.endpoints.read_merged()).select(key).distinct()
+    return (
+        endpoints.opt_outs_by_address(entries)
+        .join(in_store.withColumn("in_store", F.lit(True)), key, "left")
+        .fillna(False)
+    )
+
+
 def endpoint_purge(
     spark: SparkSession, data_dir: str, clock: Clock = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
@@ -168,18 +203,12 @@ def endpoint_purge(
     return kept.select("address", "project_id", "send_token", "opt_out", "greeting", "imported_at")
 
 
-def _sized_catalog(tables: Tables, run_date: date) -> DataFrame:
-    sends = counted_sends(tables.sources, tables.rules, Days.only(run_date))
-    by_rules = [segment for segment in tables.segments if segment.sql_file is None]
-    return with_sizes(day_catalog(tables.spark, by_rules, run_date), sends)
-
-
 def segment_definitions(
     spark: SparkSession, data_dir: str, clock: Clock = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
     """Point the stored filter of each segment with recipients at the day's send token."""
     workspace = _workspace(spark, data_dir, out_dir)
-    day = _sized_catalog(workspace.tables, clock.today)
+    day = selection.sized_catalog(workspace.tables.sources, workspace.tables.segments, clock.today)
     return workspace.definitions.replace(campaigns.define_segments(day, clock))
 
 
@@ -190,7 +219,7 @@ def segment_members(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def _store_plan(workspace: Workspace, clock: Clock) -> DataFrame:
-    day = _sized_catalog(workspace.tables, clock.today)
+    day = selection.sized_catalog(workspace.tables.sources, workspace.tables.segments, clock.today)
     return workspace.plan.replace(campaigns.plan_campaigns(day, clock))
 
 

@@ -1,7 +1,8 @@
 """Settling a day's recipients, and rebuilding the audiences of past days."""
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import cached_property
@@ -16,12 +17,12 @@ from cohortmail.dates import Clock, Days
 from cohortmail.functions.logic import union_all
 from cohortmail.functions.text import send_token
 from cohortmail.functions.times import local_date
-from cohortmail.operators.audience import fallback_rows, select_audience
+from cohortmail.operators.audience import fallback_rows, select_audience, with_sizes
 from cohortmail.operators.eligibility import DEFAULT_OPTIONS, Options
 from cohortmail.operators.endpoints import to_endpoints
 from cohortmail.operators.registry import AUDIENCE_JOB, is_completed
-from cohortmail.operators.sql_audience import select_by_sql
-from cohortmail.segments import Rule, Segment, rules_of
+from cohortmail.operators.sql_audience import select_by_sql, select_catalog
+from cohortmail.segments import Segment, rules_of
 from cohortmail.sources.catalog import day_catalog
 from cohortmail.sources.folders import Folder, materialize
 from cohortmail.sources.local import lookup
@@ -30,8 +31,9 @@ from cohortmail.sources.tables import Sources
 
 log = logging.getLogger(__name__)
 
-# What a user's SQL file can cause: it cannot be read, analysed or executed, or has wrong columns.
-_SQL_FILE_ERRORS = (OSError, ValueError, PySparkException, Py4JJavaError)
+# What can go wrong for one segment: its SQL file or its export cannot be read, analysed, executed
+# or written, or has the wrong columns.
+_SEGMENT_ERRORS = (OSError, ValueError, PySparkException, Py4JJavaError)
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class DayAudience:
     """A day's recipients, computed once, so that every output sees the same rows.
 
     Attributes:
-        segments: the segments whose selection succeeded.
+        segments: the segments that have not failed.
         rows: `segment`, `email`, `greeting` and `is_fallback`.
         sizes: the number of rows of each of those segments.
         fell_back: the segments that got the fallback recipients.
@@ -65,6 +67,32 @@ class DayAudience:
         tagged = self.rows.withColumn("send_token", lookup(tokens, F.col("segment"), "string"))
         return to_endpoints(tagged.drop("is_fallback"))
 
+    def only(self, *keys: str) -> "DayAudience":
+        return replace(
+            self,
+            segments=[segment for segment in self.segments if segment.key in keys],
+            rows=self.rows.where(F.col("segment").isin(*keys)),
+            sizes={key: self.sizes[key] for key in keys},
+        )
+
+    def sparing_failures[T](self, step: Callable[["DayAudience"], T]) -> tuple["DayAudience", T]:
+        """Take a repeatable step for as many segments as can take it; return those and its result.
+
+        All go together. Only if that fails is each tried alone, to find the ones to leave out. An
+        error that remains without them is not any segment's, and is raised.
+        """
+        with suppress(*_SEGMENT_ERRORS):
+            return self, step(self)
+        errors = dict(self.errors)
+        for key in self.sizes:
+            try:
+                step(self.only(key))
+            except _SEGMENT_ERRORS as error:
+                errors[key] = _first_line(error)
+                log.error("segment %s failed: %s", key, errors[key])
+        rest = replace(self.only(*(key for key in self.sizes if key not in errors)), errors=errors)
+        return rest, step(rest)
+
 
 def _first_line(error: Exception) -> str:
     """An error's message without the query plan or stack trace that Spark appends."""
@@ -83,7 +111,7 @@ def _by_sql_files(
         try:
             recipients = select_by_sql(sources, segment.sql_file, run_date)
             parts.append(materialize(recipients.withColumn("segment", F.lit(segment.key)), scratch))
-        except _SQL_FILE_ERRORS as error:
+        except _SEGMENT_ERRORS as error:
             errors[segment.key] = _first_line(error)
             log.error("segment %s failed: %s", segment.key, errors[segment.key])
     return parts, errors
@@ -126,6 +154,13 @@ def select_days(
         yield day if fallback is None else _with_fallback(day, fallback)
 
 
+def sized_catalog(sources: Sources, segments: Sequence[Segment], run_date: date) -> DataFrame:
+    """The day's catalog with each segment's `n_recipients`, for jobs that need no more of them."""
+    audience = select_catalog(sources, segments, Days.only(run_date))
+    catalog = day_catalog(sources.spark, segments, run_date)
+    return with_sizes(catalog, audience.withColumn("n_rows", F.lit(1)))
+
+
 def sql_file_endpoints(
     sources: Sources, sql_file: str | Path, display_name: str, run_date: date, fallback: DataFrame
 ) -> DataFrame:
@@ -140,13 +175,13 @@ def sql_file_endpoints(
 
 def backfill(
     sources: Sources,
-    rules: Mapping[str, Rule],
+    segments: Sequence[Segment],
     days: Days,
     table: DatedTable,
     options: Options = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Store the audiences of a range of days, from one scan of the sources as they stand now."""
-    audience = select_audience(sources, rules, days, options)
+    """Store the audiences of a range of days, from the sources as they stand now."""
+    audience = select_catalog(sources, segments, days, options)
     # Rebalancing gives quiet days one file each and splits busy days over many tasks.
     table.replace_days(audience.hint("rebalance", "run_date"), days)
     return table.read(days)
@@ -165,10 +200,10 @@ def missed_days(attempts: DataFrame, clock: Clock, job: str = AUDIENCE_JOB) -> D
 
 
 def owed_mails(
-    sources: Sources, rules: Mapping[str, Rule], attempts: DataFrame, clock: Clock
+    sources: Sources, segments: Sequence[Segment], attempts: DataFrame, clock: Clock
 ) -> DataFrame:
     """The mails of the days that the daily job missed, and how many days late they are."""
-    return select_audience(sources, rules, missed_days(attempts, clock)).select(
+    return select_catalog(sources, segments, missed_days(attempts, clock)).select(
         F.col("run_date").alias("missed_date"),
         "segment",
         "email",

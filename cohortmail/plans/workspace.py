@@ -1,27 +1,46 @@
 """Everything that the jobs keep between runs, under one root folder."""
 
-from functools import cached_property
+from collections.abc import Callable
+from contextlib import suppress
+from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
-from cohortmail.operators.endpoints import latest_endpoints
+from cohortmail.functions.logic import union_all
+from cohortmail.operators.endpoints import latest_endpoints, merge_opt_outs, opt_outs_among
 from cohortmail.sources.exports import ExportArchive, StagingArea
 from cohortmail.sources.folders import output_folder
 from cohortmail.sources.local import local_frame
 from cohortmail.sources.schemas import ddl
-from cohortmail.sources.snapshots import SNAPSHOTS
+from cohortmail.sources.snapshots import SNAPSHOTS, read_snapshot
 from cohortmail.sources.stored import DatedTable, KeyedTable, StoredTable
 from cohortmail.sources.tables import Tables
 
+# What a start did for a segment. `retry_no` is 0 for the day's full run.
+OUTCOME_SCHEMA = (
+    "run_date date, retry_no int, segment string, status string, n_recipients long, "
+    "used_fallback boolean, error string"
+)
+
 
 class Workspace:
     """The input tables, which are only read, and the folder to which the jobs write.
 
     The endpoint store, the campaigns and the registry start as the input tables of those names,
     or empty if there are none. Without `root`, a new scratch folder is used.
+
+    `warehouse_registry` reads the registry in which other systems record their runs. Where it is
+    given, the workspace's own starts empty.
     """
 
-    def __init__(self, tables: Tables, root: str | None = None):
+    def __init__(
+        self,
+        tables: Tables,
+        root: str | None = None,
+        warehouse_registry: Callable[[], DataFrame] | None = None,
+    ):
+        self._warehouse_registry = warehouse_registry
         self.spark = tables.spark
         self.tables = tables
         self.root = output_folder(tables.spark, root)
@@ -32,6 +51,8 @@ class Workspace:
         self.definitions = StoredTable(self.root / "segment_definitions")
         self.plan = StoredTable(self.root / "campaign_plan")
         self.suppressions = StoredTable(self.root / "suppressions")
+        self.order_history = StoredTable(self.root / "order_history")
+        self.outcomes = DatedTable(self.root / "outcomes", OUTCOME_SCHEMA)
         self.audiences = DatedTable(
             self.root / "audiences", "run_date date, segment string, email string, greeting string"
         )
@@ -50,13 +71,30 @@ class Workspace:
         stored = self._input_or_empty("endpoints")
         return KeyedTable(self.root / "endpoints", stored, latest_endpoints)
 
+    @property
+    def opt_outs(self) -> KeyedTable:
+        """Every unsubscription ever seen. Until the first import, those that the store holds."""
+        stored = opt_outs_among(self.endpoints.read())
+        return KeyedTable(self.root / "opt_outs", stored, merge_opt_outs)
+
     @cached_property
     def campaigns(self) -> StoredTable:
         return StoredTable(self.root / "campaigns", self._input_or_empty("campaigns"))
 
     @cached_property
     def registry(self) -> StoredTable:
-        return StoredTable(self.root / "run_registry", self._input_or_empty("run_registry"))
+        initial = self._input_or_empty("run_registry")
+        initial = initial.limit(0) if self._warehouse_registry else initial
+        return StoredTable(self.root / "run_registry", initial)
+
+    def known_runs(self, today: date) -> DataFrame:
+        """The entries of the own registry, of the warehouse's as it is now, and of its snapshot."""
+        outside = self._warehouse_registry or partial(self._input_or_empty, "run_registry")
+        registries = [self.registry.read(), outside()]
+        with suppress(FileNotFoundError):
+            snapshot = read_snapshot(self.snapshots, today)
+            registries += [snapshot["run_registry"]] if "run_registry" in snapshot else []
+        return union_all(registries)
 
     @cached_property
     def quarantine(self) -> KeyedTable:

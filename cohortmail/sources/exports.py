@@ -1,11 +1,13 @@
 """Endpoint records as CSV files: the staged export and the archive of copies."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cohortmail.dates import ALL_DAYS, Days
 from cohortmail.sources.folders import Folder, OwnFolder
@@ -43,7 +45,8 @@ _CSV_OPTIONS = {
     "maxRecordsPerFile": "1000000",
 }
 
-_FILE_SCHEMA = ", ".join(f"`{name}` string" for name in ("segment", *HEADERS.values()))
+_FIELD_SCHEMA = ", ".join(f"`{header}` string" for header in HEADERS.values())
+_FILE_SCHEMA = f"segment string, {_FIELD_SCHEMA}"
 _SEGMENT = "segment="
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 _WRITER_FILES = ("_SUCCESS", "._SUCCESS.crc", "_temporary")
@@ -56,7 +59,38 @@ def _with_headers(records: DataFrame) -> DataFrame:
 
 def _as_records(file_rows: DataFrame) -> DataFrame:
     """Undo `_with_headers`, and the reader's turning of empty fields into nulls."""
-    return file_rows.withColumnsRenamed({HEADERS[name]: name for name in FIELDS}).fillna("")
+    records = file_rows.withColumnsRenamed({HEADERS[name]: name for name in FIELDS})
+    return records.fillna("", ["segment", *FIELDS])
+
+
+def write_export(records: DataFrame, folder: Folder, mode: str = "error") -> None:
+    """Write `segment` and the six fields as CSV files, in a subfolder for each segment."""
+    writer = _with_headers(records).write.partitionBy("segment").options(**_CSV_OPTIONS)
+    writer.option("partitionOverwriteMode", "static").csv(folder.path, mode=mode)
+
+
+def _unquoted(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def stream_exports(reader: DataStreamReader, folder: Folder) -> DataFrame:
+    """`segment`, `file_name` and the six fields from the exports that appear under a folder.
+
+    So that it cannot block the stream, a damaged record has null fields and its `damaged_text`.
+    """
+    tolerant = {
+        "mode": "PERMISSIVE",
+        "enforceSchema": "true",
+        "columnNameOfCorruptRecord": "damaged_text",
+    }
+    reader = reader.schema(f"{_FIELD_SCHEMA}, damaged_text string")
+    reader = reader.options(**_CSV_OPTIONS | tolerant)
+    file_name = F.col("_metadata.file_path")
+    # The key is escaped once as a folder name, and again in the file's URI.
+    key = _unquoted(_unquoted(F.regexp_extract(file_name, f"/{_SEGMENT}([^/]*)/[^/]*$", 1)))
+    origin = {"segment": F.nullif(key, F.lit(_UNNAMED)), "file_name": file_name}
+    intact = {name: F.when(F.col("damaged_text").isNull(), F.col(name)) for name in FIELDS}
+    return _as_records(reader.csv(folder.path).withColumns(origin)).withColumns(intact)
 
 
 @dataclass(frozen=True)
@@ -67,7 +101,10 @@ class StagedExport:
     by_segment: dict[str, OwnFolder]
 
     def read(self) -> DataFrame:
-        """`segment` and the six fields, as the files hold them. A damaged file is an error."""
+        """`segment` and the six fields, as the files hold them.
+
+        A damaged file is an error, unless a filter on `segment` keeps it from being opened.
+        """
         rows = self.folder.spark.read.options(**_CSV_OPTIONS).csv(self.folder.path, _FILE_SCHEMA)
         return _as_records(rows).select("segment", *FIELDS)
 
@@ -106,8 +143,7 @@ class StagingArea:
             FileExistsError: if the folder holds anything that this class did not put there.
         """
         self._claim()
-        writer = _with_headers(records).write.partitionBy("segment").options(**_CSV_OPTIONS)
-        writer.option("partitionOverwriteMode", "static").csv(self.folder.path, mode="overwrite")
+        write_export(records, self.folder, mode="overwrite")
         written = {key: OwnFolder(self.folder.spark, path) for key, path in self.segments().items()}
         return StagedExport(self.folder, written)
 
@@ -119,8 +155,11 @@ class ExportArchive:
         schema = f"run_date date, {_FILE_SCHEMA}"
         self._table = DatedTable(folder, schema, "csv", _CSV_OPTIONS, subfolders=["segment"])
 
-    def keep(self, records: DataFrame, run_date: date) -> None:
-        """File the day's export, in place of an earlier one of the same day."""
+    def keep(self, records: DataFrame, run_date: date, beside: Collection[str] = ()) -> None:
+        """File the day's export. Of an earlier one that day, only the segments `beside` stay."""
+        if beside:
+            earlier = self.read(Days.only(run_date)).where(F.col("segment").isin(*beside))
+            records = records.unionByName(earlier.drop("run_date"))
         dated = _with_headers(records).withColumn("run_date", F.lit(run_date))
         self._table.replace_days(dated, Days.only(run_date))
 

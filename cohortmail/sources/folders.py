@@ -13,6 +13,9 @@ from cohortmail.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Part of the name of every folder that this run makes, by which it knows them again.
+_RUN_MARK = f"-{uuid4().hex}-"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -50,7 +53,12 @@ class Folder:
 
     def new_child(self, prefix: str) -> "OwnFolder":
         """A subfolder under a name that nobody else has used."""
-        return OwnFolder(self.spark, (self / f"{prefix}-{uuid4().hex}").path)
+        return OwnFolder(self.spark, (self / f"{prefix}{_RUN_MARK}{uuid4().hex}").path)
+
+    def own_children(self) -> list["OwnFolder"]:
+        """The subfolders that `new_child` has named in this run, through whichever object."""
+        names = [name for name in self.names() if _RUN_MARK in name]
+        return [OwnFolder(self.spark, (self / name).path) for name in names]
 
 
 class OwnFolder(Folder):
@@ -61,6 +69,11 @@ class OwnFolder(Folder):
         if not file_system.delete(path, True) and file_system.exists(path):
             raise OSError(f"could not remove {self.path}")
 
+    def move_into(self, parent: Folder) -> None:
+        file_system, path = self._resolve()
+        if not file_system.rename(path, (parent / path.getName())._resolve()[1]):
+            raise OSError(f"could not move {self.path} into {parent.path}")
+
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

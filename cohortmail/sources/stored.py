@@ -81,6 +81,9 @@ class StoredTable:
         with new_version(self.folder, label) as version:
             rows.write.parquet(version.path)
 
+    def is_written(self) -> bool:
+        return bool(_commits(self.folder))
+
     def read(self) -> DataFrame:
         commits = _commits(self.folder)
         if commits:

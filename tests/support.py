@@ -64,7 +64,7 @@ def write_table(path: Path, table: str, rows: list[dict]) -> None:
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """A folder of all input tables. Those not given are empty, except for the catalog."""
-    folder.mkdir(exist_ok=True)
+    folder.mkdir(parents=True, exist_ok=True)
     tables.setdefault("segment_catalog", WELCOME_CATALOG)
     for table in COLUMNS:
         write_table(folder / f"{table}.parquet", table, tables.get(table, []))
