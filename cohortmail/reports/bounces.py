@@ -7,14 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortmail.dates import Days
-from cohortmail.functions.text import (
-    domain_of,
-    export_address,
-    mailbox_of,
-    normalize_email,
-    send_token,
-)
-from cohortmail.functions.times import each_day
+from cohortmail.functions.text import domain_of, export_address, mailbox_of, normalize_email
 from cohortmail.operators.asof import join_as_of
 from cohortmail.operators.audience import select_sends
 from cohortmail.operators.domains import common_domains, nearest_domain
@@ -22,6 +15,7 @@ from cohortmail.operators.eligibility import contact_addresses, flag_bounced, kn
 from cohortmail.operators.endpoints import SEND_KEY
 from cohortmail.operators.skew import splittable
 from cohortmail.segments import Rule
+from cohortmail.sources.catalog import with_daily_tokens
 from cohortmail.sources.tables import Sources
 
 
@@ -89,6 +83,18 @@ def misspelt_addresses(contacts: DataFrame) -> DataFrame:
     )
 
 
+def last_sends(hard_bounces: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Each `address` and `bounced_at`, with the project and token of the last send before it."""
+    bounces = hard_bounces.where(F.col("bounced_at").isNotNull()).select(
+        normalize_email(F.col("destination")).alias("address"), F.col("bounced_at").alias("time")
+    )
+    sends = endpoints.groupBy("address", F.col("imported_at").alias("time")).agg(
+        F.min(F.struct(*SEND_KEY)).alias("send")
+    )
+    traced = join_as_of(bounces.distinct(), sends, "address", "time")
+    return traced.select("address", F.col("time").alias("bounced_at"), "event.send.*")
+
+
 def attribute_bounces(
     hard_bounces: DataFrame, endpoints: DataFrame, catalog: DataFrame, days: Days
 ) -> DataFrame:
@@ -96,21 +102,9 @@ def attribute_bounces(
 
     A token cannot be read back, so the tokens of all segments and days are made and looked up.
     """
-    bounces = hard_bounces.where(F.col("bounced_at").isNotNull()).select(
-        normalize_email(F.col("destination")).alias("address"), F.col("bounced_at").alias("time")
-    )
-    sends = endpoints.groupBy("address", F.col("imported_at").alias("time")).agg(
-        F.min(F.struct(*SEND_KEY)).alias("send")
-    )
-    token = send_token(F.col("run_date"), F.col("display_name"))
-    steps = (
-        catalog.withColumn("run_date", each_day(days))
-        .groupBy("project_id", token.alias("send_token"), "run_date")
-        .agg(F.min("segment").alias("segment"))
-    )
+    steps = with_daily_tokens(catalog, days).groupBy(*SEND_KEY, "run_date")
     return (
-        join_as_of(bounces.distinct(), sends, "address", "time")
-        .select("address", F.col("time").alias("bounced_at"), "event.send.*")
-        .join(splittable(steps), SEND_KEY, "left")
+        last_sends(hard_bounces, endpoints)
+        .join(splittable(steps.agg(F.min("segment").alias("segment"))), SEND_KEY, "left")
         .select("address", "bounced_at", *SEND_KEY, "segment", "run_date")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortmail.dates import Clock
 from cohortmail.functions import times
 from cohortmail.operators.campaigns import CAMPAIGN_KEY, FREQUENCY
-from cohortmail.operators.endpoints import SEND_KEY, campaign_members
+from cohortmail.operators.endpoints import campaign_members, endpoints_of
 from cohortmail.operators.registry import last_run_of
 
 
@@ -31,7 +31,7 @@ def check_run(
     A segment has `passed` if the run is recorded, its staged files are gone, and its campaign fits
     the store: running, rescheduled and on the day's token if that has members, otherwise paused.
     """
-    members = endpoints.join(F.broadcast(catalog), SEND_KEY).groupBy("segment")
+    members = endpoints_of(endpoints, catalog).groupBy("segment")
     checks = {
         "has_token": F.col("tokens") == F.array("send_token"),
         "is_rescheduled": times.local_date(_scheduled("start_time"), zone) >= run_date,
@@ -52,7 +52,7 @@ def check_run(
 
 
 def coming_repeats(campaigns: DataFrame, endpoints: DataFrame, clock: Clock) -> DataFrame:
-    """When each running campaign will fire again, and to how many addresses.
+    """When each running campaign will fire again, and to how many addresses, if any.
 
     A campaign is scheduled monthly for two months, trusting the next day's run to replace that. If
     the job stops or a segment leaves the catalog, the last recipients are welcomed once more.
@@ -68,5 +68,6 @@ def coming_repeats(campaigns: DataFrame, endpoints: DataFrame, clock: Clock) ->
         .withColumn("resend_at", times.add_local_months(start, F.col("months"), clock.zone))
         .where((resend_at > F.lit(clock.now)) & (resend_at <= end))
         .select("campaign_id", resend_at)
-        .join(members.agg(F.count("*").alias("n_addresses")), "campaign_id")
+        .join(members.agg(F.count("*").alias("n_addresses")), "campaign_id", "left")
+        .fillna(0, "n_addresses")
     )

@@ -8,6 +8,7 @@ from cohortmail.dates import AS_OF, HISTORY, TODAY, YESTERDAY, ZONE, Clock, Days
 from cohortmail.operators.audience import select_sends, select_starts, sends_by_address
 from cohortmail.plans.workspace import Workspace
 from cohortmail.reports import audiences, bounces, campaigns, quality, reach, runs, sequences, store
+from cohortmail.reports.mailings import mailing_results
 from cohortmail.sources.catalog import catalog_frame, day_catalog
 from cohortmail.sources.tables import Tables
 
@@ -138,6 +139,15 @@ def bounce_attribution(spark: SparkSession, data_dir: str, days: Days = HISTORY)
     return bounces.attribute_bounces(tables["hard_bounces"], tables["endpoints"], catalog, days)
 
 
+def delivery_report(
+    spark: SparkSession, data_dir: str, days: Days = HISTORY, out_dir: str | None = None
+) -> DataFrame:
+    """How many addresses each past mailing went to, and what share bounced or unsubscribed."""
+    tables = Tables(spark, data_dir)
+    stored, catalog = Workspace(tables, out_dir).endpoints, catalog_frame(spark, tables.segments)
+    return mailing_results(stored.read(), tables["hard_bounces"], catalog, days)
+
+
 def endpoint_reconciliation(
     spark: SparkSession, data_dir: str, clock: Clock = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
@@ -154,8 +164,8 @@ def opt_out_conflicts(
     """The day's recipients who unsubscribed earlier, but whom the export marks as not opted out."""
     tables = Tables(spark, data_dir)
     sends = select_sends(tables.sources, tables.rules, Days.only(run_date))
-    stored = Workspace(tables, out_dir).endpoints.read()
-    return store.opted_out_recipients(sends, stored, catalog_frame(spark, tables.segments))
+    ledger = Workspace(tables, out_dir).opt_outs.read()
+    return store.opted_out_recipients(sends, ledger, catalog_frame(spark, tables.segments))
 
 
 def run_checklist(

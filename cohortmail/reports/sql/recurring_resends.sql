@@ -8,10 +8,10 @@ WITH running AS (
     FROM campaigns
     WHERE NOT is_paused AND schedule.frequency = 'MONTHLY'
 )
-SELECT campaign_id, timezone('UTC', instant) AS resend_at, count(*) AS n_addresses
+SELECT campaign_id, timezone('UTC', instant) AS resend_at, count(address) AS n_addresses
 FROM (
     SELECT *, timezone('America/Santiago', first_send + to_months(months)) AS instant FROM running
 )
-JOIN segment_members USING (campaign_id)
+LEFT JOIN segment_members USING (campaign_id)
 WHERE instant > (SELECT as_of FROM settings) AND instant <= end_at
 GROUP BY campaign_id, instant

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortmail.functions.logic import union_all
 from cohortmail.functions.text import strip
-from cohortmail.operators.endpoints import OPTED_OUT, SEND_KEY
+from cohortmail.operators.endpoints import endpoints_of, opt_outs_by_address
 
 
 def _addresses(sends: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def _addresses(sends: DataFrame) -> DataFrame:
 def reconcile(sends: DataFrame, endpoints: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per segment, the addresses that are due and stored, only due, or only stored."""
     due = _addresses(sends).withColumn("is_stored", F.lit(False))
-    stored = endpoints.join(F.broadcast(catalog), SEND_KEY).select(
+    stored = endpoints_of(endpoints, catalog).select(
         "segment", "address", F.lit(True).alias("is_stored")
     )
     state = (
@@ -34,23 +34,15 @@ def reconcile(sends: DataFrame, endpoints: DataFrame, catalog: DataFrame) -> Dat
     )
 
 
-def opted_out_recipients(sends: DataFrame, endpoints: DataFrame, catalog: DataFrame) -> DataFrame:
+def opted_out_recipients(sends: DataFrame, ledger: DataFrame, catalog: DataFrame) -> DataFrame:
     """The recipients who once unsubscribed in their segment's project.
 
     A later import does not undo that, since every export marks everyone as not opted out.
     """
-    opt_outs = (
-        endpoints.where(F.col("opt_out") == OPTED_OUT)
-        .groupBy("project_id", "address")
-        .agg(
-            F.count_distinct("send_token").alias("n_tokens"),
-            F.max("imported_at").alias("last_imported_at"),
-        )
-    )
     return (
         _addresses(sends)
         .join(F.broadcast(catalog.select("segment", "project_id")), "segment")
-        .join(opt_outs, ["project_id", "address"])
+        .join(opt_outs_by_address(ledger), ["project_id", "address"])
         .select("segment", "address", "n_tokens", "last_imported_at")
         .distinct()
     )

@@ -7,14 +7,16 @@ import pytest
 
 from cohortmail.dates import AS_OF, Clock
 from cohortmail.operators.registry import AUDIENCE_JOB, LOAD_JOB, last_run_of
-from cohortmail.plans.daily import DailyJob, Step
+from cohortmail.plans.daily import NOT_RUN_YET, DailyJob, Step
 from cohortmail.plans.delivery import record_run
 from cohortmail.plans.queries import RunStopped
 from cohortmail.plans.workspace import Workspace
-from cohortmail.reports.queries import recurring_resends, run_checklist
+from cohortmail.reports.queries import opt_out_conflicts, recurring_resends, run_checklist
+from cohortmail.sources.exports import StagingArea
 from cohortmail.sources.schemas import SchemaError
+from cohortmail.sources.snapshots import new_snapshot
 from cohortmail.sources.tables import Tables
-from tests.support import Subscribers, bag, catalog_row, digest, files_under, utc
+from tests.support import Subscribers, bag, catalog_row, digest, files_under, utc, write_tables
 
 CATALOG = [catalog_row(key, age_days=age) for key, age in {"B3": 3, "B4": 4, "C30": 30}.items()]
 LOADED = {"job": LOAD_JOB, "last_run_at": utc("2024-01-31 07:00")}
@@ -194,6 +196,80 @@ def test_a_broken_segment_does_not_stop_the_others(site, tmp_path, query, error)
     assert bag(last_run_of(workspace.registry.read())) == bag([(AS_OF.now,)])
 
 
+def damage(workspace, key):
+    """A step callback that adds a deliberately unreadable file to a segment's staged export."""
+
+    def on_step(step):
+        if step == Step.EXPORTED:
+            Path(workspace.staging.segments()[key], "cut.csv").write_text("not\nan export")
+
+    return on_step
+
+
+def test_a_retry_delivers_only_what_failed_and_only_once(site):
+    reopen, afternoon = site(), Clock(utc("2024-01-31 16:00"))
+    workspace = reopen()
+    assert DailyJob(workspace).retry(afternoon).verdict == NOT_RUN_YET
+    report = DailyJob(workspace, on_step=damage(workspace, "B4")).start(AS_OF)
+    assert [outcome.status for outcome in report.outcomes] == ["scheduled", "failed", "paused"]
+    assert "cut.csv" in workspace.outcomes.read().where("segment = 'B4'").first().error
+    assert campaigns_of(workspace)["cmp-B4"] == (False, ["old"])
+    assert report.recorded and workspace.endpoints.read().count() == 1
+
+    report = DailyJob(reopen()).retry(afternoon)
+    assert [outcome.n_recipients for outcome in report.outcomes] == [2, 1, 0]
+    assert bag(workspace.campaigns.read().select("campaign_id", "schedule.start_time")) == bag(
+        [("cmp-B3", NOON), ("cmp-B4", "2024-01-31T16:30:00.000Z"), ("cmp-C30", None)]
+    )
+    assert bag(workspace.definitions.read().select("label")) == bag(
+        [("paso B3 2024-01-31 05:16:00",), ("paso B4 2024-01-31 13:00:00",)]
+    )
+    assert bag(workspace.archive.read().select("segment")) == {("B3",): 2, ("B4",): 1}
+    assert bag(workspace.endpoints.read().select("imported_at")) == bag(
+        [(AS_OF.now,), (afternoon.now,)]
+    )
+    assert files_under(workspace.staging.folder.path) == []
+
+    written = files_under(workspace.root.path)
+    assert DailyJob(reopen()).retry(Clock(utc("2024-01-31 17:00"))).outcomes == report.outcomes
+    assert files_under(workspace.root.path) == written
+
+
+def test_a_failed_export_stops_no_other_segment(site, monkeypatch):
+    workspace, stage = site()(), StagingArea.stage
+
+    def refuse_b3(staging, records):
+        if not records.where("segment = 'B3'").isEmpty():
+            raise OSError("no room for B3")
+        return stage(staging, records)
+
+    monkeypatch.setattr(StagingArea, "stage", refuse_b3)
+    report = DailyJob(workspace).start(AS_OF)
+    assert [outcome.error for outcome in report.outcomes] == ["no room for B3", None, None]
+    assert bag(workspace.archive.read().select("address")) == bag([("u3@example.com",)])
+    assert campaigns_of(workspace)["cmp-B4"] == (False, [token("B4")])
+
+
+def test_a_run_recorded_only_in_the_snapshot_blocks_a_second_one(site):
+    workspace = site()()
+    with new_snapshot(workspace.snapshots, AS_OF.today) as snapshot:
+        write_tables(Path(snapshot.data_dir), run_registry=[RAN_TODAY])
+    assert DailyJob(workspace, from_snapshot=True).start(AS_OF).verdict == "already_ran"
+
+
+def test_an_opt_out_survives_the_run_that_replaces_it_in_the_store(spark, site):
+    stored = {"address": "u1@example.com", "project_id": "project-1", "send_token": "old"}
+    rows = [
+        {**stored, "opt_out": "ALL", "imported_at": utc("2024-01-01")},
+        {**stored, "opt_out": "NONE", "imported_at": utc("2024-01-02")},
+    ]
+    workspace = site(endpoints=rows)()
+    DailyJob(workspace).start(AS_OF)
+    assert workspace.endpoints.read().where("opt_out = 'ALL'").isEmpty()
+    conflicts = opt_out_conflicts(spark, workspace.tables.data_dir, out_dir=workspace.root.path)
+    assert bag(conflicts) == bag([("B3", "u1@example.com", 1, utc("2024-01-01"))])
+
+
 def test_a_null_bounce_is_named_as_the_reason_for_an_empty_day(site, caplog):
     report = DailyJob(site(hard_bounces=[{}])()).start(AS_OF)
     assert {outcome.status for outcome in report.outcomes} == {"paused"}

@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortmail.cli import named_queries
-from cohortmail.dates import TODAY, Days
+from cohortmail.dates import TODAY, YESTERDAY, Days
 from cohortmail.operators import eligibility
 from cohortmail.operators.audience import select_audience
 from cohortmail.operators.queries import all_segments
 from cohortmail.operators.skew import SPLIT_HOT_KEYS
+from cohortmail.operators.sql_audience import select_by_sql
 from cohortmail.plans.daily import members_of
+from cohortmail.plans.queries import RENEWALS_SQL
 from cohortmail.plans.workspace import Workspace
 from cohortmail.segments import WELCOME_RULES, Rule
 from cohortmail.sources.catalog import day_catalog
@@ -127,6 +129,51 @@ def test_a_single_day_reads_only_the_files_of_its_orders(spark, tmp_path, folder
         assert rows_read(audience, "order_lines") == 20
 
 
+def shuffled_rows(frame) -> list[int]:
+    """The rows that each different shuffle carried, if nothing is broadcast."""
+
+    def below(node):
+        children = node.children()
+        yield node
+        for child in map(children.apply, range(children.size())):
+            yield from below(child)
+
+    with settings(frame.sparkSession, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        frame.collect()
+    nodes = below(frame._jdf.queryExecution().executedPlan())
+    shuffles = [node for node in nodes if node.nodeName() == "Exchange"]
+    return [node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles]
+
+
+@pytest.fixture
+def hundred_days(spark, tmp_path):
+    """A hundred renewals on each day, with ids that rise over time."""
+    subscribers = Subscribers()
+    for number in range(10_000):
+        subscribers.add(number, age=99 - number // 100, order_type="RENOVACION")
+    return Tables(spark, subscribers.write(tmp_path)).sources
+
+
+@pytest.mark.parametrize(
+    ("days", "n_due"), [(Days.only(TODAY), 100), (Days(YESTERDAY, TODAY), 200), (Days(TODAY), 400)]
+)
+def test_only_contacts_and_users_are_shuffled_whole_and_only_once(hundred_days, days, n_due):
+    sizes = shuffled_rows(select_audience(hundred_days, {"B3": Rule(3)}, days))
+    assert [size for size in sizes if size > n_due] == [10_000, 10_000]
+
+
+def test_the_sql_example_shuffles_each_table_whole_only_once(hundred_days):
+    sizes = shuffled_rows(select_by_sql(hundred_days, RENEWALS_SQL, TODAY))
+    assert [size for size in sizes if size > 100] == [10_000] * 3
+
+
+@pytest.mark.parametrize("name", ["endpoint_reconciliation", "run_checklist"])
+def test_a_report_on_one_day_pushes_its_tokens_to_the_store(spark, small_dir, name):
+    plan = plan_of(named_queries()[name](spark, small_dir))
+    [scan] = [line for line in plan.splitlines() if "endpoints.parquet" in line]
+    assert "In(send_token" in scan.partition("PushedFilters")[2]
+
+
 def many(table, n_rows=60_000, **columns):
     """The table's one row that many times, numbered by `id`, with some columns replaced."""
     [row] = table.select([F.col(name).cast("string") for name in table.columns]).collect()

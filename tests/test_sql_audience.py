@@ -1,12 +1,19 @@
+from datetime import timedelta
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from cohortmail.dates import TODAY
+from cohortmail.dates import AS_OF, TODAY, YESTERDAY, Days
+from cohortmail.operators.queries import all_segments
+from cohortmail.operators.registry import AUDIENCE_JOB, LOAD_JOB
 from cohortmail.operators.sql_audience import select_by_sql
+from cohortmail.plans import queries
 from cohortmail.plans.queries import sql_file_segment
+from cohortmail.reports.queries import segment_overlap
 from cohortmail.sources.schemas import SchemaError
 from cohortmail.sources.tables import Tables
-from tests.support import Subscribers, bag, digest
+from tests.support import Subscribers, bag, catalog_row, digest
 
 
 @pytest.fixture
@@ -62,3 +69,32 @@ def test_the_fallback_stands_in_for_an_empty_result(spark, tmp_path):
             ("", "", digest(""), token),
         ]
     )
+
+
+def test_every_catalog_job_takes_in_a_segment_that_a_file_defines(spark, tmp_path, caplog):
+    subscribers = Subscribers().add(1)
+    for age in (7, 8):
+        subscribers.add(age, age=age, order_type="RENOVACION", email=f" U{age}@x")
+    data_dir = subscribers.write(
+        tmp_path,
+        segment_catalog=[catalog_row("rule", age_days=3), catalog_row("file", age_days=3)],
+        run_registry=[{"job": LOAD_JOB, "last_run_at": AS_OF.now}],
+        run_attempts=[{"job": AUDIENCE_JOB, "started_at": AS_OF.now - timedelta(1)}],
+    )
+    catalog = f"{data_dir}/segment_catalog.parquet"
+    files = [[None, str(queries.RENEWALS_SQL)]]
+    pq.write_table(pq.read_table(catalog).append_column("sql_file", files), catalog)
+
+    today = [(TODAY, "rule", "u1@example.com", "Ana; "), (TODAY, "file", " U7@x", "ana")]
+    missed = (YESTERDAY, "file", " U8@x", "ana")
+    assert bag(all_segments(spark, data_dir)) == bag(today)
+    assert bag(queries.missed_day_catch_up(spark, data_dir)) == bag([(*missed, 1)])
+    backfilled = queries.audience_backfill(spark, data_dir, Days(YESTERDAY, TODAY))
+    assert bag(backfilled) == bag([*today, missed])
+    for job in (queries.campaign_plan, queries.daily_run):
+        sizes = job(spark, data_dir).select("segment", "n_recipients")
+        assert bag(sizes) == bag([("rule", 1), ("file", 1)])
+    assert "left out" not in caplog.text
+
+    segment_overlap(spark, data_dir)
+    assert "left out, as SQL files define them: file" in caplog.text
