@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortmail.dates import ZONE, Clock, Days
 from cohortmail.operators.eligibility import BRAND, NULL_BOUNCE_POLICIES, Options
 from cohortmail.operators.registry import AUDIENCE_JOB, LOAD_JOB, UPSTREAM_STALE
-from cohortmail.plans.daily import FAILED, DailyJob
+from cohortmail.plans.daily import FAILED, NOT_RUN_YET, DailyJob
 from cohortmail.plans.delivery import record_run
 from cohortmail.plans.loading import extract_once_loaded
 from cohortmail.plans.workspace import Workspace
@@ -45,8 +45,16 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _warehouse(args: argparse.Namespace) -> Warehouse:
+    return Warehouse(**json.loads(args.connection.read_text(encoding="utf-8")))
+
+
 def _workspace(spark: SparkSession, args: argparse.Namespace) -> Workspace:
-    return Workspace(Tables(spark, args.data), args.out)
+    def warehouse_registry() -> DataFrame:
+        return _warehouse(args).read(spark, "run_registry")[0]
+
+    outside = warehouse_registry if getattr(args, "connection", None) else None
+    return Workspace(Tables(spark, args.data), args.out, outside)
 
 
 def _clock(args: argparse.Namespace) -> Clock:
@@ -81,17 +89,16 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> int:
         job=args.job,
         upstream_job=args.upstream_job,
     )
-    report = job.start(clock, args.test_mode)
+    report = job.retry(clock) if args.retry else job.start(clock, args.test_mode)
     _put_out(report.to_frame().orderBy("segment"), args)
-    if report.verdict == UPSTREAM_STALE:
+    if report.verdict in (UPSTREAM_STALE, NOT_RUN_YET):
         return EXIT_TRY_LATER
     return EXIT_SEGMENT_FAILED if any(o.status == FAILED for o in report.outcomes) else 0
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> int:
     """Store the warehouse's tables as today's snapshot, once its own load has run today."""
-    workspace = _workspace(spark, args)
-    warehouse = Warehouse(**json.loads(args.connection.read_text(encoding="utf-8")))
+    workspace, warehouse = _workspace(spark, args), _warehouse(args)
     is_stored = extract_once_loaded(workspace, warehouse, _clock(args), args.job)
     return 0 if is_stored else EXIT_TRY_LATER
 
@@ -165,7 +172,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     daily = command(_daily, selecting, showing)
-    daily.add_argument("--test-mode", action="store_true", help="run again today, unrecorded")
+    mode = daily.add_mutually_exclusive_group()
+    mode.add_argument("--test-mode", action="store_true", help="run again today, unrecorded")
+    mode.add_argument("--retry", action="store_true", help="deliver only today's failed segments")
+    daily.add_argument("--connection", type=Path, help="also obey this warehouse's run registry")
     daily.add_argument("--catalog", help="JSON file of segments, instead of the catalog table")
     daily.add_argument("--from-snapshot", action="store_true", help="read today's snapshot")
     daily.add_argument("--job", default=AUDIENCE_JOB)

@@ -13,6 +13,8 @@ from cohortmail.sources.folders import Folder
 from cohortmail.streaming.job import StreamJob
 
 BOUNCE_HOURS = 72
+SALTS = 8
+JOIN_KEY = ["address", "period", "salt"]
 
 
 def import_job(staged_records: DataFrame, workspace: Workspace) -> StreamJob:
@@ -25,26 +27,42 @@ def import_job(staged_records: DataFrame, workspace: Workspace) -> StreamJob:
     return StreamJob(writer, workspace.root / "import_checkpoint", workspace.endpoints.read_merged)
 
 
-def bounce_match_job(
-    endpoints: DataFrame, hard_bounces: DataFrame, home: Folder, hours: int = BOUNCE_HOURS
-) -> StreamJob:
-    """Join two streams: each import with the bounces of its address in the following hours.
+def join_sides(
+    endpoints: DataFrame, hard_bounces: DataFrame, span: int, n_salts: int
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct imports and bounces, with a JOIN_KEY on which each match meets exactly once.
 
-    The join key includes the period of that many hours. A placeholder address is then spread over
-    many keys, and an import is compared with the bounces of two periods instead of all time.
+    The key includes the period of `span` microseconds, so an import is compared with the bounces
+    of two periods instead of all time. Within a period, a placeholder address is spread by a salt:
+    an import has one, and a bounce is repeated under all.
     """
-    span = hours * MICROS_PER_HOUR
     imported_in = period_start(F.col("imported_at"), span)
     imports = distinct_stream(endpoints.select(*ENDPOINT_KEY, "imported_at"))
+    imports = imports.withColumn("salt", F.pmod(F.hash(*imports.columns), F.lit(n_salts)))
     imports = imports.withColumn("period", F.explode(F.array(imported_in, imported_in + span)))
 
     address = normalize_email(F.col("destination")).alias("address")
     bounces = distinct_stream(hard_bounces.dropna().select(address, "bounced_at"))
-    bounces = bounces.withColumn("period", period_start(F.col("bounced_at"), span))
+    bounces = bounces.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    return imports, bounces.withColumn("period", period_start(F.col("bounced_at"), span))
+
 
+def bounce_match_job(
+    endpoints: DataFrame,
+    hard_bounces: DataFrame,
+    home: Folder,
+    hours: int = BOUNCE_HOURS,
+    n_salts: int = SALTS,
+) -> StreamJob:
+    """Join two streams: each import with the bounces of its address in the following hours.
+
+    `hours` and `n_salts` shape the stored state, so they must stay the same under one `home`.
+    """
+    span = hours * MICROS_PER_HOUR
+    imports, bounces = join_sides(endpoints, hard_bounces, span, n_salts)
     delay = F.unix_micros("bounced_at") - F.unix_micros("imported_at")
     matches = (
-        imports.join(bounces, ["address", "period"])
+        imports.join(bounces, JOIN_KEY)
         .where(delay.between(0, span))
         .select(*ENDPOINT_KEY, "imported_at", "bounced_at")
     )

@@ -4,16 +4,37 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from cohortmail.sources.folders import Folder, OwnFolder
+from cohortmail.sources.folders import Folder
 from cohortmail.sources.schemas import ddl
 
 FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
 
+def file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of the files that appear anywhere under a folder, however old they are stamped."""
+    # By default Spark skips a file that is stamped a week older than the newest one.
+    options = {"maxFileAge": "36500d", "recursiveFileLookup": True}
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, **options)
+
+
+@contextmanager
+def clearing(folder: Folder) -> Iterator[None]:
+    """If the block succeeds, remove the deliveries that this run had completed before it.
+
+    They are found in the folder itself, so a job that is stopped and made anew still removes them.
+    Files from any other process stay; a job's checkpoint keeps them from being read twice.
+    """
+    waiting = [delivery for delivery in folder.own_children() if (delivery / "_SUCCESS").exists()]
+    yield
+    for delivery in waiting:
+        delivery.remove()
+
+
 class Inbox:
     """The folder of one table's stream. Anyone may add complete files to it, in any subfolder."""
 
@@ -21,38 +42,19 @@ class Inbox:
         self.folder = folder
         self._schema = ddl(table)
         self._files_per_batch = files_per_batch
-        self._deliveries: list[OwnFolder] = []
         folder.create()
 
     def deliver(self, rows: DataFrame) -> None:
-        delivery = self.folder.new_child("delivery")
-        rows.write.parquet(delivery.path)
-        self._deliveries.append(delivery)
+        rows.write.parquet(self.folder.new_child("delivery").path)
 
     def replay(self, history: DataFrame, n_batches: int = REPLAY_BATCHES) -> None:
         """Deliver a whole table, so that a new job works through it in about that many batches."""
         delivery = self.folder.new_child("delivery")
         part = F.pmod(F.xxhash64(*history.columns), F.lit(n_batches))
         history.withColumn("part", part).write.partitionBy("part").parquet(delivery.path)
-        self._deliveries.append(delivery)
         files = self.folder.spark.read.schema(self._schema).parquet(delivery.path).inputFiles()
         self._files_per_batch = max(1, ceil(len(files) / n_batches))
 
     def stream(self) -> DataFrame:
-        reader = self.folder.spark.readStream.schema(self._schema)
-        reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
-        # By default Spark skips a file that is stamped a week older than the newest one.
-        reader = reader.option("maxFileAge", "36500d")
-        return reader.parquet(self.folder.path, recursiveFileLookup=True)
-
-    @contextmanager
-    def clearing(self) -> Iterator[None]:
-        """If the block succeeds, remove the files that this object had delivered before it.
-
-        Files from anyone else stay; a job's checkpoint keeps them from being read twice.
-        """
-        waiting = list(self._deliveries)
-        yield
-        for delivery in waiting:
-            delivery.remove()
-            self._deliveries.remove(delivery)
+        reader = file_reader(self.folder.spark, self._files_per_batch)
+        return reader.schema(self._schema).parquet(self.folder.path)

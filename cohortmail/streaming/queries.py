@@ -3,10 +3,15 @@
 This is also how a job is given its history: it can then go on from its checkpoint under `out_dir`.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortmail.dates import AS_OF, Clock
 from cohortmail.operators.endpoints import ENDPOINT_SUMMARY
+from cohortmail.plans.delivery import selected_days
 from cohortmail.plans.workspace import Workspace
 from cohortmail.sources.tables import Tables
 from cohortmail.streaming.streams import Streams
@@ -21,7 +26,25 @@ def stream_endpoint_import(
 ) -> DataFrame:
     """Import staged files batch by batch, remove them afterwards, and return the whole store."""
     streams = _streams(spark, data_dir, out_dir, AS_OF).replay("staged_records")
-    return streams.import_and_clear().select(ENDPOINT_SUMMARY)
+    return streams.endpoint_import().catch_up().select(ENDPOINT_SUMMARY)
+
+
+def stream_staged_exports(
+    spark: SparkSession,
+    data_dir: str,
+    clock: Clock = AS_OF,
+    days_back: Sequence[int] = (2, 1, 0),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Export the last days as CSV, import each as it appears, and return the whole store."""
+    workspace = Workspace(Tables(spark, data_dir), out_dir)
+    starts = [replace(clock, now=clock.now - timedelta(back)) for back in days_back]
+    with selected_days(workspace, [start.today for start in starts]) as days:
+        for start, day in zip(starts, days, strict=True):
+            streams = Streams(workspace, start)
+            streams.exports.stage(day.records(), start.now)
+            streams.export_import().catch_up()
+    return workspace.endpoints.read_merged().select(ENDPOINT_SUMMARY)
 
 
 def stream_send_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """The streaming jobs of a workspace, wired to its inboxes and input tables."""
 
 from dataclasses import replace
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -8,12 +9,14 @@ from cohortmail.dates import Clock
 from cohortmail.plans.workspace import Workspace
 from cohortmail.streaming.cohorts import cohort_count_job
 from cohortmail.streaming.endpoints import bounce_match_job, import_job
-from cohortmail.streaming.inbox import Inbox
+from cohortmail.streaming.exports import ExportQueue, export_import_job
+from cohortmail.streaming.inbox import Inbox, clearing
 from cohortmail.streaming.job import StreamJob
 from cohortmail.streaming.sends import cancellation_job, send_queue_job
 
 JOB_NAMES = (
     "endpoint_import",
+    "export_import",
     "send_queue",
     "bounce_cancellations",
     "cohort_counts",
@@ -44,13 +47,17 @@ class Streams:
     def _stream(self, table: str) -> DataFrame:
         return self.inbox(table).stream()
 
+    @cached_property
+    def exports(self) -> ExportQueue:
+        return ExportQueue(self._workspace.root / "export_queue")
+
     def endpoint_import(self) -> StreamJob:
-        return import_job(self._stream("staged_records"), self._workspace)
+        inbox = self.inbox("staged_records")
+        job = import_job(inbox.stream(), self._workspace)
+        return replace(job, scope=partial(clearing, inbox.folder))
 
-    def import_and_clear(self) -> DataFrame:
-        """Import what is waiting, then remove the files delivered from here. Returns the store."""
-        with self.inbox("staged_records").clearing():
-            return self.endpoint_import().catch_up()
+    def export_import(self) -> StreamJob:
+        return export_import_job(self.exports, self._workspace)
 
     def send_queue(self) -> StreamJob:
         sources = replace(self._tables.sources, subscriptions=self._stream("subscriptions"))

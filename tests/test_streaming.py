@@ -1,24 +1,37 @@
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cohortmail.cli import main
 from cohortmail.dates import AS_OF, TODAY
+from cohortmail.functions.times import MICROS_PER_DAY
 from cohortmail.operators.endpoints import ENDPOINT_SUMMARY
+from cohortmail.plans.delivery import selected_days
 from cohortmail.plans.workspace import Workspace
 from cohortmail.segments import WELCOME_RULES
-from cohortmail.sources.folders import Folder
+from cohortmail.sources.exports import HEADER_LINE
+from cohortmail.sources.folders import Folder, scratch_folder
 from cohortmail.sources.tables import Tables
 from cohortmail.statements import statement
 from cohortmail.streaming.cohorts import cohort_count_job
-from cohortmail.streaming.endpoints import bounce_match_job, import_job
+from cohortmail.streaming.endpoints import JOIN_KEY, SALTS, bounce_match_job, import_job, join_sides
 from cohortmail.streaming.inbox import Inbox
 from cohortmail.streaming.job import STATE_SETTINGS
 from cohortmail.streaming.sends import cancellation_job, send_queue_job
 from cohortmail.streaming.streams import Streams
-from tests.support import Subscribers, assert_matches_sql, bag, files_under, utc, write_table
+from tests.support import (
+    Subscribers,
+    assert_matches_sql,
+    bag,
+    catalog_row,
+    files_under,
+    utc,
+    write_table,
+)
 from tests.tangled import tangled_tables
 
 
@@ -125,10 +138,66 @@ def test_only_own_files_are_removed_and_only_once_imported(spark, tangled_dir, f
     with monkeypatch.context() as patch:
         patch.setattr(Folder, "mark", fail)
         with pytest.raises(StreamingQueryException, match="storage is unavailable"):
-            streams.import_and_clear()
+            streams.endpoint_import().catch_up()
     assert files_under(inbox.folder.path) == waiting
 
-    store = streams.import_and_clear().select(ENDPOINT_SUMMARY)
+    restarted = Streams(Workspace(Tables(spark, tangled_dir), folder.path), AS_OF)
+    store = restarted.endpoint_import().catch_up().select(ENDPOINT_SUMMARY)
     assert_matches_sql(store, statement("endpoint_import"), tangled_dir)
     assert [file.name for file in files_under(inbox.folder.path)] == ["from-elsewhere.parquet"]
     assert len((folder / "import_checkpoint" / "commits").names()) > 1
+
+
+def test_the_command_line_clears_what_it_imported_and_nothing_else(spark, tangled_dir, folder):
+    streams = Streams(Workspace(Tables(spark, tangled_dir), folder.path), AS_OF)
+    streams.replay("staged_records", "hard_bounces")
+    assert main(["stream", "endpoint_import", "--data", tangled_dir, "--out", folder.path]) == 0
+    assert not files_under(streams.inbox("staged_records").folder.path)
+    assert files_under(streams.inbox("hard_bounces").folder.path)
+
+
+def test_queued_exports_are_imported_once_whole_and_then_removed(spark, tmp_path, folder):
+    catalog = [catalog_row(key, age_days=3, project_id=f"in {key}") for key in ("a/b=c %41+", "")]
+    data_dir = Subscribers().add(1, name='a"b,\\\r\nc').write(tmp_path, segment_catalog=catalog)
+    workspace = Workspace(Tables(spark, data_dir), folder.path)
+    queue, later = Streams(workspace, AS_OF).exports, AS_OF.now + timedelta(microseconds=1)
+    with selected_days(workspace, [TODAY]) as [day]:
+        for staged_at in (later, AS_OF.now):
+            queue.stage(day.records(), staged_at)
+    # A deliberately damaged file, and one that is still being written, both made up for the test.
+    (files_under(queue.ready.path)[0].parent / "cut.csv").write_text(HEADER_LINE + '"EMAIL","cut')
+    unfinished = Path(folder.path, "export_queue/writing/part.csv")
+    unfinished.write_text(HEADER_LINE + '"EMAIL","half')
+
+    store = Streams(workspace, AS_OF).export_import().catch_up()
+    assert bag(store.select("project_id", "greeting", "imported_at")) == bag(
+        (row["project_id"], 'A"B,\\\r\nC;', later) for row in catalog
+    )
+    [rejected] = workspace.quarantine.read().collect()
+    assert rejected.reason == "malformed" and "cut" in rejected.csv_text
+    assert files_under(f"{folder.path}/export_queue") == [unfinished]
+
+
+def test_a_placeholders_period_is_spread_over_several_state_keys(spark):
+    rows = spark.range(4000).selectExpr(
+        "'none@x' AS address",
+        "'none@x' AS destination",
+        "'p' AS project_id",
+        "'t' AS send_token",
+        "timestamp_seconds(id) AS imported_at",
+        "timestamp_seconds(0) AS bounced_at",
+    )
+    imports, bounces = join_sides(rows, rows, MICROS_PER_DAY, SALTS)
+    sizes = [
+        row["count"] for row in imports.join(bounces, JOIN_KEY).groupBy(JOIN_KEY).count().collect()
+    ]
+    assert sum(sizes) == 4000
+    assert max(sizes) < 1.2 * 4000 / SALTS
+
+
+def test_a_run_leaves_no_copy_of_its_static_side_behind(spark, tangled_dir, folder):
+    streams = Streams(Workspace(Tables(spark, tangled_dir), folder.path), AS_OF)
+    scratch = Path(urlparse(scratch_folder(spark, "probe").path).path).parent
+    before = set(scratch.iterdir())
+    assert not streams.replay("subscriptions").send_queue().catch_up().isEmpty()
+    assert set(scratch.iterdir()) == before
