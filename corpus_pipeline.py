@@ -41,7 +41,7 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 4,096. A null or empty text is its end mark alone."""
+    """Place every row's tokens in sequences of 4,096. A null or empty text is just its end mark."""
     return packing_plan(docs)
 
 
