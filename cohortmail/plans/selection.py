@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import cached_property
@@ -81,8 +80,10 @@ class DayAudience:
         All go together. Only if that fails is each tried alone, to find the ones to leave out. An
         error that remains without them is not any segment's, and is raised.
         """
-        with suppress(*_SEGMENT_ERRORS):
+        try:
             return self, step(self)
+        except _SEGMENT_ERRORS as error:
+            log.warning("trying each segment alone after: %s", _first_line(error))
         errors = dict(self.errors)
         for key in self.sizes:
             try:

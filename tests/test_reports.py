@@ -136,7 +136,8 @@ def test_a_user_is_mailable_at_the_least_address_that_has_not_bounced(report):
 def test_a_suppression_is_effective_only_in_its_cleaned_spelling(report):
     first, last = "2024-01-01 10:00", "2024-01-09 10:00"
     bounces = [bounce("a@x", last), bounce("a@x", last), bounce(" A@x", first), bounce("a@x")]
-    assert report("suppression_list", hard_bounces=[*bounces, bounce("B@x"), bounce("b@x\t")]) == bag(
+    bounces += [bounce("B@x"), bounce("b@x\t")]
+    assert report("suppression_list", hard_bounces=bounces) == bag(
         [
             ("a@x", 4, 2, utc(first), utc(last), True),
             ("b@x", 1, 1, None, None, False),
@@ -358,7 +359,8 @@ def test_a_bounce_goes_to_the_last_send_at_or_before_it(report):
         endpoint(U1, token(-21), first), endpoint(U1, "z", first), endpoint(U1, "list", second)
     ]
     bounces = [bounce(U1.upper(), first), bounce(U1, first), bounce(U1, second), bounce(U1, before)]
-    assert report("bounce_attribution", endpoints=stored, hard_bounces=[*bounces, bounce(U1)]) == bag(
+    bounces.append(bounce(U1))
+    assert report("bounce_attribution", endpoints=stored, hard_bounces=bounces) == bag(
         [
             (U1, utc(before), None, None, None, None),
             (U1, utc(first), "project-1", token(-21), "A", day(-21)),
