@@ -1,6 +1,6 @@
 """Running array code over a DataFrame in batches of bounded size, and storing the steps between."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -134,10 +134,15 @@ def with_computed(
     return computed.withColumns({name: F.col(result)[name] for name in struct.names}).drop(result)
 
 
-def store(rows: DataFrame, scratch: Folder | None = None) -> DataFrame:
-    """Compute the rows into shared storage, and free the shuffle files that went into them."""
+def store(
+    rows: DataFrame, scratch: Folder | None = None, settings: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Compute the rows into shared storage, and free the shuffle files that went into them.
+
+    `settings` hold meanwhile, wherever the session has not chosen.
+    """
     spark = rows.sparkSession
-    changed = set_defaults(spark, {_FREE_SHUFFLES_SETTING: "true"})
+    changed = set_defaults(spark, {_FREE_SHUFFLES_SETTING: "true", **(settings or {})})
     try:
         return materialize(rows, scratch)
     finally:

@@ -32,6 +32,15 @@ SHARD_TOKENS = 1 << 17
 _MIN_WEIGHT = 64
 _NODE_BITS = 57
 
+# Spark can keep rows out of a join's shuffle by a Bloom filter, of 8 MB at most, on a filtered
+# other side. Rows as wide as texts repay that at any size, and for as many keys as it can hold.
+_BLOOM_JOIN = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "128m",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(1 << 26),
+}
+
 
 def _digests(sets: Sets) -> np.ndarray:
     """A 128-bit digest of each set, as two longs."""
@@ -73,8 +82,8 @@ def _nodes(profiles: DataFrame) -> DataFrame:
     return nodes.withColumn("node", F.monotonically_increasing_id())
 
 
-def _open_nodes(texts: DataFrame, nodes: DataFrame, width: int, bands: SizeBands) -> DataFrame:
-    """The nodes that have too few signatures of their own to rule out a partner."""
+def _shortfalls(texts: DataFrame, nodes: DataFrame, width: int, bands: SizeBands) -> DataFrame:
+    """Each node's `shortfall`: how many more signatures of its own would rule out a partner."""
 
     def sign(batch: pa.RecordBatch) -> Columns:
         sets = Sets.of_shingles(batch["text"], width)
@@ -91,8 +100,8 @@ def _open_nodes(texts: DataFrame, nodes: DataFrame, width: int, bands: SizeBands
         .agg(F.count("*").alias("n_private"))
     )
     cuttings = nodes.select("node", "first.*", F.inline("cuttings")).join(private, "cutting", "left")
-    unsure = cuttings.where(F.zeroifnull("n_private") < F.col("need"))
-    return unsure.select("node", *IDENTITY).distinct()
+    shortfall = F.max(F.col("need") - F.zeroifnull("n_private"))
+    return cuttings.groupBy("node", *IDENTITY).agg(shortfall.alias("shortfall"))
 
 
 def _sets_of(texts: DataFrame, open_nodes: DataFrame, width: int) -> DataFrame:
@@ -221,8 +230,9 @@ def _classify(docs: DataFrame, threshold: float, width: int, shard_tokens: int)
     with temporary_folder(docs.sparkSession, "jaccard") as scratch:
         profiles = store(_profiles(texts, width, bands), scratch)
         nodes = store(_nodes(profiles), scratch)
-        open_nodes = store(_open_nodes(texts, nodes, width, bands), scratch)
-        sets = store(_sets_of(texts, open_nodes, width), scratch)
+        is_open = F.col("shortfall") > 0
+        open_nodes = store(_shortfalls(texts, nodes, width, bands).where(is_open), scratch)
+        sets = store(_sets_of(texts, open_nodes.where(is_open), width), scratch, _BLOOM_JOIN)
         grouped = nodes.join(_groups(sets, bands, shard_tokens, scratch), "node", "left")
         grouped = grouped.select("digest", "first", F.coalesce("group", "node").alias("group"))
         grouped = store(grouped, scratch)
