@@ -11,7 +11,9 @@ are arranged so that a group of n near copies costs about n comparisons, not n s
    larger components than its own, and is joined with those. That completes the groups.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +21,11 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortmail.functions.logic import union_all
 from cohortmail.llm.arrays import offsets_of, pack_bytes, pack_lists, run_heads
 from cohortmail.llm.documents import IDENTITY, identity, texts_of
 from cohortmail.llm.frames import Columns, map_batches, map_groups, spare_name, store
-from cohortmail.llm.set_segments import Sets, SizeBands, link_labels
+from cohortmail.llm.set_segments import Meeting, Sets, SizeBands
 from cohortmail.operators.graph import connected_components
 from cohortmail.operators.skew import splittable
 from cohortmail.sources.folders import Folder, temporary_folder
@@ -99,7 +102,8 @@ def _shortfalls(texts: DataFrame, nodes: DataFrame, width: int, bands: SizeBands
         .groupBy("cutting")
         .agg(F.count("*").alias("n_private"))
     )
-    cuttings = nodes.select("node", "first.*", F.inline("cuttings")).join(private, "cutting", "left")
+    cuttings = nodes.select("node", "first.*", F.inline("cuttings"))
+    cuttings = cuttings.join(private, "cutting", "left")
     shortfall = F.max(F.col("need") - F.zeroifnull("n_private"))
     return cuttings.groupBy("node", *IDENTITY).agg(shortfall.alias("shortfall"))
 
@@ -141,10 +145,10 @@ def _deal(rows: DataFrame, key: str, name: str, max_weight: int) -> DataFrame:
 
 
 def _homes(sets: DataFrame, bands: SizeBands, shard_tokens: int) -> DataFrame:
-    """Each node's `family`, the node that is most often first at its signatures, and its `shard`."""
+    """Each node's `family`, the node most often first at its signatures, and its `shard`."""
     postings = _postings(sets, bands, "node").where(~F.col("is_empty"))
-    shared = postings.groupBy("signature").agg(F.min("node").alias("first"), F.count("*").alias("n"))
-    votes = postings.join(splittable(shared.where(F.col("n") > 1)), "signature")
+    lists = postings.groupBy("signature").agg(F.min("node").alias("first"), F.count("*").alias("n"))
+    votes = postings.join(splittable(lists.where(F.col("n") > 1)), "signature")
     tally = votes.groupBy("node", "first").agg((-F.count("*")).alias("against"))
     winners = tally.groupBy("node").agg(F.min(F.struct("against", "first"))["first"].alias("first"))
     families = sets.join(winners, "node", "left").select(
@@ -180,65 +184,94 @@ def _remaining_visits(members: DataFrame, bands: SizeBands, scratch: Folder) ->
     return found.select("node", "weight", "shard").distinct()
 
 
+def _parties(
+    members: DataFrame, visits: DataFrame, shard_tokens: int, scratch: Folder
+) -> DataFrame:
+    """For each `party`, the sets of one shard and of a bounded number of its visitors."""
+    parties = store(_deal(visits, "shard", "party", shard_tokens), scratch)
+    visitors = parties.select("party", "node").join(members, "node")
+    residents = parties.select("party", "shard").distinct().join(members, "shard")
+    return union_all(
+        side.select("party", "label", "tokens", F.lit(side is visitors).alias("is_visitor"))
+        for side in (residents, visitors)
+    )
+
+
+def _meetings(batch: pa.RecordBatch, bands: SizeBands) -> Iterator[tuple[Meeting, np.ndarray]]:
+    """Each party of the batch, ready to be joined, and its labels."""
+    bounds = np.append(np.flatnonzero(run_heads(batch["party"].to_numpy())), len(batch))
+    for start, end in pairwise(bounds):
+        rows = batch[start:end].sort_by("is_visitor")
+        n_residents = rows["is_visitor"].false_count
+        sides = map(Sets.of_bytes, (rows["tokens"][:n_residents], rows["tokens"][n_residents:]))
+        yield Meeting(*sides, bands), rows["label"].to_numpy()
+
+
 def _connect(
     members: DataFrame, visits: DataFrame, bands: SizeBands, shard_tokens: int, scratch: Folder
 ) -> DataFrame:
-    """Join each visiting node with a shard; return the `component` and `size` of linked labels.
-
-    A task indexes one shard at a time and probes it with a bounded party of its visitors.
-    """
+    """Join each visiting node with a shard; return the `component` and `size` of linked labels."""
 
     def join(batch: pa.RecordBatch) -> Columns:
-        bounds = np.append(np.flatnonzero(run_heads(batch["party"].to_numpy())), len(batch))
-        links = []
-        for start, end in pairwise(bounds):
-            rows = batch[start:end].sort_by("is_visitor")
-            n_residents = rows["is_visitor"].false_count
-            sides = map(Sets.of_bytes, (rows["tokens"][:n_residents], rows["tokens"][n_residents:]))
-            links.append(link_labels(*sides, rows["label"].to_numpy(), bands))
+        links = [meeting.spanning_links(labels) for meeting, labels in _meetings(batch, bands)]
         return list(np.concatenate(links, axis=1))
 
-    parties = store(_deal(visits, "shard", "party", shard_tokens), scratch)
-    visitors = parties.select("party", "node").join(members, "node")
-    residents = parties.select("party", "shard").distinct().join(members, "shard")
-    meetings = [
-        side.select("party", "label", "tokens", F.lit(side is visitors).alias("is_visitor"))
-        for side in (residents, visitors)
-    ]
-    links = map_groups(meetings[0].union(meetings[1]), "party", join, "a long, b long")
+    parties = _parties(members, visits, shard_tokens, scratch)
+    links = map_groups(parties, "party", join, "a long, b long")
     return connected_components(links, scratch).withColumnRenamed("node", "label")
 
 
-def _groups(sets: DataFrame, bands: SizeBands, shard_tokens: int, scratch: Folder) -> DataFrame:
-    """The `group` of each `node`, which is named after one of its nodes."""
+class _Corpus(NamedTuple):
+    """A profile of each document, the different sets, and those of them that may have a partner.
+
+    `members` are these with their tokens, `shard` and a `label`, which is at first their `node`.
+    """
+
+    profiles: DataFrame
+    nodes: DataFrame
+    homes: DataFrame
+    members: DataFrame
+
+
+def _prepare(
+    docs: DataFrame, bands: SizeBands, width: int, shard_tokens: int, scratch: Folder
+) -> _Corpus:
+    texts, is_open = texts_of(docs, *identity()), F.col("shortfall") > 0
+    profiles = store(_profiles(texts, width, bands), scratch)
+    nodes = store(_nodes(profiles), scratch)
+    open_nodes = store(_shortfalls(texts, nodes, width, bands).where(is_open), scratch)
+    sets = store(_sets_of(texts, open_nodes.where(is_open), width), scratch, _BLOOM_JOIN)
     homes = store(_homes(sets, bands, shard_tokens), scratch)
     members = sets.join(homes.select("node", "shard"), "node").withColumn("label", F.col("node"))
-    near = _connect(members, _family_visits(homes), bands, shard_tokens, scratch)
+    return _Corpus(profiles, nodes, homes, members)
+
+
+def _groups(corpus: _Corpus, bands: SizeBands, shard_tokens: int, scratch: Folder) -> DataFrame:
+    """The `group` of each `node`, which is named after one of its nodes."""
+    members = corpus.members
+    near = _connect(members, _family_visits(corpus.homes), bands, shard_tokens, scratch)
 
     by_size = F.shiftleft(F.floor(F.log2("size")), _NODE_BITS) + F.col("component")
     members = members.join(near, "label", "left").withColumn("label", F.coalesce(by_size, "node"))
     members = store(members.drop("component", "size"), scratch)
-    far = _connect(members, _remaining_visits(members, bands, scratch), bands, shard_tokens, scratch)
+    visits = _remaining_visits(members, bands, scratch)
+    far = _connect(members, visits, bands, shard_tokens, scratch)
 
     group = F.coalesce("component", "label").bitwiseAND((1 << _NODE_BITS) - 1)
     return members.join(splittable(far), "label", "left").select("node", group.alias("group"))
 
 
 def _classify(docs: DataFrame, threshold: float, width: int, shard_tokens: int) -> DataFrame:
-    """Each row's id, IDENTITY and `n_shingles`, and the `first` row of its group unless it is empty."""
-    texts, bands = texts_of(docs, *identity()), SizeBands(threshold)
+    """Each row's id, IDENTITY and `n_shingles`, and the `first` row of its group, if any."""
+    bands = SizeBands(threshold)
     with temporary_folder(docs.sparkSession, "jaccard") as scratch:
-        profiles = store(_profiles(texts, width, bands), scratch)
-        nodes = store(_nodes(profiles), scratch)
-        is_open = F.col("shortfall") > 0
-        open_nodes = store(_shortfalls(texts, nodes, width, bands).where(is_open), scratch)
-        sets = store(_sets_of(texts, open_nodes.where(is_open), width), scratch, _BLOOM_JOIN)
-        grouped = nodes.join(_groups(sets, bands, shard_tokens, scratch), "node", "left")
+        corpus = _prepare(docs, bands, width, shard_tokens, scratch)
+        grouped = corpus.nodes.join(_groups(corpus, bands, shard_tokens, scratch), "node", "left")
         grouped = grouped.select("digest", "first", F.coalesce("group", "node").alias("group"))
         grouped = store(grouped, scratch)
         firsts = grouped.groupBy("group").agg(F.min("first").alias("first"))
         led = grouped.drop("first").join(splittable(firsts), "group")
-        classified = profiles.join(led, "digest", "left")
+        classified = corpus.profiles.join(led, "digest", "left")
         return store(classified.select("doc_id", *IDENTITY, "n_shingles", "first"))
 
 
@@ -260,6 +293,37 @@ def near_duplicate_groups(
     return _classify(docs, threshold, width, shard_tokens).select("doc_id", "n_shingles", component)
 
 
+def similar_pairs(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, shard_tokens: int = SHARD_TOKENS
+) -> tuple[DataFrame, DataFrame]:
+    """Every link behind the `near_duplicate_groups`, and the documents at its ends.
+
+    Documents with equal sets stand under their least id. The first frame has a row of `id_a`,
+    a no smaller `id_b` and their `similarity` for each two such that link. The second gives every
+    row's `doc_id` and its `representative_id`. Links can be quadratic in a group of near copies.
+    """
+    bands = SizeBands(threshold)
+
+    def join(batch: pa.RecordBatch) -> Columns:
+        links = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        for meeting, labels in _meetings(batch, bands):
+            links += meeting.all_links(labels)
+        return [np.concatenate(column) for column in zip(*links, strict=True)]
+
+    with temporary_folder(docs.sparkSession, "jaccard") as scratch:
+        profiles, nodes, _, members = _prepare(docs, bands, width, shard_tokens, scratch)
+        visits = _remaining_visits(members, bands, scratch)
+        parties = _parties(members, visits, shard_tokens, scratch)
+        links = map_groups(parties, "party", join, "a long, b long, similarity double")
+        for end in "ab":
+            links = links.join(nodes.select("node", "first").toDF(end, f"first_{end}"), end)
+        ids = [order("first_a", "first_b")["doc_id"] for order in (F.least, F.greatest)]
+        pairs = links.select(*ids, "similarity").toDF("id_a", "id_b", "similarity")
+        representative = F.coalesce("first.doc_id", "doc_id").alias("representative_id")
+        membership = profiles.join(nodes, "digest", "left").select("doc_id", representative)
+        return store(pairs), store(membership)
+
+
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, width: int = 5, shard_tokens: int = SHARD_TOKENS
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sets of shingles, cut into segments of their universe, and the join of two bounded batches of them.
+"""Sets of shingles, cut into segments of their universe, and the join of bounded batches of them.
 
 Follows Deng, Li, Wen and Feng, "An efficient partition based method for exact set similarity
 joins" (2015). Similar sets differ in at most H tokens, where H follows from their sizes. Looking
@@ -7,9 +7,12 @@ one-deletion neighbourhood too finds those that differ in one token. Spend H + 1
 a set that none of them finds differs in more than H. Which to spend is chosen by their cost.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from functools import reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -28,6 +31,7 @@ from cohortmail.llm.words import Words, window_hashes
 
 _SPARE_SHARE = 0.15
 _SPARE_SEGMENTS = 16
+_FIRST_CANDIDATES = 4
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,8 @@ class Sets:
         hashes = np.zeros(padded_counts.sum(), np.uint64)
         hashes[ranges(firsts, words.counts)] = words.hashes()
         counts = np.maximum(padded_counts - width + 1, 0)
-        tokens, offsets = mix(window_hashes(hashes, width)[ranges(firsts, counts)]), offsets_of(counts)
+        tokens = mix(window_hashes(hashes, width)[ranges(firsts, counts)])
+        offsets = offsets_of(counts)
         for start, end in pairwise(offsets.tolist()):
             tokens[start:end].sort()
         distinct = run_heads(tokens)
@@ -176,44 +181,63 @@ class CandidateSearch:
         return np.flatnonzero(np.bincount(np.concatenate(found)))
 
 
-def link_labels(
-    residents: Sets, visitors: Sets, labels: np.ndarray, bands: SizeBands
-) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect the labels of all visitors and residents that are similar.
-
-    `labels` has one for each resident, then each visitor. A label is linked only to the least that
-    it reaches, and a pair whose labels are connected already is not verified.
-    """
-    names, groups = np.unique(labels, return_inverse=True)
-    leaders = np.arange(len(names))
-    resident_groups, visitor_groups = np.split(groups, [len(residents.sizes)])
-    numbers, universe = pd.factorize(np.append(residents.tokens, visitors.tokens))
-    resident_tokens, visitor_tokens = np.split(numbers, [len(residents.tokens)])
-    in_visitor, resident_sizes = np.zeros(len(universe), np.int32), residents.sizes
-
-    def link_similar(visitor: int, candidates: np.ndarray) -> None:
-        leader = leaders[visitor_groups[visitor]]
-        candidates = candidates[leaders[resident_groups[candidates]] != leader]
-        if not len(candidates):
-            return
-        own = visitor_tokens[visitors.offsets[visitor] : visitors.offsets[visitor + 1]]
-        sizes = resident_sizes[candidates]
-        in_visitor[own] = 1
-        hits = in_visitor[resident_tokens[ranges(residents.offsets[candidates], sizes)]]
-        in_visitor[own] = 0
-        n_shared = np.add.reduceat(hits, offsets_of(sizes)[:-1])
-        similar = candidates[bands.are_similar(n_shared, sizes + len(own) - n_shared)]
-        joined = np.zeros(len(names), bool)
-        joined[leaders[resident_groups[similar]]] = joined[leader] = True
-        leaders[joined[leaders]] = joined.argmax()
-
-    probing = bands.cut(visitors)
-    search = CandidateSearch(bands.cut(residents), probing)
-    for cutting, visitor in enumerate(probing.sets):
-        if (leaders[resident_groups] != leaders[visitor_groups[visitor]]).any():
-            candidates = search.candidates(cutting)
+class Meeting:
+    """The join of a batch of indexed `residents` with a batch of `visitors` that probe them."""
+
+    def __init__(self, residents: Sets, visitors: Sets, bands: SizeBands) -> None:
+        self._bands, self._probing = bands, bands.cut(visitors)
+        self._search = CandidateSearch(bands.cut(residents), self._probing)
+        numbers, universe = pd.factorize(np.append(residents.tokens, visitors.tokens))
+        self._residents = Sets(numbers[: len(residents.tokens)], residents.offsets)
+        self._visitors = np.split(numbers[len(residents.tokens) :], visitors.offsets[1:-1])
+        self._sizes, self._in_visitor = residents.sizes, np.zeros(len(universe), np.int32)
+
+    def _verify(self, visitor: int, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the candidates that are similar to the visitor, and their exact similarity."""
+        own, sizes = self._visitors[visitor], self._sizes[candidates]
+        theirs = self._residents.tokens[ranges(self._residents.offsets[candidates], sizes)]
+        self._in_visitor[own] = 1
+        n_shared = np.add.reduceat(self._in_visitor[theirs], offsets_of(sizes)[:-1])
+        self._in_visitor[own] = 0
+        n_either = sizes + len(own) - n_shared
+        similar = self._bands.are_similar(n_shared, n_either)
+        return candidates[similar], (n_shared / n_either)[similar]
+
+    def all_links(self, labels: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The labels and similarity of each visitor and each similar resident of a greater label.
+
+        `labels` has one for each resident, then each visitor.
+        """
+        resident_labels, visitor_labels = np.split(labels, [len(self._sizes)])
+        for visitor, cuttings in groupby(enumerate(self._probing.sets), itemgetter(1)):
+            found = reduce(np.union1d, (self._search.candidates(n) for n, _ in cuttings))
+            label = visitor_labels[visitor]
+            similar, similarity = self._verify(visitor, found[resident_labels[found] > label])
+            yield np.full(len(similar), label), resident_labels[similar], similarity
+
+    def spanning_links(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Just enough links to connect the labels of all visitors and residents that are similar.
+
+        A label is linked only to the least that it reaches, and a pair whose labels are connected
+        already is not verified.
+        """
+        names, groups = np.unique(labels, return_inverse=True)
+        leaders = np.arange(len(names))
+        resident_groups, visitor_groups = np.split(groups, [len(self._sizes)])
+
+        def is_apart(visitor: int) -> np.ndarray:
+            return leaders[resident_groups] != leaders[visitor_groups[visitor]]
+
+        for cutting, visitor in enumerate(self._probing.sets):
+            if not is_apart(visitor).any():
+                continue
             # In a group of near copies the first few connect the visitor to all the others.
-            link_similar(visitor, candidates[:4])
-            link_similar(visitor, candidates[4:])
-    moved = leaders != np.arange(len(names))
-    return names[leaders[moved]], names[moved]
+            for found in np.split(self._search.candidates(cutting), [_FIRST_CANDIDATES]):
+                if len(found := found[is_apart(visitor)[found]]):
+                    similar, _ = self._verify(visitor, found)
+                    joined = np.zeros(len(names), bool)
+                    joined[leaders[resident_groups[similar]]] = True
+                    joined[leaders[visitor_groups[visitor]]] = True
+                    leaders[joined[leaders]] = joined.argmax()
+        moved = leaders != np.arange(len(names))
+        return names[leaders[moved]], names[moved]
