@@ -37,7 +37,7 @@ def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> Path:
     """A file in the given folder, or else in the one that the variable TOKENIZER_DIR names."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ValueError(f"pass tokenizer_dir, or set TOKENIZER_DIR to the folder that holds {name}")
+        raise ValueError(f"pass tokenizer_dir, or set TOKENIZER_DIR to the folder of {name}")
     return Path(folder, name)
 
 
@@ -125,14 +125,17 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The packing plan of all documents."""
     return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word passages that an earlier one holds."""
-    single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    text = F.coalesce("text", F.lit(""))
+    single_spaced = F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", _sha256(single_spaced).alias("kept_sha256")
     )
