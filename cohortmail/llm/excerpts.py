@@ -186,7 +186,7 @@ def _cut_excerpts(texts: DataFrame, lone: DataFrame, matcher: Matcher) -> DataFr
 
 
 def _divide(excerpts: DataFrame, matcher: Matcher, stride: int) -> DataFrame:
-    """Cut excerpts at every `stride` slots, and add to each part's key all that its windows share."""
+    """Cut excerpts at every `stride` slots, adding to a part's key all that its windows share."""
 
     def tokens(slot, length):
         size = matcher.dtype.itemsize

@@ -86,7 +86,7 @@ class Graph:
     def _walk(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, breadth: int
     ) -> np.ndarray:
-        """Expand each query's best node not yet expanded, until its best `breadth` all have been."""
+        """Expand each query's best unexpanded node, until its best `breadth` are expanded."""
         seen = np.zeros((len(queries), len(layer) + 1), bool)
         beams = np.full((len(queries), breadth), _EMPTY)
         active, reached = np.arange(len(queries)), entries

@@ -65,7 +65,7 @@ class _Extensions:
 
 @dataclass(frozen=True)
 class DifferenceCover:
-    """The Matcher for windows of words. An excerpt leaves out its anchor, for which its key stands."""
+    """The Matcher for windows of words. In an excerpt, the key stands in for the anchor."""
 
     window: int
     dtype = np.dtype(np.uint64)
