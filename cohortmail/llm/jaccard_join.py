@@ -35,14 +35,9 @@ SHARD_TOKENS = 1 << 17
 _MIN_WEIGHT = 64
 _NODE_BITS = 57
 
-# Spark can keep rows out of a join's shuffle by a Bloom filter, of 8 MB at most, on a filtered
-# other side. Rows as wide as texts repay that at any size, and for as many keys as it can hold.
-_BLOOM_JOIN = {
-    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
-    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "128m",
-    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
-    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(1 << 26),
-}
+# Spark can keep rows out of a join's shuffle by a Bloom filter of a filtered other side, if that is
+# small enough. Rows as wide as texts repay it however few they are.
+_BLOOM_JOIN = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
 
 
 def _digests(sets: Sets) -> np.ndarray:
