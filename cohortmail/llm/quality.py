@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortmail.llm.arrays import combine, count_between, run_heads
+from cohortmail.llm.arrays import combine, count_between
 from cohortmail.llm.documents import identity, keeping_columns, text_bytes, texts_of
-from cohortmail.llm.frames import Columns, map_groups, spare_name, store, with_computed
+from cohortmail.llm.frames import Columns, map_batches, spare_name, store, with_computed
 from cohortmail.llm.words import Words, is_blank, is_capital, window_hashes
 from cohortmail.operators.skew import splittable
 from cohortmail.sources.folders import temporary_folder
@@ -144,7 +144,7 @@ def choose_cutoff(good: np.ndarray, bad: np.ndarray, allowance: int) -> int:
 
 
 def _labelled_levels(docs: DataFrame, labels: DataFrame, stratum: str) -> DataFrame:
-    """The numbers of `good` and `bad` labelled documents per `stratum`, `rule` and `level`."""
+    """Each `stratum`'s `cells`: its `good` and `bad` labelled documents by `rule` and `level`."""
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("quality").cast("int") > 0).alias("good"))
     measured = measure(texts_of(docs, F.col(stratum).cast("string").alias("stratum"), *identity()))
     holdout = (
@@ -157,9 +157,22 @@ def _labelled_levels(docs: DataFrame, labels: DataFrame, stratum: str) -> DataFr
         holdout.select("stratum", "good", F.posexplode("levels").alias("rule", "level"))
         .groupBy("stratum", "rule", "level")
         .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+        .groupBy("stratum")
+        .agg(F.collect_list(F.struct("rule", "level", "good", "bad")).alias("cells"))
     )
 
 
+def _calibration(cells: pa.StructArray, guarantee: Guarantee, n_strata: int) -> tuple:
+    """One stratum's number of good documents, its allowance, and each rule with its cutoff."""
+    rule, level, *counts = (column.to_numpy() for column in cells.flatten())
+    good, bad = histograms = np.zeros((2, len(RULES), STEPS + 1), np.int64)
+    histograms[:, rule, level] = counts
+    n_good = int(good[0].sum())
+    allowance = guarantee.allowance(n_good, n_strata)
+    cutoffs = [(name, choose_cutoff(good[n], bad[n], allowance)) for n, name in enumerate(RULES)]
+    return n_good, allowance, cutoffs
+
+
 def calibrate(
     docs: DataFrame, labels: DataFrame, stratum: str = "lang", guarantee: Guarantee = Guarantee()
 ) -> DataFrame:
@@ -171,29 +184,18 @@ def calibrate(
     """
     with temporary_folder(docs.sparkSession, "quality") as scratch:
         levels = store(_labelled_levels(docs, labels, stratum), scratch)
-        n_strata = levels.select("stratum").distinct().count()
+        n_strata = levels.count()
 
         def choose(batch: pa.RecordBatch) -> Columns:
-            firsts = np.flatnonzero(run_heads(batch["key"].to_numpy()))
-            chosen = []
-            for first, end in zip(firsts, [*firsts[1:], len(batch)], strict=True):
-                rows = batch[first:end]
-                good, bad = np.zeros((2, len(RULES), STEPS + 1), np.int64)
-                cells = rows["rule"].to_numpy(), rows["level"].to_numpy()
-                good[cells], bad[cells] = rows["good"].to_numpy(), rows["bad"].to_numpy()
-                n_good = int(good[0].sum())
-                allowance = guarantee.allowance(n_good, n_strata)
-                cutoffs = [choose_cutoff(*rule, allowance) for rule in zip(good, bad, strict=True)]
-                chosen.append((n_good, allowance, list(zip(RULES, cutoffs, strict=True))))
-            return batch["stratum"].take(firsts), *map(list, zip(*chosen, strict=True))
+            chosen = [_calibration(cells.values, guarantee, n_strata) for cells in batch["cells"]]
+            return batch["stratum"], *zip(*chosen, strict=True)
 
         schema = "stratum string, n_good long, allowance long, cutoffs map<string, int>"
-        keyed = levels.withColumn("key", F.xxhash64("stratum"))
-        return store(map_groups(keyed, "key", choose, schema))
+        return store(map_batches(levels, choose, schema))
 
 
 def judge(docs: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
-    """The documents with the columns of `measure`, their `broken_rules`, and whether they are `kept`.
+    """The documents with the columns of `measure`, their `broken_rules`, and `kept`.
 
     `cutoffs` comes from `calibrate`. A share equal to its cutoff passes. Where a stratum has too
     few labels for the guarantee, only the fixed rules apply; null is a stratum like any other.
