@@ -69,7 +69,8 @@ class Noise:
     def draw(self, classes: np.ndarray, n: int, random: np.random.Generator) -> np.ndarray:
         """For each of the classes, the output rows of `n` of its tokens and of `n` classes."""
         choices = np.column_stack([classes, np.full(len(classes), self._n_classes)]).repeat(n, 1)
-        return self._outputs[np.searchsorted(self._cumulative, choices + random.random(choices.shape))]
+        points = choices + random.random(choices.shape)
+        return self._outputs[np.searchsorted(self._cumulative, points)]
 
 
 def _log_softmax_at(vectors: np.ndarray, predicted: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -90,7 +91,9 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     cells = rows.reshape(-1, 1) * table.shape[1] + np.arange(table.shape[1])
-    np.add.at(table.reshape(-1), cells.ravel(), values.ravel())
+    # `at` is thirty times slower on a type that was unpickled than on NumPy's own instance of it.
+    own_type = table.dtype.type
+    np.add.at(table.reshape(-1).view(own_type), cells.ravel(), values.ravel().view(own_type))
 
 
 class Model:
