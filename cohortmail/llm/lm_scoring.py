@@ -33,7 +33,9 @@ CATCH_ALL = 0
 SMOOTHING = 0.5
 
 _COUNTING_BYTES = 4 << 20
-_MODEL_PARTS = 32
+_MODEL_PARTS = 16
+_COPIES_PER_TEAM = 1024
+_PART_SCHEMA = "part int, weight long, values binary"
 
 
 @dataclass(frozen=True)
@@ -133,13 +135,13 @@ def _weighted_means(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         sums[row["part"]] += np.frombuffer(row["values"], np.float32) * np.float64(row["weight"])
         weights[row["part"]] += row["weight"]
     for part, total in sums.items():
-        yield [part], [(total / weights[part]).astype(np.float32).tobytes()]
+        yield [part], [weights[part]], [(total / weights[part]).astype(np.float32).tobytes()]
 
 
 def _train_round(
     texts: DataFrame, start: Model, lexicon: Lexicon, noise: Noise, training: Training, number: int
 ) -> Model:
-    """Train a copy of the network on each partition, and average them on the executors."""
+    """Train a copy of the network on each partition, and average them, first by teams."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         random = np.random.default_rng([number, TaskContext.get().partitionId()])
@@ -158,8 +160,10 @@ def _train_round(
             parts = [part.tobytes() for part in np.array_split(network.values, _MODEL_PARTS)]
             yield range(_MODEL_PARTS), [n_seen] * _MODEL_PARTS, parts
 
-    copies = map_partitions(texts, train, "part int, weight long, values binary")
-    means = map_partitions(copies.repartition("part"), _weighted_means, "part int, values binary")
+    copies = map_partitions(texts, train, _PART_SCHEMA)
+    teams = copies.withColumn("team", F.floor(F.spark_partition_id() / _COPIES_PER_TEAM))
+    means = map_partitions(teams.repartition("part", "team"), _weighted_means, _PART_SCHEMA)
+    means = map_partitions(means.repartition("part"), _weighted_means, _PART_SCHEMA)
     values, _ = unpack_bytes(means.toArrow().sort_by("part")["values"].combine_chunks())
     return Model(start.shape, values.view(np.float32)) if len(values) else start
 
