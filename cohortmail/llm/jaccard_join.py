@@ -35,6 +35,10 @@ SHARD_TOKENS = 1 << 17
 _MIN_WEIGHT = 64
 _NODE_BITS = 57
 
+# Counting all signatures is the largest shuffle. Bands share none, so they can be counted in waves
+# that each need only their part of the disk.
+_WAVES = 2
+
 # Spark can keep rows out of a join's shuffle by a Bloom filter of a filtered other side, if that is
 # small enough. Rows as wide as texts repay it however few they are.
 _BLOOM_JOIN = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}
@@ -80,23 +84,28 @@ def _nodes(profiles: DataFrame) -> DataFrame:
     return nodes.withColumn("node", F.monotonically_increasing_id())
 
 
-def _shortfalls(texts: DataFrame, nodes: DataFrame, width: int, bands: SizeBands) -> DataFrame:
-    """Each node's `shortfall`: how many more signatures of its own would rule out a partner."""
+def _private_signatures(texts: DataFrame, width: int, bands: SizeBands, wave: int) -> DataFrame:
+    """For each `cutting` in the bands of that wave, how many of its signatures no other has."""
 
     def sign(batch: pa.RecordBatch) -> Columns:
         sets = Sets.of_shingles(batch["text"], width)
         segments = bands.cut(sets)
-        cuttings, filled = _digests(sets)[segments.sets, 0] + segments.bands, segments.sizes > 0
-        return segments.signatures[filled].view(np.int64), cuttings[segments.cuttings[filled]]
+        names, cuttings = _digests(sets)[segments.sets, 0] + segments.bands, segments.cuttings
+        counted = (segments.sizes > 0) & (segments.bands % _WAVES == wave)[cuttings]
+        return segments.signatures[counted].view(np.int64), names[cuttings[counted]]
 
-    holders = map_batches(texts.select("text"), sign, "signature long, cutting long")
-    private = (
-        holders.groupBy("signature")
+    return (
+        map_batches(texts.select("text"), sign, "signature long, cutting long")
+        .groupBy("signature")
         .agg(F.min("cutting").alias("cutting"), F.max("cutting").alias("last"))
         .where(F.col("cutting") == F.col("last"))
         .groupBy("cutting")
         .agg(F.count("*").alias("n_private"))
     )
+
+
+def _shortfalls(nodes: DataFrame, private: DataFrame) -> DataFrame:
+    """Each node's `shortfall`: how many more signatures of its own would rule out a partner."""
     cuttings = nodes.select("node", "first.*", F.inline("cuttings"))
     cuttings = cuttings.join(private, "cutting", "left")
     shortfall = F.max(F.col("need") - F.zeroifnull("n_private"))
@@ -234,7 +243,8 @@ def _prepare(
     texts, is_open = texts_of(docs, *identity()), F.col("shortfall") > 0
     profiles = store(_profiles(texts, width, bands), scratch)
     nodes = store(_nodes(profiles), scratch)
-    open_nodes = store(_shortfalls(texts, nodes, width, bands).where(is_open), scratch)
+    waves = [store(_private_signatures(texts, width, bands, n), scratch) for n in range(_WAVES)]
+    open_nodes = store(_shortfalls(nodes, union_all(waves)).where(is_open), scratch)
     sets = store(_sets_of(texts, open_nodes.where(is_open), width), scratch, _BLOOM_JOIN)
     homes = store(_homes(sets, bands, shard_tokens), scratch)
     members = sets.join(homes.select("node", "shard"), "node").withColumn("label", F.col("node"))
