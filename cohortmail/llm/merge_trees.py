@@ -11,10 +11,11 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 
-from cohortmail.llm.arrays import count_between, offsets_of, ranges
+from cohortmail.llm.arrays import chunks, count_between, offsets_of, ranges
 
 NO_TOKEN = (1 << 31) - 1
 
+_FOREST_BYTES = 1 << 16
 _MIN_LOCKSTEP_TREES = 24
 
 
@@ -140,8 +141,9 @@ def merge_pieces(
     tokens[starts] = whole
     heights = np.where(whole == NO_TOKEN, np.frexp(lengths)[1], 0)
     for height in np.unique(heights[heights > 0]).tolist():
-        pieces = np.flatnonzero(heights == height)
-        at = ranges(starts[pieces], lengths[pieces])
-        tokens[at] = _Forest(table, data[at], lengths[pieces], height).merge()
+        alike = np.flatnonzero(heights == height)
+        for pieces in (alike[chunk] for chunk in chunks(lengths[alike], _FOREST_BYTES)):
+            at = ranges(starts[pieces], lengths[pieces])
+            tokens[at] = _Forest(table, data[at], lengths[pieces], height).merge()
     live = tokens != NO_TOKEN
     return tokens[live], offsets_of(count_between(live, offsets))
