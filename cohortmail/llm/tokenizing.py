@@ -1,66 +1,115 @@
 """Token ids from a `tokenizers` JSON file, for the operators that work on tokenised text."""
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 from cohortmail.llm.arrays import chunks, pack_lists, take_spans, unpack_bytes
 from cohortmail.llm.id_cache import IdCache
 from cohortmail.llm.words import Words
 
-_SPACING_PROBE = " It's  one,\ttwo .\r\n3 4\v\fend "
-_CALL_BYTES = 4096
+_MARKS = ".,;:!?#$%&*"
+_PROBE = f" It's  one,\ttwo .\r\n3 4\v\f{ascii_letters} é " + " ".join(f"An{m}d{m}" for m in _MARKS)
+_IS_MARK, _IS_LETTER = (np.isin(range(256), list(own.encode())) for own in (_MARKS, ascii_letters))
+_ID_LISTS = pa.list_(pa.int32())
+_CALL_BYTES = 512
+
+
+def _ids(tokenizer: Tokenizer, text: bytes) -> list[int]:
+    batch = [text.decode(errors="replace")]
+    return tokenizer.encode_batch_fast(batch, add_special_tokens=False)[0].ids
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    return pa.array([_ids(tokenizer, text) for text in texts.to_pylist()], _ID_LISTS)
+
+
+class _WordByWord:
+    """Encodes each different word once, for a tokenizer that gives it the same ids anywhere.
+
+    Such a tokenizer drops white space, parts letters from the marks after them, and hands a word
+    of plain letters to its model as it is or in lower case.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        self._tokenizer, self._word_end = tokenizer, tokenizer.token_to_id("\n")
+        self._lowers = _ids(tokenizer, b"A") == _ids(tokenizer, b"a")
+        self._cache = IdCache()
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        words = Words.of(texts)
+        marks = np.flatnonzero(_IS_MARK[words.data])
+        places = np.searchsorted(words.starts, marks, "right")
+        attached = _IS_LETTER[words.data[marks - 1]] & (words.starts[places - 1] < marks)
+        starts, ends = (
+            np.insert(edges, places[attached] - is_end, marks[attached])
+            for is_end, edges in enumerate((words.starts, words.ends))
+        )
+        offsets = np.searchsorted(starts, words.byte_offsets)
+        return self._cache.encode(take_spans(words.data, starts, ends), offsets, self._encode_new)
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.ascii_is_alpha(words.view(pa.large_string())).to_numpy(zero_copy_only=False)
+        others, plain = words.filter(~is_plain), words.filter(is_plain)
+        both = pa.concat_arrays([self._encode_others(others), self._encode_plain(plain)])
+        return both.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        words, tokenize = words.view(pa.large_string()), self._tokenizer.model.tokenize
+        spelt = (pc.ascii_lower(words) if self._lowers else words).to_numpy(zero_copy_only=False)
+        ids, ends = [], [0]
+        for word in spelt:
+            ids += [token.id for token in tokenize(word)]
+            ends.append(len(ids))
+        return pack_lists(np.array(ids, np.int32), np.array(ends))
+
+    def _encode_others(self, words: pa.Array) -> pa.Array:
+        strings, lengths = words.to_numpy(zero_copy_only=False), np.diff(unpack_bytes(words)[1])
+        lines = (b"\n".join(strings[chunk]) + b"\n" for chunk in chunks(lengths, _CALL_BYTES))
+        id_lists = (_ids(self._tokenizer, line) for line in lines)
+        ids = np.fromiter(chain.from_iterable(id_lists), np.int32)
+        is_end = ids == self._word_end
+        ends = np.flatnonzero(is_end) - np.arange(len(words))
+        return pack_lists(ids[~is_end], np.append(0, ends))
 
 
 class TextTokenizer:
     """Encodes texts without adding special tokens, truncating or padding.
 
-    With `literal_specials`, the name of a special token inside a text is ordinary text. A
-    tokenizer that drops white space gives a word the same ids wherever it stands, so it is asked
-    only once for each word. Executors do not need the file.
+    With `literal_specials`, the name of a special token inside a text is ordinary text. Executors
+    do not need the file.
     """
 
     def __init__(self, path: str | Path, literal_specials: bool = False) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._literal_specials = literal_specials
-        self._cache = IdCache()
 
-    @cached_property
-    def _loaded(self) -> tuple[Tokenizer, int | None]:
-        """The tokenizer and, if it goes word by word, a new id that marks the end of each."""
+    def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = self._literal_specials
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        whole, *words = (
-            tokenizer.encode(text, add_special_tokens=False).ids
-            for text in (_SPACING_PROBE, *_SPACING_PROBE.split())
-        )
-        if whole != list(chain(*words)):
-            return tokenizer, None
-        tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        return tokenizer, tokenizer.token_to_id("\n")
+        return tokenizer
+
+    @cached_property
+    def _encoder(self) -> Callable[[pa.Array], pa.Array]:
+        """Word by word if that gives the same ids on a probe of all that it relies on."""
+        tokenizer = self._load()
+        added = (f"a{token.content}" for token in tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([_PROBE, *added], pa.binary())
+        expected, by_words = _encode_whole(tokenizer, probe), _WordByWord(tokenizer).encode
+        if by_words(probe).equals(expected):
+            return by_words
+        return partial(_encode_whole, self._load())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text of a binary column without nulls."""
-        if self._loaded[1] is None:
-            return pa.array(map(self._ids, texts.to_pylist()), pa.list_(pa.int32()))
-        words = Words.of(texts)
-        parts = take_spans(words.data, words.starts, words.ends)
-        return self._cache.encode(parts, words.offsets, self._encode_words)
-
-    def _ids(self, text: bytes) -> list[int]:
-        batch = [text.decode(errors="replace")]
-        return self._loaded[0].encode_batch_fast(batch, add_special_tokens=False)[0].ids
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        strings, lengths = words.to_numpy(zero_copy_only=False), np.diff(unpack_bytes(words)[1])
-        lines = (b"\n".join(strings[chunk]) + b"\n" for chunk in chunks(lengths, _CALL_BYTES))
-        ids = np.fromiter(chain.from_iterable(map(self._ids, lines)), np.int32)
-        is_mark = ids == self._loaded[1]
-        ends = np.flatnonzero(is_mark) - np.arange(len(words))
-        return pack_lists(ids[~is_mark], np.append(0, ends))
+        return self._encoder(texts)
