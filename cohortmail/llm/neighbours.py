@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by inner product, from one small-world graph per shard.
 
-Rows are dealt to shards by a hash of their id, so shards are even whatever the vectors are like.
+Rows are dealt to shards in turn, so shards are even whatever the ids and vectors are like.
 Queries visit every shard in blocks, and the shards' best results are merged.
 """
 
@@ -61,7 +61,7 @@ def _distinct_nodes(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, .
 
 
 def build_index(
-    embeddings: DataFrame, shard_size: int = 8192, degree: int = 16, breadth: int = 80
+    embeddings: DataFrame, shard_size: int = 16384, degree: int = 16, breadth: int = 80
 ) -> DataFrame:
     """Index every usable row of `vec_id` and `embedding`, as a stored table of INDEX_SCHEMA.
 
@@ -77,13 +77,11 @@ def build_index(
         for ids, vectors in _by_dimension(pa.concat_batches(batches)) if batches else ():
             vectors, ids, id_offsets = _distinct_nodes(ids, vectors)
             graph = Graph.build(_single_precision(vectors), degree, breadth)
-            flat = ([array.tobytes()] for array in (vectors, ids, id_offsets, graph.flat_neighbours()))
-            yield [shard], [vectors.shape[1]], [degree], *flat
+            arrays = vectors, ids, id_offsets, graph.flat_neighbours()
+            yield [shard], [vectors.shape[1]], [degree], *([array.tobytes()] for array in arrays)
 
     n_shards = max(1, math.ceil(embeddings.count() / shard_size))
-    shard = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(n_shards))
-    shards = _usable(embeddings).repartitionById(n_shards, shard.cast("int"))
-    return store(map_partitions(shards, build, INDEX_SCHEMA))
+    return store(map_partitions(_usable(embeddings).repartition(n_shards), build, INDEX_SCHEMA))
 
 
 class _Shard:
