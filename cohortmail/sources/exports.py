@@ -49,7 +49,8 @@ _FIELD_SCHEMA = ", ".join(f"`{header}` string" for header in HEADERS.values())
 _FILE_SCHEMA = f"segment string, {_FIELD_SCHEMA}"
 _SEGMENT = "segment="
 _UNNAMED = "__HIVE_DEFAULT_PARTITION__"
-_WRITER_FILES = ("_SUCCESS", "._SUCCESS.crc", "_temporary")
+_MARKERS = ("_SUCCESS", "._SUCCESS.crc")
+_WRITER_FILES = (*_MARKERS, "_temporary")
 _CLAIM = "_staging_claimed"
 
 
@@ -63,10 +64,10 @@ def _as_records(file_rows: DataFrame) -> DataFrame:
     return records.fillna("", ["segment", *FIELDS])
 
 
-def write_export(records: DataFrame, folder: Folder, mode: str = "error") -> None:
-    """Write `segment` and the six fields as CSV files, in a subfolder for each segment."""
+def write_export(records: DataFrame, folder: Folder) -> None:
+    """Add `segment` and the six fields as CSV files, in a subfolder for each segment."""
     writer = _with_headers(records).write.partitionBy("segment").options(**_CSV_OPTIONS)
-    writer.option("partitionOverwriteMode", "static").csv(folder.path, mode=mode)
+    writer.csv(folder.path, mode="append")
 
 
 def _unquoted(text: Column) -> Column:
@@ -119,6 +120,7 @@ class StagingArea:
     def __init__(self, root: Folder):
         self._root = root
         self.folder = root / "staged"
+        self.superseded = root / "superseded"
 
     def segments(self) -> dict[str, str]:
         """The path of each export that is there."""
@@ -136,14 +138,23 @@ class StagingArea:
         if not is_ours:
             self._root.mark(_CLAIM)
 
+    def _set_aside(self) -> None:
+        if any(name not in _MARKERS for name in self.folder.names()):
+            kept = self.superseded.new_child("export")
+            kept.create()
+            self.folder.move_into(kept)
+
     def stage(self, records: DataFrame) -> StagedExport:
         """Write the records by `segment`, in place of the last export.
 
+        What is left of that one may never have been imported, so it is kept under `superseded`.
+
         Raises:
             FileExistsError: if the folder holds anything that this class did not put there.
         """
         self._claim()
-        write_export(records, self.folder, mode="overwrite")
+        self._set_aside()
+        write_export(records, self.folder)
         written = {key: OwnFolder(self.folder.spark, path) for key, path in self.segments().items()}
         return StagedExport(self.folder, written)
 

@@ -51,6 +51,11 @@ class Folder:
         file_system, path = (self / name)._resolve()
         file_system.create(path, False).close()
 
+    def move_into(self, parent: "Folder") -> None:
+        file_system, path = self._resolve()
+        if not file_system.rename(path, (parent / path.getName())._resolve()[1]):
+            raise OSError(f"could not move {self.path} into {parent.path}")
+
     def new_child(self, prefix: str) -> "OwnFolder":
         """A subfolder under a name that nobody else has used."""
         return OwnFolder(self.spark, (self / f"{prefix}{_RUN_MARK}{uuid4().hex}").path)
@@ -69,11 +74,6 @@ class OwnFolder(Folder):
         if not file_system.delete(path, True) and file_system.exists(path):
             raise OSError(f"could not remove {self.path}")
 
-    def move_into(self, parent: Folder) -> None:
-        file_system, path = self._resolve()
-        if not file_system.rename(path, (parent / path.getName())._resolve()[1]):
-            raise OSError(f"could not move {self.path} into {parent.path}")
-
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -74,6 +74,19 @@ def test_a_segment_that_has_become_empty_keeps_no_file(spark, tmp_path, folder):
     assert "u3@example.com" in file.read_text()
 
 
+def test_an_export_that_still_waits_is_kept_when_the_next_takes_its_place(spark, folder):
+    first, second = (local_frame(spark, [(key, *FIELDS)], RECORD) for key in ("A1", "B1"))
+    [file] = files_under(StagingArea(folder).stage(first).folder.path)
+    content, staging = file.read_bytes(), StagingArea(folder)
+
+    staged = staging.stage(second)
+    assert bag(staged.read()) == bag(second)
+    staged.remove()
+    assert bag(staging.stage(second).read()) == bag(second)
+    assert [kept.read_bytes() for kept in files_under(staging.superseded.path)] == [content]
+    assert len(staging.superseded.names()) == 1
+
+
 @pytest.mark.parametrize(("used_before", "name"), [(True, "_notes.txt"), (False, "segment=theirs")])
 def test_staging_never_replaces_what_it_did_not_write(spark, folder, used_before, name):
     staging, nothing = StagingArea(folder), local_frame(spark, [], RECORD)
