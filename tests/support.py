@@ -126,8 +126,8 @@ def bag(rows) -> Counter:
 
 def run_sql(query: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in COLUMNS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         return pa.table(connection.sql(query))
 
 
