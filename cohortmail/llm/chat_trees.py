@@ -13,7 +13,7 @@ in a role, a line break also becomes backslash and `n`.
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import batched, pairwise
+from itertools import batched, chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortmail.llm.arrays import offsets_of, pack_lists, ranges, unpack_lists
+from cohortmail.llm.arrays import chunks, offsets_of, pack_lists, ranges, unpack_lists
 from cohortmail.llm.byte_bpe import BytePairCodec, join_tokens
-from cohortmail.llm.frames import Columns, map_batches, map_partitions
+from cohortmail.llm.frames import Columns, map_partitions
 
 TURN_START, TURN_END = "<turn>", "</turn>"
 
@@ -35,6 +35,7 @@ TREE_SCHEMA = (
 _TURN = re.compile(f"{TURN_START}([^\n]*)\n(.*?){TURN_END}", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)")
 _TREES_PER_BATCH = 64
+_TOKENS_PER_READ = 1 << 20
 
 
 def escape(text: str) -> str:
@@ -48,6 +49,10 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(lambda match: "\n" if match[1] == "n" else match[1], text)
 
 
+def _parse_turns(formatted: str) -> list[tuple[str, str]]:
+    return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
+
+
 class _Turn(NamedTuple):
     said: tuple[str, str]
     token_ids: np.ndarray
@@ -189,7 +194,8 @@ def read_conversations(trees: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Each `conv_id` as a model sees it: the tokens to which its last token may attend.
 
     Gives them as `formatted` text, parsed into `turns`, and as the `loss_text` under the mask. The
-    last two are unescaped.
+    last two are unescaped. A tree is read once for all its conversations, which are spelt out a
+    bounded number of tokens at a time.
     """
     tokens = pa.concat_arrays([codec.tokens, pa.array([TURN_START, TURN_END], pa.large_binary())])
 
@@ -197,23 +203,29 @@ def read_conversations(trees: DataFrame, codec: BytePairCodec) -> DataFrame:
         lists = pack_lists(np.concatenate(id_lists), offsets_of([len(ids) for ids in id_lists]))
         return join_tokens(tokens, lists).cast(pa.large_string()).to_pylist()
 
-    def read(batch: pa.RecordBatch) -> Columns:
+    def read_trees(batch: pa.RecordBatch) -> Iterator[Columns]:
         ids, offsets = unpack_lists(batch["token_ids"])
         visible_until, _ = unpack_lists(batch["visible_until"])
         loss_mask, _ = unpack_lists(batch["loss_mask"])
-        paths = [
-            first + np.flatnonzero(visible_until[first : first + end] >= end)
-            for first, end in zip(offsets[:-1], batch["conv_end"].to_numpy(), strict=True)
-        ]
-        formatted = decode([ids[path] for path in paths])
-        turns = [[tuple(map(unescape, turn)) for turn in _TURN.findall(text)] for text in formatted]
-        under_loss = decode([ids[path[loss_mask[path]]] for path in paths])
-        return batch["conv_id"], formatted, turns, list(map(unescape, under_loss))
-
-    members = F.inline(F.arrays_zip("conv_ids", "conv_ends")).alias("conv_id", "conv_end")
+        conv_ids, member_offsets = unpack_lists(batch["conv_ids"])
+        ends, _ = unpack_lists(batch["conv_ends"])
+        firsts = np.repeat(offsets[:-1], np.diff(member_offsets))
+        for some in chunks(ends, _TOKENS_PER_READ):
+            paths = [
+                first + np.flatnonzero(visible_until[first : first + end] >= end)
+                for first, end in zip(firsts[some], ends[some], strict=True)
+            ]
+            formatted = decode([ids[path] for path in paths])
+            turns = [_parse_turns(text) for text in formatted]
+            under_loss = decode([ids[path[loss_mask[path]]] for path in paths])
+            yield conv_ids[some], formatted, turns, list(map(unescape, under_loss))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return chain.from_iterable(map(read_trees, batches))
+
     schema = (
         "conv_id long, formatted string, turns array<struct<role string, text string>>, "
         "loss_text string"
     )
-    paths = trees.select(members, "token_ids", "visible_until", "loss_mask")
-    return map_batches(paths, read, schema)
+    needed = trees.select("conv_ids", "conv_ends", "token_ids", "visible_until", "loss_mask")
+    return map_partitions(needed, read, schema)

@@ -80,6 +80,16 @@ def test_a_common_first_turn_is_split_over_bounded_trees_and_tasks(spark, codec)
     assert len({tree.task for tree in trees}) > 4
 
 
+def test_many_copies_share_one_tree_and_are_each_read_back_whole(spark, codec):
+    turns = [("user", "Count."), ("assistant", " one two" * 2500)]
+    rows = conversations_frame(spark, dict.fromkeys(range(250), turns))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        trees = build_prefix_trees(rows, codec, max_tokens=20_000)
+        assert trees.count() == 1
+        found = bag(read_conversations(trees, codec).drop("formatted"))
+    assert found == bag((conv_id, turns, turns[1][1]) for conv_id in range(250))
+
+
 def test_odd_rows_are_read_back(spark, codec):
     long = "long \\ answer " * 100_000
     rows = [(1, n, "assistant", text) for n, text in enumerate([*ODD_TEXTS, *TRICKY])]
