@@ -5,6 +5,10 @@ joins" (2015). Similar sets differ in at most H tokens, where H follows from the
 up a set's subset in one segment finds the sets that do not differ there, and looking up its
 one-deletion neighbourhood too finds those that differ in one token. Spend H + 1 such lookups, and
 a set that none of them finds differs in more than H. Which to spend is chosen by their cost.
+
+A token that a partner lacks lowers the similarity more than one that it adds. Where H still holds
+with each lacking token counted twice, as at low thresholds, the neighbourhood need not include the
+smaller subsets. Those are then mostly empty, and would find sets that share nothing.
 """
 
 from collections.abc import Iterator
@@ -74,12 +78,14 @@ class Segments:
 
     Such a cutting belongs to one of the `sets`, and `needs` H + 1 lookups. Its segments, empty ones
     included, lie at `offsets`, and each holds the next `sizes` of the `tokens`. A signature stands
-    for a band, a segment and the subset in it.
+    for a band, a segment and the subset in it. `needs_smaller` tells whether the cutting's
+    neighbourhoods must include the subsets with one token less.
     """
 
     sets: np.ndarray
     bands: np.ndarray
     needs: np.ndarray
+    needs_smaller: np.ndarray
     offsets: np.ndarray
     signatures: np.ndarray
     sizes: np.ndarray
@@ -127,6 +133,11 @@ class SizeBands:
         made = np.nonzero(most)
         return made[0], np.column_stack([own, lower])[made], most[made] + 1
 
+    def _most_weighted_differences(self, sizes: np.ndarray) -> np.ndarray:
+        """The most tokens in which a partner can differ, if each that it lacks counts twice."""
+        slack = sizes * (self._of - self._shared)
+        return np.maximum(slack // self._shared, 2 * slack // self._of)
+
     def cut(self, sets: Sets) -> Segments:
         owners, bands, needs = self.cuttings(sets.sizes)
         sizes, n_segments = sets.sizes[owners], self._n_segments[bands]
@@ -138,7 +149,8 @@ class SizeBands:
         subset_sizes = np.bincount(segment, minlength=offsets[-1])
         sums = np.diff(np.append(np.uint64(0), np.cumsum(tokens))[offsets_of(subset_sizes)])
         signatures = sums + mix(ranges(bands << 40, n_segments).view(np.uint64))
-        return Segments(owners, bands, needs, offsets, signatures, subset_sizes, tokens)
+        smaller = needs <= self._most_weighted_differences(sizes)
+        return Segments(owners, bands, needs, smaller, offsets, signatures, subset_sizes, tokens)
 
 
 class _Lookups:
@@ -166,6 +178,7 @@ class CandidateSearch:
         token_holders = np.repeat(holders, indexed.sizes)
         self._one_more = _Lookups(indexed.deletions(), token_holders, probing.signatures)
         one_less_costs = np.diff(offsets_of(self._one_less.costs)[self._token_offsets])
+        one_less_costs *= probing.needs_smaller[probing.cuttings]
         # A neighbourhood is of use only after its subset, so it never ranks before it.
         self._wider_costs = np.maximum(self._equal.costs, self._one_more.costs + one_less_costs)
 
@@ -176,7 +189,8 @@ class CandidateSearch:
         chosen = np.argsort(costs, kind="stable")[: self._probing.needs[cutting]]
         is_wider, chosen = np.divmod(chosen, len(costs) // 2)
         exact, wider = (segments.start + chosen[is_wider == kind] for kind in (0, 1))
-        deleted = ranges(self._token_offsets[wider], self._probing.sizes[wider])
+        n_deleted = self._probing.sizes[wider] * self._probing.needs_smaller[cutting]
+        deleted = ranges(self._token_offsets[wider], n_deleted)
         found = self._equal.sets(exact), self._one_more.sets(wider), self._one_less.sets(deleted)
         return np.flatnonzero(np.bincount(np.concatenate(found)))
 

@@ -67,6 +67,21 @@ def test_the_lookups_find_every_similar_set_and_few_others(threshold):
     assert sum(sets[a].isdisjoint(sets[b]) for a, b in found) < 0.02 * len(sets) ** 2
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.55, 0.8])
+@pytest.mark.parametrize("spread_bits", [60, 62, 64])
+def test_no_pair_is_missed_however_the_tokens_crowd_into_segments(threshold, spread_bits):
+    universe = np.sort(np.random.default_rng(2).integers(0, 2**spread_bits, 9, np.uint64))
+    subsets = [own for size in range(1, 10) for own in combinations(universe, size)]
+    flat = Sets(np.concatenate(subsets), offsets_of(list(map(len, subsets))))
+    segments = SizeBands(threshold).cut(flat)
+    search = CandidateSearch(segments, segments)
+    found = {(a, b) for cutting, a in enumerate(segments.sets) for b in search.candidates(cutting)}
+
+    for (a, first), (b, second) in combinations(enumerate(map(set, subsets)), 2):
+        if is_similar(first, second, threshold):
+            assert {(a, b), (b, a)} <= found
+
+
 @pytest.mark.parametrize(
     ("threshold", "width", "shard_tokens"), [(0.8, 5, 1 << 17), (0.8, 5, 200), (0.6, 2, 500)]
 )
