@@ -1,7 +1,6 @@
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +13,7 @@ from cohortmail.plans.delivery import selected_days
 from cohortmail.plans.workspace import Workspace
 from cohortmail.segments import WELCOME_RULES
 from cohortmail.sources.exports import HEADER_LINE
-from cohortmail.sources.folders import Folder, scratch_folder
+from cohortmail.sources.folders import Folder
 from cohortmail.sources.tables import Tables
 from cohortmail.statements import statement
 from cohortmail.streaming.cohorts import cohort_count_job
@@ -195,9 +194,12 @@ def test_a_placeholders_period_is_spread_over_several_state_keys(spark):
     assert max(sizes) < 1.2 * 4000 / SALTS
 
 
-def test_a_run_leaves_no_copy_of_its_static_side_behind(spark, tangled_dir, folder):
+def test_a_run_leaves_no_copy_of_its_static_side_behind(
+    spark, tangled_dir, folder, tmp_path, monkeypatch
+):
+    # The session's checkpoint folder may be in use by other processes too.
+    scratch = tmp_path / "scratch"
+    monkeypatch.setattr("cohortmail.sources.folders._shared_root", lambda _: str(scratch))
     streams = Streams(Workspace(Tables(spark, tangled_dir), folder.path), AS_OF)
-    scratch = Path(urlparse(scratch_folder(spark, "probe").path).path).parent
-    before = set(scratch.iterdir())
     assert not streams.replay("subscriptions").send_queue().catch_up().isEmpty()
-    assert set(scratch.iterdir()) == before
+    assert list(scratch.iterdir()) == []
