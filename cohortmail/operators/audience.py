@@ -34,6 +34,7 @@ from cohortmail.operators.eligibility import (
 from cohortmail.operators.pruning import in_due_months, joinable_lines
 from cohortmail.operators.skew import splittable
 from cohortmail.segments import CodeTest, Rule
+from cohortmail.sources.sizing import fit_shuffles, tasks_for
 from cohortmail.sources.tables import Sources
 
 SEND = ("run_date", "segment", "email")
@@ -189,6 +190,7 @@ def _due_addresses(
 
     With a `summary`, those aggregates take the place of the kept columns.
     """
+    fit_shuffles(*vars(sources).values())
     rows = addresses = _marked_addresses(sources, rules, days, options, keep)
     if summary:
         rows = addresses.groupBy("activation_date", "email", "marks").agg(*summary)
@@ -250,14 +252,18 @@ def sends_by_address(
     Each measure adds a column that sums up the rows which `select_sends` gives the send when it
     keeps the columns `over`. Rows are gathered by address after they are reduced to a few per
     activation date, so even a placeholder address brings only a calendar's worth to its task.
+    They multiply after that shuffle, unseen by Spark, so large sources fix its number of tasks.
     """
+    n_tasks = tasks_for(*vars(sources).values())
+    is_large = n_tasks > sources.spark.sparkContext.defaultParallelism
     keep = over if measures else ()
     first = [combine(value).alias(name) for name, (combine, value) in measures.items()]
     again = [combine(F.col(name)).alias(name) for name, (combine, _) in measures.items()]
 
     def one_pass(some: Mapping[str, Rule]) -> DataFrame:
         addresses = _due_addresses(sources, list(some.values()), days, options, keep, first)
-        sends = _spread(addresses.repartition("email"), some, list(measures))
+        gathered = addresses.repartition(*([n_tasks] if is_large else []), "email")
+        sends = _spread(gathered, some, list(measures))
         return sends.groupBy(*SEND).agg(*again) if measures else sends
 
     return union_all(map(one_pass, _passes(rules)))

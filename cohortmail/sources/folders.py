@@ -42,6 +42,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of the file at this path, or of all files under it."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def create(self) -> None:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
