@@ -25,11 +25,12 @@ from cohortmail.functions.text import export_address, greeting, or_empty
 from cohortmail.operators.eligibility import (
     DEFAULT_OPTIONS,
     Options,
+    bounced_addresses,
     brand_lines,
     columns_among,
     mailable_people,
+    under_null_policy,
     welcomed_orders,
-    without_bounced,
 )
 from cohortmail.operators.pruning import in_due_months, joinable_lines
 from cohortmail.operators.skew import splittable
@@ -143,7 +144,7 @@ def _marked_recipients(
 def _marked_addresses(
     sources: Sources, rules: Sequence[Rule], days: Days, options: Options, keep: Sequence[str]
 ) -> DataFrame:
-    """Distinct `activation_date`, `email` and kept columns, with their merged `marks`."""
+    """Distinct `activation_date`, unbounced `email` and kept columns, with their merged `marks`."""
     marks = F.col("marks")
     if any(rule.exclusion for rule in rules) and not options.normalize_exclusion:
         exempt = marks.bitwiseOR(F.shiftleft(_lane(marks, _MET), _EXEMPT))
@@ -154,8 +155,13 @@ def _marked_addresses(
         for table in (sources.contacts, sources.users)
     )
     people = mailable_people(replace(sources, contacts=contacts, users=users), keep)
+    bounced = bounced_addresses(sources.hard_bounces, options.normalize_bounces).toDF("bounced")
+    # The date is never null. Naming it keeps Spark from moving the anti join down to the contacts,
+    # so that one shuffle by address serves both it and the grouping.
+    has_bounced = (F.col("email") == F.col("bounced")) & F.col("activation_date").isNotNull()
     return (
         recipients.join(splittable(people), "user_id")
+        .join(splittable(bounced), has_bounced, "left_anti")
         .groupBy("activation_date", "email", *keep)
         .agg(F.bit_or(marks).alias("marks"))
     )
@@ -194,7 +200,7 @@ def _due_addresses(
     rows = addresses = _marked_addresses(sources, rules, days, options, keep)
     if summary:
         rows = addresses.groupBy("activation_date", "email", "marks").agg(*summary)
-    deliverable = without_bounced(rows, sources.hard_bounces, options)
+    deliverable = under_null_policy(rows, sources.hard_bounces, options)
     if any(rule.exclusion for rule in rules):
         return _apply_exclusions(deliverable, addresses)
     return deliverable.withColumn("due", F.col("marks"))

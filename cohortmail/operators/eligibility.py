@@ -157,6 +157,13 @@ def count_null_bounces(hard_bounces: DataFrame) -> int:
     return n_entries
 
 
+def under_null_policy(rows: DataFrame, hard_bounces: DataFrame, options: Options) -> DataFrame:
+    """The rows, or none if the policy is strict and some bounce entry has no address."""
+    if options.null_bounces == "strict":
+        return rows.where(~null_bounce_entries(hard_bounces).exists())
+    return rows
+
+
 def without_bounced(
     rows: DataFrame, hard_bounces: DataFrame, options: Options = DEFAULT_OPTIONS
 ) -> DataFrame:
@@ -167,9 +174,7 @@ def without_bounced(
     """
     bounced = bounced_addresses(hard_bounces, options.normalize_bounces).toDF("email")
     kept = rows.join(splittable(bounced), "email", "left_anti").select(rows.columns)
-    if options.null_bounces == "strict":
-        return kept.where(~null_bounce_entries(hard_bounces).exists())
-    return kept
+    return under_null_policy(kept, hard_bounces, options)
 
 
 def eligible_lines(sources: Sources, options: Options = DEFAULT_OPTIONS) -> DataFrame:

@@ -14,10 +14,15 @@ from cohortmail.operators.audience import select_audience
 from cohortmail.operators.eligibility import DEFAULT_OPTIONS, Options
 from cohortmail.parallel import run_together
 from cohortmail.segments import Segment, rules_of
+from cohortmail.sources.buckets import bucketed
 from cohortmail.sources.folders import scratch_folder
 from cohortmail.sources.schemas import SchemaError, with_lower_case_names
 from cohortmail.sources.tables import SOURCE_TABLES, Sources
 
+# From this many runs of SQL files on, one bucketed copy of the sources costs less than their
+# shuffles in each run.
+RUNS_WORTH_BUCKETS = 3
+
 _CLOSING_SEMICOLON = re.compile(r";(?=(?:\s|--[^\n]*+)*+\Z)")
 
 
@@ -50,10 +55,13 @@ def select_catalog(
 
     The rules share one pass for all days, to which the options apply. A file is run at once for
     each day of the range, which must then have both ends. Each run is a plan of its own, since one
-    plan for hundreds of days would take longer to optimise than to execute.
+    plan for hundreds of days would take longer to optimise than to execute. So that they do not
+    each shuffle the large tables anew, several runs share a bucketed copy of them.
     """
-    by_rules = select_audience(sources, rules_of(segments), days, options)
     runs = [(segment, day) for segment in segments if segment.sql_file is not None for day in days]
+    if len(runs) >= RUNS_WORTH_BUCKETS:
+        sources = bucketed(sources)
+    by_rules = select_audience(sources, rules_of(segments), days, options)
     if not runs:
         return by_rules
     folder = scratch_folder(sources.spark, "audiences")
