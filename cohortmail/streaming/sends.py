@@ -4,13 +4,14 @@ Each batch is upserted into a table that merges a send's rows with `max` or `min
 of the batches nor the replay of one after a stop can therefore change the result.
 """
 
-from collections.abc import Iterator, Mapping
+import json
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
-from functools import cache
+from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortmail.dates import Days
@@ -18,10 +19,12 @@ from cohortmail.functions.text import greeting
 from cohortmail.operators import eligibility
 from cohortmail.operators.audience import SEND, select_sends
 from cohortmail.operators.pruning import joinable_lines
-from cohortmail.operators.skew import splittable
+from cohortmail.parallel import run_together
 from cohortmail.segments import Rule
+from cohortmail.sources.buckets import bucket_count, has_hot_bucket, in_buckets
 from cohortmail.sources.folders import Folder, materialize, scratch_folder
 from cohortmail.sources.local import local_frame
+from cohortmail.sources.sizing import fit_shuffles
 from cohortmail.sources.stored import KeyedTable
 from cohortmail.sources.tables import Sources
 from cohortmail.streaming.job import StreamJob
@@ -36,13 +39,21 @@ _ENTRY_COLUMNS = (
     "excluded boolean"
 )
 
+# The queue is stored by activation, and spread into entries only when it is read. `steps` is a JSON
+# list of the rules and exclusions met; there are few different ones, so it compresses to little.
+_START_KEY = ("email", "activation_date", "is_exempt", "steps")
+_START_COLUMNS = (
+    "email string, activation_date date, is_exempt boolean, steps string, greeting string"
+)
+_STEPS = "array<struct<segment:string,age:int,excluded:boolean>>"
+
 
-class _StaticSide:
+class _StaticSide[T]:
     """Rows that all batches join with: stored when the first needs them, and until the run ends."""
 
-    def __init__(self, rows: DataFrame):
-        self._scratch = scratch_folder(rows.sparkSession, "stream")
-        self.read = cache(lambda: materialize(rows, self._scratch))
+    def __init__(self, spark: SparkSession, store: Callable[[Folder], T]):
+        self._scratch = scratch_folder(spark, "stream")
+        self.read = cache(lambda: store(self._scratch))
 
     @contextmanager
     def scope(self) -> Iterator[None]:
@@ -53,7 +64,8 @@ class _StaticSide:
             self._scratch.remove()
 
 
-def _recipients_by_order(sources: Sources) -> DataFrame:
+def _store_lines_and_people(sources: Sources, scratch: Folder) -> list[DataFrame]:
+    """The brand's lines by order, and the people who can be mailed by user."""
     people = eligibility.mailable_people(sources, ["name"])
     people = eligibility.without_bounced(people, sources.hard_bounces).select(
         "user_id",
@@ -61,62 +73,101 @@ def _recipients_by_order(sources: Sources) -> DataFrame:
         (F.col("raw_email") != F.col("email")).alias("is_exempt"),
         greeting(F.col("name")).alias("greeting"),
     )
-    lines = eligibility.brand_lines(sources.order_lines).distinct()
-    recipients = lines.join(splittable(people), "user_id").drop("user_id")
-    return recipients.sortWithinPartitions("order_id")
-
-
-def _matches(rules: Mapping[str, Rule]) -> Column:
-    """A generator of one row for each rule and exclusion; `segment` is null unless it is met."""
-    tests = [
-        F.struct(
-            F.when(test.type_test.passes() & test.code_test.passes(), key),
-            F.lit(rule.age_days),
-            F.lit(test is not rule),
+    lines = eligibility.brand_lines(sources.order_lines).dropna(subset=["order_id", "user_id"])
+    n_buckets = bucket_count(sources.order_lines, sources.contacts, sources.users)
+
+    def store(rows: DataFrame, key: str, *origins: DataFrame) -> DataFrame:
+        if any(has_hot_bucket(table, key, n_buckets) for table in origins):
+            return materialize(rows.distinct().sortWithinPartitions(key), scratch)
+        return in_buckets(rows, key, n_buckets, scratch)
+
+    actions = [
+        partial(store, lines, "order_id", sources.order_lines),
+        partial(store, people, "user_id", sources.contacts, sources.users),
+    ]
+    return run_together(sources.spark, actions)
+
+
+def _steps_met(rules: Mapping[str, Rule]) -> Column:
+    """An aggregate: the JSON list of the rules and exclusions that any of a group's lines meets."""
+    steps = [
+        F.when(
+            F.bool_or(test.type_test.passes() & test.code_test.passes()),
+            json.dumps({"segment": key, "age": rule.age_days, "excluded": test is not rule}),
         )
         for key, rule in rules.items()
         for test in (rule, rule.exclusion)
         if test is not None
     ]
-    return F.inline(F.array(*tests).cast("array<struct<segment:string,age:int,excluded:boolean>>"))
+    return F.concat(F.lit("["), F.concat_ws(",", *steps), F.lit("]"))
+
+
+def _greatest_greeting(starts: DataFrame) -> DataFrame:
+    return starts.groupBy(*_START_KEY).agg(F.max("greeting").alias("greeting"))
+
+
+def _merge_starts(starts: DataFrame) -> DataFrame:
+    """Merged by address, so that its sends can then be merged without another shuffle.
+
+    Each batch is stored with few rows per address and date, so a placeholder cannot swamp a task.
+    """
+    return _greatest_greeting(starts.repartition("email"))
+
+
+def _entries(starts: DataFrame) -> DataFrame:
+    mail = F.when(~F.col("excluded"), F.struct("greeting"))
+    return starts.select("*", F.inline(F.from_json("steps", _STEPS))).select(
+        F.date_add("activation_date", "age").alias("run_date"),
+        "segment",
+        "email",
+        mail.alias("mail"),
+        F.when(F.col("is_exempt"), mail).alias("exempt_mail"),
+        "excluded",
+    )
 
 
 def _merge_entries(entries: DataFrame) -> DataFrame:
-    values = ("mail", "exempt_mail", "excluded")
-    return entries.groupBy(*SEND).agg(*[F.max(name).alias(name) for name in values])
+    # With the address first, its sends come out side by side and are stored in far less space.
+    sends = entries.groupBy("email", "run_date", "segment")
+    return sends.agg(*[F.max(name).alias(name) for name in ("mail", "exempt_mail", "excluded")])
 
 
 def send_queue_job(sources: Sources, rules: Mapping[str, Rule], home: Folder) -> StreamJob:
     """Queue every mail that an order is due, past or future. `sources.subscriptions` is a stream.
 
-    The other tables are joined once per run and stored by order id, so that a batch reads only
-    the parts that can hold its orders.
+    Lines and people are stored once per run, in buckets of their ids, so that a batch shuffles
+    only what follows from its own orders.
     """
-    recipients, matches = _StaticSide(_recipients_by_order(sources)), _matches(rules)
-    queue = KeyedTable(home / "queue", local_frame(home.spark, [], _ENTRY_COLUMNS), _merge_entries)
+    spark = home.spark
+    fit_shuffles(*vars(sources).values())
+    static = _StaticSide(spark, partial(_store_lines_and_people, sources))
+    queue = KeyedTable(home / "starts", local_frame(spark, [], _START_COLUMNS), _merge_starts)
+    # A queue that was begun with one stored entry per send goes on counting.
+    by_send = KeyedTable(home / "queue", local_frame(spark, [], _ENTRY_COLUMNS), _merge_entries)
 
     def enqueue(orders: DataFrame, _batch_no: int) -> None:
-        mail = F.when(~F.col("excluded"), F.struct("greeting"))
-        nearby = joinable_lines(recipients.read(), orders)
-        lines = orders.distinct().join(nearby, "order_id").drop("order_id").distinct()
-        matched = lines.select("*", matches)
-        entries = matched.where(F.col("segment").isNotNull()).withColumns(
-            {
-                "run_date": F.date_add("activation_date", "age"),
-                "mail": mail,
-                "exempt_mail": F.when(F.col("is_exempt"), mail),
-            }
+        lines, people = static.read()
+        recipients = (
+            orders.distinct()
+            .join(joinable_lines(lines, orders), "order_id")
+            .groupBy("user_id", "activation_date")
+            .agg(_steps_met(rules).alias("steps"))
+            .where(F.col("steps") != "[]")
         )
-        queue.upsert(entries)
+        queue.upsert(_greatest_greeting(recipients.join(people, "user_id")))
 
     def queued() -> DataFrame:
+        entries = _entries(queue.read())
+        if by_send.is_written():
+            entries = entries.unionByName(by_send.read())
         mail = F.when(F.col("excluded"), F.col("exempt_mail")).otherwise(F.col("mail"))
-        return queue.read().where(mail.isNotNull()).select(*SEND, mail.greeting.alias("greeting"))
+        sends = _merge_entries(entries).where(mail.isNotNull())
+        return sends.select(*SEND, mail.greeting.alias("greeting"))
 
     orders = eligibility.welcomed_orders(sources.subscriptions)
     orders = orders.select("order_id", "activation_date", "subscription_type")
     writer = orders.writeStream.foreachBatch(enqueue)
-    return StreamJob(writer, home / "checkpoint", queued, recipients.scope)
+    return StreamJob(writer, home / "checkpoint", queued, static.scope)
 
 
 def _first_bounce(rows: DataFrame, *key: str) -> DataFrame:
@@ -128,7 +179,8 @@ def cancellation_job(
 ) -> StreamJob:
     """Cancel the sends from today on whose address bounces. `sources.hard_bounces` is a stream."""
     no_bounces = replace(sources, hard_bounces=local_frame(home.spark, [], "destination string"))
-    pending = _StaticSide(select_sends(no_bounces, rules, Days(first=today)))
+    sends = select_sends(no_bounces, rules, Days(first=today))
+    pending = _StaticSide(home.spark, partial(materialize, sends))
     cancelled = KeyedTable(
         home / "cancellations",
         local_frame(home.spark, [], f"{_SEND_COLUMNS}, first_bounced_at timestamp"),
