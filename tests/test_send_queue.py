@@ -24,7 +24,7 @@ def queue_all(tables, rules, folder):
 
 def test_an_activation_is_stored_once_for_all_its_lines_and_mails(spark, tmp_path, folder):
     subscribers = Subscribers().add(1, age=0, codes=["OTRO", "DIGITAL_CON_CLUB"])
-    subscribers.add(2, age=0, name="eva", email="u1@example.com")
+    subscribers.add(2, age=0, codes=["DIGITAL_CON_CLUB"], name="eva", email="u1@example.com")
     queued = queue_all(Tables(spark, subscribers.write(tmp_path)), WELCOME_RULES, folder)
     assert bag(queued) == bag(
         (TODAY + timedelta(WELCOME_RULES[key].age_days), key, "u1@example.com", "Eva; ")
