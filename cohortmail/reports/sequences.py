@@ -61,16 +61,15 @@ def pressure(sends: DataFrame, stretch_days: int = PRESSURE_DAYS) -> DataFrame:
     """The most sends that each address gets within a stretch of days, and when it first does."""
     stretch = Window.partitionBy("email").orderBy("day").rangeBetween(1 - stretch_days, 0)
     daily = sends.groupBy("email", F.unix_date("run_date").alias("day")).count()
-    in_stretch = F.col("in_stretch")
+    earliest_peak = F.max_by("day", F.struct("in_stretch", -F.col("day")))
     return (
         daily.withColumn("in_stretch", F.sum("count").over(stretch))
-        .withColumn("is_peak", in_stretch == F.max(in_stretch).over(Window.partitionBy("email")))
         .groupBy("email")
         .agg(
             F.sum("count").alias("n_sends"),
             F.count("*").alias("n_days"),
-            F.max(in_stretch).alias("peak_sends"),
-            F.date_from_unix_date(F.min(F.when(F.col("is_peak"), F.col("day")))).alias("peak_end"),
+            F.max("in_stretch").alias("peak_sends"),
+            F.date_from_unix_date(earliest_peak).alias("peak_end"),
         )
     )
 
