@@ -52,7 +52,7 @@ _MET, _EXCLUDES, _EXEMPT = 0, RULES_PER_PASS, 2 * RULES_PER_PASS
 
 
 class Measure(NamedTuple):
-    """A value, and an aggregate that can also be applied to its own results, such as `sum`."""
+    """A value, and an aggregate that skips nulls and can take its own results, such as `sum`."""
 
     combine: Callable[[Column], Column]
     value: Column
@@ -62,6 +62,17 @@ def _lane(marks: Column, start: int) -> Column:
     return F.shiftright(marks, start).bitwiseAND((1 << RULES_PER_PASS) - 1)
 
 
+def _has_bit(marks: Column, bit: int) -> Column:
+    return F.bit_get(marks, F.lit(bit)) == 1
+
+
+def _due(marks: Column, excluded: Column | None = None) -> Column:
+    """The rules met, less the `excluded`. Marks merged per address and date hold those too."""
+    if excluded is None:
+        excluded = _lane(marks, _EXCLUDES)
+    return _lane(marks, _MET).bitwiseAND(F.bitwise_not(excluded).bitwiseOR(_lane(marks, _EXEMPT)))
+
+
 def _evaluate[T](tests: Mapping[int, T], passes: Callable[[T], Column]) -> tuple[Column, Column]:
     """Whether a row passes any test, and the bits of those it does. Equal tests are made once."""
     bits = Counter()
@@ -141,10 +152,11 @@ def _marked_recipients(
     return merged(delivered.where(both != 0), ["user_id", "activation_date"], both, "marks")
 
 
-def _marked_addresses(
+def _marked_contacts(
     sources: Sources, rules: Sequence[Rule], days: Days, options: Options, keep: Sequence[str]
 ) -> DataFrame:
-    """Distinct `activation_date`, unbounced `email` and kept columns, with their merged `marks`."""
+    """The `marks` that reach an `email` on an `activation_date`, for each user and contact."""
+    fit_shuffles(*vars(sources).values())
     marks = F.col("marks")
     if any(rule.exclusion for rule in rules) and not options.normalize_exclusion:
         exempt = marks.bitwiseOR(F.shiftleft(_lane(marks, _MET), _EXEMPT))
@@ -155,16 +167,27 @@ def _marked_addresses(
         for table in (sources.contacts, sources.users)
     )
     people = mailable_people(replace(sources, contacts=contacts, users=users), keep)
+    return recipients.join(splittable(people), "user_id").withColumn("marks", marks)
+
+
+def _by_address(contacts: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return contacts.groupBy("activation_date", "email", *keep).agg(F.bit_or("marks").alias("marks"))
+
+
+def _unbounced(rows: DataFrame, sources: Sources, options: Options) -> DataFrame:
     bounced = bounced_addresses(sources.hard_bounces, options.normalize_bounces).toDF("bounced")
     # The date is never null. Naming it keeps Spark from moving the anti join down to the contacts,
     # so that one shuffle by address serves both it and the grouping.
     has_bounced = (F.col("email") == F.col("bounced")) & F.col("activation_date").isNotNull()
-    return (
-        recipients.join(splittable(people), "user_id")
-        .join(splittable(bounced), has_bounced, "left_anti")
-        .groupBy("activation_date", "email", *keep)
-        .agg(F.bit_or(marks).alias("marks"))
-    )
+    return rows.join(splittable(bounced), has_bounced, "left_anti")
+
+
+def _marked_addresses(
+    sources: Sources, rules: Sequence[Rule], days: Days, options: Options, keep: Sequence[str]
+) -> DataFrame:
+    """Distinct `activation_date`, unbounced `email` and kept columns, with their merged `marks`."""
+    contacts = _marked_contacts(sources, rules, days, options, keep)
+    return _by_address(_unbounced(contacts, sources, options), keep)
 
 
 def _apply_exclusions(rows: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -180,34 +203,42 @@ def _apply_exclusions(rows: DataFrame, addresses: DataFrame) -> DataFrame:
     # because that is never null: for nullable keys Spark adds a filter to one side of the join,
     # and then computes `addresses` twice instead of reading one shuffle twice.
     joined = rows.join(splittable(exclusions), start == F.col("start"), "left")
-    allowed = F.bitwise_not(F.coalesce("excluded", F.lit(0))).bitwiseOR(_lane(marks, _EXEMPT))
-    return joined.withColumn("due", _lane(marks, _MET).bitwiseAND(allowed))
+    return joined.withColumn("due", _due(marks, F.coalesce("excluded", F.lit(0))))
 
 
 def _due_addresses(
-    sources: Sources,
-    rules: Sequence[Rule],
-    days: Days,
-    options: Options,
-    keep: Sequence[str],
-    summary: Sequence[Column] = (),
+    sources: Sources, rules: Sequence[Rule], days: Days, options: Options, keep: Sequence[str]
 ) -> DataFrame:
-    """The marked addresses that have not bounced, with the rules that they are `due`, as bits.
-
-    With a `summary`, those aggregates take the place of the kept columns.
-    """
-    fit_shuffles(*vars(sources).values())
-    rows = addresses = _marked_addresses(sources, rules, days, options, keep)
-    if summary:
-        rows = addresses.groupBy("activation_date", "email", "marks").agg(*summary)
-    deliverable = under_null_policy(rows, sources.hard_bounces, options)
+    """The marked addresses that have not bounced, with the rules that they are `due`, as bits."""
+    addresses = _marked_addresses(sources, rules, days, options, keep)
+    deliverable = under_null_policy(addresses, sources.hard_bounces, options)
     if any(rule.exclusion for rule in rules):
         return _apply_exclusions(deliverable, addresses)
     return deliverable.withColumn("due", F.col("marks"))
 
 
-def _spread(addresses: DataFrame, rules: Mapping[str, Rule], columns: Sequence[str]) -> DataFrame:
-    """One row for each bit of `due`."""
+def _by_rule(rules: Iterable[Rule], measure: Measure) -> Column:
+    """An aggregate per address and date: for each rule, the measure of the rows that are due it."""
+    marks = F.col("marks")
+
+    def among(bit: int) -> Column:
+        return measure.combine(F.when(_has_bit(marks, bit), measure.value))
+
+    def total(place: int, rule: Rule) -> Column:
+        if not rule.exclusion:
+            return among(_MET + place)
+        is_excluded = _has_bit(F.bit_or(marks), _EXCLUDES + place)
+        return F.when(is_excluded, among(_EXEMPT + place)).otherwise(among(_MET + place))
+
+    totals = [total(place, rule) for place, rule in enumerate(rules)]
+    # Without rules, an element that is never read gives the array its type.
+    return F.array(totals or [among(_MET)])
+
+
+def _spread(
+    addresses: DataFrame, rules: Mapping[str, Rule], columns: Sequence[str | Column]
+) -> DataFrame:
+    """One row for each bit of `due`. The columns may refer to its `place`."""
     place = F.col("place")
     keys = F.lit(list(rules)).cast("array<string>")
     ages = F.lit([rule.age_days for rule in rules.values()]).cast("array<int>")
@@ -259,18 +290,34 @@ def sends_by_address(
     keeps the columns `over`. Rows are gathered by address after they are reduced to a few per
     activation date, so even a placeholder address brings only a calendar's worth to its task.
     They multiply after that shuffle, unseen by Spark, so large sources fix its number of tasks.
+    Measures are summed up before that, so a task holds an entry per activation, not per send.
     """
     n_tasks = tasks_for(*vars(sources).values())
     is_large = n_tasks > sources.spark.sparkContext.defaultParallelism
-    keep = over if measures else ()
     first = [combine(value).alias(name) for name, (combine, value) in measures.items()]
-    again = [combine(F.col(name)).alias(name) for name, (combine, _) in measures.items()]
+    again = {name: Measure(combine, F.col(name)) for name, (combine, _) in measures.items()}
+
+    def gathered(addresses: DataFrame) -> DataFrame:
+        return addresses.repartition(*([n_tasks] if is_large else []), "email")
+
+    def measured(some: Sequence[Rule]) -> DataFrame:
+        addresses = _by_address(_marked_contacts(sources, some, days, options, over), over)
+        reduced = addresses.groupBy("activation_date", "email", "marks").agg(*first)
+        totals = [_by_rule(some, measure).alias(name) for name, measure in again.items()]
+        starts = (
+            gathered(under_null_policy(reduced, sources.hard_bounces, options))
+            .groupBy("activation_date", "email")
+            .agg(_due(F.bit_or("marks")).alias("due"), *totals)
+        )
+        # Any sooner, this join would bring all unreduced rows of a busy address to one task.
+        return _unbounced(starts, sources, options)
+
+    def plain(some: Sequence[Rule]) -> DataFrame:
+        return gathered(_due_addresses(sources, some, days, options, ()))
 
     def one_pass(some: Mapping[str, Rule]) -> DataFrame:
-        addresses = _due_addresses(sources, list(some.values()), days, options, keep, first)
-        gathered = addresses.repartition(*([n_tasks] if is_large else []), "email")
-        sends = _spread(gathered, some, list(measures))
-        return sends.groupBy(*SEND).agg(*again) if measures else sends
+        addresses = (measured if measures else plain)(list(some.values()))
+        return _spread(addresses, some, [F.get(name, "place").alias(name) for name in measures])
 
     return union_all(map(one_pass, _passes(rules)))
 

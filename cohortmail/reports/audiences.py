@@ -185,7 +185,7 @@ def missed_by_late_orders(
 ) -> DataFrame:
     """The sends whose orders all reached the warehouse after the run that they were due in."""
     arrivals = sources.subscriptions.groupBy("order_id").agg(F.min("loaded_at").alias("arrival"))
-    timed = sources.subscriptions.distinct().join(splittable(arrivals), "order_id")
+    timed = sources.subscriptions.join(splittable(arrivals), "order_id", "left")
     first_arrival, run_date = F.col("first_arrival"), F.col("run_date")
     sends = sends_by_address(
         replace(sources, subscriptions=timed),

@@ -16,6 +16,7 @@ from cohortmail.sources.folders import Folder
 TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 MOST_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 FEWEST_TASKS = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
+HOT_TASK_SIZE = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
 
 STORED_BYTES_PER_TASK = 8 << 20
 _FILES_WEIGHED = 64
@@ -38,16 +39,16 @@ def tasks_for(*tables: DataFrame) -> int:
 def fit_shuffles(*tables: DataFrame) -> None:
     """Let the session cut shuffles of those tables into tasks of a fixed size.
 
-    It gets a smaller TASK_SIZE, and MOST_TASKS is raised if the tables need more. A session that
-    has chosen a TASK_SIZE keeps it, and has FEWEST_TASKS raised instead, or Spark would merge the
-    tasks again into one per core. Unlike a `repartition`, this leaves Spark free to combine copies
-    before a shuffle, to split hot keys, and to merge partitions that turn out small.
+    It gets a smaller TASK_SIZE and HOT_TASK_SIZE unless it has chosen them, and MOST_TASKS is
+    raised if the tables need more. Under a chosen TASK_SIZE so is FEWEST_TASKS, or Spark would
+    merge the tasks into one per core. Unlike a `repartition`, this leaves Spark free to combine
+    copies before a shuffle, to split hot keys, and to merge partitions that turn out small.
     """
     spark, n_tasks = tables[0].sparkSession, tasks_for(*tables)
     if n_tasks <= 1:
         return
     task_size = f"{STORED_BYTES_PER_TASK // 2}b"
-    set_defaults(spark, {TASK_SIZE: task_size})
+    set_defaults(spark, {TASK_SIZE: task_size, HOT_TASK_SIZE: f"{2 * STORED_BYTES_PER_TASK}b"})
     fewest = spark.conf.get(FEWEST_TASKS, None) or spark.sparkContext.defaultParallelism
     if spark.conf.get(TASK_SIZE) != task_size and n_tasks > int(fewest):
         spark.conf.set(FEWEST_TASKS, n_tasks)
