@@ -365,10 +365,10 @@ def select_starts(
     keep = ["product_code"] if with_codes else []
     any_line = Rule(age_days=0)
     passes = {
-        f"due_{n}": _due_addresses(sources, some, ALL_DAYS, DEFAULT_OPTIONS, keep)
+        f"due_{n}": _marked_addresses(sources, some, ALL_DAYS, DEFAULT_OPTIONS, keep)
         for n, some in enumerate(batched([*rules.values(), any_line], RULES_PER_PASS))
     }
-    summary = [F.bit_or(name).alias(name) for name in passes]
+    summary = [_due(F.bit_or(name)).alias(name) for name in passes]
     if with_codes:
         summary.append(F.sort_array(F.collect_set("product_code")).alias("product_codes"))
     sends = [
@@ -379,8 +379,9 @@ def select_starts(
         for n, (key, rule) in enumerate(rules.items())
     ]
     sends = F.array(*sends).cast("array<struct<segment:string,age_days:int>>")
+    marked = union_all(rows.withColumnRenamed("marks", name) for name, rows in passes.items())
     return (
-        union_all(rows.withColumnRenamed("due", name) for name, rows in passes.items())
+        under_null_policy(marked, sources.hard_bounces, DEFAULT_OPTIONS)
         .groupBy("activation_date", "email")
         .agg(*summary)
         .withColumn("sends", F.array_compact(sends))
