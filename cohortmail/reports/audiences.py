@@ -1,6 +1,6 @@
 """Reports on the segments: their sizes, their overlap, and what their rules let through."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -32,6 +32,8 @@ from cohortmail.sources.folders import materialize
 from cohortmail.sources.local import local_frame
 from cohortmail.sources.tables import Sources
 
+_SEGMENTS_PER_WORD = 63
+
 
 def _segment_keys(spark: SparkSession, *catalogs: Mapping[str, Rule]) -> DataFrame:
     keys = sorted({key for rules in catalogs for key in rules})
@@ -49,6 +51,36 @@ def _with_variant(sends: DataFrame) -> DataFrame:
     return sends.withColumns({"variant": label[0], "segment": label[1]})
 
 
+def _combinations(sends: DataFrame, segments: Iterable[str]) -> DataFrame:
+    """Each set of `segments` that mails one address on one day, with the `count` of such cases.
+
+    A set is gathered as bits, in place. Gathering it as a list would make Spark sort every send.
+    """
+    segments = list(segments)
+    keys = F.lit(segments).cast("array<string>")
+    bits = F.lit([1 << bit for bit in range(_SEGMENTS_PER_WORD)]).cast("array<bigint>")
+    place = (F.array_position(keys, F.col("segment")) - 1).cast("int")
+    starts = range(0, max(1, len(segments)), _SEGMENTS_PER_WORD)
+    words = F.array([F.bit_or(F.get(bits, F.col("place") - start)) for start in starts])
+
+    def is_among(_: Column, place: Column) -> Column:
+        word = F.get("words", (place / _SEGMENTS_PER_WORD).cast("int"))
+        return F.bit_get(word, place % _SEGMENTS_PER_WORD) == 1
+
+    return (
+        sends.withColumn("place", place)
+        .groupBy("run_date", "email")
+        .agg(words.alias("words"))
+        .groupBy("words")
+        .count()
+        .select(F.filter(keys, is_among).alias("segments"), "count")
+    )
+
+
+def _sends_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+
 def daily_sizes(sources: Sources, rules: Mapping[str, Rule], days: Days) -> DataFrame:
     """Audience rows and distinct addresses per day and segment, zeros included."""
     sizes = (
@@ -162,19 +194,20 @@ def change_impact(
         present={key: rule for key, rule in present.items() if key not in same},
         proposed={key: rule for key, rule in proposed.items() if key not in same},
     )
-    variant, is_present, is_proposed = F.col("variant"), F.col("is_present"), F.col("is_proposed")
+
+    def is_sent(variant: str) -> Column:
+        return F.array_contains("segments", F.concat(F.lit(f"{variant}:"), "segment"))
+
+    is_present, is_proposed = (is_sent("both") | is_sent(name) for name in ("present", "proposed"))
+    each_segment = F.explode(F.lit(sorted({*present, *proposed})).cast("array<string>"))
     impact = (
-        _with_variant(sends_by_address(sources, rules, days))
-        .groupBy(*SEND)
-        .agg(
-            F.bool_or(variant != "proposed").alias("is_present"),
-            F.bool_or(variant != "present").alias("is_proposed"),
-        )
+        _combinations(sends_by_address(sources, rules, days), rules)
+        .withColumn("segment", each_segment)
         .groupBy("segment")
         .agg(
-            F.count_if(is_present & is_proposed).alias("n_kept"),
-            F.count_if(~is_present).alias("n_added"),
-            F.count_if(~is_proposed).alias("n_removed"),
+            _sends_where(is_present & is_proposed).alias("n_kept"),
+            _sends_where(is_proposed & ~is_present).alias("n_added"),
+            _sends_where(is_present & ~is_proposed).alias("n_removed"),
         )
     )
     return _segment_keys(sources.spark, present, proposed).join(impact, "segment", "left").fillna(0)
