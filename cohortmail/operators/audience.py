@@ -212,9 +212,9 @@ def _due_addresses(
     """The marked addresses that have not bounced, with the rules that they are `due`, as bits."""
     addresses = _marked_addresses(sources, rules, days, options, keep)
     deliverable = under_null_policy(addresses, sources.hard_bounces, options)
-    if any(rule.exclusion for rule in rules):
+    if keep and any(rule.exclusion for rule in rules):
         return _apply_exclusions(deliverable, addresses)
-    return deliverable.withColumn("due", F.col("marks"))
+    return deliverable.withColumn("due", _due(F.col("marks")))
 
 
 def _by_rule(rules: Iterable[Rule], measure: Measure) -> Column:

@@ -117,21 +117,11 @@ def overlap(sources: Sources, rules: Mapping[str, Rule], days: Days) -> DataFram
     Sends are first reduced to the few combinations of segments that occur, with a count each;
     only those are compared with the catalog's pairs.
     """
-    combos = (
-        sends_by_address(sources, rules, days)
-        .groupBy("run_date", "email")
-        .agg(F.sort_array(F.collect_list("segment")).alias("segments"))
-        .groupBy("segments")
-        .count()
-    )
+    combos = _combinations(sends_by_address(sources, rules, days), rules)
     nobody = local_frame(sources.spark, [([], 0)], "segments array<string>, count bigint")
     each_segment = F.explode(F.lit(list(rules)).cast("array<string>"))
     a, b = F.col("segment_a"), F.col("segment_b")
     in_a, in_b = F.array_contains("segments", a), F.array_contains("segments", b)
-
-    def sends_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     n_either = F.col("n_a") + F.col("n_b") - F.col("n_both")
     return (
         combos.unionByName(nobody)
@@ -140,9 +130,9 @@ def overlap(sources: Sources, rules: Mapping[str, Rule], days: Days) -> DataFram
         .where(a < b)
         .groupBy(a, b)
         .agg(
-            sends_where(in_a).alias("n_a"),
-            sends_where(in_b).alias("n_b"),
-            sends_where(in_a & in_b).alias("n_both"),
+            _sends_where(in_a).alias("n_a"),
+            _sends_where(in_b).alias("n_b"),
+            _sends_where(in_a & in_b).alias("n_both"),
         )
         .withColumn("jaccard", F.try_divide("n_both", n_either))
     )
