@@ -37,7 +37,8 @@ _SEGMENTS_PER_WORD = 63
 
 def _segment_keys(spark: SparkSession, *catalogs: Mapping[str, Rule]) -> DataFrame:
     keys = sorted({key for rules in catalogs for key in rules})
-    return local_frame(spark, [(key,) for key in keys], "segment string")
+    # Spark would start a task on every core for these few rows.
+    return local_frame(spark, [(key,) for key in keys], "segment string").coalesce(1)
 
 
 def _side_by_side(**variants: Mapping[str, Rule]) -> dict[str, Rule]:
