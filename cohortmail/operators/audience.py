@@ -6,7 +6,7 @@ passes through the shuffles as one row per activation date, however many lines i
 however many mails it is due. Only the last step spreads that row into one row per send.
 
 The pass starts from the orders that are due. Lines, contacts and users are each cut down to those
-by a semi join before anything else is done to them, so a day costs what its cohort does.
+by a join before anything else is done to them, so a day costs what its cohort does.
 """
 
 from collections import Counter
@@ -145,9 +145,9 @@ def _marked_recipients(
 
     order_marks = day_marks.bitwiseAND(type_marks)
     orders = merged(orders, ["order_id", "activation_date"], order_marks, "order_marks")
-    lines = lines.join(splittable(orders), "order_id", "left_semi")
-    lines = merged(lines, ["order_id", "user_id"], code_marks, "line_marks")
-    delivered = lines.join(splittable(orders), "order_id")
+    # Only the orders are merged, which is enough to keep copies from multiplying. Merging the lines
+    # too would make one task hold a group for nearly each of them, and sort both sides twice.
+    delivered = lines.withColumn("line_marks", code_marks).join(splittable(orders), "order_id")
     both = F.col("order_marks").bitwiseAND(F.col("line_marks"))
     return merged(delivered.where(both != 0), ["user_id", "activation_date"], both, "marks")
 
