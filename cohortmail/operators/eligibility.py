@@ -114,7 +114,9 @@ def mailable_people(sources: Sources, keep: Sequence[str] = ()) -> DataFrame:
     emails = emails.select(columns_among(emails, "user_id", "raw_email", *keep)).distinct()
     people = sources.users.where(is_person())
     people = people.select(columns_among(people, "user_id", *keep)).distinct()
-    mailable = emails.join(splittable(people), "user_id")
+    # Contacts may arrive partitioned by user. Left so, one task would hold the buffers of the steps
+    # before this join too, and get all names of an account that many people share.
+    mailable = splittable(emails).join(splittable(people), "user_id")
     # It is never null. Saying so keeps later joins from pushing null checks down to this scan.
     return mailable.withColumn("email", or_empty(normalize_email(F.col("raw_email"))))
 
