@@ -35,7 +35,7 @@ from cohortmail.operators.eligibility import (
 from cohortmail.operators.pruning import in_due_months, joinable_lines
 from cohortmail.operators.skew import splittable
 from cohortmail.segments import CodeTest, Rule
-from cohortmail.sources.sizing import fit_shuffles, tasks_for
+from cohortmail.sources.sizing import fit_scans, fit_shuffles, tasks_for
 from cohortmail.sources.tables import Sources
 
 SEND = ("run_date", "segment", "email")
@@ -156,6 +156,7 @@ def _marked_contacts(
     sources: Sources, rules: Sequence[Rule], days: Days, options: Options, keep: Sequence[str]
 ) -> DataFrame:
     """The `marks` that reach an `email` on an `activation_date`, for each user and contact."""
+    fit_scans(*vars(sources).values())
     fit_shuffles(*vars(sources).values())
     marks = F.col("marks")
     if any(rule.exclusion for rule in rules) and not options.normalize_exclusion:

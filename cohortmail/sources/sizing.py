@@ -17,6 +17,7 @@ TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 MOST_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 FEWEST_TASKS = "spark.sql.adaptive.coalescePartitions.minPartitionNum"
 HOT_TASK_SIZE = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+FEWEST_READERS = "spark.sql.files.minPartitionNum"
 
 STORED_BYTES_PER_TASK = 8 << 20
 _FILES_WEIGHED = 64
@@ -55,3 +56,15 @@ def fit_shuffles(*tables: DataFrame) -> None:
     allowed = spark.conf.get(MOST_TASKS, None) or spark.conf.get("spark.sql.shuffle.partitions")
     if n_tasks > int(allowed):
         spark.conf.set(MOST_TASKS, n_tasks)
+
+
+def fit_scans(*tables: DataFrame) -> None:
+    """Raise FEWEST_READERS until the largest of those tables is read in tasks of a fixed size.
+
+    Spark would give each core one task, of up to 128 MB of files. That is millions of rows, which
+    the task holds while it merges their copies or sorts them for a shuffle.
+    """
+    spark, n_tasks = tables[0].sparkSession, max(map(tasks_for, tables))
+    fewest = spark.conf.get(FEWEST_READERS, None) or spark.sparkContext.defaultParallelism
+    if n_tasks > int(fewest):
+        spark.conf.set(FEWEST_READERS, n_tasks)
