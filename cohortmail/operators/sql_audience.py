mixed_catalog_jobs: select once for many days and jobs

Symptom: A SQL-file segment scanned the sources again for every day, and selection, catch-up and backfill each selected their overlapping days anew.
Evidence: At sf0.01 the query read 1,512,670 rows in 109 scans and 226 stages. At 0.01 GB it had read 12,527,115 rows when it was stopped for using over 1,500 MB in Spark's driver.
Fix: Run a SQL file once for all days by a lateral join, or day by day as before where Spark cannot, and let the three jobs take their days from one stored selection.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1779 -> 1211 s, shuffle 5.65 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 17.44 -> 6.65 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 261 -> 178 MB; at 6 GB of input CPU 6537 -> 5112 s, shuffle 36.27 -> 28.97 GB, spill 0.00 -> 0.00 GB, read 106.27 -> 40.44 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1580 -> 1337 s, shuffle 5.36 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 17.17 -> 6.45 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 261 -> 178 MB.

@@ -1,11 +1,15 @@
 """Audiences that a user defines in a SQL file, where the catalog's rules are not enough."""
 
+import logging
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +19,61 @@ from cohortmail.operators.eligibility import DEFAULT_OPTIONS, Options
 from cohortmail.parallel import run_together
 from cohortmail.segments import Segment, rules_of
 from cohortmail.sources.buckets import bucketed
-from cohortmail.sources.folders import scratch_folder
+from cohortmail.sources.folders import materialize, scratch_folder
+from cohortmail.sources.local import local_frame
 from cohortmail.sources.schemas import SchemaError, with_lower_case_names
 from cohortmail.sources.tables import SOURCE_TABLES, Sources
 
+log = logging.getLogger(__name__)
+
 # From this many runs of SQL files on, one bucketed copy of the sources costs less than their
 # shuffles in each run.
 RUNS_WORTH_BUCKETS = 3
 
+# Up to this many days each get their own run, whose date is a constant that a scan can prune by.
+FEW_DAYS = 3
+
 _CLOSING_SEMICOLON = re.compile(r";(?=(?:\s|--[^\n]*+)*+\Z)")
 
+# Comments, texts and quoted names are matched whole, so that no parameter is found inside them.
+_DATE_PARAMETER = re.compile(
+    r"""
+    --[^\n]* | /\*.*?\*/ | `[^`]*`
+    | \b[rR]'[^']*' | \b[rR]"[^"]*" | '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*"
+    | (?P<parameter>(?<![\w:]):run_date\b)
+    """,
+    re.VERBOSE | re.DOTALL,
+)
+
+_VIEWS = ", ".join(f"{table} AS (SELECT * FROM {{{table}}})" for table in SOURCE_TABLES)
+
+
+@dataclass(frozen=True)
+class SharedSelection:
+    """A catalog's stored audiences on some dates, with what they were selected from."""
+
+    sources: Sources
+    segments: tuple[Segment, ...]
+    dates: frozenset[date]
+    options: Options
+    rows: DataFrame
+
+    def covers(
+        self, sources: Sources, segments: Sequence[Segment], days: Days, options: Options
+    ) -> bool:
+        """Whether its rows of those days are what `select_catalog` would select."""
+        return (
+            sources is self.sources
+            and (tuple(segments), options) == (self.segments, self.options)
+            and None not in (days.first, days.last)
+            and self.dates.issuperset(days)
+        )
+
+
+def _read_query(sql_file: str | Path) -> str:
+    query = _CLOSING_SEMICOLON.sub("", Path(sql_file).read_text(encoding="utf-8-sig"), count=1)
+    return query.replace("{", "{{").replace("}", "}}")
+
 
 def select_by_sql(sources: Sources, sql_file: str | Path, run_date: date) -> DataFrame:
     """`email` and `greeting` of the recipients that the file's query returns.
@@ -35,11 +84,9 @@ def select_by_sql(sources: Sources, sql_file: str | Path, run_date: date) -> Dat
     Raises:
         SchemaError: unless the query returns exactly the text columns `address` and `name`.
     """
-    query = _CLOSING_SEMICOLON.sub("", Path(sql_file).read_text(encoding="utf-8-sig"), count=1)
-    query = query.replace("{", "{{").replace("}", "}}")
-    views = ", ".join(f"{table} AS (SELECT * FROM {{{table}}})" for table in SOURCE_TABLES)
+    query = _read_query(sql_file)
     rows = sources.spark.sql(
-        f"WITH {views} SELECT * FROM ({query}\n)", args={"run_date": run_date}, **vars(sources)
+        f"WITH {_VIEWS} SELECT * FROM ({query}\n)", args={"run_date": run_date}, **vars(sources)
     )
     rows = with_lower_case_names(rows)
     columns = sorted(rows.dtypes)
@@ -48,29 +95,86 @@ def select_by_sql(sources: Sources, sql_file: str | Path, run_date: date) -> Dat
     return rows.select(F.col("address").alias("email"), F.col("name").alias("greeting"))
 
 
+def select_days_by_sql(sources: Sources, sql_file: str | Path, dates: Sequence[date]) -> DataFrame:
+    """What `select_by_sql` gives on each of the dates, with its `run_date`, from one run.
+
+    The query is joined laterally to the dates. Spark turns its tests of the date into joins with
+    them, and so reads the tables once for all.
+
+    Raises:
+        AnalysisException: if Spark cannot do that, as where the right side of an outer, semi or
+            anti join depends on the date.
+    """
+    # Analysing it for one date refuses whatever a single day's run would.
+    select_by_sql(sources, sql_file, dates[0])
+    query = _DATE_PARAMETER.sub(
+        lambda found: "_runs._date" if found["parameter"] else found[0], _read_query(sql_file)
+    )
+    return sources.spark.sql(
+        f"WITH {_VIEWS} SELECT _date AS run_date, address AS email, name AS greeting "
+        f"FROM {{runs}} AS _runs JOIN LATERAL ({query}\n)",
+        runs=local_frame(sources.spark, [(day,) for day in dates], "_date date"),
+        **vars(sources),
+    )
+
+
 def select_catalog(
-    sources: Sources, segments: Sequence[Segment], days: Days, options: Options = DEFAULT_OPTIONS
+    sources: Sources,
+    segments: Sequence[Segment],
+    days: Days,
+    options: Options = DEFAULT_OPTIONS,
+    shared: SharedSelection | None = None,
 ) -> DataFrame:
     """`run_date`, `segment`, `email` and `greeting` for every segment, by its rules or its file.
 
-    The rules share one pass for all days, to which the options apply. A file is run at once for
-    each day of the range, which must then have both ends. Each run is a plan of its own, since one
-    plan for hundreds of days would take longer to optimise than to execute. So that they do not
-    each shuffle the large tables anew, several runs share a bucketed copy of them.
+    The rules share one pass for all days, to which the options apply. A file is run at once, for
+    which the range must have both ends. Beyond FEW_DAYS it too takes one pass, if Spark can run it
+    that way. Otherwise each day is a plan of its own, since a union of hundreds would take longer
+    to optimise than to execute. So that they do not each shuffle the large tables anew, several
+    such runs share a bucketed copy of them. Where `shared` covers the days, no source is read.
     """
-    runs = [(segment, day) for segment in segments if segment.sql_file is not None for day in days]
+    if shared and shared.covers(sources, segments, days, options):
+        return shared.rows.where(F.col("run_date").isin(list(days)))
+    by_file = [segment for segment in segments if segment.sql_file is not None]
+    dates = list(days) if by_file else []
+    if not dates:
+        return select_audience(sources, rules_of(segments), days, options)
+    folder, stored = scratch_folder(sources.spark, "audiences"), []
+
+    def store(segment: Segment, rows: DataFrame) -> None:
+        path = folder.new_child("run").path
+        rows.withColumn("segment", F.lit(segment.key)).write.parquet(path)
+        stored.append(path)
+
+    def store_all_days(segment: Segment) -> bool:
+        try:
+            store(segment, select_days_by_sql(sources, segment.sql_file, dates))
+        except (PySparkException, Py4JJavaError):
+            log.info("running %s day by day instead", segment.sql_file, exc_info=True)
+            return False
+        return True
+
+    def store_day(segment: Segment, day: date) -> None:
+        rows = select_by_sql(sources, segment.sql_file, day)
+        store(segment, rows.withColumn("run_date", F.lit(day)))
+
+    if len(dates) > FEW_DAYS:
+        done = run_together(sources.spark, [partial(store_all_days, each) for each in by_file])
+        by_file = [segment for segment, is_done in zip(by_file, done, strict=True) if not is_done]
+    runs = [partial(store_day, segment, day) for segment in by_file for day in dates]
     if len(runs) >= RUNS_WORTH_BUCKETS:
         sources = bucketed(sources)
     by_rules = select_audience(sources, rules_of(segments), days, options)
-    if not runs:
-        return by_rules
-    folder = scratch_folder(sources.spark, "audiences")
+    run_together(sources.spark, runs)
+    return by_rules.unionByName(sources.spark.read.schema(by_rules.schema).parquet(*stored))
 
-    def store(segment: Segment, day: date) -> None:
-        rows = select_by_sql(sources, segment.sql_file, day)
-        rows = rows.withColumns({"run_date": F.lit(day), "segment": F.lit(segment.key)})
-        rows.write.parquet(folder.new_child("run").path)
 
-    run_together(sources.spark, [partial(store, *run) for run in runs])
-    reader = sources.spark.read.schema(by_rules.schema)
-    return by_rules.unionByName(reader.parquet(folder.path, recursiveFileLookup=True))
+def share_selection(
+    sources: Sources,
+    segments: Sequence[Segment],
+    days: Days,
+    options: Options = DEFAULT_OPTIONS,
+) -> SharedSelection:
+    """Select and store the days of several jobs in one pass. The range must have both ends."""
+    rows = materialize(select_catalog(sources, segments, days, options))
+    return SharedSelection(sources, tuple(segments), frozenset(days), options, rows)

@@ -20,7 +20,7 @@ from cohortmail.operators.audience import fallback_rows, select_audience, with_s
 from cohortmail.operators.eligibility import DEFAULT_OPTIONS, Options
 from cohortmail.operators.endpoints import to_endpoints
 from cohortmail.operators.registry import AUDIENCE_JOB, is_completed
-from cohortmail.operators.sql_audience import select_by_sql, select_catalog
+from cohortmail.operators.sql_audience import SharedSelection, select_by_sql, select_catalog
 from cohortmail.segments import Segment, rules_of
 from cohortmail.sources.catalog import day_catalog
 from cohortmail.sources.folders import Folder, materialize
@@ -180,9 +180,10 @@ def backfill(
     days: Days,
     table: DatedTable,
     options: Options = DEFAULT_OPTIONS,
+    shared: SharedSelection | None = None,
 ) -> DataFrame:
     """Store the audiences of a range of days, from the sources as they stand now."""
-    audience = select_catalog(sources, segments, days, options)
+    audience = select_catalog(sources, segments, days, options, shared)
     # Rebalancing gives quiet days one file each and splits busy days over many tasks.
     table.replace_days(audience.hint("rebalance", "run_date"), days)
     return table.read(days)
@@ -201,10 +202,14 @@ def missed_days(attempts: DataFrame, clock: Clock, job: str = AUDIENCE_JOB) -> D
 
 
 def owed_mails(
-    sources: Sources, segments: Sequence[Segment], attempts: DataFrame, clock: Clock
+    sources: Sources,
+    segments: Sequence[Segment],
+    attempts: DataFrame,
+    clock: Clock,
+    shared: SharedSelection | None = None,
 ) -> DataFrame:
     """The mails of the days that the daily job missed, and how many days late they are."""
-    return select_catalog(sources, segments, missed_days(attempts, clock)).select(
+    return select_catalog(sources, segments, missed_days(attempts, clock), shared=shared).select(
         F.col("run_date").alias("missed_date"),
         "segment",
         "email",
