audience_replay: shuffle orders once, and no sends

Symptom: Replaying past audiences wrote 618 MB of shuffle and read 741 MB for 0.09 GB of input.
Evidence: The order history took every order through four shuffles that only very busy ones need (188 MB), and bounces were joined after recipients had been spread into 5.7 million sends (115 MB).
Fix: Build the history of ordinary orders in one shuffle and slice only the hot ones by day; join the bounce date to the contacts and filter the sends where they are made.
Effect: at 1 GB of input CPU 1206 -> 920 s, shuffle 6.56 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.38 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 503 -> 201 MB; at 6 GB of input CPU 5005 -> 4339 s, shuffle 40.81 -> 25.48 GB, spill 0.00 -> 0.00 GB, read 8.13 -> 8.35 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 1 GB of input CPU 1134 -> 910 s, shuffle 6.31 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.37 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 503 -> 201 MB.

@@ -332,22 +332,26 @@ def counted_sends(
 
 
 def select_audience(
-    sources: Sources, rules: Mapping[str, Rule], days: Days, options: Options = DEFAULT_OPTIONS
+    sources: Sources,
+    rules: Mapping[str, Rule],
+    days: Days,
+    options: Options = DEFAULT_OPTIONS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """`run_date`, `segment`, `email` and `greeting` of the mails due on those days.
 
     There is one row for each name behind an address, as typed, so `ANA` and `ana` give two equal
-    rows unless `options.one_per_address` is set.
+    rows unless `options.one_per_address` is set. `keep` adds columns, as in `select_sends`.
     """
 
     def one_pass(some: Mapping[str, Rule]) -> DataFrame:
-        addresses = _due_addresses(sources, list(some.values()), days, options, ["name"])
+        addresses = _due_addresses(sources, list(some.values()), days, options, ["name", *keep])
         greeted = addresses.withColumn("greeting", greeting(F.col("name")))
-        return _spread(greeted, some, ["greeting"])
+        return _spread(greeted, some, ["greeting", *keep])
 
     audience = union_all(map(one_pass, _passes(rules)))
     if options.one_per_address:
-        return audience.groupBy(*SEND).agg(F.max("greeting").alias("greeting"))
+        return audience.groupBy(*SEND, *keep).agg(F.max("greeting").alias("greeting"))
     return audience
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortmail.dates import ZONE, Days
 from cohortmail.functions import times
+from cohortmail.functions.text import normalize_email
 from cohortmail.operators.audience import KNOWN_FROM, KNOWN_UNTIL, select_audience
 from cohortmail.operators.skew import splittable
 from cohortmail.segments import Rule
@@ -16,16 +17,35 @@ from cohortmail.sources.tables import Sources
 
 STATE = ("doc_state", "activated_at", "status", "order_type", "subscription_type")
 
+# Loads are counted in so many groups of orders. A group is hot if it has more than HOT_GROUP_LOADS,
+# and HOT_GROUP_FACTOR times the average as well.
+ORDER_GROUPS = 4096
+HOT_GROUP_LOADS = 1000
+HOT_GROUP_FACTOR = 2
+
 _BEFORE_ALL_DAYS = -(1 << 63)
 
 
+def _in_hot_group(subscriptions: DataFrame) -> Column:
+    """Whether an order may have too many loads for one task. This runs a job at once."""
+    group = F.pmod(F.xxhash64("order_id"), F.lit(ORDER_GROUPS))
+    sizes = dict(subscriptions.groupBy(group).count().collect())
+    most = max(HOT_GROUP_LOADS, HOT_GROUP_FACTOR * sum(sizes.values()) / ORDER_GROUPS)
+    return group.isin([number for number, size in sizes.items() if size > most])
+
+
+def _loaded_states(subscriptions: DataFrame) -> DataFrame:
+    """Each order's greatest `state` at each instant of loading, which it is `valid_from`."""
+    loads = subscriptions.groupBy("order_id", F.col("loaded_at").alias("valid_from"))
+    return loads.agg(F.max(F.struct(*STATE)).alias("state"))
+
+
 def _daily_changes(subscriptions: DataFrame) -> DataFrame:
     """Each order's first load of a `day`, and that day's loads which change its `state`."""
-    loads = subscriptions.groupBy("order_id", F.col("loaded_at").alias("valid_from"))
     day = times.period_start(F.col("valid_from"), times.MICROS_PER_DAY)
     in_day = Window.partitionBy("order_id", "day").orderBy("valid_from")
     return (
-        loads.agg(F.max(F.struct(*STATE)).alias("state"))
+        _loaded_states(subscriptions)
         .withColumn("day", F.coalesce(day, F.lit(_BEFORE_ALL_DAYS)))
         .withColumn("is_repeat", F.lag("state").over(in_day).eqNullSafe(F.col("state")))
         .where(~F.col("is_repeat"))
@@ -57,13 +77,8 @@ def _across_days(changes: DataFrame) -> DataFrame:
     )
 
 
-def order_history(subscriptions: DataFrame) -> DataFrame:
-    """Each order's successive states, numbered, each valid from its load until the next one's.
-
-    Of loads at one instant the greatest state counts, and one without a time comes first. A load
-    that changes nothing is no version. Loads are put in order within each day, and then the days,
-    so even an order that is loaded without pause is never sorted in one task.
-    """
+def _versions_by_day(subscriptions: DataFrame) -> DataFrame:
+    """The history from four shuffles: loads are put in order within each day, and then the days."""
     changes = _daily_changes(subscriptions)
     return (
         changes.join(_across_days(changes), ["order_id", "day"])
@@ -78,6 +93,36 @@ def order_history(subscriptions: DataFrame) -> DataFrame:
     )
 
 
+def _versions_by_order(subscriptions: DataFrame) -> DataFrame:
+    """The history from one shuffle, which brings all loads of an order to one task."""
+    in_turn = Window.partitionBy("order_id").orderBy("valid_from")
+    return (
+        _loaded_states(subscriptions.repartition("order_id"))
+        .withColumn("is_repeat", F.lag("state").over(in_turn).eqNullSafe(F.col("state")))
+        .where(~F.col("is_repeat"))
+        .select(
+            "order_id",
+            F.row_number().over(in_turn).alias("version_no"),
+            "state.*",
+            "valid_from",
+            F.lead("valid_from").over(in_turn).alias("valid_to"),
+        )
+    )
+
+
+def order_history(subscriptions: DataFrame) -> DataFrame:
+    """Each order's successive states, numbered, each valid from its load until the next one's.
+
+    Of loads at one instant the greatest state counts, and one without a time comes first. A load
+    that changes nothing is no version. Orders that may have very many loads are sliced by day, so
+    even one that is loaded without pause is never sorted in one task.
+    """
+    loads = subscriptions.where(F.col("order_id").isNotNull())
+    is_hot = _in_hot_group(loads)
+    sliced = _versions_by_day(loads.where(is_hot))
+    return _versions_by_order(loads.where(~is_hot)).unionByName(sliced)
+
+
 def replay_audiences(
     sources: Sources,
     history: DataFrame,
@@ -90,6 +135,7 @@ def replay_audiences(
 
     A bounce without a time has always been known. All days come from one pass: every state is
     marked with the run dates that saw it, and every address with the first that knew its bounce.
+    The bounces are joined to the contacts, since a long range of days has many sends for each.
     """
 
     def first_run_to_know(instant: Column) -> Column:
@@ -103,7 +149,9 @@ def replay_audiences(
     bounced_at = F.col("bounced_at")
     since = F.when(F.bool_and(bounced_at.isNotNull()), first_run_to_know(F.min(bounced_at)))
     bounces = sources.hard_bounces.groupBy("destination").agg(since.alias("since"))
-    is_known = F.col("since").isNull() | (F.col("since") <= F.col("run_date"))
-    has_bounced = (F.col("email") == F.col("destination")) & is_known
-    audience = select_audience(unbounced, rules, days)
-    return audience.join(splittable(bounces), has_bounced, "left_anti")
+    has_bounced = normalize_email(F.col("email")) == F.col("destination")
+    always_known = F.col("destination").isNotNull() & F.col("since").isNull()
+    contacts = sources.contacts.join(splittable(bounces), has_bounced, "left").where(~always_known)
+    audience = select_audience(replace(unbounced, contacts=contacts), rules, days, keep=["since"])
+    is_in_time = F.col("since").isNull() | (F.col("run_date") < F.col("since"))
+    return audience.where(is_in_time).drop("since")
